@@ -45,13 +45,24 @@ def has_sql_definition(name: str) -> bool:
     return name in _sql_files()
 
 
+def _header(text: str, keyword: str) -> str:
+    return ",".join(re.findall(rf"^-- {keyword}:(.*)$", text, re.MULTILINE))
+
+
 def sql_definition(name: str) -> str:
-    """One statement over the input tables. A line `-- uses: a, b` brings in other definitions."""
-    texts, uses, waiting = _sql_files(), {}, [name]
+    """One statement over the input tables, for a connection whose time zone is UTC.
+
+    In a file, `-- uses: a, b` brings in other files as common table expressions, and
+    `-- binds: a = b` makes all of them read `b` where they name `a`.
+    """
+    texts, bound, uses, waiting = _sql_files(), {}, {}, [name]
     while waiting:
         current = waiting.pop()
-        listed = ",".join(re.findall(r"^-- uses:(.*)$", texts[current], re.MULTILINE))
-        uses[current] = re.findall(r"\w+", listed)
+        text = bound.get(current, texts[current])
+        for alias, target in re.findall(r"(\w+) = (\w+)", _header(text, "binds")):
+            bound.setdefault(alias, f"-- uses: {target}\nSELECT * FROM {target}\n")
+        uses[current] = re.findall(r"\w+", _header(text, "uses"))
         waiting.extend(used for used in uses[current] if used not in uses)
-    parts = (f"{part} AS (\n{texts[part]})" for part in TopologicalSorter(uses).static_order())
+    ordered = TopologicalSorter(uses).static_order()
+    parts = (f"{part} AS (\n{bound.get(part, texts[part])})" for part in ordered)
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"

@@ -7,10 +7,13 @@ execution can split.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storytide.operators.relational import union_all
+from storytide.operators.relational import first_per_key, union_all
+from storytide.operators.skew import lookup_join
 from storytide.session import materialize, materialize_measured
 
 
@@ -153,3 +156,44 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
             )
         )
     return ranks
+
+
+def communities(edges: DataFrame, sweeps: Sequence[int] = (5, 3)) -> DataFrame:
+    """Each `node` of an undirected graph with integer weights, its `degree` and community `label`.
+
+    The Louvain method (Blondel et al., 2008) with simultaneous moves: nodes join the neighbouring
+    community that raises modularity most, and then the communities become the nodes. `sweeps` gives
+    the number of moves at each level. Labels travel only along edges, and ties are broken by label,
+    so the result is repeatable and never joins unconnected nodes.
+    """
+    graph, levels = both_directions(edges), []
+    for count in sweeps:
+        if levels:
+            merged = relabel(graph, levels[-1]).groupBy("source", "target")
+            graph = merged.agg(F.sum("weight").alias("weight"))
+        graph, total_weight = materialize_measured(graph, F.sum("weight"))
+        degrees = graph.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
+        state = materialize(degrees.withColumn("label", F.col("node")))
+        for sweep in range(count):
+            state = materialize(_move_nodes(graph, state, total_weight, sweep))
+        levels.append(state)
+    return follow_labels(levels).join(levels[0].select("node", "degree"), "node")
+
+
+def _move_nodes(graph: DataFrame, state: DataFrame, total_weight: float, sweep: int) -> DataFrame:
+    # A changing quarter of the nodes stays put, or neighbours would swap labels for ever.
+    may_move = F.pmod(F.xxhash64("source", F.lit(sweep)), F.lit(4)) > 0
+    offered = (
+        graph.where(may_move & (F.col("source") != F.col("target")))
+        .join(state.select(F.col("node").alias("target"), "label"), "target")
+        .select(F.col("source").alias("node"), "label", "weight")
+    )
+    staying = state.select("node", "label", F.lit(0).alias("weight"))
+    ties = offered.union(staying).groupBy("node", "label").agg(F.sum("weight").alias("weight"))
+    volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
+    degree = F.col("degree")
+    others = F.col("volume") - F.when(F.col("label") == F.col("own"), degree).otherwise(0)
+    gain = F.col("weight") - degree * (others / total_weight)
+    movers = state.withColumnRenamed("label", "own")
+    options = lookup_join(ties, volumes, ["label"]).join(movers, "node")
+    return first_per_key(options, ["node"], [gain.desc(), "label"]).select(*state.columns)

@@ -16,15 +16,17 @@ from storytide.operators.corpus import (
     tokenize_marking_first,
     trend_corpus,
 )
-from storytide.operators.relational import top_per_key
+from storytide.operators.relational import top_overall, top_per_key
 from storytide.operators.timeline import latest_poll
-from storytide.operators.trends import TOP_N, period_counts, with_spike_score
+from storytide.operators.trends import TOP_N, keyword_counts, period_counts, with_spike_score
 from storytide.rules import DEFAULT_RULES, TrendRules
 from storytide.schemas import Layout
-from storytide.session import materialize
+from storytide.session import materialize, materialize_measured, spread
 from storytide.sources.dataset import Dataset
 from storytide.sources.warehouse import Warehouse
 
+SURPRISES = 50
+
 KEYWORD_INDEX = Layout(
     "keyword_index",
     "keyword string, source string, item_id bigint, story_id bigint, submitted_at timestamp, "
@@ -98,7 +100,7 @@ def trending_phrases(
     texts: DataFrame, stopwords: DataFrame, rules: TrendRules = DEFAULT_RULES
 ) -> DataFrame:
     """Spike scores of two keywords in direct succession, over a `trend_corpus`."""
-    pieces = texts.select("is_recent", words_in_place("text").alias("pieces"))
+    pieces = spread(texts).select("is_recent", words_in_place("text").alias("pieces"))
     counts = (
         pieces.select("is_recent", F.inline(with_predecessors(F.col("pieces"))))
         .where(is_keyword(F.col("previous")) & is_keyword(F.col("word")))
@@ -130,6 +132,25 @@ def trending_keyword_stories(
     return explained.select("keyword", "rank", "story_id", "mentions", share)
 
 
+def keyword_surprise(counts: DataFrame, n: int = SURPRISES) -> DataFrame:
+    """From `keyword_counts`, the keywords whose share of all uses has risen least by chance.
+
+    The spike score grows with a word's frequency, so on a busy day common words lead it. This ranks
+    by the log-likelihood ratio of the recent against the baseline share (Dunning, 1993) instead.
+    """
+    periods = ("recent_count", "baseline_count")
+    sums = F.array(*(F.coalesce(F.sum(name), F.lit(0)) for name in periods))
+    counts, totals = materialize_measured(counts, sums)
+    uses = F.col("recent_count") + F.col("baseline_count")
+    expected = [uses * float(total) / float(sum(totals) or 1) for total in totals]
+    terms = (
+        F.when(F.col(name) > 0, F.col(name) * F.log(F.col(name) / fair)).otherwise(0)
+        for name, fair in zip(periods, expected)
+    )
+    scored = counts.withColumns({"expected_count": expected[0], "surprise": 2 * sum(terms)})
+    return top_overall(scored.where(F.col("recent_count") > expected[0]), "surprise", "keyword", n)
+
+
 def _current_texts(data: Dataset) -> DataFrame:
     return trend_corpus(data.snapshots, data.comments, latest_poll(data.snapshots).at)
 
@@ -162,3 +183,9 @@ def run_trending_keyword_stories(spark: SparkSession, data_dir: str) -> DataFram
     """Explain each spiking keyword by the five stories that used it most."""
     data = Dataset(spark, data_dir)
     return trending_keyword_stories(_current_texts(data), data.stopwords)
+
+
+def run_keyword_surprise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the fifty keywords whose recent rise is hardest to explain by chance."""
+    data = Dataset(spark, data_dir)
+    return keyword_surprise(keyword_counts(_current_texts(data), data.stopwords))

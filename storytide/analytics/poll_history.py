@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from storytide.operators.history import domain_levels, keyword_levels, per_slot, velocity_levels
 from storytide.operators.relational import counts_per_key, top_per_key, union_all
-from storytide.operators.timeline import NO_POLL, Timeline, poll_slots, stored_polls, timelines
+from storytide.operators.timeline import (
+    NO_POLL,
+    POLLS_PER_PAGE,
+    Timeline,
+    poll_slots,
+    stored_polls,
+    timelines,
+)
 from storytide.operators.trends import TOP_N
 from storytide.rules import DEFAULT_RULES, TrendRules
 from storytide.session import concurrently, materialize
@@ -26,9 +33,13 @@ class PollHistory:
     """The analyses of every poll that reached silver, as they stood at each poll's time."""
 
     def __init__(
-        self, polls: DataFrame, snapshots: DataFrame, rules: TrendRules = DEFAULT_RULES
+        self,
+        polls: DataFrame,
+        snapshots: DataFrame,
+        rules: TrendRules = DEFAULT_RULES,
+        page_size: int = POLLS_PER_PAGE,
     ) -> None:
-        pages = list(timelines(stored_polls(polls, snapshots)))
+        pages = list(timelines(stored_polls(polls, snapshots), page_size))
         self.snapshots = snapshots
         self.slots = poll_slots(polls.sparkSession, pages)
         self._pages = pages or [Timeline((NO_POLL,))]

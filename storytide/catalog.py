@@ -10,29 +10,39 @@ from __future__ import annotations
 import importlib
 import pkgutil
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 from graphlib import TopologicalSorter
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storytide.streaming.job import StreamJob
+
 Job = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGE = Path(__file__).parent
-_JOB_PACKAGES = ("plans", "streaming", "analytics", "models")
+
+
+def _members(*packages: str) -> Iterator[tuple[str, Any]]:
+    for package in packages:
+        for entry in pkgutil.iter_modules([str(_PACKAGE / package)], f"storytide.{package}."):
+            yield from vars(importlib.import_module(entry.name)).items()
 
 
 @cache
 def jobs() -> dict[str, Job]:
     """All jobs by name."""
-    found = {}
-    for package in _JOB_PACKAGES:
-        for entry in pkgutil.iter_modules([str(_PACKAGE / package)], f"storytide.{package}."):
-            for name, value in vars(importlib.import_module(entry.name)).items():
-                if name.startswith("run_"):
-                    found[name.removeprefix("run_")] = value
-    return found
+    members = _members("plans", "streaming", "analytics", "models")
+    return {name.removeprefix("run_"): job for name, job in members if name.startswith("run_")}
+
+
+@cache
+def streams() -> dict[str, type[StreamJob]]:
+    """All streaming jobs by name."""
+    classes = (value for _, value in _members("streaming") if isinstance(value, type))
+    return {job.name: job for job in classes if issubclass(job, StreamJob) and hasattr(job, "name")}
 
 
 @cache

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def array_literal(values: Sequence, element_type: str) -> Column:
+    """A constant array. Unlike `lit`, this takes one call into the JVM however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def is_valid_json(text: Column) -> Column:
     """Whether `text` is exactly one JSON value of any shape; never null.
 

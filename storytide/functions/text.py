@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 MIN_KEYWORD_LENGTH = 3
 
+# Java matches a class of listed characters several times faster than one made of ranges.
+_UNWANTED = f"[^{string.ascii_lowercase}{string.digits} ]"
+
 # Default stopwords: common English words and the prefixes that posts carry in their titles.
 DEFAULT_STOPWORDS = tuple(
     """
@@ -20,19 +23,23 @@ DEFAULT_STOPWORDS = tuple(
 )
 
 
+def _cleaned_pieces(text: Column | str, separator: str) -> Column:
+    spaced = F.regexp_replace(F.lower(text), separator, " ")
+    return F.split(F.regexp_replace(spaced, _UNWANTED, ""), " ")
+
+
 def words(text: Column | str) -> Column:
     """The pieces between ASCII white space, in lower case and stripped to `a-z0-9`.
 
     Punctuation is deleted rather than split on and HTML is not decoded, so `Node.js` gives
     `nodejs`. Short and empty pieces are still included; see `is_keyword`.
     """
-    return F.split(F.regexp_replace(F.lower(text), r"[^a-z0-9\s]+", ""), r"\s+")
+    return _cleaned_pieces(text, r"[\t\n\x0B\f\r]")
 
 
 def words_in_place(text: Column | str) -> Column:
-    """Like `words`, but a piece that cleaning empties keeps its place between its neighbours."""
-    spaced = F.regexp_replace(F.lower(text), r"\s+", " ")
-    return F.split(F.regexp_replace(spaced, "[^a-z0-9 ]+", ""), " ")
+    """Like `words`, but a run of white space adds no empty pieces, so neighbours stay adjacent."""
+    return _cleaned_pieces(text, r"\s+")
 
 
 def with_predecessors(pieces: Column) -> Column:

@@ -29,6 +29,10 @@ from storytide.session import cached
 STORIES_PER_LISTING = 3
 CRAWL = ("poll_id", "feed_id")
 
+# The paths under which a feed's API serves a listing and an item.
+LISTING_PATH = "/%sstories.json"
+ITEM_PATH = "/item/%s.json"
+
 
 def _with_responses(requests: DataFrame, items: DataFrame) -> DataFrame:
     answers = items.select(*ITEM_REQUEST, "response_id", "status", "body", "reason")
@@ -139,3 +143,25 @@ def crawl_outcomes(stopped: DataFrame) -> DataFrame:
         F.max(F.when(reason.isNotNull(), F.col("listing"))).alias("failed_listing"),
         F.max(F.when(reason.isNotNull(), F.col("item_id"))).alias("failed_item_id"),
     )
+
+
+def refetch_plan(failed_requests: DataFrame) -> DataFrame:
+    """The distinct failed requests of each poll, and how many crawls wait for each.
+
+    A listing belongs to one feed. An item is shared by all, so it has no `feed_id` and is asked for
+    once, however many crawls lack it.
+    """
+    is_listing = F.col("item_id").isNull()
+    path = F.when(is_listing, F.format_string(LISTING_PATH, "listing")).otherwise(
+        F.format_string(ITEM_PATH, "item_id")
+    )
+    requests = failed_requests.select(
+        "poll_id",
+        F.when(is_listing, F.col("feed_id")).alias("feed_id"),
+        path.alias("path"),
+        "reason",
+        "status",
+        F.col("feed_id").alias("crawl"),
+    )
+    waiting = F.count_distinct("crawl").alias("crawls_waiting")
+    return requests.groupBy("poll_id", "feed_id", "path", "reason", "status").agg(waiting)

@@ -12,7 +12,7 @@ from storytide.operators.relational import time_slice
 from storytide.operators.silver import latest_stories
 from storytide.rules import DEFAULT_RULES, TrendRules
 from storytide.schemas import STOPWORDS
-from storytide.session import local_frame
+from storytide.session import local_frame, spread
 
 
 def default_stopwords(spark: SparkSession, extra: DataFrame | None = None) -> DataFrame:
@@ -55,7 +55,7 @@ def trend_corpus(
 def tokenize(texts: DataFrame, column: str = "text", distinct: bool = False) -> DataFrame:
     """Replace a text column by one `keyword` row per use, or per text if `distinct`."""
     pieces = F.array_distinct(words(column)) if distinct else words(column)
-    exploded = texts.withColumn("keyword", F.explode(pieces)).drop(column)
+    exploded = spread(texts).withColumn("keyword", F.explode(pieces)).drop(column)
     return exploded.where(is_keyword(F.col("keyword")))
 
 
@@ -64,7 +64,7 @@ def tokenize_marking_first(texts: DataFrame, column: str = "text") -> DataFrame:
 
     Counting the marks counts texts without shuffling their ids.
     """
-    ordered = texts.withColumn("_words", F.sort_array(words(column))).drop(column)
+    ordered = spread(texts).withColumn("_words", F.sort_array(words(column))).drop(column)
     pairs = ordered.select("*", F.inline(with_predecessors(F.col("_words"))))
     uses = pairs.withColumnRenamed("word", "keyword").where(is_keyword(F.col("keyword")))
     is_first = ~F.col("keyword").eqNullSafe(F.col("previous"))

@@ -1,10 +1,11 @@
 """The three analyses for many polls in one pass, each from the rows known at its time.
 
 A text lies in the lookback of hundreds of polls, so joining texts to polls would multiply the
-input. Instead each text changes its counts at three slots: where it appears, where it stops being
-recent, and where it expires or is replaced. Running sums of those changes give *levels*: rows that
-hold from `slot` up to but not including `end_slot`. No window here sees more than two rows per key
-and poll, however frequent the key is.
+input. Instead each text yields two *events*: its entry, with `sign` 1, and its exit, with -1. Each
+event changes the counts at its `slot`, and again at the slot where the text `ages` out of the recent
+window. Running sums of those changes give *levels*: rows that hold from `slot` up to but not
+including `end_slot`. No window here sees more than two rows per key and poll, however frequent the
+key is.
 """
 
 from __future__ import annotations
@@ -36,41 +37,68 @@ def _once_older(column: str, span: timedelta) -> Column:
     return F.unix_micros(column) + (micros(span) + 1)
 
 
-def _story_spans(snapshots: DataFrame, timeline: Timeline, rules: TrendRules) -> DataFrame:
-    """Snapshots with the slots from `appears` to `ends` in which each is its story's latest."""
+def _events(spans: DataFrame, *kept: str) -> DataFrame:
+    """The entry at `appears` and the exit at `ends` of each span, unless that slot is null."""
+    events = (
+        F.struct(F.col(slot).alias("slot"), F.lit(sign).alias("sign"))
+        for slot, sign in (("appears", 1), ("ends", -1))
+    )
+    return spans.select(*kept, "ages", F.inline(F.array(*events))).where(F.col("slot").isNotNull())
+
+
+def _story_events(
+    snapshots: DataFrame, timeline: Timeline, rules: TrendRules, *kept: str
+) -> DataFrame:
+    """The events at which the `kept` columns of a story's latest snapshot come and go."""
     in_reach = time_slice(snapshots, "polled_at", timeline.start - rules.lookback, timeline.end)
     seen = timeline.locate(in_reach, appears=F.unix_micros("polled_at"))
-    spans = timeline.locate(
+    located = timeline.locate(
         latest_per_key(seen, ["story_id", "appears"], POLL_ORDER),
         ages=_once_older("submitted_at", rules.recent),
-        ends=_once_older("polled_at", rules.lookback),
+        expires=_once_older("polled_at", rules.lookback),
     )
-    replaced = F.lead("appears").over(Window.partitionBy("story_id").orderBy("appears"))
-    return spans.withColumn("ends", F.least("ends", replaced))
+    window = Window.partitionBy("story_id").orderBy("appears")
+    own = F.struct(F.struct(*kept, "ages").alias("state"), "appears", "expires")
+    before, after = F.lag(own).over(window), F.lead(own).over(window)
+    neighboured = located.withColumns({"own": own, "before": before, "after": after})
+
+    # Most snapshots only repeat the one before, whose exit would cancel their entry.
+    def unless_repeated(earlier: str, later: str, slot: Column) -> Column:
+        is_same = F.col(f"{earlier}.state") == F.col(f"{later}.state")
+        is_seamless = F.col(f"{earlier}.expires") >= F.col(f"{later}.appears")
+        return F.when(is_same & is_seamless, None).otherwise(slot)
+
+    bounds = {
+        "appears": unless_repeated("before", "own", F.col("appears")),
+        "ends": unless_repeated("own", "after", F.least("expires", "after.appears")),
+    }
+    return _events(neighboured.withColumns(bounds), *kept).where(F.col("slot") < timeline.end_slot)
 
 
 def _comment_spans(comments: DataFrame, timeline: Timeline, rules: TrendRules) -> DataFrame:
     """Comments with the slots from `appears` to `ends` in which they count."""
     in_reach = time_slice(comments, "submitted_at", timeline.start - rules.lookback)
-    return timeline.locate(
+    spans = timeline.locate(
         time_slice(in_reach, "first_polled_at", until=timeline.end),
         appears=F.unix_micros("first_polled_at"),
         ages=_once_older("submitted_at", rules.recent),
         ends=_once_older("submitted_at", rules.lookback),
     )
+    return spans.where(F.col("appears") < F.col("ends"))
 
 
-def _changes(spans: DataFrame, timeline: Timeline, *kept: str) -> DataFrame:
-    """The three changes by which each span moves through the recent and the baseline count."""
+def _changes(events: DataFrame, timeline: Timeline, *kept: str) -> DataFrame:
+    """The signed changes that events make to the recent and the baseline count."""
 
-    def change(slot: Column, recent: int, baseline: int) -> Column:
-        amounts = (F.lit(amount).alias(name) for name, amount in zip(COUNTS, (recent, baseline)))
-        return F.struct(slot.alias("slot"), *amounts)
+    def change(slot: Column, recent: Column, baseline: Column) -> Column:
+        return F.struct(slot.alias("slot"), recent.alias(COUNTS[0]), baseline.alias(COUNTS[1]))
 
-    appears, ends = F.col("appears"), F.col("ends")
-    ages = F.least(F.greatest("ages", appears), ends)
-    steps = F.inline(F.array(change(appears, 1, 0), change(ages, -1, 1), change(ends, 0, -1)))
-    return spans.where(appears < ends).select(*kept, steps).where(F.col("slot") < timeline.end_slot)
+    sign, is_recent = F.col("sign"), F.col("ages") > F.col("slot")
+    as_recent = F.when(is_recent, sign).otherwise(0)
+    at_once = change(F.col("slot"), as_recent, sign - as_recent)
+    on_ageing = change(F.when(is_recent, F.col("ages")), -sign, sign)
+    changes = events.select(*kept, F.inline(F.array(at_once, on_ageing)))
+    return changes.where(F.col("slot") < timeline.end_slot)
 
 
 def net_changes(changes: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -98,16 +126,9 @@ def keyword_levels(
     rules: TrendRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Levels of the trending keywords. An edited title counts in the version current at a poll."""
-    # The changes of an unedited title's snapshots cancel out before the title is split.
-    title_changes = net_changes(
-        _changes(_story_spans(snapshots, timeline, rules), timeline, "story_id", "title"),
-        ["story_id", "title", "slot"],
-        COUNTS,
-    )
-    comment_uses = tokenize(_comment_spans(comments, timeline, rules))
-    changes = _changes(comment_uses, timeline, "keyword").unionByName(
-        tokenize(title_changes.drop("story_id"), "title")
-    )
+    in_titles = tokenize(_story_events(snapshots, timeline, rules, "title"), "title")
+    in_comments = _events(tokenize(_comment_spans(comments, timeline, rules)), "keyword")
+    changes = _changes(in_titles.unionByName(in_comments), timeline, "keyword")
     levels = drop_stopwords(_levels(changes, "keyword", COUNTS, timeline), stopwords)
     return with_spike_score(levels, rules)
 
@@ -116,8 +137,9 @@ def domain_levels(
     snapshots: DataFrame, timeline: Timeline, rules: TrendRules = DEFAULT_RULES
 ) -> DataFrame:
     """Levels of the domain statistics."""
-    spans = _story_spans(snapshots.where(F.col("domain").isNotNull()), timeline, rules)
-    changes = _changes(spans, timeline, "domain", "score").withColumn(
+    linked = snapshots.where(F.col("domain").isNotNull())
+    events = _story_events(linked, timeline, rules, "domain", "score")
+    changes = _changes(events, timeline, "domain", "score").withColumn(
         "recent_points", F.col("score").cast("long") * F.col("recent_count")
     )
     levels = _levels(changes, "domain", [*COUNTS, "recent_points"], timeline)

@@ -8,17 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storytide.functions.instants import from_epoch_seconds
-from storytide.functions.json_values import (
-    once,
-    text_fields,
-    to_integer,
-    typed_value,
-    variant_fields,
-)
+from storytide.functions.json_values import once, text_fields, to_integer
 from storytide.functions.links import link_domain
 from storytide.operators.relational import first_per_key, latest_per_key
 from storytide.operators.skew import salted_join
 from storytide.schemas import ARRIVAL_ORDER, POLL_ORDER, SNAPSHOTS, STORED_COMMENTS
+from storytide.session import spread
 
 EARLIEST_POLLED = ("polled_at", *ARRIVAL_ORDER)
 
@@ -50,19 +45,17 @@ def check_bronze(bronze: DataFrame) -> DataFrame:
     def count_or_zero(name: str) -> Column:
         return to_integer(F.coalesce(item[name], F.lit("0")), "int")
 
-    # As text, JSON true equals the string "true", so those few bodies get a second look.
-    is_flag = typed_value(variant_fields(F.col("raw_json"), ["deleted"])["deleted"], "boolean")
-    values = F.struct(
-        item["title"].alias("title"),
-        item["url"].alias("url"),
-        item["by"].alias("author"),
-        item["text"].alias("text"),
-        from_epoch_seconds(to_integer(item["time"])).alias("submitted_at"),
-        to_integer(item["parent"]).alias("parent"),
-        count_or_zero("score").alias("score"),
-        count_or_zero("descendants").alias("comment_count"),
-        F.coalesce(F.when(item["deleted"] == "true", is_flag), F.lit(False)).alias("deleted"),
-    )
+    values = {
+        "title": item["title"],
+        "url": item["url"],
+        "author": item["by"],
+        "text": item["text"],
+        "deleted": item["deleted"],
+        "submitted_at": from_epoch_seconds(to_integer(item["time"])),
+        "parent": to_integer(item["parent"]),
+        "score": count_or_zero("score"),
+        "comment_count": count_or_zero("descendants"),
+    }
     faults = {
         "descendants": is_story() & F.col("comment_count").isNull(),
         "listing": is_story() & F.col("source_listing").isNull(),
@@ -73,9 +66,11 @@ def check_bronze(bronze: DataFrame) -> DataFrame:
     }
     reasons = F.concat_ws(",", *(F.when(found, name) for name, found in faults.items()))
     return (
-        bronze.withColumn("_item", once(text_fields(F.col("raw_json"), _FIELDS)))
-        .select(*bronze.columns, F.inline(F.array(values)))
+        spread(bronze)
+        .withColumn("_item", once(text_fields(F.col("raw_json"), _FIELDS)))
+        .withColumns(values)
         .withColumn("reasons", reasons)
+        .drop("_item")
     )
 
 

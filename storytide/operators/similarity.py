@@ -15,6 +15,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storytide.functions.json_values import array_literal
 from storytide.operators.skew import lookup_join, tiled_join
 from storytide.session import materialize
 
@@ -42,8 +43,8 @@ def _signatures(
     short_sets: DataFrame, long_sets: DataFrame, min_overlap: Fraction, width: int
 ) -> DataFrame:
     slack = _slack(min_overlap)
-    choices = [list(choice) for choice in combinations(range(SHORT_SET_SLACK + width), width)]
-    chosen = F.explode(F.from_json(F.lit(str(choices)), "array<array<int>>"))
+    choices = list(combinations(range(SHORT_SET_SLACK + width), width))
+    chosen = F.explode(array_literal(choices, "array<int>"))
     picked = (F.get("elements", F.col("positions")[index]) for index in range(width))
     combined = (
         short_sets.withColumn("positions", chosen)

@@ -8,24 +8,25 @@ WITH answers AS (
         unnest([1, 2, 3, 4]) AS turn
     FROM first_listings
 ), listings AS (
-    SELECT wanted.*, polled_at, story_ids[1:3] AS ids,
+    SELECT wanted.*, polled_at, status, story_ids[1:3] AS ids,
         if(polled_at IS NULL, 'missing', reason) AS failure
     FROM wanted LEFT JOIN first_listings USING (poll_id, feed_id, listing)
 ), story_requests AS (
-    SELECT * EXCLUDE (ids, failure), unnest(ids) AS item_id, generate_subscripts(ids, 1) - 1 AS rank
+    SELECT * EXCLUDE (status, ids, failure), unnest(ids) AS item_id,
+        generate_subscripts(ids, 1) - 1 AS rank
     FROM listings
 ), stories AS (
-    SELECT request.*, 0 AS kid_position, body, (item['kids'] ->> '$[*]')::BIGINT[] AS ids, CASE
+    SELECT request.*, 0 AS kid_position, status, body, CASE
         WHEN response_id IS NULL THEN 'missing'
         WHEN item IS NULL THEN coalesce(reason, 'decode')
-    END AS failure
+    END AS failure, (item['kids'] ->> '$[*]')::BIGINT[] AS ids
     FROM story_requests AS request LEFT JOIN answers USING (poll_id, item_id)
 ), comment_requests AS (
     SELECT poll_id, feed_id, listing, turn, polled_at, rank, unnest(ids) AS item_id,
         generate_subscripts(ids, 1) AS kid_position
     FROM stories
 ), comments AS (
-    SELECT request.*, body, if(response_id IS NULL, 'missing', reason) AS failure
+    SELECT request.*, status, body, if(response_id IS NULL, 'missing', reason) AS failure
     FROM comment_requests AS request LEFT JOIN answers USING (poll_id, item_id)
 )
 SELECT *, item_id IS NOT NULL AND coalesce(failure, 'decode') = 'decode' AS is_written,

@@ -9,7 +9,7 @@ WITH first AS (
     END AS ids
     FROM first
 )
-SELECT poll_id, polled_at, feed_id, lower(listing) AS listing,
+SELECT poll_id, polled_at, feed_id, lower(listing) AS listing, status,
     CASE WHEN list_count(ids) = len(ids) THEN ids END AS story_ids,
     coalesce(reason, CASE WHEN story_ids IS NULL THEN 'decode' END) AS reason
 FROM parsed

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storytide.functions.instants import EPOCH, from_micros, micros
+from storytide.functions.json_values import array_literal
 from storytide.operators.relational import union_all
 from storytide.schemas import POLL_ORDER
 from storytide.session import local_frame
@@ -100,6 +101,11 @@ class Timeline:
         """Whether a row's `poll_id` is one of these polls."""
         return F.col("poll_id").isin([poll.poll_id for poll in self.polls])
 
+    def slot(self) -> Column:
+        """The slot of a row's `poll_id`, which must be one of these polls."""
+        ids = array_literal([poll.poll_id for poll in self.polls], "string")
+        return F.array_position(ids, F.col("poll_id")) + (self.first_slot - 1)
+
     def frame(self, spark: SparkSession) -> DataFrame:
         """`slot`, `poll_id` and `computed_at` of each poll. One page is safe to broadcast."""
         slots = enumerate(self.polls, self.first_slot)
@@ -115,7 +121,7 @@ class Timeline:
         distinct = sorted(set(times))
         splits = [-math.inf, *(float(time + 1) for time in distinct), math.inf]
         passed = [0, *(bisect_right(times, time) for time in distinct)]
-        slots = F.from_json(F.lit(str(passed)), "array<int>")
+        slots = array_literal(passed, "int")
         values = {f"_{name}_value": instant.cast("double") for name, instant in instants.items()}
         buckets = {name: f"_{name}_bucket" for name in instants}
         bucketed = Bucketizer(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storytide.operators.history import domain_levels, keyword_levels, per_poll, velocity_levels
 from storytide.operators.timeline import Timeline, stored_polls, timelines
 from storytide.operators.trends import with_recent_window
+from storytide.plans.gold import store_gold
 from storytide.schemas import DOMAIN_STATS, STORY_VELOCITY, TRENDING_KEYWORDS
 from storytide.session import concurrently
 from storytide.sources.dataset import Dataset
@@ -46,6 +47,8 @@ def backfill_domains(warehouse: Warehouse, timeline: Timeline) -> int:
 
 def backfill_gold(warehouse: Warehouse, timeline: Timeline) -> dict[str, int]:
     """Run all three analyses for the timeline's polls and return the rows added per table."""
+    if len(timeline.polls) == 1:
+        return store_gold(warehouse, timeline.polls[0], as_known=True)
     analyses = {
         TRENDING_KEYWORDS.name: partial(backfill_keywords, warehouse, timeline),
         STORY_VELOCITY.name: partial(backfill_velocity, warehouse, timeline),

@@ -1,4 +1,4 @@
-"""From silver to gold for one poll, using all that silver holds when the job runs."""
+"""From silver to gold for one poll."""
 
 from __future__ import annotations
 
@@ -24,18 +24,23 @@ def _store(table: Table, rows: DataFrame, poll: Poll) -> int:
     return table.insert_new(rows, among=F.col("poll_id") == poll.poll_id)
 
 
-def _keywords_of(warehouse: Warehouse, poll: Poll) -> DataFrame:
+def _keywords_of(warehouse: Warehouse, poll: Poll, as_known: bool = False) -> DataFrame:
     since = poll.at - warehouse.rules.lookback
     snapshots, comments = warehouse.snapshots.read(since, poll.at), warehouse.comments.read(since)
+    if as_known:
+        comments = time_slice(comments, "first_polled_at", until=poll.at)
     stopwords = warehouse.stopwords.read()
     return poll.label(
         trends.trending_keywords(snapshots, comments, stopwords, poll.at, warehouse.rules)
     )
 
 
-def store_trending_keywords(warehouse: Warehouse, poll: Poll) -> int:
-    """Add a poll's keyword scores to gold and return the number of rows added."""
-    return _store(warehouse.keywords, _keywords_of(warehouse, poll), poll)
+def store_trending_keywords(warehouse: Warehouse, poll: Poll, as_known: bool = False) -> int:
+    """Add a poll's keyword scores to gold and return the number of rows added.
+
+    With `as_known`, comments that only later polls brought are left out.
+    """
+    return _store(warehouse.keywords, _keywords_of(warehouse, poll, as_known), poll)
 
 
 def store_keyword_run(warehouse: Warehouse, poll: Poll, run: int) -> int:
@@ -58,10 +63,10 @@ def store_domain_stats(warehouse: Warehouse, poll: Poll) -> int:
     return _store(warehouse.domains, trends.with_recent_window(rows, warehouse.rules), poll)
 
 
-def store_gold(warehouse: Warehouse, poll: Poll) -> dict[str, int]:
+def store_gold(warehouse: Warehouse, poll: Poll, as_known: bool = False) -> dict[str, int]:
     """Run all three analyses for a poll and return the rows added per table."""
     analyses = {
-        TRENDING_KEYWORDS.name: partial(store_trending_keywords, warehouse, poll),
+        TRENDING_KEYWORDS.name: partial(store_trending_keywords, warehouse, poll, as_known),
         STORY_VELOCITY.name: partial(store_story_velocity, warehouse, poll),
         DOMAIN_STATS.name: partial(store_domain_stats, warehouse, poll),
     }

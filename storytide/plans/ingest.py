@@ -12,6 +12,7 @@ from storytide.operators.capture import (
     STORIES_PER_LISTING,
     crawl_outcomes,
     crawl_requests,
+    refetch_plan,
     to_bronze,
     until_first_failure,
 )
@@ -70,6 +71,12 @@ def capture(
         return concurrently(warehouse.spark, writes)["bronze"]
 
 
+def of_complete_crawls(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
+    """The raw rows, less those of the crawls that a strict capture ended early."""
+    failed = warehouse.table(CRAWL_OUTCOMES).read().where(F.col("failure").isNotNull())
+    return bronze.join(failed, list(CRAWL), "left_anti")
+
+
 def split_responses(
     warehouse: Warehouse, listing_responses: DataFrame, item_responses: DataFrame
 ) -> dict[str, int]:
@@ -129,6 +136,13 @@ def run_capture_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(CRAWL_OUTCOMES).read()
 
 
+def run_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture the responses and list the requests that a fetcher should repeat to fill the gaps."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    capture(warehouse, data.listing_responses, data.item_responses)
+    return refetch_plan(warehouse.failed_requests.read())
+
+
 def run_rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the responses that timed out, failed or hold no valid JSON."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)

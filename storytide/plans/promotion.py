@@ -46,18 +46,6 @@ def quarantine_invalid(warehouse: Warehouse, checked: DataFrame) -> int:
     return warehouse.quarantine.insert_new(first_per_key(invalid, QUARANTINE.key, ["raw_json"]))
 
 
-def _add_snapshots(warehouse: Warehouse, checked: DataFrame) -> int:
-    same_polls = within_values(checked, "poll_id")
-    return warehouse.snapshots.insert_new(story_snapshots(checked), among=same_polls)
-
-
-def _add_comments(warehouse: Warehouse, checked: DataFrame, order: Sequence[str]) -> int:
-    # A comment is unique for all time, but ids rise with time, so their range skips most files.
-    ids = checked.where(is_comment()).select(F.col("entity_id").alias("comment_id"))
-    similar_ids = within_range(ids, "comment_id")
-    return warehouse.comments.insert_new(story_comments(checked, order), among=similar_ids)
-
-
 def promote(
     warehouse: Warehouse,
     bronze: DataFrame,
@@ -81,9 +69,13 @@ def promote(
             admitted = without_failed_steps(checked, outcomes)
         writes = {QUARANTINE.name: partial(quarantine_invalid, warehouse, checked)}
         if only != "comment":
-            writes[SNAPSHOTS.name] = partial(_add_snapshots, warehouse, admitted)
+            rows, same_polls = story_snapshots(admitted), within_values(checked, "poll_id")
+            writes[SNAPSHOTS.name] = partial(warehouse.snapshots.insert_new, rows, same_polls)
         if only != "story":
-            writes[COMMENTS.name] = partial(_add_comments, warehouse, admitted, comment_order)
+            # A comment is unique for all time, but ids rise, so their range skips most files.
+            ids = checked.where(is_comment()).select(F.col("entity_id").alias("comment_id"))
+            rows, nearby = story_comments(admitted, comment_order), within_range(ids, "comment_id")
+            writes[COMMENTS.name] = partial(warehouse.comments.insert_new, rows, nearby)
         return concurrently(warehouse.spark, writes)
 
 
@@ -91,8 +83,7 @@ def promote_polls(
     warehouse: Warehouse, bronze: DataFrame, timeline: Timeline, strict: bool = False
 ) -> dict[str, int]:
     """Promote a timeline's polls at once, with the result of promoting one after the other."""
-    slots = F.broadcast(timeline.frame(warehouse.spark).select("poll_id", "slot"))
-    rows = bronze.where(timeline.holds()).join(slots, "poll_id")
+    rows = bronze.where(timeline.holds()).withColumn("slot", timeline.slot())
     return promote(warehouse, rows, comment_order=["slot", *EARLIEST_POLLED], strict=strict)
 
 

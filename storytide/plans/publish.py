@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from dataclasses import replace
 from datetime import datetime
@@ -9,15 +10,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from storytide.operators.relational import time_slice
-from storytide.operators.timeline import latest_poll
+from storytide.operators.timeline import latest_poll, polls_of
 from storytide.plans.gold import store_gold
-from storytide.schemas import COMMENTS, STOPWORDS
+from storytide.schemas import COMMENTS, POLLS, SNAPSHOTS, STOPWORDS
 from storytide.session import local_frame
 from storytide.sources.database import Database
 from storytide.sources.dataset import Dataset
 from storytide.sources.warehouse import Warehouse
 
-DATABASE_URL_SETTING = "spark.storytide.jdbc.url"
+SETTING_PREFIX = "spark.storytide.jdbc."
+CONNECTION_SETTINGS = ("url", "user", "password")
 
 PUBLISHED_COMMENTS = replace(COMMENTS, name="comments")
 
@@ -42,19 +44,39 @@ def publish(warehouse: Warehouse, database: Database, since: datetime | None = N
     return local_frame(warehouse.spark, report, ddl)
 
 
+def export_dataset(database: Database, folder: str) -> None:
+    """Copy a database's silver tables and stopwords into a new dataset, to seed a warehouse with."""
+    sources = {SNAPSHOTS: SNAPSHOTS, COMMENTS: PUBLISHED_COMMENTS, STOPWORDS: STOPWORDS}
+    for layout, source in sources.items():
+        database.read(source).write.parquet(f"{folder}/{layout.name}.parquet")
+    polls = polls_of(Dataset(database.spark, folder).snapshots)
+    polls.write.parquet(f"{folder}/{POLLS.name}.parquet")
+
+
 def configured_database(spark: SparkSession) -> Database:
-    """The database that the session names, or else a new embedded one for trying the job out."""
-    url = spark.conf.get(DATABASE_URL_SETTING, None)
+    """The database that the session's settings name."""
+    settings = {name: spark.conf.get(SETTING_PREFIX + name, None) for name in CONNECTION_SETTINGS}
+    url = settings.pop("url")
     if url is None:
-        if spark.sparkContext.master.split("[")[0] != "local":
-            raise ValueError(f"set {DATABASE_URL_SETTING} to a database that executors can reach")
-        url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    return Database(spark, url)
+        raise ValueError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
+    return Database(spark, url, {name: value for name, value in settings.items() if value})
+
+
+def embedded_database(spark: SparkSession) -> Database:
+    """A new Derby database inside this process, for trials. Only a local session can use it."""
+    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
+    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
 
 def run_publish_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the latest poll's gold rows, and load them and silver into the database."""
-    database, data = configured_database(spark), Dataset(spark, data_dir)
+    """Compute the latest poll's gold rows, and load them and silver into the database.
+
+    A session in one process that names no database gets an embedded one.
+    """
+    is_local = spark.sparkContext.master.partition("[")[0] == "local"
+    is_trial = is_local and spark.conf.get(f"{SETTING_PREFIX}url", None) is None
+    database = embedded_database(spark) if is_trial else configured_database(spark)
+    data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark, data)
     store_gold(warehouse, latest_poll(data.snapshots))
     return publish(warehouse, database)

@@ -35,10 +35,15 @@ class Layout:
     dated_by: str | None = None
     nullable_key: bool = False
 
+    @property
+    def types(self) -> dict[str, str]:
+        """Each column's type by name, in declared order."""
+        return dict(field.split() for field in self.ddl.split(","))
+
     @property
     def columns(self) -> list[str]:
         """Column names, in declared order."""
-        return [field.split()[0] for field in self.ddl.split(",")]
+        return list(self.types)
 
     def extended(self, ddl: str) -> Layout:
         """This layout with further columns."""

@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+MIN_SPREAD_BYTES = 128 * 2**10
+ROW_GROUP_BYTES = 128 * 2**20
+
 # Results never depend on these settings; they only make the jobs cheaper.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -29,6 +32,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -105,3 +110,16 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a small input among the cores before costly work on each row, such as parsing.
+
+    Spark sizes tasks by bytes and cannot split a Parquet row group, so it gives a single poll's
+    compressed text to one core. Anything larger, and any stream, is returned as it is.
+    """
+    if rows.isStreaming:
+        return rows
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(size // MIN_SPREAD_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 and size < ROW_GROUP_BYTES else rows

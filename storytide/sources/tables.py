@@ -12,7 +12,6 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from storytide.functions.instants import utc_date
 from storytide.operators.relational import (
@@ -33,8 +32,8 @@ CHANGES_PER_COMPACTION = 24
 
 def conform(rows: DataFrame, layout: Layout) -> DataFrame:
     """Exactly the layout's columns, in its order and with its types."""
-    fields = StructType.fromDDL(layout.ddl).fields
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+    casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in layout.types.items())
+    return rows.selectExpr(*casts)
 
 
 @dataclass(frozen=True)
@@ -97,6 +96,8 @@ class Table:
         Stored rows never change, so a rerun adds only what a failed run left out. `rows` must not
         repeat a key. `among` narrows the lookup and must pass every stored row that may conflict.
         """
+        if self.seed is None and not files.exists(self.spark, self.path):
+            return self.append(rows)
         stored = self.read() if among is None else self.read().where(among)
         return self.append(new_rows(rows, stored, self.layout.key, self.layout.nullable_key))
 

@@ -121,20 +121,25 @@ def _cut_in_order(rows: DataFrame, order: str, whole: str | None, count: int) ->
     return [placed.where(part == number) for number in range(1, count + 1)]
 
 
+def deliveries_of(job: StreamJob, data: Dataset, count: int) -> list[dict[Layout, DataFrame]]:
+    """Cut a job's stored inputs into deliveries, in the order in which the job expects them."""
+    parts = {
+        layout: _cut_in_order(data.read(layout), order, job.delivered_whole, count)
+        for layout, order in job.inputs.items()
+    }
+    return [{layout: rows[index] for layout, rows in parts.items()} for index in range(count)]
+
+
 def replay(job: StreamJob, data: Dataset, deliveries: int = 2) -> DataFrame:
-    """Feed stored tables to a job in their order, and return its result.
+    """Feed stored tables to a job, and return its result.
 
     The job is started from its saved progress for each delivery and stopped after it. Use enough
     deliveries to keep each one the size of a comfortable micro-batch.
     """
-    parts = {
-        layout: _cut_in_order(data.read(layout), order, job.delivered_whole, deliveries)
-        for layout, order in job.inputs.items()
-    }
-    for index in range(deliveries):
+    for delivery in deliveries_of(job, data, deliveries):
         writes = {
-            layout.name: partial(job.inbox.deliver, layout, rows[index])
-            for layout, rows in parts.items()
+            layout.name: partial(job.inbox.deliver, layout, rows)
+            for layout, rows in delivery.items()
         }
         concurrently(job.spark, writes)
         job.catch_up()

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import json
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -90,7 +92,30 @@ def item_response(response_id: int, item_id: int, body: object, **fields) -> dic
 
 def frame(spark: SparkSession, layout: Layout, rows: Iterable[Mapping]) -> DataFrame:
     """A DataFrame of the layout; columns that a row leaves out are null."""
-    return local_frame(spark, [[row.get(name) for name in layout.columns] for row in rows], layout.ddl)
+    columns = layout.columns
+    return local_frame(spark, [[row.get(name) for name in columns] for row in rows], layout.ddl)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the duration of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -110,8 +135,7 @@ def write_dataset(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write all input tables; those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for layout in INPUTS:
-        fields = (field.split() for field in layout.ddl.split(","))
-        schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in fields)
+        schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in layout.types.items())
         rows = pa.Table.from_pylist(list(tables.get(layout.name, [])), schema)
         pq.write_table(rows, folder / f"{layout.name}.parquet")
     return str(folder)

@@ -47,12 +47,20 @@ def author_influence(snapshots: DataFrame, comments: DataFrame) -> DataFrame:
 
 
 def run_author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all authors by the points that their stories earned."""
+    """Rank all authors by the points that their stories earned.
+
+    One row per author of a story or comment, with their numbers of each and their active days, to
+    find the people who carry the site. Equal points share a rank.
+    """
     data = Dataset(spark, data_dir)
     return author_activity(data.snapshots, data.comments)
 
 
 def run_author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score authors by their place in the network of who comments on whose stories."""
+    """Score authors by their place in the network of who comments on whose stories.
+
+    One row per author who commented on another's story or was commented on. Unlike the number of
+    comments received, `influence` weighs each comment by the standing of its author.
+    """
     data = Dataset(spark, data_dir)
     return author_influence(data.snapshots, data.comments)

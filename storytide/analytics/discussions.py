@@ -15,6 +15,7 @@ from storytide.operators.responses import gate_responses, is_success
 from storytide.operators.sequences import with_last_before
 from storytide.operators.silver import latest_stories
 from storytide.operators.skew import lookup_join
+from storytide.session import spread
 from storytide.sources.dataset import Dataset
 
 BURST_GAP = timedelta(minutes=30)
@@ -33,7 +34,8 @@ def story_state_at_comment(comments: DataFrame, snapshots: DataFrame) -> DataFra
     postings = comments.select("story_id", F.col("submitted_at").alias("at"), "comment_id")
     # Nulls sort first, which puts a snapshot before the comments of the same instant.
     order = ["at", "comment_id", "poll_id"]
-    events = with_last_before(union_all([sightings, postings]), ["story_id"], order, "state", "seen")
+    merged = union_all([sightings, postings])
+    events = with_last_before(merged, ["story_id"], order, "state", "seen")
     return events.where(F.col("comment_id").isNotNull()).select(
         "comment_id", "story_id", F.col("at").alias("submitted_at"), "seen.*"
     )
@@ -107,9 +109,10 @@ def thread_roots(item_responses: DataFrame) -> DataFrame:
     has no root.
     """
     parent = to_integer(F.col("fields.parent"))
-    good = gate_responses(item_responses.where(is_success())).where(F.col("reason").isNull())
+    gated = gate_responses(spread(item_responses.where(is_success())))
     links = (
-        good.withColumn("fields", once(text_fields(F.col("body"), ["parent"])))
+        gated.where(F.col("reason").isNull())
+        .withColumn("fields", once(text_fields(F.col("body"), ["parent"])))
         .where(parent.isNotNull())
         .groupBy(F.col("item_id").alias("node"))
         .agg(F.min_by(parent, "response_id").alias("parent"))
@@ -124,17 +127,29 @@ def thread_roots(item_responses: DataFrame) -> DataFrame:
 
 
 def run_story_state_at_comment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to every comment the state its story was last seen in when it was posted."""
+    """Attach to every comment the state its story was last seen in when it was posted.
+
+    One row per comment, with the title, score and listing that its author may have seen; null if no
+    poll had seen the story yet. Later snapshots are never used.
+    """
     data = Dataset(spark, data_dir)
     return story_state_at_comment(data.comments, data.snapshots)
 
 
 def run_discussion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each story's discussion."""
+    """Describe each story's discussion.
+
+    One row per story, with its direct comments, participants and time to the first reply.
+    `captured_share` says how much of the reported thread the keyword trends get to see.
+    """
     data = Dataset(spark, data_dir)
     return discussion_stats(data.snapshots, data.comments)
 
 
 def run_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve captured replies of any depth to the story at the root of their thread."""
+    """Resolve captured replies of any depth to the story at the root of their thread.
+
+    One row per reply, with its depth and the number of replies below it, so that deep discussions,
+    which a poll ignores, can be credited to their story.
+    """
     return thread_roots(Dataset(spark, data_dir).item_responses)

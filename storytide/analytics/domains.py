@@ -50,11 +50,19 @@ def domain_keywords(snapshots: DataFrame, stopwords: DataFrame, n: int = TOP_N)
 
 
 def run_domain_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each domain's stories per day, with domain and overall totals."""
+    """Report each domain's stories per day, with domain and overall totals.
+
+    `level` tells the rows apart. Each has its stories, distinct authors, points and best story,
+    which shows whether a site is popular or only pushed by one submitter.
+    """
     return domain_daily_rollup(Dataset(spark, data_dir).snapshots)
 
 
 def run_domain_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each domain by its five most distinctive title keywords."""
+    """Profile each domain by its five most distinctive title keywords.
+
+    One row per domain and rank. A keyword weighs more the fewer other domains use it, so the list
+    says what a site is about.
+    """
     data = Dataset(spark, data_dir)
     return domain_keywords(data.snapshots, data.stopwords)

@@ -100,10 +100,11 @@ def trending_phrases(
     texts: DataFrame, stopwords: DataFrame, rules: TrendRules = DEFAULT_RULES
 ) -> DataFrame:
     """Spike scores of two keywords in direct succession, over a `trend_corpus`."""
-    pieces = spread(texts).select("is_recent", words_in_place("text").alias("pieces"))
+    pieces = spread(texts).withColumn("pieces", words_in_place("text", rules.separators))
+    length = rules.min_keyword_length
     counts = (
         pieces.select("is_recent", F.inline(with_predecessors(F.col("pieces"))))
-        .where(is_keyword(F.col("previous")) & is_keyword(F.col("word")))
+        .where(is_keyword(F.col("previous"), length) & is_keyword(F.col("word"), length))
         .groupBy("previous", "word")
         .agg(*period_counts())
     )
@@ -117,7 +118,7 @@ def trending_keyword_stories(
 ) -> DataFrame:
     """For each keyword that spikes in a `trend_corpus`, the stories that recently used it most."""
     story, mentions = F.col("story_id"), F.col("mentions")
-    uses = tokenize(texts.select(F.when(F.col("is_recent"), story).alias("story_id"), "text"))
+    uses = tokenize(texts.withColumn("story_id", F.when(F.col("is_recent"), story)), rules=rules)
     # The row without a story holds the keyword's baseline.
     counts = uses.groupBy("keyword", "story_id").agg(F.count("*").alias("mentions"))
     per_story = drop_stopwords(counts, stopwords)
@@ -156,36 +157,59 @@ def _current_texts(data: Dataset) -> DataFrame:
 
 
 def run_keyword_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the search index over all titles and comments."""
+    """Build the search index over all titles and comments.
+
+    One row per keyword and text that holds it, with the number of uses. It is stored as a table
+    that `search` reads, to get from a trend to the posts behind it.
+    """
     return build_keyword_index(Warehouse.scratch(spark, Dataset(spark, data_dir)))
 
 
 def run_keyword_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart every keyword's daily use."""
+    """Chart every keyword's daily use.
+
+    One row per keyword and UTC date on which it occurs. Its share of the day and its seven-day
+    total separate a real rise from a busy day.
+    """
     data = Dataset(spark, data_dir)
     return keyword_daily_series(text_corpus(data.snapshots, data.comments), data.stopwords)
 
 
 def run_emerging_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the keywords that were first used in the last 24 hours."""
+    """Find the keywords that were first used in the last 24 hours.
+
+    One row per keyword that no older text holds, with the story where it began and how many it has
+    reached. Such words are still too rare to lead the spike scores.
+    """
     data = Dataset(spark, data_dir)
     since = latest_poll(data.snapshots).at - DEFAULT_RULES.recent
     return emerging_keywords(text_corpus(data.snapshots, data.comments), data.stopwords, since)
 
 
 def run_trending_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the two-word phrases of the last 24 hours against the week."""
+    """Score the two-word phrases of the last 24 hours against the week.
+
+    One row per pair of keywords recently used in direct succession, scored like a keyword. It finds
+    names and subjects whose single words are unremarkable.
+    """
     data = Dataset(spark, data_dir)
     return trending_phrases(_current_texts(data), data.stopwords)
 
 
 def run_trending_keyword_stories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each spiking keyword by the five stories that used it most."""
+    """Explain each spiking keyword by the five stories that used it most.
+
+    One row per keyword and rank. A `mention_share` near 1 means that the spike is one discussion
+    rather than a trend.
+    """
     data = Dataset(spark, data_dir)
     return trending_keyword_stories(_current_texts(data), data.stopwords)
 
 
 def run_keyword_surprise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the fifty keywords whose recent rise is hardest to explain by chance."""
+    """Rank the fifty keywords whose recent rise is hardest to explain by chance.
+
+    One row per rank, with the recent uses that the keyword would have had at its usual share.
+    """
     data = Dataset(spark, data_dir)
     return keyword_surprise(keyword_counts(_current_texts(data), data.stopwords))

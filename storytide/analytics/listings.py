@@ -122,20 +122,36 @@ def top_listing_funnel(snapshots: DataFrame) -> DataFrame:
 
 
 def run_listing_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the stories that entered, left, rose or fell in each listing from poll to poll."""
+    """Track the stories that entered, left, rose or fell in each listing from poll to poll.
+
+    One row per poll, feed, listing and story whose rank changed. Unusable responses are skipped, so
+    a failed request does not look like all stories leaving.
+    """
     return listing_rank_moves(Dataset(spark, data_dir).listing_responses)
 
 
 def run_listing_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many stories each pair of listings shares in each poll."""
+    """Measure how many stories each pair of listings shares in each poll.
+
+    Six rows per poll, over all feeds and positions. A high `jaccard` means that crawling both
+    listings mostly fetches the same stories twice.
+    """
     return listing_overlap(Dataset(spark, data_dir).listing_responses)
 
 
 def run_listing_stints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each story's sightings into unbroken stays in one listing."""
+    """Split each story's sightings into unbroken stays in one listing.
+
+    One row per stay, which ends when the listing changes or the story goes unseen for more than an
+    hour. The points gained show what a place in each listing is worth.
+    """
     return listing_stints(Dataset(spark, data_dir).snapshots)
 
 
 def run_top_listing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many stories reach the top listing, and how fast."""
+    """Show how many stories reach the top listing, and how fast.
+
+    One row per UTC date and listing in which stories were first seen, with the share that went on
+    to `top` and their exact median time. Stories first seen there are left out.
+    """
     return top_listing_funnel(Dataset(spark, data_dir).snapshots)

@@ -167,19 +167,31 @@ def top_keyword_tenure(
 
 
 def run_poll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report every stored poll's row counts and its three top-five lists."""
+    """Report every stored poll's row counts and its three top-five lists.
+
+    One row per poll that reached silver, as it stood at that poll's time: the whole history at a
+    glance, without building the gold tables.
+    """
     data = Dataset(spark, data_dir)
     return poll_summary(PollHistory(data.polls, data.snapshots), data.comments, data.stopwords)
 
 
 def run_domain_trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every poll at which a domain's trend label changed, appeared or vanished."""
+    """List every poll at which a domain's trend label changed, appeared or vanished.
+
+    One row per domain and change, with the old and the new label, for alerting on changes instead
+    of states.
+    """
     data = Dataset(spark, data_dir)
     return domain_trend_changes(PollHistory(data.polls, data.snapshots))
 
 
 def run_top_keyword_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which keywords ever reached the top five, and for how long."""
+    """Show which keywords ever reached the top five, and for how long.
+
+    One row per such keyword, with its polls there, best rank and longest streak, which tell a flash
+    from a lasting subject. Outages do not break a streak.
+    """
     data = Dataset(spark, data_dir)
     history = PollHistory(data.polls, data.snapshots)
     return top_keyword_tenure(history, data.comments, data.stopwords)

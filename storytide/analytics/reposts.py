@@ -100,16 +100,28 @@ def repost_clusters(snapshots: DataFrame) -> DataFrame:
 
 
 def run_reposted_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find links that were submitted more than once, and whether a repost did better."""
+    """Find links that were submitted more than once, and whether a repost did better.
+
+    One row per link of at least two stories, ignoring scheme, `www.`, fragment and trailing
+    slashes, with the earliest and the highest-scoring story.
+    """
     return reposted_links(Dataset(spark, data_dir).snapshots)
 
 
 def run_similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stories that were resubmitted under nearly the same title."""
+    """Find stories that were resubmitted under nearly the same title.
+
+    One row per pair of stories that share at least four fifths of their combined title keywords,
+    and would otherwise count as separate news. Titles with fewer than three keywords are left out.
+    """
     data = Dataset(spark, data_dir)
     return similar_titles(data.snapshots, data.stopwords)
 
 
 def run_repost_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group stories connected by a shared link or title, with their combined points."""
+    """Group stories connected by a shared link or title, with their combined points.
+
+    One row per story. A cluster is named by its smallest story id, and its points show the
+    attention that one piece of news got over all its submissions.
+    """
     return repost_clusters(Dataset(spark, data_dir).snapshots)

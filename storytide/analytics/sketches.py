@@ -57,7 +57,7 @@ def approx_trending_keywords(
     share, so cutting at three quarters of it misses no keyword and admits none below half of it.
     """
     tracked, reported = math.ceil(16 / share), math.ceil(4 / share)
-    uses = drop_stopwords(tokenize(texts.select("is_recent", "text")), stopwords)
+    uses = drop_stopwords(tokenize(texts.select("is_recent", "text"), rules=rules), stopwords)
     # Sketches are merged in two steps, so that no task receives one from every input partition.
     merger = F.spark_partition_id() % math.isqrt(shuffle_partitions(texts.sparkSession))
     sketch = F.expr(f"approx_top_k_accumulate(keyword, {tracked})")
@@ -156,26 +156,42 @@ def screen_comments(candidates: DataFrame, id_filter: DataFrame) -> DataFrame:
 
 
 def run_approx_trending_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the most used recent keywords and their spike scores in fixed memory."""
+    """Estimate the most used recent keywords and their spike scores in fixed memory.
+
+    One row per keyword with about a thousandth of the recent uses or more. No word is shuffled,
+    which makes it a cheap preview of `trending_keywords`.
+    """
     data = Dataset(spark, data_dir)
     texts = trend_corpus(data.snapshots, data.comments, latest_poll(data.snapshots).at)
     return approx_trending_keywords(texts, data.stopwords)
 
 
 def run_approx_keyword_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily author sketches and estimate how many people used each keyword."""
+    """Store daily author sketches and estimate how many people used each keyword.
+
+    One row per keyword and UTC date, with the distinct commenters of that day and of the week up to
+    it, to tell a broad trend from one loud author. `reach_between` answers other ranges.
+    """
     data = Dataset(spark, data_dir)
     sketches = daily_author_sketches(data.comments, data.stopwords)
     return keyword_reach(Warehouse.scratch(spark).rebuild(KEYWORD_AUTHORS, sketches))
 
 
 def run_approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and high percentiles of story scores per domain."""
+    """Estimate the median and high percentiles of story scores per domain.
+
+    One row per domain, from each story's latest score. A few hits dominate a site's mean score, so
+    these say more about what a link to it usually earns.
+    """
     return approx_score_quantiles(Dataset(spark, data_dir).snapshots)
 
 
 def run_seen_comment_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a compact summary of the stored comment ids and screen the raw comments with it."""
+    """Store a compact summary of the stored comment ids and screen the raw comments with it.
+
+    One row per raw comment id. Where `maybe_stored` is false the comment is certainly new, so only
+    the others need a lookup in the comment table.
+    """
     data = Dataset(spark, data_dir)
     fetched = data.bronze.where(is_comment()).groupBy(F.col("entity_id").alias("comment_id"))
     id_filter = Warehouse.scratch(spark).rebuild(COMMENT_FILTER, comment_filter(data.comments))

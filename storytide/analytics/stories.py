@@ -74,7 +74,8 @@ def story_revisions(snapshots: DataFrame) -> DataFrame:
 def interval_velocity(snapshots: DataFrame) -> DataFrame:
     """Each snapshot's gains since the one before, and its points of the trailing three hours."""
     counts = (F.col(name).cast("long").alias(name) for name in ("score", "comment_count"))
-    readings = snapshots.select("story_id", *POLL_ORDER, F.struct(*POLL_ORDER, *counts).alias("now"))
+    reading = F.struct(*POLL_ORDER, *counts).alias("now")
+    readings = snapshots.select("story_id", *POLL_ORDER, reading)
     paired = with_last_before(readings, ["story_id"], POLL_ORDER, "now", "before")
     framed = with_first_within(
         paired, ["story_id"], "polled_at", TAKE_OFF_WINDOW, "now", "earlier", sized_by=snapshots
@@ -123,20 +124,36 @@ def posting_hours(snapshots: DataFrame) -> DataFrame:
 
 
 def run_story_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each story's whole time series."""
+    """Summarise each story's whole time series.
+
+    One row per story, with its first and last readings, its peak and its listings, so that reports
+    need not scan the snapshots.
+    """
     return story_lifecycle(Dataset(spark, data_dir).snapshots)
 
 
 def run_story_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the history of each story's title and link."""
+    """Build the history of each story's title and link.
+
+    One row per story and version, valid from the poll that first saw it until the next version. It
+    shows the edits that the trends, which use only the latest title, leave out.
+    """
     return story_revisions(Dataset(spark, data_dir).snapshots)
 
 
 def run_interval_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each story's growth from snapshot to snapshot and over three hours."""
+    """Show each story's growth from snapshot to snapshot and over three hours.
+
+    One row per snapshot. `story_velocity` averages over a story's whole age, whereas these rates
+    show the moment at which it takes off.
+    """
     return interval_velocity(Dataset(spark, data_dir).snapshots)
 
 
 def run_posting_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how well stories do by weekday and hour of submission."""
+    """Show how well stories do by weekday and hour of submission.
+
+    One row per UTC weekday and hour, with totals marked by -1: the mean and exact median score, and
+    the share that was seen in `top`. It answers when best to post.
+    """
     return posting_hours(Dataset(spark, data_dir).snapshots)

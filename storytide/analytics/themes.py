@@ -73,12 +73,20 @@ def keyword_communities(snapshots: DataFrame, stopwords: DataFrame) -> DataFrame
 
 
 def run_keyword_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the keywords that appear together in titles."""
+    """Find the keywords that appear together in titles.
+
+    One row per pair that shares at least three titles. A `lift` well above 1 means that the two
+    belong to one subject and are not merely both frequent.
+    """
     data = Dataset(spark, data_dir)
     return keyword_pairs(data.snapshots, data.stopwords)
 
 
 def run_keyword_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the keywords of titles into themes."""
+    """Group the keywords of titles into themes.
+
+    One row per keyword that occurs in `keyword_pairs`, with its theme, so that trends can be read
+    by subject instead of word by word.
+    """
     data = Dataset(spark, data_dir)
     return keyword_communities(data.snapshots, data.stopwords)

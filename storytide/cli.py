@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storytide import catalog
 from storytide.operators.capture import STORIES_PER_LISTING
+from storytide.operators.trends import TOP_N
 from storytide.plans.backfill import backfill
 from storytide.plans.publish import configured_database, export_dataset, publish
-from storytide.plans.refresh import poll_cycle
+from storytide.plans.refresh import poll_cycle, poll_rankings, refresh_all
 from storytide.session import build_session
 from storytide.sources.dataset import Dataset
 from storytide.sources.inbox import Inbox
@@ -37,6 +38,20 @@ def _cycle(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return rankings.orderBy("computed_at", "ranking", "rank", ascending=[False, True, True])
 
 
+def _refresh(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Take a dataset's raw log through silver and gold, and show each poll's row counts."""
+    data = Dataset(spark, arguments.data_dir)
+    warehouse = Warehouse(spark, arguments.warehouse, data)
+    refresh_all(warehouse, data.bronze, arguments.strict)
+    return warehouse.refresh_log.read().orderBy("computed_at", ascending=False)
+
+
+def _top(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Show the leading keywords, stories and domains that a warehouse holds for a poll."""
+    rankings = poll_rankings(Warehouse(spark, arguments.warehouse), arguments.poll, arguments.n)
+    return rankings.orderBy("ranking", "rank")
+
+
 def _backfill(spark: SparkSession, arguments: Namespace) -> None:
     """Compute the gold tables for every poll that has reached silver."""
     data = Dataset(spark, arguments.data_dir)
@@ -95,6 +110,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="storytide", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the jobs that `run` knows.")
+    describe = commands.add_parser("describe", help="Say what a job returns and what it is for.")
 
     def command(name: str, action: Callable) -> ArgumentParser:
         added = commands.add_parser(name, help=_summary(action), description=_summary(action))
@@ -106,16 +122,23 @@ def _parser() -> ArgumentParser:
     seed_help = "dataset with the silver tables and stopwords that the warehouse starts from"
 
     run = command("run", _run)
-    run.add_argument("name", choices=catalog.jobs(), metavar="name", help="a job; see `list`")
+    for named in (describe, run):
+        named.add_argument("name", choices=catalog.jobs(), metavar="name", help="a job; see `list`")
     run.add_argument("data_dir", help=data_help)
     run.add_argument("--output", help="new folder for the whole result, as Parquet")
 
-    cycle, history = command("cycle", _cycle), command("backfill", _backfill)
-    for batch in (cycle, history):
+    cycle, refresh = command("cycle", _cycle), command("refresh", _refresh)
+    for batch in (cycle, refresh, command("backfill", _backfill)):
         batch.add_argument("data_dir", help=data_help)
         batch.add_argument("warehouse", help=warehouse_help)
     cycle.add_argument("--head", type=int, default=STORIES_PER_LISTING, help="stories per listing")
-    cycle.add_argument("--strict", action="store_true", help="fail polls instead of skipping rows")
+    for batch in (cycle, refresh):
+        batch.add_argument("--strict", action="store_true", help="let one bad row fail its poll")
+
+    top = command("top", _top)
+    top.add_argument("warehouse", help=warehouse_help)
+    top.add_argument("--poll", help="a poll id; default the latest")
+    top.add_argument("-n", type=int, default=TOP_N, help="entries per ranking")
 
     stream = command("stream", _stream)
     stream.add_argument("name", choices=catalog.streams())
@@ -141,6 +164,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in sorted(catalog.jobs().items()):
             print(f"{name:30}{_summary(job)}")
         return
+    if arguments.command == "describe":
+        print(inspect.getdoc(catalog.jobs()[arguments.name]))
+        return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("storytide").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(settings=dict(arguments.conf or []))

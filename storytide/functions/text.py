@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 MIN_KEYWORD_LENGTH = 3
 
+# What separates words besides the space: the other ASCII white space.
+SEPARATORS = "\t\n\v\f\r"
+
 # Java matches a class of listed characters several times faster than one made of ranges.
 _UNWANTED = f"[^{string.ascii_lowercase}{string.digits} ]"
 
@@ -23,23 +26,27 @@ DEFAULT_STOPWORDS = tuple(
 )
 
 
+def _any_of(characters: str) -> str:
+    return "[" + "".join(f"\\x{{{ord(character):x}}}" for character in characters) + "]"
+
+
 def _cleaned_pieces(text: Column | str, separator: str) -> Column:
     spaced = F.regexp_replace(F.lower(text), separator, " ")
     return F.split(F.regexp_replace(spaced, _UNWANTED, ""), " ")
 
 
-def words(text: Column | str) -> Column:
-    """The pieces between ASCII white space, in lower case and stripped to `a-z0-9`.
+def words(text: Column | str, separators: str = SEPARATORS) -> Column:
+    """The pieces between spaces and other `separators`, in lower case and stripped to `a-z0-9`.
 
     Punctuation is deleted rather than split on and HTML is not decoded, so `Node.js` gives
     `nodejs`. Short and empty pieces are still included; see `is_keyword`.
     """
-    return _cleaned_pieces(text, r"[\t\n\x0B\f\r]")
+    return _cleaned_pieces(text, _any_of(separators or " "))
 
 
-def words_in_place(text: Column | str) -> Column:
-    """Like `words`, but a run of white space adds no empty pieces, so neighbours stay adjacent."""
-    return _cleaned_pieces(text, r"\s+")
+def words_in_place(text: Column | str, separators: str = SEPARATORS) -> Column:
+    """Like `words`, but a run of separators adds no empty pieces, so neighbours stay adjacent."""
+    return _cleaned_pieces(text, _any_of(f" {separators}") + "+")
 
 
 def with_predecessors(pieces: Column) -> Column:
@@ -48,9 +55,9 @@ def with_predecessors(pieces: Column) -> Column:
     return F.arrays_zip(shifted.alias("previous"), pieces.alias("word"))
 
 
-def is_keyword(word: Column) -> Column:
+def is_keyword(word: Column, min_length: int = MIN_KEYWORD_LENGTH) -> Column:
     """Whether a cleaned word is long enough to count."""
-    return F.octet_length(word) >= MIN_KEYWORD_LENGTH
+    return F.octet_length(word) >= min_length
 
 
 def plain_title(title: Column | str) -> Column:

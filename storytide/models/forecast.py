@@ -41,6 +41,10 @@ def forecast_keywords(comments: DataFrame, stopwords: DataFrame, start: datetime
 
 
 def run_forecast_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the last 24 hours of keyword use from the week before, beside what happened."""
+    """Forecast the last 24 hours of keyword use from the week before, beside what happened.
+
+    One row per keyword with at least seven uses in that week's comments. A large gap between
+    `forecast` and `actual_count` marks a day that was out of the ordinary.
+    """
     data = Dataset(spark, data_dir)
     return forecast_keywords(data.comments, data.stopwords, latest_poll(data.snapshots).at - DAY)

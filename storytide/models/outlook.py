@@ -120,7 +120,11 @@ def predict_peak_score(stories: DataFrame, path: str) -> DataFrame:
 
 
 def run_predict_top_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn which stories reach the top listing within a day, and test that on later stories."""
+    """Learn which stories reach the top listing within a day, and test that on later stories.
+
+    One row per held-out story first seen outside `top`, with what happened and the probability that
+    the stored model gave from its first sighting alone, to pick the stories worth watching.
+    """
     snapshots, path = Dataset(spark, data_dir).snapshots, work_dir(spark, "model")
     climbers = first_days(snapshots).where(F.col("story_type") != "top")
     split = backtest(climbers, latest_poll(snapshots).at)
@@ -130,7 +134,11 @@ def run_predict_top_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_predict_peak_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the highest score of a story's first day, and test that on later stories."""
+    """Learn the highest score of a story's first day, and test that on later stories.
+
+    One row per held-out story, with its true peak and the one that the stored model predicted from
+    its first sighting alone.
+    """
     snapshots, path = Dataset(spark, data_dir).snapshots, work_dir(spark, "model")
     split = backtest(first_days(snapshots), latest_poll(snapshots).at)
     train_peak_score(split.learning, path)

@@ -59,8 +59,8 @@ def _tastes(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
     scored = materialize(
         lookup_join(votes, sizes, ["audience"]).select("audience", "domain", affinity)
     )
-    order = [F.desc("affinity"), "domain"]
-    return with_total_before(scored.withColumn("one", F.lit(1)), ["audience"], order, "one", "place")
+    counted = scored.withColumn("one", F.lit(1))
+    return with_total_before(counted, ["audience"], [F.desc("affinity"), "domain"], "one", "place")
 
 
 def recommend_domains(discussed: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -78,7 +78,11 @@ def recommend_domains(discussed: DataFrame, n: int = TOP_N) -> DataFrame:
 
 
 def run_recommend_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend five new domains to each commenter, holding out the last two days to test on."""
+    """Recommend five new domains to each commenter, holding out the last two days to test on.
+
+    One row per commenter and rank, naming sites that they have not discussed but people like them
+    have.
+    """
     data = Dataset(spark, data_dir)
     cutoff = latest_poll(data.snapshots).at - HOLD_OUT
     earlier = data.comments.where(F.col("submitted_at") < cutoff)

@@ -88,5 +88,9 @@ def story_topics(warehouse: Warehouse) -> DataFrame:
 
 
 def run_story_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn twenty topics of story titles and assign each story to one."""
+    """Learn twenty topics of story titles and assign each story to one.
+
+    One row per story with a keyword in its title. The model and each topic's leading keywords are
+    stored, so that later stories can be assigned and topics named.
+    """
     return story_topics(Warehouse.scratch(spark, Dataset(spark, data_dir)))

@@ -61,7 +61,7 @@ def story_kids(stories: DataFrame) -> DataFrame:
 
 
 def resolve_comments(stories: DataFrame, items: DataFrame) -> DataFrame:
-    """The comment requests of the stories. Comments are not decoded, so replies are not followed."""
+    """The stories' comment requests. Comments are not decoded, so replies are not followed."""
     return _with_responses(story_kids(stories), items)
 
 
@@ -96,7 +96,8 @@ def crawl_requests(
         cached(first_items(item_responses)) as items,
         cached(resolve_stories(listing_entries(listings, head), items)) as stories,
     ):
-        parts = [_listing_requests(listings), stories.drop("kids"), resolve_comments(stories, items)]
+        comments = resolve_comments(stories, items)
+        parts = [_listing_requests(listings), stories.drop("kids"), comments]
         with cached(union_all(parts).withColumn("step", _step())) as requests:
             yield requests
 
@@ -136,7 +137,9 @@ def to_bronze(requests: DataFrame, consecutive: bool = True) -> DataFrame:
 def crawl_outcomes(stopped: DataFrame) -> DataFrame:
     """How each crawl ended, given the result of `until_first_failure`."""
     reason = F.col("reason")
-    failure = F.when(reason == "timeout", "status").when(reason == "empty", "json").otherwise(reason)
+    failure = (
+        F.when(reason == "timeout", "status").when(reason == "empty", "json").otherwise(reason)
+    )
     return stopped.groupBy(*CRAWL).agg(
         F.count_if(_is_written()).alias("rows_written"),
         F.max(failure).alias("failure"),

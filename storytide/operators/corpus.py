@@ -46,17 +46,22 @@ def trend_corpus(
     submitted within it. Submission has no upper bound: items are posted while a poll runs.
     """
     since = as_of - rules.lookback
-    texts = text_corpus(
-        time_slice(snapshots, "polled_at", since, as_of), time_slice(comments, "submitted_at", since)
-    )
+    polled = time_slice(snapshots, "polled_at", since, as_of)
+    texts = text_corpus(polled, time_slice(comments, "submitted_at", since))
     return texts.withColumn("is_recent", F.col("submitted_at") >= as_of - rules.recent)
 
 
-def tokenize(texts: DataFrame, column: str = "text", distinct: bool = False) -> DataFrame:
+def tokenize(
+    texts: DataFrame,
+    column: str = "text",
+    distinct: bool = False,
+    rules: TrendRules = DEFAULT_RULES,
+) -> DataFrame:
     """Replace a text column by one `keyword` row per use, or per text if `distinct`."""
-    pieces = F.array_distinct(words(column)) if distinct else words(column)
-    exploded = spread(texts).withColumn("keyword", F.explode(pieces)).drop(column)
-    return exploded.where(is_keyword(F.col("keyword")))
+    pieces = words(column, rules.separators)
+    keyword = F.explode(F.array_distinct(pieces) if distinct else pieces)
+    exploded = spread(texts).withColumn("keyword", keyword).drop(column)
+    return exploded.where(is_keyword(F.col("keyword"), rules.min_keyword_length))
 
 
 def tokenize_marking_first(texts: DataFrame, column: str = "text") -> DataFrame:

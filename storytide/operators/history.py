@@ -2,8 +2,8 @@
 
 A text lies in the lookback of hundreds of polls, so joining texts to polls would multiply the
 input. Instead each text yields two *events*: its entry, with `sign` 1, and its exit, with -1. Each
-event changes the counts at its `slot`, and again at the slot where the text `ages` out of the recent
-window. Running sums of those changes give *levels*: rows that hold from `slot` up to but not
+event changes the counts at its `slot`, and again at the slot where the text `ages` out of the
+recent window. Running sums of those changes give *levels*: rows that hold from `slot` up to but not
 including `end_slot`. No window here sees more than two rows per key and poll, however frequent the
 key is.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from storytide.functions.instants import micros
 from storytide.operators.corpus import drop_stopwords, tokenize
 from storytide.operators.relational import latest_per_key, time_slice
+from storytide.operators.skew import find_hot_keys
 from storytide.operators.timeline import Timeline
 from storytide.operators.trends import (
     story_endpoints,
@@ -43,14 +44,26 @@ def _events(spans: DataFrame, *kept: str) -> DataFrame:
         F.struct(F.col(slot).alias("slot"), F.lit(sign).alias("sign"))
         for slot, sign in (("appears", 1), ("ends", -1))
     )
-    return spans.select(*kept, "ages", F.inline(F.array(*events))).where(F.col("slot").isNotNull())
+    return spans.select(*kept, F.inline(F.array(*events))).where(F.col("slot").isNotNull())
+
+
+def _within_reach(snapshots: DataFrame, timeline: Timeline, reach: timedelta) -> DataFrame:
+    """The snapshots that some poll of the timeline looks back on, ready for work per story.
+
+    That work first reduces each story to one row per slot. Over a long timeline few snapshots share
+    a slot, so they are partitioned by story at once, which saves a shuffle, unless a story is hot.
+    """
+    polled = time_slice(snapshots, "polled_at", timeline.start - reach, timeline.end)
+    if timeline.end - timeline.start < reach or find_hot_keys(polled, ["story_id"]) is not None:
+        return polled
+    return polled.repartition("story_id")
 
 
 def _story_events(
     snapshots: DataFrame, timeline: Timeline, rules: TrendRules, *kept: str
 ) -> DataFrame:
     """The events at which the `kept` columns of a story's latest snapshot come and go."""
-    in_reach = time_slice(snapshots, "polled_at", timeline.start - rules.lookback, timeline.end)
+    in_reach = _within_reach(snapshots, timeline, rules.lookback)
     seen = timeline.locate(in_reach, appears=F.unix_micros("polled_at"))
     located = timeline.locate(
         latest_per_key(seen, ["story_id", "appears"], POLL_ORDER),
@@ -72,7 +85,8 @@ def _story_events(
         "appears": unless_repeated("before", "own", F.col("appears")),
         "ends": unless_repeated("own", "after", F.least("expires", "after.appears")),
     }
-    return _events(neighboured.withColumns(bounds), *kept).where(F.col("slot") < timeline.end_slot)
+    events = _events(neighboured.withColumns(bounds), *kept, "ages")
+    return events.where(F.col("slot") < timeline.end_slot)
 
 
 def _comment_spans(comments: DataFrame, timeline: Timeline, rules: TrendRules) -> DataFrame:
@@ -126,9 +140,10 @@ def keyword_levels(
     rules: TrendRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Levels of the trending keywords. An edited title counts in the version current at a poll."""
-    in_titles = tokenize(_story_events(snapshots, timeline, rules, "title"), "title")
-    in_comments = _events(tokenize(_comment_spans(comments, timeline, rules)), "keyword")
-    changes = _changes(in_titles.unionByName(in_comments), timeline, "keyword")
+    in_titles = tokenize(_story_events(snapshots, timeline, rules, "title"), "title", rules=rules)
+    in_comments = tokenize(_comment_spans(comments, timeline, rules), rules=rules)
+    events = in_titles.unionByName(_events(in_comments, "keyword", "ages"))
+    changes = _changes(events, timeline, "keyword")
     levels = drop_stopwords(_levels(changes, "keyword", COUNTS, timeline), stopwords)
     return with_spike_score(levels, rules)
 
@@ -149,46 +164,44 @@ def domain_levels(
 def velocity_levels(
     snapshots: DataFrame, timeline: Timeline, rules: TrendRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Levels of the story velocities, each one slot long.
+    """Levels of the story velocities.
 
-    Minima cannot be kept as running sums. So a reading is repeated for the polls in whose recent
-    window it lies, but only after the last shuffle, and is aggregated away in the same task.
+    A reading enters the recent window when it is polled and exits once it is too old. Between two
+    events the story's last reading is the one that entered last, and its first the next to exit.
     """
     located = timeline.locate(
-        time_slice(snapshots, "polled_at", timeline.start - rules.recent, timeline.end),
+        _within_reach(snapshots, timeline, rules.recent),
         appears=F.unix_micros("polled_at"),
         ends=_once_older("polled_at", rules.recent),
     )
-    parts = story_endpoints(located.where(F.col("appears") < F.col("ends")), "appears", "ends")
-    position = F.row_number().over(Window.partitionBy("story_id").orderBy("appears", "ends"))
-    readings = parts.select(
+    readings = story_endpoints(located.where(F.col("appears") < F.col("ends")), "appears", "ends")
+    enters = F.col("sign") > 0
+    at = F.when(enters, F.unix_micros("last.polled_at")).otherwise(
+        _once_older("last.polled_at", rules.recent)
+    )
+    events = _events(readings, "story_id", "first", "last", "submitted_at", "snapshots").select(
         "story_id",
-        "submitted_at",
-        "snapshots",
-        position.alias("position"),
-        F.sequence("appears", F.col("ends") - 1).alias("slots"),
-        F.col("first.score").alias("first_score"),
-        F.col("first.comment_count").alias("first_comment_count"),
-        "last.score",
-        "last.comment_count",
-        "last.polled_at",
+        "slot",
+        at.alias("at"),
+        (F.col("sign") * F.col("snapshots")).alias("snapshots"),
+        F.when(enters, F.col("submitted_at")).alias("submitted_at"),
+        F.when(enters, F.col("last").dropFields("poll_id")).alias("entering"),
+        F.when(~enters, F.struct("first.score", "first.comment_count")).alias("exiting"),
     )
-    fields = ("score", "comment_count")
-    first = (F.min_by(f"first_{name}", "position").alias(name) for name in fields)
-    last = (F.max_by(name, "position").alias(name) for name in (*fields, "polled_at"))
-    endpoints = (
-        readings.withColumn("slot", F.explode("slots"))
-        .groupBy("story_id", "slot")
-        .agg(
-            F.struct(*first).alias("first"),
-            F.struct(*last).alias("last"),
-            F.min("submitted_at").alias("submitted_at"),
-            F.sum("snapshots").alias("snapshots"),
-        )
+    window = Window.partitionBy("story_id").orderBy("at")
+    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+    recent = window.rangeBetween(-micros(rules.recent), 0)
+    endpoints = events.select(
+        "story_id",
+        "slot",
+        F.lead("slot").over(window).alias("end_slot"),
+        F.sum("snapshots").over(so_far).alias("snapshots"),
+        F.min("submitted_at").over(recent).alias("submitted_at"),
+        F.expr("lead(exiting) IGNORE NULLS").over(window).alias("first"),
+        F.last("entering", ignorenulls=True).over(so_far).alias("last"),
     )
-    end_slot = (F.col("slot") + 1).alias("end_slot")
-    rates = with_hourly_rates(endpoints, rules)
-    return rates.select("story_id", "slot", end_slot, "points_per_hour", "comments_per_hour")
+    rates = with_hourly_rates(endpoints.where(F.col("slot") < F.col("end_slot")), rules)
+    return rates.select("story_id", "slot", "end_slot", "points_per_hour", "comments_per_hour")
 
 
 def per_slot(levels: DataFrame) -> DataFrame:

@@ -23,9 +23,12 @@ def period_counts() -> tuple[Column, Column]:
     return F.count_if(recent).alias("recent_count"), F.count_if(~recent).alias("baseline_count")
 
 
-def keyword_counts(texts: DataFrame, stopwords: DataFrame) -> DataFrame:
+def keyword_counts(
+    texts: DataFrame, stopwords: DataFrame, rules: TrendRules = DEFAULT_RULES
+) -> DataFrame:
     """Each keyword's uses in the recent and in the other texts. Repeats within a text count."""
-    return drop_stopwords(tokenize(texts).groupBy("keyword").agg(*period_counts()), stopwords)
+    counts = tokenize(texts, rules=rules).groupBy("keyword").agg(*period_counts())
+    return drop_stopwords(counts, stopwords)
 
 
 def with_spike_score(counts: DataFrame, rules: TrendRules = DEFAULT_RULES) -> DataFrame:
@@ -43,7 +46,7 @@ def trending_keywords(
 ) -> DataFrame:
     """Every recently used keyword, scored against its own baseline."""
     texts = trend_corpus(snapshots, comments, as_of, rules)
-    return with_spike_score(keyword_counts(texts, stopwords), rules)
+    return with_spike_score(keyword_counts(texts, stopwords, rules), rules)
 
 
 def story_endpoints(snapshots: DataFrame, *also_by: str) -> DataFrame:

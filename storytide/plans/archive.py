@@ -70,13 +70,21 @@ def item_versions(bronze: DataFrame) -> DataFrame:
 
 
 def run_bronze_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the raw log by date and return the control totals of what reads back."""
+    """Store the raw log by date and return the control totals of what reads back.
+
+    One row per UTC date, poll and entity type, with counts, bytes and the id range. Totals equal to
+    the source's show that the archive lost and changed nothing.
+    """
     warehouse = Warehouse.scratch(spark)
     append_bronze(warehouse, Dataset(spark, data_dir).bronze)
     return reconcile(warehouse.bronze.read())
 
 
 def run_bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the raw log's item versions to a table of their own and return it."""
+    """Write the raw log's item versions to a table of their own and return it.
+
+    Polls mostly refetch unchanged items, so one row per run of identical bodies, with its period
+    and number of fetches, holds the same history in far less space. Bronze itself is left alone.
+    """
     versions = item_versions(Dataset(spark, data_dir).bronze)
     return Warehouse.scratch(spark).rebuild(BRONZE_VERSIONS, versions)

@@ -75,15 +75,27 @@ def _backfilled(spark: SparkSession, data_dir: str, analysis: Callable) -> Wareh
 
 
 def run_keyword_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the trending keywords of every stored poll."""
+    """Backfill the trending keywords of every stored poll.
+
+    One row per poll and keyword, from only the titles and comments known at that poll, so that a
+    new warehouse gets the history that it would have built up live.
+    """
     return _backfilled(spark, data_dir, backfill_keywords).keywords.read()
 
 
 def run_velocity_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the story velocities of every stored poll."""
+    """Backfill the story velocities of every stored poll.
+
+    One row per poll and story seen at least twice in the 24 hours up to it, whether or not that
+    poll saw it. Later snapshots never affect a poll's rows.
+    """
     return _backfilled(spark, data_dir, backfill_velocity).velocity.read()
 
 
 def run_domain_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the domain statistics of every stored poll."""
+    """Backfill the domain statistics of every stored poll.
+
+    One row per poll and domain with a recent story, each story counting under the link and score
+    that it had at the time.
+    """
     return _backfilled(spark, data_dir, backfill_domains).domains.read()

@@ -79,28 +79,45 @@ def _at_latest_poll(spark: SparkSession, data_dir: str) -> tuple[Warehouse, Poll
 
 
 def run_trending_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the keywords of the last 24 hours against the week, and store the result."""
+    """Score the keywords of the last 24 hours against the week, and store the result.
+
+    One row per keyword used recently in a title or comment, as of the latest poll. `spike_score` is
+    its recent uses per hour less its earlier uses per hour of the week, so it is high for words
+    that are suddenly talked about.
+    """
     warehouse, poll = _at_latest_poll(spark, data_dir)
     store_trending_keywords(warehouse, poll)
     return warehouse.keywords.read()
 
 
 def run_story_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute how fast the stories of the last 24 hours grow, and store the result."""
+    """Compute how fast the stories of the last 24 hours grow, and store the result.
+
+    One row per story seen at least twice in that time, as of the latest poll. The points and
+    comments that it gained are divided by its age, which favours young stories over old favourites.
+    """
     warehouse, poll = _at_latest_poll(spark, data_dir)
     store_story_velocity(warehouse, poll)
     return warehouse.velocity.read()
 
 
 def run_domain_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and label each domain's stories of the last 24 hours, and store the result."""
+    """Count and label each domain's stories of the last 24 hours, and store the result.
+
+    One row per domain with a recently submitted story, as of the latest poll, with the mean of
+    those stories' latest scores. It is `rising` or `falling` if its hourly rate of stories differs
+    from the week's by more than a tenth.
+    """
     warehouse, poll = _at_latest_poll(spark, data_dir)
     store_domain_stats(warehouse, poll)
     return warehouse.domains.read()
 
 
 def run_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the five keywords that spike most at the latest poll."""
+    """Rank the five keywords that spike most at the latest poll.
+
+    The head of `trending_keywords`, computed without storing it. Ties go to the smaller keyword.
+    """
     data = Dataset(spark, data_dir)
     as_of = latest_poll(data.snapshots).at
     keywords = trends.trending_keywords(data.snapshots, data.comments, data.stopwords, as_of)
@@ -108,13 +125,20 @@ def run_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_top_stories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the five stories that gain points fastest at the latest poll."""
+    """Rank the five stories that gain points fastest at the latest poll.
+
+    The head of `story_velocity`, computed without storing it. Ties go to the smaller story id.
+    """
     snapshots = Dataset(spark, data_dir).snapshots
     return trends.top_stories(trends.story_velocity(snapshots, latest_poll(snapshots).at))
 
 
 def run_top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the five domains with the most recent stories at the latest poll."""
+    """Rank the five domains with the most recent stories at the latest poll.
+
+    The head of `domain_stats`, computed without storing it. The trend label is shown but plays no
+    part in the order, and ties go to the smaller domain.
+    """
     snapshots = Dataset(spark, data_dir).snapshots
     return trends.top_domains(trends.domain_stats(snapshots, latest_poll(snapshots).at))
 

@@ -121,7 +121,12 @@ def _land(data: Dataset, layout: Layout) -> str:
 
 
 def run_capture_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load captured responses into a new raw log and return its rows."""
+    """Load captured responses into a new raw log and return its rows.
+
+    One row per fetched item, numbered by `seq` within its poll and feed: the first three stories of
+    each listing, each followed by its direct comments. Bodies stay verbatim and repeats are kept,
+    so that every later layer can be rebuilt. Failed requests go to `failed_requests`.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     capture(warehouse, data.listing_responses, data.item_responses)
     return warehouse.bronze.read().select(
@@ -130,32 +135,52 @@ def run_capture_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_capture_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Capture until each crawl's first failure and report how every crawl ended."""
+    """Capture until each crawl's first failure and report how every crawl ended.
+
+    One row per poll and feed, with the items written before the stop and the request that caused
+    it; the failure columns are null for a complete crawl. Use it where a crawl with holes is worse
+    than a short one.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     capture(warehouse, data.listing_responses, data.item_responses, strict=True)
     return warehouse.table(CRAWL_OUTCOMES).read()
 
 
 def run_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Capture the responses and list the requests that a fetcher should repeat to fill the gaps."""
+    """Capture the responses and list the requests that a fetcher should repeat to fill the gaps.
+
+    One row per poll and failed request path. `crawls_waiting` tells which to repeat first.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     capture(warehouse, data.listing_responses, data.item_responses)
     return refetch_plan(warehouse.failed_requests.read())
 
 
 def run_rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the responses that timed out, failed or hold no valid JSON."""
+    """List the responses that timed out, failed or hold no valid JSON.
+
+    One row per bad response, retries included, with its status and the first reason that applies,
+    for monitoring the fetcher. Good and bad responses are written to separate tables.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     split_responses(warehouse, data.listing_responses, data.item_responses)
     return warehouse.table(REJECTED_RESPONSES).read().drop("body")
 
 
 def run_listing_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the listing responses as JSON lines and expand them into ranked story ids."""
+    """Land the listing responses as JSON lines and expand them into ranked story ids.
+
+    One row per position of each request's first response, counted from 0. A body that is not purely
+    an array of integers is quarantined whole, because its ranks could not be trusted.
+    """
     landing = _land(Dataset(spark, data_dir), LISTING_RESPONSES)
     return load_listing_entries(Warehouse.scratch(spark), landing)
 
 
 def run_decode_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the item responses as JSON lines and decode them into typed fields."""
+    """Land the item responses as JSON lines and decode them into typed fields.
+
+    One row per 2xx response. If any field has the wrong type, `decoded` is false, all thirteen
+    fields are null, and the body is quarantined with the names of the faulty fields.
+    """
     return load_items(Warehouse.scratch(spark), _land(Dataset(spark, data_dir), ITEM_RESPONSES))

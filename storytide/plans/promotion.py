@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -28,10 +29,12 @@ from storytide.operators.silver import (
 )
 from storytide.operators.timeline import Timeline, polls_of, timelines
 from storytide.schemas import ARRIVAL_ORDER, COMMENTS, QUARANTINE, SNAPSHOTS, Layout
-from storytide.session import cached, concurrently
+from storytide.session import cached, concurrently, materialize_measured
 from storytide.sources.dataset import Dataset
 from storytide.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 CURRENT_STORIES = Layout(
     "current_stories",
     "story_id bigint, polled_at timestamp, title string, url string, score int, "
@@ -46,6 +49,21 @@ def quarantine_invalid(warehouse: Warehouse, checked: DataFrame) -> int:
     return warehouse.quarantine.insert_new(first_per_key(invalid, QUARANTINE.key, ["raw_json"]))
 
 
+def validate(warehouse: Warehouse, bronze: DataFrame) -> dict[str, int]:
+    """Quarantine the invalid raw rows; return how many rows were `accepted` and `rejected`.
+
+    The two figures add up to the input, on a rerun too.
+    """
+    rejected = F.when(~is_valid(), F.struct(*QUARANTINE.columns)).alias("rejected")
+    is_accepted = F.col("rejected").isNull()
+    tally = F.array(F.count_if(is_accepted), F.count_if(~is_accepted))
+    # An accepted row is kept only as a null, which takes next to no space.
+    verdicts, counts = materialize_measured(check_bronze(bronze).select(rejected), tally)
+    quarantine_invalid(warehouse, verdicts.where(~is_accepted).select("rejected.*"))
+    logger.info("bronze: %d rows accepted, %d rejected", *counts)
+    return dict(zip(("accepted", "rejected"), counts, strict=True))
+
+
 def promote(
     warehouse: Warehouse,
     bronze: DataFrame,
@@ -119,7 +137,11 @@ def upsert_current_stories(warehouse: Warehouse, bronze: DataFrame) -> None:
 
 
 def run_promote_story_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the raw stories to the stored snapshots and return the rows added."""
+    """Add the raw stories to the stored snapshots and return the rows added.
+
+    One row per story and poll that silver lacked, from its first valid raw row, with the domain
+    taken from the link and missing counts as 0. Invalid rows are quarantined.
+    """
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark, data)
     promote(warehouse, data.bronze, only="story")
@@ -127,7 +149,11 @@ def run_promote_story_snapshots(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_promote_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the first version of each raw comment to the stored ones and return the rows added."""
+    """Add the first version of each raw comment to the stored ones and return the rows added.
+
+    Every poll fetches a comment again, but trends must count it once, so later versions and
+    deletions change nothing. Invalid rows are quarantined.
+    """
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark, data)
     promote(warehouse, data.bronze, only="comment")
@@ -135,15 +161,23 @@ def run_promote_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_validate_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the raw rows that cannot reach silver and list them with all their faults."""
+    """Quarantine the raw rows that cannot reach silver and list them with all their faults.
+
+    One row per invalid raw row. `reasons` names the fields that are missing or hold no integer of
+    the right size, so that a change in the source's format shows before it thins out silver.
+    """
     warehouse = Warehouse.scratch(spark)
-    quarantine_invalid(warehouse, check_bronze(Dataset(spark, data_dir).bronze))
+    validate(warehouse, Dataset(spark, data_dir).bronze)
     rejected = warehouse.quarantine.read()
     return rejected.select("bronze_id", "poll_id", "entity_type", "entity_id", "reasons")
 
 
 def run_poll_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Promote every raw poll in strict mode, starting from nothing, and report each outcome."""
+    """Promote every raw poll in strict mode, starting from nothing, and report each outcome.
+
+    One row per poll: `complete`, `failed_stories` (nothing stored) or `failed_comments` (only its
+    snapshots stored), with the bad and the added rows counted. A failed poll blocks no later one.
+    """
     bronze, warehouse = Dataset(spark, data_dir).bronze, Warehouse.scratch(spark)
     for timeline in timelines(polls_of(bronze)):
         promote_polls(warehouse, bronze, timeline, strict=True)
@@ -151,7 +185,11 @@ def run_poll_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_current_stories_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the raw stories into the table of current stories and return that table."""
+    """Upsert the raw stories into the table of current stories and return that table.
+
+    One row per story, for readers who want its present state rather than its time series. `action`
+    says whether the raw rows inserted it, updated it, or left it as it was.
+    """
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark, data)
     upsert_current_stories(warehouse, data.bronze)

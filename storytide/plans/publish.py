@@ -8,6 +8,7 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storytide.operators.relational import time_slice
 from storytide.operators.timeline import latest_poll, polls_of
@@ -27,8 +28,8 @@ PUBLISHED_COMMENTS = replace(COMMENTS, name="comments")
 def publish(warehouse: Warehouse, database: Database, since: datetime | None = None) -> DataFrame:
     """Add the new keys of each table to the database, silver first, and report what was added.
 
-    Each table is loaded all or nothing, so after a failure a rerun completes the rest. With `since`,
-    only the rows of polls from that instant on are sent.
+    Each table is loaded all or nothing, so after a failure a rerun completes the rest. With
+    `since`, only the rows of polls from that instant on are sent.
     """
     loads = {
         STOPWORDS: warehouse.stopwords.read(),
@@ -45,10 +46,16 @@ def publish(warehouse: Warehouse, database: Database, since: datetime | None = N
 
 
 def export_dataset(database: Database, folder: str) -> None:
-    """Copy a database's silver tables and stopwords into a new dataset, to seed a warehouse with."""
-    sources = {SNAPSHOTS: SNAPSHOTS, COMMENTS: PUBLISHED_COMMENTS, STOPWORDS: STOPWORDS}
-    for layout, source in sources.items():
-        database.read(source).write.parquet(f"{folder}/{layout.name}.parquet")
+    """Copy a database's silver tables and stopwords into a new dataset, to seed a warehouse.
+
+    If the database does not record when comments were first seen, they count as seen when posted.
+    """
+    comments = database.read(PUBLISHED_COMMENTS)
+    if "first_polled_at" not in comments.columns:
+        comments = comments.withColumn("first_polled_at", F.col("submitted_at"))
+    comments.write.parquet(f"{folder}/{COMMENTS.name}.parquet")
+    for layout in (SNAPSHOTS, STOPWORDS):
+        database.read(layout).write.parquet(f"{folder}/{layout.name}.parquet")
     polls = polls_of(Dataset(database.spark, folder).snapshots)
     polls.write.parquet(f"{folder}/{POLLS.name}.parquet")
 

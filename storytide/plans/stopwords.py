@@ -30,7 +30,11 @@ def stopword_effect(stopwords: DataFrame, comments: DataFrame) -> DataFrame:
 
 
 def run_seed_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the default stopwords with the site's own and show what each one removes."""
+    """Merge the default stopwords with the site's own and show what each one removes.
+
+    One row per word. An entry that removes nothing is usually too short, capitalised or padded,
+    since stopwords are compared exactly with the cleaned words.
+    """
     data, table = Dataset(spark, data_dir), Warehouse.scratch(spark).table(STOPWORDS)
     seed_stopwords(table, data.stopwords)
     return stopword_effect(table.read(), data.comments)

@@ -10,11 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from storytide.functions.instants import HOUR, micros
+from storytide.functions.text import MIN_KEYWORD_LENGTH, SEPARATORS
 
 
 @dataclass(frozen=True)
 class TrendRules:
-    """How recent activity is compared with its baseline.
+    """What counts as a keyword, and how recent activity is compared with its baseline.
 
     The baseline leaves out the `recent` window but is still averaged over the whole `lookback`,
     so perfectly steady activity scores slightly above zero and is labelled as rising.
@@ -24,12 +25,16 @@ class TrendRules:
     lookback: timedelta = timedelta(days=7)
     flat_margin: Fraction = Fraction(1, 10)
     min_age_hours: float = 0.01
+    separators: str = SEPARATORS
+    min_keyword_length: int = MIN_KEYWORD_LENGTH
 
     def __post_init__(self) -> None:
         if not timedelta(0) < self.recent <= self.lookback:
             raise ValueError("the recent window must be positive and no longer than the lookback")
         if self.min_age_hours <= 0 or self.flat_margin < 0:
             raise ValueError("min_age_hours must be positive and flat_margin not negative")
+        if self.min_keyword_length < 1:
+            raise ValueError("a keyword has at least one character")
 
     @property
     def _window_ratio(self) -> Fraction:

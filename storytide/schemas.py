@@ -49,6 +49,10 @@ class Layout:
         """This layout with further columns."""
         return replace(self, ddl=f"{self.ddl}, {ddl}")
 
+    def only(self, *columns: str) -> Layout:
+        """This layout as seen by a reader that needs just these columns."""
+        return replace(self, ddl=", ".join(f"{name} {self.types[name]}" for name in columns))
+
 
 POLLS = Layout("polls", "poll_id string, polled_at timestamp", key=("poll_id",))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,28 @@ class Inbox:
         files.make_folder(self.spark, path)
         return path
 
+    def _new_staging_folder(self) -> str:
+        return f"{self.folder}/staging/{uuid.uuid4().hex}"
+
     def deliver(self, layout: Layout, rows: DataFrame) -> None:
         """Add rows so that they appear together, wherever renaming a folder is atomic."""
-        name = f"delivery-{uuid.uuid4().hex}"
-        staging = f"{self.folder}/staging/{name}"
-        conform(rows, layout).write.parquet(staging)
-        files.rename(self.spark, staging, f"{self._arrivals(layout)}/{name}")
+        staged = self._new_staging_folder()
+        conform(rows, layout).write.parquet(staged)
+        self._release(layout, staged)
+
+    def prepare(self, layout: Layout, rows: DataFrame) -> Callable[[int], None]:
+        """Write several deliveries in one pass, told apart by the number in the column `delivery`.
+
+        Nothing arrives yet. The returned function delivers the rows of one number.
+        """
+        staged = self._new_staging_folder()
+        conform(rows, layout.extended("delivery int")).write.partitionBy("delivery").parquet(staged)
+        return lambda number: self._release(layout, f"{staged}/delivery={number}")
+
+    def _release(self, layout: Layout, staged: str) -> None:
+        if files.exists(self.spark, staged):
+            target = f"{self._arrivals(layout)}/delivery-{uuid.uuid4().hex}"
+            files.rename(self.spark, staged, target)
 
     def stream(self, layout: Layout) -> DataFrame:
         """The table as a stream. A micro-batch takes all that is new, so deliveries stay whole."""

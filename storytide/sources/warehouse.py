@@ -30,6 +30,7 @@ class Warehouse:
     ) -> None:
         self.spark = spark
         self.root = root
+        self.seed = seed
         self.rules = rules
 
         def seeded(layout: Layout, default: DataFrame | None = None) -> Table:

@@ -13,7 +13,12 @@ from storytide.operators.silver import check_bronze, is_comment, is_valid
 from storytide.operators.skew import lookup_join
 from storytide.schemas import BRONZE, COMMENTS, SNAPSHOTS, Layout
 from storytide.session import cached
-from storytide.streaming.job import AppendingJob, MergingJob, replay_dataset
+from storytide.streaming.job import AppendingJob, MergingJob
+from storytide.streaming.replay import replay_dataset
+
+COMMENT_LINKS = COMMENTS.only("comment_id", "story_id", "first_polled_at")
+COMMENT_TEXTS = COMMENTS.only("comment_id", "text", "submitted_at", "first_polled_at")
+STORY_STATES = SNAPSHOTS.only("story_id", "poll_id", "polled_at", "title", "domain", "score")
 
 SIGHTINGS = Layout(
     "comment_sightings",
@@ -75,20 +80,17 @@ class EnrichedCommentStream(MergingJob):
     """
 
     name = "enriched_comments"
-    inputs = {COMMENTS: "first_polled_at", SNAPSHOTS: "polled_at"}
+    inputs = {COMMENT_LINKS: "first_polled_at", STORY_STATES: "polled_at"}
 
     # Any delay above zero keeps the newest poll open, which may come in several deliveries.
     delay = "1 second"
 
     @staticmethod
     def _join(comments: DataFrame, snapshots: DataFrame) -> DataFrame:
-        states = snapshots.select(
-            F.col("story_id").alias("seen_id"), "polled_at", "poll_id", "title", "domain", "score"
-        )
+        states = snapshots.withColumnRenamed("story_id", "seen_id")
         same_story = F.col("story_id") == F.col("seen_id")
         same_poll = F.col("first_polled_at") == F.col("polled_at")
-        links = comments.select("comment_id", "story_id", "first_polled_at")
-        return links.join(states, same_story & same_poll, "left")
+        return comments.join(states, same_story & same_poll, "left")
 
     def stream(self) -> DataFrame:
         streams = (
@@ -104,8 +106,8 @@ class EnrichedCommentStream(MergingJob):
 
     def close(self) -> None:
         """Write the unmatched comments of the last polls, which no watermark will ever pass."""
-        waiting = self.inbox.read(COMMENTS).join(self.result(), "comment_id", "left_anti")
-        unmatched = self._join(waiting, self.inbox.read(SNAPSHOTS).limit(0))
+        waiting = self.inbox.read(COMMENT_LINKS).join(self.result(), "comment_id", "left_anti")
+        unmatched = self._join(waiting, self.inbox.read(STORY_STATES).limit(0))
         self.warehouse.table(ENRICHED_COMMENTS).append(unmatched)
 
     def result(self) -> DataFrame:
@@ -120,12 +122,12 @@ class KeywordCountStream(MergingJob):
     """
 
     name = "keyword_counts"
-    inputs = {COMMENTS: "first_polled_at"}
+    inputs = {COMMENT_TEXTS: "first_polled_at"}
     output_mode = "update"
 
     def stream(self) -> DataFrame:
         hour = period_start("submitted_at", HOUR).alias("hour_start")
-        uses = tokenize_marking_first(self.inbox.stream(COMMENTS).select(hour, "text"))
+        uses = tokenize_marking_first(self.inbox.stream(COMMENT_TEXTS).select(hour, "text"))
         return (
             drop_stopwords(uses, self.warehouse.stopwords.read())
             .groupBy("hour_start", "keyword")
@@ -153,14 +155,13 @@ class BurstStream(MergingJob):
     """
 
     name = "discussion_bursts"
-    inputs = {COMMENTS: "first_polled_at"}
+    inputs = {COMMENTS.only(*BURST_COMMENTS.columns, "first_polled_at"): "first_polled_at"}
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.rows_of(COMMENTS, batch)
         comments = self.warehouse.table(BURST_COMMENTS)
-        comments.insert_new(arrived, among=within_range(arrived, "comment_id"))
+        comments.insert_new(batch, among=within_range(batch, "comment_id"))
         bursts = self.warehouse.versioned_table(BURSTS)
-        earliest = arrived.groupBy("story_id").agg(F.min("submitted_at").alias("since"))
+        earliest = batch.groupBy("story_id").agg(F.min("submitted_at").alias("since"))
         nearby = lookup_join(bursts.read(before=batch_id), earliest, ["story_id"])
         with cached(nearby.where(elapsed("ended_at", "since", BURST_GAP) <= 1)) as reopened:
             starts = earliest.union(reopened.select("story_id", "started_at"))
@@ -174,20 +175,36 @@ class BurstStream(MergingJob):
 
 
 def run_stream_comment_dedup_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suppress the raw stream's repeated comments, remembering each for six hours."""
+    """Suppress the raw stream's repeated comments, remembering each for six hours.
+
+    One row per comment, or several at least six hours apart. This trades exactness for state that
+    stays the size of six hours of comments.
+    """
     return replay_dataset(RecentCommentStream, spark, data_dir)
 
 
 def run_stream_comment_story_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich each arriving comment with its story's snapshot from the same poll."""
+    """Enrich each arriving comment with its story's snapshot from the same poll.
+
+    One row per comment and matching snapshot, so that readers see the title, domain and score
+    without a join of their own. A comment whose story never arrives is kept, with nulls.
+    """
     return replay_dataset(EnrichedCommentStream, spark, data_dir)
 
 
 def run_stream_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain hourly keyword counts over the stream of comments."""
+    """Maintain hourly keyword counts over the stream of comments.
+
+    One row per UTC hour and keyword, with its uses and the comments that hold it. A comment counts
+    in the hour in which it was posted, however late it is seen.
+    """
     return replay_dataset(KeywordCountStream, spark, data_dir)
 
 
 def run_stream_discussion_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each story's streaming comments into bursts of discussion."""
+    """Group each story's streaming comments into bursts of discussion.
+
+    One row per story and run of comments without a silence of more than 30 minutes, with its size
+    and participants. It tells a heated exchange from a slow trickle.
+    """
     return replay_dataset(BurstStream, spark, data_dir)

@@ -1,21 +1,17 @@
-"""What all streaming jobs share: starting, stopping, and replaying stored tables through them."""
+"""What all streaming jobs share: their inputs, their sinks, and starting from saved progress."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from datetime import timedelta
-from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from storytide.operators.relational import union_all
-from storytide.operators.skew import lookup_join
 from storytide.schemas import Layout
-from storytide.session import concurrently, materialize, work_dir
-from storytide.sources.dataset import Dataset
 from storytide.sources.inbox import Inbox
 from storytide.sources.warehouse import Warehouse
 
@@ -28,6 +24,7 @@ class StreamJob(ABC):
     name: ClassVar[str]
 
     # The tables that the job reads, each with the column in whose order its rows are produced.
+    # Spark cannot prune the columns of a micro-batch that it hands over, so list only those needed.
     inputs: ClassVar[dict[Layout, str]]
 
     # A column whose equal values must arrive in one delivery, if the job needs that.
@@ -105,55 +102,3 @@ class MergingJob(StreamJob):
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the job's tables up to date with one micro-batch."""
-
-
-def _cut_in_order(rows: DataFrame, order: str, whole: str | None, count: int) -> list[DataFrame]:
-    """Cut a table into equal ranges of `order`. Rows that agree in `whole` go with their first."""
-    position = F.col("_position")
-    placed = rows.withColumn("_position", F.col(order).cast("double"))
-    if whole is not None:
-        starts = placed.groupBy(whole).agg(F.min(position).alias("_position"))
-        placed = lookup_join(rows, materialize(starts), [whole])
-    low, high = placed.agg(F.min(position), F.max(position)).first()
-    if low == high:
-        return [rows, *[rows.limit(0)] * (count - 1)]
-    part = F.least(F.width_bucket(position, F.lit(low), F.lit(high), count), F.lit(count))
-    return [placed.where(part == number) for number in range(1, count + 1)]
-
-
-def deliveries_of(job: StreamJob, data: Dataset, count: int) -> list[dict[Layout, DataFrame]]:
-    """Cut a job's stored inputs into deliveries, in the order in which the job expects them."""
-    parts = {
-        layout: _cut_in_order(data.read(layout), order, job.delivered_whole, count)
-        for layout, order in job.inputs.items()
-    }
-    return [{layout: rows[index] for layout, rows in parts.items()} for index in range(count)]
-
-
-def replay(job: StreamJob, data: Dataset, deliveries: int = 2) -> DataFrame:
-    """Feed stored tables to a job, and return its result.
-
-    The job is started from its saved progress for each delivery and stopped after it. Use enough
-    deliveries to keep each one the size of a comfortable micro-batch.
-    """
-    for delivery in deliveries_of(job, data, deliveries):
-        writes = {
-            layout.name: partial(job.inbox.deliver, layout, rows)
-            for layout, rows in delivery.items()
-        }
-        concurrently(job.spark, writes)
-        job.catch_up()
-    job.close()
-    return job.result()
-
-
-def replay_dataset(
-    job_type: type[StreamJob], spark: SparkSession, data_dir: str, seeded: bool = True
-) -> DataFrame:
-    """Replay a dataset through a new job in the shared work folder.
-
-    If `seeded`, the job's warehouse starts with the dataset's silver tables and stopwords.
-    """
-    data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark, data if seeded else None)
-    return replay(job_type(Inbox(spark, work_dir(spark, "inbox")), warehouse), data)

@@ -1,4 +1,4 @@
-"""Streams that fill the layers: responses to bronze, bronze to silver, and bronze to gold.
+"""Streams that fill the layers, from a single step such as responses to bronze to the whole cycle.
 
 Their keys never expire, so the tables themselves are the state and executors keep none.
 """
@@ -13,11 +13,20 @@ from pyspark.sql import functions as F
 from storytide.operators.capture import crawl_requests, to_bronze
 from storytide.operators.relational import within_values
 from storytide.operators.responses import LISTING_REQUEST, drop_redeliveries
+from storytide.operators.timeline import polls_of, timelines
 from storytide.plans.promotion import promote
-from storytide.plans.refresh import refresh_all
-from storytide.schemas import ARRIVAL_ORDER, BRONZE, COMMENTS, ITEM_RESPONSES, LISTING_RESPONSES
+from storytide.plans.refresh import capture_and_refresh, rankings, refresh_all
+from storytide.schemas import (
+    ARRIVAL_ORDER,
+    BRONZE,
+    COMMENTS,
+    ITEM_RESPONSES,
+    LISTING_RESPONSES,
+    POLLS,
+)
 from storytide.session import concurrently
-from storytide.streaming.job import MergingJob, replay_dataset
+from storytide.streaming.job import MergingJob
+from storytide.streaming.replay import replay_dataset
 
 # A crawl's rows cannot be numbered while some are outstanding, so they keep their position in it.
 STREAMED_BRONZE = BRONZE.extended("listing string, rank int, kid_position int")
@@ -102,21 +111,70 @@ class RefreshStream(MergingJob):
         return self.warehouse.refresh_log.read()
 
 
+class CycleStream(MergingJob):
+    """Takes each poll from its responses through all layers as soon as the fetcher has finished it.
+
+    The responses land in the warehouse's seed dataset. Nothing in them says that a poll is
+    complete, so the fetcher announces that by delivering the poll's row of `polls` to the inbox.
+    """
+
+    name = "cycle"
+    inputs = {POLLS: "polled_at"}
+
+    def stream(self) -> DataFrame:
+        if self.warehouse.seed is None:
+            raise ValueError("the cycle needs a seed dataset in which the responses land")
+        return super().stream()
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        landed = self.warehouse.seed
+        nearby = landed.listing_responses.where(within_values(batch, "poll_id"))
+        for timeline in timelines(polls_of(nearby).join(batch, "poll_id", "left_semi")):
+            capture_and_refresh(self.warehouse, landed, timeline)
+
+    def result(self) -> DataFrame:
+        return rankings(self.warehouse, among=F.lit(True))
+
+
 def run_stream_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the captured responses into bronze."""
+    """Stream the captured responses into bronze.
+
+    One row per story and direct comment of each listing's first three positions. An item is stored
+    as soon as its chain of responses is there, without waiting for the rest of its poll.
+    """
     return replay_dataset(CaptureStream, spark, data_dir, seeded=False)
 
 
 def run_stream_story_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the story snapshots from the raw stream."""
+    """Rebuild the story snapshots from the raw stream.
+
+    Starts from an empty silver and ends with one row per story and poll, from the first valid raw
+    row to arrive. Invalid rows are quarantined.
+    """
     return replay_dataset(SnapshotStream, spark, data_dir, seeded=False)
 
 
 def run_stream_comment_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit each comment of the raw stream exactly once."""
+    """Emit each comment of the raw stream exactly once.
+
+    One row per comment, in the first valid version to arrive. No id is ever forgotten, because the
+    comment table itself is the memory.
+    """
     return replay_dataset(CommentStream, spark, data_dir, seeded=False)
 
 
 def run_stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the raw polls through silver and gold, and report each poll's row counts."""
+    """Stream the raw polls through silver and gold, and report each poll's row counts.
+
+    One row per poll, with its invalid raw rows and the rows that it added to the five tables. The
+    figures do not depend on how many polls arrive together, or on restarts.
+    """
     return replay_dataset(RefreshStream, spark, data_dir)
+
+
+def run_stream_poll_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole cycle for each poll as it is announced, and return all rankings.
+
+    The unattended form of `poll_cycle`, with the same rows for every poll that `polls` lists.
+    """
+    return replay_dataset(CycleStream, spark, data_dir)

@@ -27,9 +27,11 @@ from storytide.operators.trends import (
     with_spike_score,
     with_trend_direction,
 )
-from storytide.schemas import COMMENTS, POLL_ORDER, SNAPSHOTS, Layout
+from storytide.schemas import POLL_ORDER, SNAPSHOTS, Layout
 from storytide.session import local_frame
-from storytide.streaming.job import MergingJob, replay_dataset
+from storytide.streaming.comments import COMMENT_TEXTS
+from storytide.streaming.job import MergingJob
+from storytide.streaming.replay import replay_dataset
 
 SCORE_THRESHOLDS = (50, 100, 500)
 
@@ -58,6 +60,7 @@ _LIVE_STORIES = Layout(
 )
 LIVE_LINKS = replace(_LIVE_STORIES.extended("domain string, score int"), name="live_links")
 LIVE_TITLES = replace(_LIVE_STORIES.extended("title string"), name="live_titles")
+STORY_TITLES = SNAPSHOTS.only(*LIVE_TITLES.columns)
 LIVE_DOMAINS = Layout(
     "live_domain_stats",
     "domain string, story_count int, avg_score double, trend_direction string",
@@ -85,10 +88,10 @@ class ScoreAlertStream(MergingJob):
     """Raises one alert per story and threshold, ever. Snapshots must arrive in poll order."""
 
     name = "score_alerts"
-    inputs = {SNAPSHOTS: "polled_at"}
+    inputs = {SNAPSHOTS.only("story_id", *POLL_ORDER, "score", "title"): "polled_at"}
 
     def stream(self) -> DataFrame:
-        notable = self.inbox.stream(SNAPSHOTS).where(F.col("score") >= min(SCORE_THRESHOLDS))
+        notable = super().stream().where(F.col("score") >= min(SCORE_THRESHOLDS))
         tested = notable.withColumn("threshold", F.explode(F.lit(list(SCORE_THRESHOLDS))))
         reached = tested.where(F.col("score") >= F.col("threshold"))
         return reached.select(*SCORE_ALERTS.columns, "poll_id")
@@ -102,13 +105,10 @@ class ScoreAlertStream(MergingJob):
 
 
 class VelocityStream(MergingJob):
-    """Recomputes the velocity of each story that a snapshot arrives for, as of its own last poll."""
+    """Recomputes a story's velocity when a snapshot of it arrives, as of its own last poll."""
 
     name = "story_velocity"
-    inputs = {SNAPSHOTS: "polled_at"}
-
-    def stream(self) -> DataFrame:
-        return self.inbox.stream(SNAPSHOTS).select(*READINGS.columns)
+    inputs = {SNAPSHOTS.only(*READINGS.columns): "polled_at"}
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = time_range(batch, "polled_at")
@@ -152,10 +152,7 @@ class DomainStream(_ClockedJob):
     """Keeps the domain statistics live. Its state is one row per linked story in the lookback."""
 
     name = "domain_stats"
-    inputs = {SNAPSHOTS: "polled_at"}
-
-    def stream(self) -> DataFrame:
-        return self.inbox.stream(SNAPSHOTS).select(*LIVE_LINKS.columns)
+    inputs = {SNAPSHOTS.only(*LIVE_LINKS.columns): "polled_at"}
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         _, now = self.advance_clock(batch, batch_id)
@@ -180,13 +177,13 @@ class KeywordTrendStream(_ClockedJob):
     """
 
     name = "trending_keywords"
-    inputs = {SNAPSHOTS: "polled_at", COMMENTS: "first_polled_at"}
+    inputs = {STORY_TITLES: "polled_at", COMMENT_TEXTS: "first_polled_at"}
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        snapshots = self.rows_of(SNAPSHOTS, batch)
+        snapshots = self.rows_of(STORY_TITLES, batch)
         before, now = self.advance_clock(snapshots, batch_id)
         expired = None if now is None else now - self.warehouse.rules.lookback
-        arrived = time_slice(self.rows_of(COMMENTS, batch), "submitted_at", expired)
+        arrived = time_slice(self.rows_of(COMMENT_TEXTS, batch), "submitted_at", expired)
         self.warehouse.table(LIVE_COMMENTS).insert_new(
             arrived.withColumn("batch_id", F.lit(batch_id)), among=F.col("batch_id") == batch_id
         )
@@ -196,8 +193,9 @@ class KeywordTrendStream(_ClockedJob):
             self._title_changes(snapshots, batch_id, before, now),
             *self._comment_changes(batch_id, before, now),
         ]
+        uses = tokenize(union_all(texts), rules=self.warehouse.rules)
         counts = self.warehouse.versioned_table(LIVE_COUNTS)
-        changes = union_all([tokenize(union_all(texts)), counts.read(before=batch_id)])
+        changes = union_all([uses, counts.read(before=batch_id)])
         counts.replace(net_changes(changes, ["keyword"], COUNTS), batch_id)
         keywords = drop_stopwords(counts.read(), self.warehouse.stopwords.read())
         trends = with_spike_score(keywords, self.warehouse.rules)
@@ -245,20 +243,36 @@ def _weighted(texts: DataFrame, column: str, recent: Column, baseline: Column) -
 
 
 def run_stream_score_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise one alert when a story first reaches 50, 100 and 500 points."""
+    """Raise one alert when a story first reaches 50, 100 and 500 points.
+
+    One row per story and threshold, with the snapshot that crossed it. A score that falls and rises
+    again alerts nobody twice.
+    """
     return replay_dataset(ScoreAlertStream, spark, data_dir)
 
 
 def run_stream_story_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each story's most recent velocity as its snapshots arrive."""
+    """Keep each story's most recent velocity as its snapshots arrive.
+
+    One row per story with at least two snapshots in the 24 hours up to its own last one, so a story
+    keeps its final value after it has left the listings.
+    """
     return replay_dataset(VelocityStream, spark, data_dir)
 
 
 def run_stream_domain_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the domain statistics live from the stream of snapshots."""
+    """Keep the domain statistics live from the stream of snapshots.
+
+    One row per domain with a recent story, as `domain_stats` gives at the latest poll seen. Domains
+    drop out as their stories age or move to another link.
+    """
     return replay_dataset(DomainStream, spark, data_dir)
 
 
 def run_stream_trending_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the keyword trends live from the streams of snapshots and comments."""
+    """Keep the keyword trends live from the streams of snapshots and comments.
+
+    One row per recently used keyword, as `trending_keywords` gives at the latest poll seen. A
+    replaced title leaves no trace.
+    """
     return replay_dataset(KeywordTrendStream, spark, data_dir)

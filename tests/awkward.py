@@ -1,4 +1,4 @@
-"""A small dataset full of edge cases. All of it, the broken JSON included, is made up for the tests.
+"""A small dataset of edge cases. All of it, the broken JSON included, is made up for the tests.
 
 Times lie on a coarse grid, give or take a microsecond, so that window bounds are hit exactly. Some
 polls begin at the same instant, and some rows carry another time than their poll.
@@ -23,9 +23,9 @@ from tests.support import (
 
 WORDS = (
     "rust Rust RUST! spark kernel cache Node.js don&#x27;t café 日本語 C++ AI the The 2026 "
-    "state-of-the-art <p>next --- Kelvin İstanbul graph index"
+    "state-of-the-art <p>next --- \N{KELVIN SIGN}elvin İstanbul graph index"
 ).split(" ")
-SPACES = [" "] * 6 + ["  ", "\t", "\n", "\x0b", "\x0c", "\r\n", " ", " "]
+SPACES = [" "] * 6 + ["  ", "\t", "\n", "\x0b", "\x0c", "\r\n", "\u00a0", "\u2003"]
 URLS = [
     None,
     "",
@@ -43,7 +43,8 @@ URLS = [
 DOMAINS = [None, None, "", "a.test", "A.test", "b.test", "é.test", "\U0001f600.test", "Ａ.test"]
 AUTHORS = [None, "", "ada", "Ada", "ada ", "bo", "cy"]
 COUNTS = [0, 1, 2, 49, 50, 100, 499, 500, -3, 2**31 - 1, -(2**31)]
-MISTYPED = [None, "7", "+7", "-0", " 7", "7\n", "", "x", 4.5, 4.0, True, "true", 2**31, 2**63, [], {}]
+QUOTED = ["7", "+7", "-0", " 7", "7\n", "", "x"]
+MISTYPED = [None, *QUOTED, 4.5, 4.0, True, "true", 2**31, 2**63, [], {}]
 NOT_ITEMS = ["null", " null ", "[]", "7", '"text"', '{"error": "later"}', '[{"id": 1, "time": 5}]']
 NOT_JSON = [None, "", " ", "<html>", "{'id': 1}", '{"id": 1', '{"id": 1} x', "1,2", "NaN", "[1,]"]
 NOT_ID_LISTS = ["null", "{}", "[1, null]", '[1, "2"]', "[1.0]", "[[1]]", f"[{2**63}]"]
@@ -143,8 +144,8 @@ class _Generator:
                 listing = self.pick(["top", "new"]) if not self.chance(faults / 4) else None
                 body = self.item(item_id, poll[1], faults)
                 for _ in range(self.pick([1, 1, 2])):
-                    fields = self.poll_fields(poll)
-                    rows.append(raw(next(ids), kind, item_id, body, source_listing=listing, **fields))
+                    fields = self.poll_fields(poll) | {"source_listing": listing}
+                    rows.append(raw(next(ids), kind, item_id, body, **fields))
         return rows
 
     def delivered(self, responses: list[dict]) -> list[dict]:
@@ -164,7 +165,8 @@ class _Generator:
             for feed_id in range(4):
                 for listing in ("Top", "New", "Ask", "Show"):
                     for _ in range(self.pick([0, 2] + [1] * 8)):
-                        ids = self.random.choices([1, 1, *STORY_IDS[:9]], k=self.random.randrange(6))
+                        length = self.random.randrange(6)
+                        ids = self.random.choices([1, 1, *STORY_IDS[:9]], k=length)
                         body = self.pick(NOT_ID_LISTS) if self.chance(0.1) else ids
                         fields = self.poll_fields(poll)
                         rows.append(listing_response(0, listing, body, feed_id=feed_id, **fields))

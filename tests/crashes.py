@@ -1,4 +1,4 @@
-"""Stopping a job just after one of its writes."""
+"""Making a job stop just after one of its writes, or its tasks fail."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from storytide.sources.tables import Table, VersionedTable
 
@@ -30,3 +32,14 @@ def crash_after_writing(table_name: str) -> Iterator[None]:
             patch.setattr(owner, name, crashing(getattr(owner, name)))
         with pytest.raises((InterruptedError, StreamingQueryException), match="stopped for the"):
             yield
+
+
+def failing_at_first(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after it has passed them all on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError("stopped for the test")
+
+    return rows.mapInArrow(pass_on, rows.schema)

@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from storytide import catalog
@@ -7,7 +10,7 @@ from storytide.cli import main
 from storytide.schemas import BRONZE
 from storytide.sources.dataset import Dataset
 from storytide.sources.inbox import Inbox
-from tests.support import assert_matches_definition
+from tests.support import NOW, ago, assert_matches_definition, raw, write_dataset
 
 
 def test_list_describes_every_job(capsys):
@@ -16,6 +19,33 @@ def test_list_describes_every_job(capsys):
     assert [name for name, _ in lines] == sorted(catalog.jobs())
 
 
+def test_the_guide_describes_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^- \*\*`(\w+)`", guide, re.MULTILINE)) == sorted(catalog.jobs())
+
+
+def test_describe_says_what_a_job_returns(capsys):
+    main(["describe", "domain_stats"])
+    assert "One row per domain" in capsys.readouterr().out
+
+
+def test_refresh_stores_the_rankings_that_top_shows(spark, tmp_path, warehouse, capsys):
+    bronze = [
+        raw(n, "story", 1, {"title": title, "time": int(NOW.timestamp())}, poll_id=f"p{n}")
+        | {"polled_at": ago(hours=2 - n)}
+        for n, title in enumerate(["draft", "comet comet tail"], 1)
+    ]
+    main(["refresh", write_dataset(tmp_path / "input", bronze=bronze), warehouse.root])
+
+    def shown(*options):
+        capsys.readouterr()
+        main(["top", warehouse.root, *options])
+        return re.findall("draft|comet|tail", capsys.readouterr().out)
+
+    assert shown("-n", "1") == ["comet"]
+    assert shown("--poll", "p1") == ["draft"]
+
+
 def test_run_saves_the_result(spark, small_sample_dir, tmp_path):
     output = str(tmp_path / "result")
     main(["run", "top_domains", small_sample_dir, "--output", output])
@@ -25,7 +55,8 @@ def test_run_saves_the_result(spark, small_sample_dir, tmp_path):
 def test_stream_once_processes_the_inbox(spark, small_sample_dir, tmp_path, warehouse):
     inbox = Inbox(spark, str(tmp_path / "inbox"))
     inbox.deliver(BRONZE, Dataset(spark, small_sample_dir).bronze)
-    main(["stream", "snapshots", inbox.folder, warehouse.root, "--once", "--seed", small_sample_dir])
+    options = ["--once", "--seed", small_sample_dir]
+    main(["stream", "snapshots", inbox.folder, warehouse.root, *options])
     added = warehouse.snapshots.read()
     assert_matches_definition(added, "promote_story_snapshots", small_sample_dir)
 

@@ -16,7 +16,7 @@ from storytide.schemas import COMMENTS, SNAPSHOTS, STOPWORDS, Layout
 from storytide.session import local_frame
 from storytide.sources.dataset import Dataset
 from storytide.sources.warehouse import Warehouse
-from tests.support import NOW, defined_rows, tuples
+from tests.support import NOW, ago, comment, defined_rows, frame, tuples
 
 PAIRS = Layout("pairs", "id bigint, value int", key=("id",))
 
@@ -61,3 +61,26 @@ def test_a_trial_run_reports_every_table(spark, awkward_dir):
 def test_a_missing_database_setting_is_named(spark):
     with pytest.raises(ValueError, match="spark.storytide.jdbc.url"):
         configured_database(spark)
+
+
+def test_an_existing_table_keeps_its_own_columns(spark, warehouse, tmp_path):
+    database, exported = embedded_database(spark), str(tmp_path / "exported")
+    with database.statement() as statement:
+        statement.execute(
+            'CREATE TABLE comments ("comment_id" BIGINT, "story_id" BIGINT, "author" CLOB, '
+            '"text" CLOB, "submitted_at" TIMESTAMP, "flagged" BOOLEAN DEFAULT FALSE)'
+        )
+    late = comment(7, "seen late", ago(days=1), first_polled_at=NOW)
+    warehouse.table(COMMENTS).append(frame(spark, COMMENTS, [late]))
+    publish(warehouse, database)
+    export_dataset(database, exported)
+    times = tuples(Dataset(spark, exported).comments, "comment_id", "first_polled_at")
+    assert times == [(7, ago(days=1))]
+
+
+def test_a_table_without_the_key_is_refused(spark):
+    database = embedded_database(spark)
+    with database.statement() as statement:
+        statement.execute('CREATE TABLE pairs ("value" INT)')
+    with pytest.raises(ValueError, match='lacks the key columns "id"'):
+        database.insert_new(local_frame(spark, [(1, 1)], PAIRS.ddl), PAIRS)

@@ -66,10 +66,19 @@ def test_keywords(spark):
         "don&#x27;t end.<p>Next &quot;Rust&quot;": ["donx27t", "endpnext", "quotrustquot"],
         "café 日本語": ["caf"],
         "rust Rust\x0bRUST!": ["rust"] * 3,
-        "one two\r\nthree": ["onetwo", "three"],
+        "one\N{NO-BREAK SPACE}two\r\nthree": ["onetwo", "three"],
         None: None,
     }
-    assert evaluate(spark, lambda text: F.filter(words(text), is_keyword), cases) == cases
+
+    def keywords(text):
+        return F.filter(words(text), lambda word: is_keyword(word))
+
+    assert evaluate(spark, keywords, cases) == cases
+
+
+def test_any_characters_can_be_separators(spark):
+    cases = {"a-b]c\U0001f600d e\tf": ["a", "b", "c", "d", "ef"]}
+    assert evaluate(spark, lambda text: words(text, "]-\U0001f600"), cases) == cases
 
 
 def test_an_emptied_piece_keeps_its_place_but_white_space_does_not(spark):
@@ -78,7 +87,7 @@ def test_an_emptied_piece_keeps_its_place_but_white_space_does_not(spark):
 
 
 def test_plain_title_changes_only_ascii(spark):
-    cases = {" \tÉTÉ  Time\n": "ÉtÉ time", " A": " a"}
+    cases = {" \tÉTÉ  Time\n": "ÉtÉ time", "\N{NO-BREAK SPACE}A": "\N{NO-BREAK SPACE}a"}
     assert evaluate(spark, plain_title, cases) == cases
 
 
@@ -121,10 +130,12 @@ def test_calendar_parts_ignore_the_session_zone(spark):
         datetime(1969, 12, 31, 0, 30, tzinfo=timezone.utc): (date(1969, 12, 31), 3, 0),
         datetime(9999, 12, 30, 23, 59, 59, 999999, timezone.utc): (date(9999, 12, 30), 4, 23),
     }
+
+    def calendar_parts(at):
+        return F.struct(utc_date(at), utc_weekday(at), utc_hour(at))
+
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"}):
-        parts = evaluate(
-            spark, lambda at: F.struct(utc_date(at), utc_weekday(at), utc_hour(at)), cases, "timestamp"
-        )
+        parts = evaluate(spark, calendar_parts, cases, "timestamp")
     assert {at: tuple(found.values()) for at, found in parts.items()} == cases
 
 

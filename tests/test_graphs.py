@@ -62,8 +62,9 @@ def test_influence_is_weighted_page_rank(spark, tmp_path):
     rank = dict.fromkeys(authors, 1 / len(authors))
     for _ in range(20):
         base = (0.15 + 0.85 * sum(rank[a] for a in authors if not sent[a])) / len(authors)
-        rank = {n: base + 0.85 * sum(rank[a] / sent[a] for a, b in edges if b == n) for n in authors}
-    expected = [(author, pytest.approx(rank[author], 1e-12), received[author]) for author in authors]
+        inflow = {name: sum(rank[a] / sent[a] for a, b in edges if b == name) for name in authors}
+        rank = {name: base + 0.85 * inflow[name] for name in authors}
+    expected = [(name, pytest.approx(rank[name], 1e-12), received[name]) for name in authors]
     assert tuples(run_author_influence(spark, folder)) == expected
 
 
@@ -100,8 +101,8 @@ def test_no_similar_pair_is_missed_at_any_length(spark, any_skew, threshold):
             kept = chance.sample(base, max(3, size - chance.randrange(size // 4 + 2)))
             sets.append({*kept, *chance.sample(range(999), chance.randrange(size // 4 + 1))})
     rows = local_frame(spark, enumerate(map(list, sets)), "set_id long, elements array<int>")
-    found = sorted((min(a, b), max(a, b), s) for a, b, s in tuples(similar_sets(rows, threshold, 3)))
-    assert found == [
+    found = tuples(similar_sets(rows, threshold, 3))
+    assert sorted((min(a, b), max(a, b), similarity) for a, b, similarity in found) == [
         (i, j, len(a & b) / len(a | b))
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
         if len(a & b) >= threshold * len(a | b)

@@ -44,7 +44,8 @@ def test_reports_continue_across_pages(data):
 
 
 def test_one_pass_equals_poll_by_poll_under_other_rules(spark, data, tmp_path):
-    rules = TrendRules(recent=timedelta(hours=3), lookback=timedelta(hours=24))
+    windows = {"recent": timedelta(hours=3), "lookback": timedelta(hours=24)}
+    rules = TrendRules(**windows, separators="\n-.", min_keyword_length=2)
     together, apart = (Warehouse(spark, str(tmp_path / name), data, rules) for name in "ab")
     polls = next(timelines(stored_polls(data.polls, data.snapshots))).polls[-5::2]
     assert all(backfill_gold(together, Timeline(polls)).values())

@@ -7,11 +7,9 @@ from collections import Counter, defaultdict
 from statistics import fmean
 
 import pytest
-from pyspark.sql import functions as F
 
 from storytide import catalog
 from storytide.models import forecast, outlook, recommendations, related, topics
-from storytide.operators.corpus import text_corpus
 from storytide.schemas import COMMENTS, SNAPSHOTS
 from storytide.session import local_frame
 from storytide.sources.dataset import Dataset
@@ -22,6 +20,7 @@ from tests.support import (
     comment,
     defined_rows,
     frame,
+    keywords_of,
     settings,
     snapshot,
     sql_rows,
@@ -65,7 +64,7 @@ def test_peak_scores_beat_the_best_constant(spark, sample_dir):
 
 def test_a_feed_without_history_still_gets_predictions(spark, tmp_path):
     story = snapshot(1, ago(days=2), score=2**31 - 1, comment_count=-5, submitted_at=NOW)
-    folder = write_dataset(tmp_path, story_snapshots=[story])
+    folder = write_dataset(tmp_path, story_snapshots=[story, snapshot(2, NOW)])
     assert tuples(outlook.run_predict_top_listing(spark, folder)) == [(1, False, 0.5)]
     [(_, _, predicted)] = tuples(outlook.run_predict_peak_score(spark, folder))
     assert 0 <= predicted < math.inf
@@ -105,7 +104,8 @@ def test_the_forecast_ignores_a_burst_and_the_day_that_it_predicts(spark, wareho
     uses = {-1: 50, 0: 9, 1: 30, 2: 2, 3: 2, 4: 2, 5: 1, 6: 3, 7: 1, 8: 50}
     rows = [comment(day, "comet the " * count, ago(days=day)) for day, count in uses.items()]
     rows += [comment(20, "rare " * 6, ago(days=2)), comment(21, None, ago(days=2))]
-    found = forecast.forecast_keywords(frame(spark, COMMENTS, rows), warehouse.stopwords.read(), NOW)
+    stopwords = warehouse.stopwords.read()
+    found = forecast.forecast_keywords(frame(spark, COMMENTS, rows), stopwords, NOW)
     assert tuples(found) == [("comet", 30, 9, 2.0)]
 
 
@@ -160,16 +160,50 @@ def test_recommendations_when_few_domains_are_left(spark, awkward_dir):
     assert recommended(spark, awkward_dir)
 
 
-def test_two_spellings_of_a_word_turn_out_related(spark, sample_dir):
-    """Frequent keywords get a made-up second spelling in half of the texts."""
-    data = Dataset(spark, sample_dir)
-    counts = Counter(row["keyword"] for row in defined_rows("keyword_index", sample_dir))
-    chosen = sorted(counts, key=lambda keyword: (-counts[keyword], keyword))[:60:3]
-    respelt = F.regexp_replace("text", rf"(?i)\b({'|'.join(chosen)})\b", "$1x9")
-    texts = text_corpus(data.snapshots, data.comments).withColumn(
-        "text", F.when(F.hash("item_id") > 0, respelt).otherwise(F.col("text"))
-    )
-    rows = tuples(related.related_keywords(texts, data.stopwords))
+def related_in(spark, warehouse, texts):
+    rows = local_frame(spark, [(text,) for text in texts], "text string")
+    return tuples(related.related_keywords(rows, warehouse.stopwords.read()))
+
+
+def test_two_spellings_of_a_word_turn_out_related(spark, warehouse):
+    """Each subject has words that it tends to stand near; its two spellings never meet."""
+    chance, vocabulary = random.Random(6), [f"word{n}" for n in range(300)]
+    company = {f"subject{n}": chance.sample(vocabulary, 8) for n in range(20)}
+
+    def sentence(subject):
+        near = [chance.choice(chance.choice([company[subject], vocabulary])) for _ in range(2)]
+        noise = chance.sample(vocabulary, 2)
+        return f"{noise[0]} {near[0]} {subject}{chance.choice(['', 'x'])} {near[1]} {noise[1]}"
+
+    rows = related_in(spark, warehouse, [sentence(subject) for subject in [*company] * 100])
     assert all(a != b and 1 <= rank <= 5 and 0 < similarity <= 1 for a, rank, b, similarity in rows)
-    found = {keyword for keyword, _, other, _ in rows if other == f"{keyword}x9"}
-    assert len(found) >= 0.7 * len(chosen)
+    found = {keyword for keyword, _, other, _ in rows if other == f"{keyword}x"}
+    assert len(found) >= 0.7 * len(company)
+
+
+def test_related_keywords_equal_a_comparison_of_all_pairs(spark, warehouse):
+    chance = random.Random(7)
+    pieces = ["The", "--", "AI", *(f"Word{n}" for n in range(40) for _ in range(40 // (n + 1)))]
+    texts = [" \t".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(400)]
+    met = Counter()
+    for text in texts:
+        kept = ["".join(keywords_of(piece, ["the"])) for piece in text.split()]
+        pairs = [*zip(kept, kept[1:]), *zip(kept, kept[2:])]
+        met.update(pair for a, b in pairs if a and b and a != b for pair in ((a, b), (b, a)))
+    met = Counter({pair: count for pair, count in met.items() if count >= 2})
+    totals, profiles = Counter(keyword for keyword, _ in met.elements()), defaultdict(Counter)
+    for (keyword, context), count in met.items():
+        lift = count / totals[context] * met.total() / totals[keyword]
+        profiles[keyword][context] = max(math.floor(math.log(lift) * math.log(count) * 1000), 0)
+
+    def similarity(a, b):
+        typical = (context for context in totals if met[b, context] / totals[context] >= 0.01)
+        shared = sum(profiles[a][context] * profiles[b][context] for context in typical)
+        return shared and shared / math.prod(math.hypot(*profiles[k].values()) for k in (a, b))
+
+    expected = []
+    for keyword in sorted(totals):
+        best = sorted((-similarity(keyword, other), other) for other in totals if other != keyword)
+        ranked = enumerate(best[:5], 1)
+        expected += [(keyword, n, other, pytest.approx(-s)) for n, (s, other) in ranked if s]
+    assert related_in(spark, warehouse, [None, *texts]) == expected

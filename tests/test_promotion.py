@@ -3,7 +3,7 @@
 from datetime import datetime, timezone
 
 from storytide.operators.silver import check_bronze, story_comments, story_snapshots
-from storytide.plans.promotion import CURRENT_STORIES, promote, upsert_current_stories
+from storytide.plans.promotion import CURRENT_STORIES, promote, upsert_current_stories, validate
 from storytide.plans.stopwords import seed_stopwords
 from storytide.schemas import BRONZE, SNAPSHOTS, STOPWORDS
 from tests.support import NOW, ago, frame, raw, snapshot, tuples
@@ -19,8 +19,9 @@ def checked(spark, *rows):
 
 def test_story_fields(spark):
     url = "https://www.a.test/x"
-    body = STORY | {"id": 99, "type": "job", "by": "ada", "url": url, "score": "42", "descendants": 5}
-    assert tuples(story_snapshots(checked(spark, raw(1, "story", 1, body), raw(2, "story", 2, STORY)))) == [
+    fields = {"id": 99, "type": "job", "by": "ada", "url": url, "score": "42", "descendants": 5}
+    rows = checked(spark, raw(1, "story", 1, STORY | fields), raw(2, "story", 2, STORY))
+    assert tuples(story_snapshots(rows)) == [
         (1, "p1", NOW, "A story", url, "a.test", "ada", 42, 5, "top", POSTED),
         (2, "p1", NOW, "A story", None, None, None, 0, 0, "top", POSTED),
     ]
@@ -63,6 +64,13 @@ def test_all_faults_of_a_row_are_listed(spark):
     ]
 
 
+def test_accepted_and_rejected_rows_add_up_to_the_input_on_a_rerun_too(spark, warehouse):
+    rows = [raw(1, "story", 1, STORY), raw(2, "story", 1, STORY), raw(3, "comment", 7, STORY)]
+    for _ in range(2):
+        assert validate(warehouse, frame(spark, BRONZE, rows)) == {"accepted": 2, "rejected": 1}
+    assert tuples(warehouse.quarantine.read(), "bronze_id", "reasons") == [(3, "parent")]
+
+
 def test_counts_exclude_conflicts_and_a_rerun_adds_nothing(spark, warehouse):
     first = [raw(1, "story", 1, STORY), raw(2, "comment", 7, REPLY), raw(3, "story", 2, "[]")]
     later = [raw(4, "comment", 7, REPLY | {"text": "new"}), raw(5, "comment", 8, REPLY)]

@@ -37,7 +37,8 @@ def test_a_stopped_cycle_is_completed_and_a_rerun_adds_nothing(spark, small_samp
     for _ in range(2):
         rankings = poll_cycle(spark, small_sample_dir, warehouse.root)
         assert_matches_definition(rankings, "poll_cycle", small_sample_dir)
-        sizes.append([table.read().count() for table in (*warehouse.derived_tables, warehouse.bronze)])
+        tables = (*warehouse.derived_tables, warehouse.bronze)
+        sizes.append([table.read().count() for table in tables])
     assert sizes[0] == sizes[1]
     log = warehouse.refresh_log.read()
     assert list(log.agg(*(F.sum(name) for name in log.columns[3:])).first()) == sizes[0][:5]

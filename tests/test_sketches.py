@@ -92,7 +92,7 @@ def test_the_id_filter_is_small_and_rarely_wrong(spark):
 
 def test_every_raw_comment_is_screened_once(spark, data_dir):
     exact = sql_rows(
-        """SELECT entity_id, count(*) AS fetches, entity_id IN (SELECT comment_id FROM story_comments)
+        """SELECT entity_id, count(*), entity_id IN (SELECT comment_id FROM story_comments)
         FROM bronze WHERE entity_type = 'comment' GROUP BY entity_id ORDER BY entity_id""",
         data_dir,
     )

@@ -45,7 +45,7 @@ def test_balanced_joins_equal_a_plain_join(spark, any_skew, series, how):
 
 @pytest.mark.parametrize("join", [salted_join, tiled_join])
 def test_no_task_gets_most_of_a_hot_key(spark, join):
-    left, right = (spark.range(300).select(F.lit(1).alias("key"), F.col("id").alias(n)) for n in "ab")
+    left, right = (spark.range(300).selectExpr("1 AS key", f"id AS {name}") for name in "ab")
     with settings(spark, SHUFFLED_JOINS):
         stored = (local_frame(spark, side.collect(), side.schema.toDDL()) for side in (left, right))
         sizes = Counter(tuples(join(*stored, ["key"]).select(F.spark_partition_id())))
@@ -53,7 +53,8 @@ def test_no_task_gets_most_of_a_hot_key(spark, join):
 
 
 def test_adaptive_execution_splits_a_join_to_an_aggregate(spark):
-    rows = spark.range(0, 30_000, numPartitions=8).withColumn("key", F.greatest("id", F.lit(15_000)))
+    key = F.greatest("id", F.lit(15_000))
+    rows = spark.range(0, 30_000, numPartitions=8).withColumn("key", key)
     small_thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -66,7 +67,8 @@ def test_adaptive_execution_splits_a_join_to_an_aggregate(spark):
 
 
 def test_last_and_total_before(spark, any_skew, series):
-    rows = sequences.with_last_before(as_frame(spark, series), ["key"], ["position"], "value", "last")
+    rows = as_frame(spark, series)
+    rows = sequences.with_last_before(rows, ["key"], ["position"], "value", "last")
     rows = sequences.with_total_before(rows, ["key"], ["position"], "value", "total")
     expected = []
     for key, position, value in series:

@@ -8,12 +8,12 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from storytide.schemas import BRONZE, COMMENTS, SNAPSHOTS
+from storytide.schemas import BRONZE, COMMENTS, POLLS, SNAPSHOTS
 from storytide.sources.dataset import Dataset
 from storytide.sources.inbox import Inbox
 from storytide.sources.warehouse import Warehouse
 from storytide.streaming import comments, layers, trends
-from storytide.streaming.job import deliveries_of, replay
+from storytide.streaming.replay import replay, with_delivery
 from tests.crashes import crash_after_writing
 from tests.support import (
     NOW,
@@ -22,10 +22,13 @@ from tests.support import (
     comment,
     defined_rows,
     frame,
+    item_response,
+    listing_response,
     raw,
     settings,
     snapshot,
     tuples,
+    write_dataset,
 )
 
 
@@ -50,6 +53,14 @@ def new_job(spark, tmp_path):
     return create
 
 
+def deliveries_of(job, data, count):
+    numbered = {layout: with_delivery(job, data, layout, count) for layout in job.inputs}
+    return [
+        {layout: rows.where(F.col("delivery") == number) for layout, rows in numbered.items()}
+        for number in range(count)
+    ]
+
+
 def feed(job, deliveries, crash_after):
     """Restart the job for each delivery, and stop it once in the middle of the second."""
     for number, delivery in enumerate(deliveries):
@@ -123,6 +134,22 @@ def test_either_input_may_run_ahead(new_job, data, name, job_type, direction):
     assert_matches_definition(job.result(), name, data.folder)
 
 
+def test_the_cycle_leaves_a_poll_alone_until_it_is_announced(spark, new_job, tmp_path):
+    story = {"id": 1, "title": "comet", "time": int(NOW.timestamp())}
+    landed = write_dataset(
+        tmp_path / "landed",
+        listing_responses=[listing_response(n, "Top", [1], poll_id=f"p{n}") for n in (1, 2)],
+        item_responses=[item_response(1, 1, story)],
+    )
+    job = new_job(layers.CycleStream, Dataset(spark, landed))
+    announced = [{"poll_id": poll_id, "polled_at": NOW} for poll_id in ("lost", "p1")]
+    job.inbox.deliver(POLLS, frame(spark, POLLS, announced))
+    job.catch_up()
+    assert tuples(job.result(), "poll_id", "entry") == [("p1", "comet")]
+    assert tuples(job.warehouse.refresh_log.read(), "poll_id") == [("p1",)]
+    assert set(tuples(job.warehouse.failed_requests.read(), "poll_id")) == {("p1",)}
+
+
 def test_a_late_comment_joins_two_bursts(spark, new_job):
     job = new_job(comments.BurstStream)
     for minutes, bursts in (((60, 0), 2), ((30,), 1)):
@@ -150,8 +177,9 @@ def test_the_horizon_loses_only_late_comments_and_spaces_out_repeats(spark, new_
             if row["polled_at"] > newest - horizon:
                 on_time.add(row["entity_id"])
         newest = max(newest, row["polled_at"])
-    result = replay(new_job(comments.RecentCommentStream), Dataset(spark, sample_dir), 4)
-    rows, seen = tuples(result, "polled_at", "bronze_id", "comment_id", "story_id"), defaultdict(list)
+    job, seen = new_job(comments.RecentCommentStream), defaultdict(list)
+    replay(job, Dataset(spark, sample_dir), 4)
+    rows = tuples(job.result(), "polled_at", "bronze_id", "comment_id", "story_id")
     for polled_at, _, comment_id, _ in rows:
         seen[comment_id].append(polled_at)
     assert set(rows) <= valid and on_time <= set(seen)

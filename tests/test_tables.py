@@ -8,9 +8,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from storytide.schemas import SNAPSHOTS, Layout
-from storytide.session import local_frame, materialize, work_dir
+from storytide.session import local_frame, materialize, materialize_measured, work_dir
 from storytide.sources import tables
 from storytide.sources.tables import Table
+from tests.crashes import failing_at_first
 from tests.support import NOW, ago, frame, physical_plan, snapshot, tuples
 
 PAIRS = Layout("pairs", "name string, value int", key=("name",))
@@ -28,9 +29,18 @@ def test_seeded_rows_win_and_are_not_copied(spark, tmp_path):
     assert tuples(table.added()) == [("b", 2)]
 
 
+def test_retried_tasks_neither_repeat_rows_nor_inflate_counts(spark, warehouse):
+    rows = spark.range(0, 30_000, numPartitions=2).selectExpr("string(id) AS name", "1 AS value")
+    table = warehouse.table(PAIRS)
+    assert table.append(failing_at_first(rows)) == table.read().count() == 30_000
+    stored, total = materialize_measured(failing_at_first(rows), F.sum("value"))
+    assert total == stored.count() == 30_000
+
+
 def test_time_bounds_prune_dated_folders(spark, warehouse):
     times = [ago(days=2), ago(hours=1, microseconds=1), ago(hours=1), NOW, ago(hours=-1)]
-    warehouse.snapshots.append(frame(spark, SNAPSHOTS, [snapshot(*row) for row in enumerate(times)]))
+    stories = [snapshot(story_id, at) for story_id, at in enumerate(times)]
+    warehouse.snapshots.append(frame(spark, SNAPSHOTS, stories))
     rows = warehouse.snapshots.read(ago(hours=1), NOW)
     assert tuples(rows, "story_id") == [(2,), (3,)]
     assert "PartitionFilters: [isnotnull(poll_date" in physical_plan(rows)

@@ -9,15 +9,16 @@ from storytide.operators import trends
 from storytide.operators.corpus import default_stopwords
 from storytide.operators.timeline import Poll
 from storytide.plans.gold import store_gold
+from storytide.rules import TrendRules
 from storytide.schemas import COMMENTS, SNAPSHOTS, STOPWORDS
 from storytide.sources.dataset import Dataset
 from tests.support import NOW, ago, comment, frame, physical_plan, settings, snapshot, tuples
 
 
-def keywords(spark, snapshots=(), comments=(), as_of=NOW):
+def keywords(spark, snapshots=(), comments=(), as_of=NOW, **rules):
     stopwords = default_stopwords(spark, frame(spark, STOPWORDS, [{"word": "filler"}]))
     silver = frame(spark, SNAPSHOTS, snapshots), frame(spark, COMMENTS, comments)
-    return trends.trending_keywords(*silver, stopwords, as_of)
+    return trends.trending_keywords(*silver, stopwords, as_of, TrendRules(**rules))
 
 
 def velocity(spark, *snapshots):
@@ -33,6 +34,11 @@ def test_a_new_keyword_spikes_and_stopwords_do_not(spark):
     assert tuples(keywords(spark, stories)) == [("comet", 3, 0, 0.125)]
 
 
+def test_the_rules_decide_what_a_keyword_is(spark):
+    scores = keywords(spark, [], [comment(1, "AI/ML x")], separators="/", min_keyword_length=2)
+    assert tuples(scores, "keyword") == [("ai",), ("ml",)]
+
+
 def test_lower_bounds_are_inclusive_and_submission_has_no_upper_bound(spark):
     times = [ago(hours=-1), ago(days=1), ago(days=1, microseconds=1), ago(days=7)]
     comments = [comment(n, "comet", at) for n, at in enumerate([*times, ago(days=7, seconds=1e-6)])]
@@ -123,7 +129,8 @@ def test_a_rerun_adds_new_keywords_and_revises_nothing(spark, warehouse):
 
 def test_time_bounds_reach_the_scans_and_stories_shrink_before_the_shuffle(spark, small_sample_dir):
     data = Dataset(spark, small_sample_dir)
-    plan = physical_plan(trends.trending_keywords(data.snapshots, data.comments, data.stopwords, NOW))
+    scores = trends.trending_keywords(data.snapshots, data.comments, data.stopwords, NOW)
+    plan = physical_plan(scores)
     assert "GreaterThanOrEqual(polled_at" in plan and "GreaterThanOrEqual(submitted_at" in plan
     assert "row_number(), 1, Partial" in plan
     assert "author" not in plan and "url" not in plan

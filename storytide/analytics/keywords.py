@@ -11,9 +11,9 @@ from storytide.functions.instants import utc_date
 from storytide.functions.text import is_keyword, with_predecessors, words_in_place
 from storytide.operators.corpus import (
     drop_stopwords,
+    keyword_occurrences,
     text_corpus,
     tokenize,
-    tokenize_marking_first,
     trend_corpus,
 )
 from storytide.operators.relational import top_overall, top_per_key
@@ -38,15 +38,13 @@ KEYWORD_INDEX = Layout(
 def build_keyword_index(warehouse: Warehouse) -> DataFrame:
     """Rebuild and return the index from each keyword to the titles and comments that use it.
 
-    Files hold sorted ranges of keywords, so a search skips nearly all of them. The ranges include
-    the item id, which lets a frequent keyword fill several files.
+    A keyword's rows lie together in a sorted file, so a search skips nearly all of the data. Only a
+    keyword too frequent for one task is split over several files.
     """
     texts = text_corpus(warehouse.snapshots.read(), warehouse.comments.read())
-    uses = drop_stopwords(tokenize(texts), warehouse.stopwords.read())
-    postings = uses.groupBy(*uses.columns).agg(F.count("*").alias("occurrences"))
-    order = ["keyword", "item_id"]
-    clustered = postings.repartitionByRange(*order).sortWithinPartitions(*order)
-    return warehouse.rebuild(KEYWORD_INDEX, clustered)
+    postings = keyword_occurrences(texts, warehouse.rules)
+    clustered = drop_stopwords(postings, warehouse.stopwords.read()).hint("rebalance", "keyword")
+    return warehouse.rebuild(KEYWORD_INDEX, clustered.sortWithinPartitions("keyword"))
 
 
 def search(warehouse: Warehouse, keyword: str) -> DataFrame:
@@ -63,12 +61,12 @@ def keyword_daily_series(texts: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Each keyword's use per UTC day, its share of that day and its trailing seven-day total."""
     dated = texts.select(utc_date("submitted_at").alias("submitted_date"), "text")
     counts = (
-        tokenize_marking_first(dated)
+        keyword_occurrences(dated)
         .groupBy("keyword", "submitted_date")
-        .agg(F.count("*").alias("occurrences"), F.count_if("is_first").alias("text_count"))
+        .agg(F.sum("occurrences").alias("occurrences"), F.count("*").alias("text_count"))
     )
     daily = materialize(drop_stopwords(counts, stopwords))
-    # One row per calendar date, however many texts there are.
+    # One small row per calendar date, so under four million however many texts there are.
     days = F.broadcast(daily.groupBy("submitted_date").agg(F.sum("occurrences").alias("total")))
     return daily.join(days, "submitted_date").select(
         *daily.columns,

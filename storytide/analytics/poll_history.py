@@ -6,12 +6,20 @@ They work on levels (see `operators.history`) and never expand them into the ful
 from __future__ import annotations
 
 from collections.abc import Mapping
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storytide.operators.history import domain_levels, keyword_levels, per_slot, velocity_levels
+from storytide.functions.instants import elapsed
+from storytide.operators.history import (
+    coverage_levels,
+    domain_levels,
+    keyword_levels,
+    per_slot,
+    velocity_levels,
+)
 from storytide.operators.relational import counts_per_key, top_per_key, union_all
 from storytide.operators.timeline import (
     NO_POLL,
@@ -28,6 +36,10 @@ from storytide.sources.dataset import Dataset
 
 ABSENT = "absent"
 
+# A keyword surges while it is used this many times faster than its baseline, and this often.
+SURGE_FACTOR = Fraction(3)
+MIN_SURGE_USES = 10
+
 
 class PollHistory:
     """The analyses of every poll that reached silver, as they stood at each poll's time."""
@@ -42,23 +54,27 @@ class PollHistory:
         pages = list(timelines(stored_polls(polls, snapshots), page_size))
         self.snapshots = snapshots
         self.slots = poll_slots(polls.sparkSession, pages)
-        self._pages = pages or [Timeline((NO_POLL,))]
-        self._rules = rules
+        self.pages = pages or [Timeline((NO_POLL,))]
+        self.rules = rules
 
     def keywords(self, comments: DataFrame, stopwords: DataFrame) -> DataFrame:
         """Levels of the trending keywords."""
         return union_all(
-            keyword_levels(self.snapshots, comments, stopwords, page, self._rules)
-            for page in self._pages
+            keyword_levels(self.snapshots, comments, stopwords, page, self.rules)
+            for page in self.pages
         )
 
     def velocity(self) -> DataFrame:
         """Levels of the story velocities."""
-        return union_all(velocity_levels(self.snapshots, page, self._rules) for page in self._pages)
+        return union_all(velocity_levels(self.snapshots, page, self.rules) for page in self.pages)
 
     def domains(self) -> DataFrame:
         """Levels of the domain statistics."""
-        return union_all(domain_levels(self.snapshots, page, self._rules) for page in self._pages)
+        return union_all(domain_levels(self.snapshots, page, self.rules) for page in self.pages)
+
+    def comment_coverage(self, comments: DataFrame) -> DataFrame:
+        """Levels of the recent comments that had and had not been seen."""
+        return union_all(coverage_levels(comments, page, self.rules) for page in self.pages)
 
 
 def _leaders(levels: DataFrame, measure: str, key: str, n: int) -> DataFrame:
@@ -166,6 +182,39 @@ def top_keyword_tenure(
     )
 
 
+def keyword_surges(
+    history: PollHistory,
+    comments: DataFrame,
+    stopwords: DataFrame,
+    factor: Fraction = SURGE_FACTOR,
+    min_uses: int = MIN_SURGE_USES,
+) -> DataFrame:
+    """Each unbroken run of polls in which a keyword's recent rate exceeded `factor` baselines.
+
+    Polls in the history's first lookback are left out: without a baseline, every word surges.
+    """
+    rules, recent = history.rules, F.col("recent_count")
+    is_surging = (recent >= min_uses) & (rules.lead(recent, F.col("baseline_count"), factor) > 0)
+    age = elapsed(F.lit(history.pages[0].start), "computed_at", rules.lookback)
+    position = F.row_number().over(Window.partitionBy("keyword").orderBy("slot"))
+    peak = F.min(F.struct(-F.col("spike_score"), "computed_at"))
+    return (
+        per_slot(history.keywords(comments, stopwords).where(is_surging))
+        .join(history.slots.where(age >= 1), "slot")
+        .withColumn("surge", F.col("slot") - position)
+        .groupBy("keyword", "surge")
+        .agg(
+            F.min("computed_at").alias("started_at"),
+            F.max("computed_at").alias("last_at"),
+            F.count("*").alias("polls"),
+            F.max("spike_score").alias("peak_score"),
+            peak["computed_at"].alias("peak_at"),
+            (F.max("slot") == history.pages[-1].end_slot - 1).alias("is_ongoing"),
+        )
+        .drop("surge")
+    )
+
+
 def run_poll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every stored poll's row counts and its three top-five lists.
 
@@ -195,3 +244,13 @@ def run_top_keyword_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     history = PollHistory(data.polls, data.snapshots)
     return top_keyword_tenure(history, data.comments, data.stopwords)
+
+
+def run_keyword_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the periods in which a keyword was used more than three times as fast as usual.
+
+    One row per keyword and run of consecutive polls, with its peak and whether it is still going
+    on. Unlike the top five, this catches every event, also among words that are never common.
+    """
+    data = Dataset(spark, data_dir)
+    return keyword_surges(PollHistory(data.polls, data.snapshots), data.comments, data.stopwords)

@@ -55,6 +55,12 @@ def with_predecessors(pieces: Column) -> Column:
     return F.arrays_zip(shifted.alias("previous"), pieces.alias("word"))
 
 
+def run_bounds(ordered: Column) -> Column:
+    """The indexes at which a sorted array's value changes, from 0 to its length inclusive."""
+    indexes = F.sequence(F.lit(0), F.size(ordered))
+    return F.filter(indexes, lambda at: ~F.get(ordered, at).eqNullSafe(F.get(ordered, at - 1)))
+
+
 def is_keyword(word: Column, min_length: int = MIN_KEYWORD_LENGTH) -> Column:
     """Whether a cleaned word is long enough to count."""
     return F.octet_length(word) >= min_length

@@ -7,9 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storytide.functions.instants import DAY, MICROSECOND, elapsed
-from storytide.operators.corpus import drop_stopwords, tokenize
-from storytide.operators.relational import time_slice
+from storytide.functions.instants import DAY
+from storytide.operators.corpus import daily_uses
 from storytide.operators.timeline import latest_poll
 from storytide.sources.dataset import Dataset
 
@@ -22,22 +21,15 @@ def forecast_keywords(comments: DataFrame, stopwords: DataFrame, start: datetime
     The forecast is the median of the preceding days, which minimises the absolute error and is not
     misled by a burst. `actual_count` holds the uses stored so far, and plays no part in it.
     """
-    in_reach = time_slice(
-        comments, "submitted_at", start - HISTORY_DAYS * DAY, start + DAY - MICROSECOND
+    uses = F.col("uses")
+    history = [uses[day] for day in range(1, HISTORY_DAYS + 1)]
+    series = daily_uses(comments, stopwords, start + DAY, HISTORY_DAYS + 1)
+    return series.where(sum(history) >= HISTORY_DAYS).select(
+        "keyword",
+        uses[1].alias("previous_count"),
+        uses[0].alias("actual_count"),
+        F.sort_array(F.array(*history))[HISTORY_DAYS // 2].cast("double").alias("forecast"),
     )
-    days_before = F.ceil(elapsed("submitted_at", F.lit(start), DAY)).alias("days_before")
-    daily = [F.count_if(F.col("days_before") == day) for day in range(HISTORY_DAYS + 1)]
-    series = (
-        tokenize(in_reach.select(days_before, "text"))
-        .groupBy("keyword")
-        .agg(
-            daily[1].alias("previous_count"),
-            daily[0].alias("actual_count"),
-            F.sort_array(F.array(*daily[1:]))[HISTORY_DAYS // 2].cast("double").alias("forecast"),
-            F.count_if(F.col("days_before") > 0).alias("history"),
-        )
-    )
-    return drop_stopwords(series.where(F.col("history") >= HISTORY_DAYS), stopwords).drop("history")
 
 
 def run_forecast_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

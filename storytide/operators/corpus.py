@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storytide.functions.text import DEFAULT_STOPWORDS, is_keyword, with_predecessors, words
+from storytide.functions.instants import DAY, MICROSECOND, elapsed
+from storytide.functions.text import DEFAULT_STOPWORDS, is_keyword, run_bounds, words
 from storytide.operators.relational import time_slice
 from storytide.operators.silver import latest_stories
 from storytide.rules import DEFAULT_RULES, TrendRules
@@ -64,16 +65,25 @@ def tokenize(
     return exploded.where(is_keyword(F.col("keyword"), rules.min_keyword_length))
 
 
-def tokenize_marking_first(texts: DataFrame, column: str = "text") -> DataFrame:
-    """Like `tokenize`, with `is_first` set in one use per keyword and text.
+def keyword_occurrences(texts: DataFrame, rules: TrendRules = DEFAULT_RULES) -> DataFrame:
+    """Replace `text` by one row per distinct `keyword` in it, with its number of `occurrences`.
 
-    Counting the marks counts texts without shuffling their ids.
+    The words are sorted and counted within their own row, so this takes no shuffle.
     """
-    ordered = spread(texts).withColumn("_words", F.sort_array(words(column))).drop(column)
-    pairs = ordered.select("*", F.inline(with_predecessors(F.col("_words"))))
-    uses = pairs.withColumnRenamed("word", "keyword").where(is_keyword(F.col("keyword")))
-    is_first = ~F.col("keyword").eqNullSafe(F.col("previous"))
-    return uses.withColumn("is_first", is_first).drop("_words", "previous")
+    ordered, bounds = F.col("_words"), F.col("_bounds")
+
+    def run(end: Column, number: Column) -> Column:
+        start = F.get(bounds, number)
+        return F.struct(F.get(ordered, start).alias("keyword"), (end - start).alias("occurrences"))
+
+    return (
+        spread(texts)
+        .withColumn("_words", F.sort_array(words("text", rules.separators)))
+        .withColumn("_bounds", run_bounds(ordered))
+        .select("*", F.inline(F.transform(F.slice(bounds, 2, F.size(bounds)), run)))
+        .drop("text", "_words", "_bounds")
+        .where(is_keyword(F.col("keyword"), rules.min_keyword_length))
+    )
 
 
 def drop_stopwords(rows: DataFrame, stopwords: DataFrame, column: str = "keyword") -> DataFrame:
@@ -86,6 +96,15 @@ def drop_stopwords(rows: DataFrame, stopwords: DataFrame, column: str = "keyword
     return rows.join(listed, F.col(column) == F.col("_stopword"), "left_anti")
 
 
+def daily_uses(texts: DataFrame, stopwords: DataFrame, end: datetime, days: int) -> DataFrame:
+    """Each `keyword` with an array of its `uses` in each 24 hours before `end`, latest first."""
+    in_reach = time_slice(texts, "submitted_at", end - days * DAY, end - MICROSECOND)
+    day = F.ceil(elapsed("submitted_at", F.lit(end), DAY)).alias("day")
+    counts = F.array(*(F.count_if(F.col("day") == number) for number in range(1, days + 1)))
+    series = tokenize(in_reach.select(day, "text")).groupBy("keyword").agg(counts.alias("uses"))
+    return drop_stopwords(series, stopwords)
+
+
 def title_keywords(stories: DataFrame, stopwords: DataFrame) -> DataFrame:
     """One row per story and distinct keyword of its title."""
     uses = tokenize(stories.select("story_id", "title"), "title", distinct=True)

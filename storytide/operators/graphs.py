@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storytide.operators.relational import first_per_key, union_all
-from storytide.operators.skew import lookup_join
+from storytide.operators.skew import lookup_join, repeated_join
 from storytide.session import materialize, materialize_measured
 
 
@@ -138,26 +138,33 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     nodes, node_count = materialize_measured(weights, F.count("*"))
     share = 1 / max(node_count, 1)
     stranded_rank = F.sum(F.when(F.col("weight_out").isNull(), F.col("rank")))
-    ranks = nodes.withColumn("rank", F.lit(share))
-    for _ in range(iterations):
-        ranks, stranded = materialize_measured(ranks, stranded_rank)
-        sent = edges.join(ranks.withColumnRenamed("node", "source"), "source").select(
-            F.col("target").alias("node"),
-            (F.col("rank") * F.col("weight") / F.col("weight_out")).alias("inflow"),
-        )
-        base = (1 - damping + damping * stranded) * share
-        ranks = (
-            union_all([nodes.withColumn("inflow", F.lit(0.0)), sent])
-            .groupBy("node")
-            .agg(
-                F.max("weight_out").alias("weight_out"),
-                F.max("weight_in").alias("weight_in"),
-                (F.sum("inflow") * damping + base).alias("rank"),
-            )
-        )
+    ranks, stranded = materialize_measured(nodes.withColumn("rank", F.lit(share)), stranded_rank)
+    with repeated_join(edges.withColumnRenamed("source", "node"), ["node"]) as with_edges:
+        for _ in range(iterations):
+            base = (1 - damping + damping * stranded) * share
+            received = _inflows(nodes, with_edges(ranks))
+            updated = received.withColumn("rank", F.col("inflow") * damping + base).drop("inflow")
+            ranks, stranded = materialize_measured(updated, stranded_rank)
     return ranks
 
 
+def _inflows(nodes: DataFrame, ranked_edges: DataFrame) -> DataFrame:
+    """Each node with the `inflow` of rank along its incoming edges, which may be none."""
+    sent = ranked_edges.select(
+        F.col("target").alias("node"),
+        (F.col("rank") * F.col("weight") / F.col("weight_out")).alias("inflow"),
+    )
+    return (
+        union_all([nodes.withColumn("inflow", F.lit(0.0)), sent])
+        .groupBy("node")
+        .agg(
+            F.max("weight_out").alias("weight_out"),
+            F.max("weight_in").alias("weight_in"),
+            F.sum("inflow").alias("inflow"),
+        )
+    )
+
+
 def communities(edges: DataFrame, sweeps: Sequence[int] = (5, 3)) -> DataFrame:
     """Each `node` of an undirected graph with integer weights, its `degree` and community `label`.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from storytide.functions.instants import micros
 from storytide.operators.corpus import drop_stopwords, tokenize
-from storytide.operators.relational import latest_per_key, time_slice
+from storytide.operators.relational import latest_per_key, time_slice, union_all
 from storytide.operators.skew import find_hot_keys
 from storytide.operators.timeline import Timeline
 from storytide.operators.trends import (
@@ -204,6 +204,26 @@ def velocity_levels(
     return rates.select("story_id", "slot", "end_slot", "points_per_hour", "comments_per_hour")
 
 
+def coverage_levels(
+    comments: DataFrame, timeline: Timeline, rules: TrendRules = DEFAULT_RULES
+) -> DataFrame:
+    """Levels of the comments posted in the recent window that are already `seen` or still `unseen`.
+
+    The levels of different comments overlap, and are to be added up.
+    """
+    located = timeline.locate(
+        time_slice(comments, "submitted_at", timeline.start - rules.recent, timeline.end),
+        posted=F.unix_micros("submitted_at"),
+        appears=F.unix_micros("first_polled_at"),
+        ages=_once_older("submitted_at", rules.recent),
+    )
+    found = F.least(F.greatest("posted", "appears"), "ages").alias("found")
+    spans = located.groupBy("posted", found, "ages").count()
+    unseen = spans.select("posted", "found", "count").toDF("slot", "end_slot", "unseen")
+    seen = spans.select("found", "ages", "count").toDF("slot", "end_slot", "seen")
+    return union_all([unseen, seen]).where(F.col("slot") < F.col("end_slot"))
+
+
 def per_slot(levels: DataFrame) -> DataFrame:
     """Repeat each level for every slot in which it holds."""
     slots = F.explode(F.sequence("slot", F.col("end_slot") - 1))

@@ -3,16 +3,20 @@
 - `salted_join`: many rows to few, where the many are cheap to read twice.
 - `lookup_join`: the same for costly rows; adaptive execution finds and splits the hot keys.
 - `tiled_join`: many to many, where a hot key's output is far larger than its input.
+- `repeated_join`: the same rows to one lookup after another, as in an iterative algorithm.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storytide.session import cached
+
 HOT_KEY_ROWS_SETTING = "spark.storytide.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
@@ -75,6 +79,27 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+@contextmanager
+def repeated_join(
+    rows: DataFrame, keys: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that joins `rows` to a lookup, and shuffles only the lookup to do so.
+
+    The rows are salted, partitioned and sorted once, and cached for the duration of the block.
+    """
+    found, tasks = find_hot_keys(rows, keys), shuffle_partitions(rows.sparkSession)
+    is_hot, salts, on = F.lit(False) if found is None else found, 4 * tasks, [*keys, "_salt"]
+    salted = rows.withColumn("_salt", _own_salt(rows, is_hot, salts))
+    placed = salted.repartition(tasks, *on).sortWithinPartitions(*on)
+
+    def join(lookup: DataFrame) -> DataFrame:
+        copies = _keyed_like(lookup, rows, keys).withColumn("_salt", _every_salt(is_hot, salts))
+        return placed.join(copies, on).drop("_salt")
+
+    with cached(placed):
+        yield join
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,12 @@ CURRENT_STORIES = Layout(
 )
 
 
+def _checked_once(bronze: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Parse raw rows once for several writes. The cache keeps only the bodies to quarantine."""
+    faulty_body = F.when(~is_valid(), F.col("raw_json"))
+    return cached(check_bronze(bronze).withColumn("raw_json", faulty_body))
+
+
 def quarantine_invalid(warehouse: Warehouse, checked: DataFrame) -> int:
     """Set the rows with faults aside, with their bodies and reasons. Returns how many are new."""
     invalid = checked.where(~is_valid()).select(*QUARANTINE.columns)
@@ -79,7 +86,7 @@ def promote(
     """
     if only is not None:
         bronze = bronze.where(F.col("entity_type") == only)
-    with cached(check_bronze(bronze)) as checked:
+    with _checked_once(bronze) as checked:
         admitted = checked
         if strict:
             outcomes = poll_outcomes(checked)
@@ -128,7 +135,7 @@ def upsert_current_stories(warehouse: Warehouse, bronze: DataFrame) -> None:
     action = F.when(F.col("stored_at").isNull(), "inserted").when(
         F.col("polled_at") > F.col("stored_at"), "updated"
     )
-    with cached(check_bronze(bronze.where(is_story()))) as checked:
+    with _checked_once(bronze.where(is_story())) as checked:
         quarantine_invalid(warehouse, checked)
         valid = checked.where(is_valid()).withColumnRenamed("entity_id", "story_id")
         newest = first_per_key(valid, ["story_id"], [F.desc("polled_at"), *ARRIVAL_ORDER])

@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storytide.functions.text import DEFAULT_STOPWORDS
-from storytide.operators.corpus import default_stopwords, tokenize
+from storytide.operators.corpus import daily_uses, default_stopwords, tokenize, trend_corpus
+from storytide.operators.timeline import latest_poll
 from storytide.schemas import STOPWORDS
+from storytide.session import materialize_measured
 from storytide.sources.dataset import Dataset
 from storytide.sources.tables import Table
 from storytide.sources.warehouse import Warehouse
 
+# A filler word makes up this share of all keyword uses on each of these days, and its share varies
+# by no more than this factor.
+FILLER_SHARE = 0.001
+FILLER_DAYS = 7
+FILLER_VARIATION = 1.5
+
 
 def seed_stopwords(table: Table, extra: DataFrame | None = None) -> int:
     """Add the default stopwords and `extra` ones to a table; return how many were new."""
@@ -29,6 +39,22 @@ def stopword_effect(stopwords: DataFrame, comments: DataFrame) -> DataFrame:
     )
 
 
+def stopword_candidates(texts: DataFrame, stopwords: DataFrame, as_of: datetime) -> DataFrame:
+    """The keywords that took a large and steady share of all uses on each day up to `as_of`."""
+    daily = [F.col("uses")[day] for day in range(FILLER_DAYS)]
+    series, totals = materialize_measured(
+        daily_uses(texts, stopwords, as_of, FILLER_DAYS), F.array(*map(F.sum, daily))
+    )
+    shares = [uses / (total or 1) for uses, total in zip(daily, totals, strict=True)]
+    lowest, highest = F.least(*shares), F.greatest(*shares)
+    return series.where((lowest >= FILLER_SHARE) & (highest <= FILLER_VARIATION * lowest)).select(
+        F.col("keyword").alias("word"),
+        sum(daily).alias("uses"),
+        lowest.alias("lowest_share"),
+        highest.alias("highest_share"),
+    )
+
+
 def run_seed_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the default stopwords with the site's own and show what each one removes.
 
@@ -38,3 +64,15 @@ def run_seed_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     data, table = Dataset(spark, data_dir), Warehouse.scratch(spark).table(STOPWORDS)
     seed_stopwords(table, data.stopwords)
     return stopword_effect(table.read(), data.comments)
+
+
+def run_stopword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest new stopwords: keywords that were common on every day of the last week alike.
+
+    One row per word, for a person to go through before it is passed to `seed_stopwords`. Steady use
+    has a positive spike score, so such words crowd real trends out of the top five.
+    """
+    data = Dataset(spark, data_dir)
+    as_of = latest_poll(data.snapshots).at
+    texts = trend_corpus(data.snapshots, data.comments, as_of)
+    return stopword_candidates(texts, data.stopwords, as_of)

@@ -49,16 +49,16 @@ class TrendRules:
         excess = recent.cast("long") * ratio.numerator - baseline.cast("long") * ratio.denominator
         return excess / (ratio.denominator * (self.lookback / HOUR))
 
+    def lead(self, recent: Column, baseline: Column, factor: Fraction) -> Column:
+        """An integer with the sign of the recent rate less `factor` times the baseline rate."""
+        bar = factor / self._window_ratio
+        return recent.cast("long") * bar.denominator - baseline.cast("long") * bar.numerator
+
     def direction(self, recent: Column, baseline: Column) -> Column:
         """`rising` or `falling` if the hourly rates differ by more than the margin, else `flat`."""
-
-        def lead_over(factor: Fraction) -> Column:
-            bar = factor / self._window_ratio
-            return recent.cast("long") * bar.denominator - baseline.cast("long") * bar.numerator
-
         return (
-            F.when(lead_over(1 + self.flat_margin) > 0, "rising")
-            .when(lead_over(1 - self.flat_margin) < 0, "falling")
+            F.when(self.lead(recent, baseline, 1 + self.flat_margin) > 0, "rising")
+            .when(self.lead(recent, baseline, 1 - self.flat_margin) < 0, "falling")
             .otherwise("flat")
         )
 

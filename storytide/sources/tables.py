@@ -77,15 +77,16 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add all rows and return their number."""
+        rows, dated_by, folders = conform(rows, self.layout), self.layout.dated_by, []
+        if dated_by is not None:
+            folders = [DATE_COLUMNS[dated_by]]
+            rows = rows.withColumn(DATE_COLUMNS[dated_by], utc_date(dated_by))
+        if dated_by == "submitted_at":
+            # One poll finds posts of many dates. Every task would leave a tiny file in each.
+            rows = rows.hint("rebalance", *folders)
         observation = Observation()
-        counted = conform(rows, self.layout).observe(observation, F.count("*").alias("rows"))
-        if self.layout.dated_by is None:
-            writer = counted.write
-        else:
-            date = DATE_COLUMNS[self.layout.dated_by]
-            dated = counted.withColumn(date, utc_date(self.layout.dated_by))
-            writer = dated.write.partitionBy(date)
-        writer.mode("append").parquet(self.path)
+        counted = rows.observe(observation, F.count("*").alias("rows"))
+        counted.write.partitionBy(folders).mode("append").parquet(self.path)
         written = observation.get["rows"]
         logger.info("%s: %d rows added", self.layout.name, written)
         return written

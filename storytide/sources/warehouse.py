@@ -33,14 +33,17 @@ class Warehouse:
         self.seed = seed
         self.rules = rules
 
-        def seeded(layout: Layout, default: DataFrame | None = None) -> Table:
-            rows = seed.read(layout) if seed is not None and seed.has(layout) else default
-            return Table(spark, root, layout, rows)
+        def seed_rows(layout: Layout) -> DataFrame | None:
+            return seed.read(layout) if seed is not None and seed.has(layout) else None
+
+        stopwords = seed_rows(schemas.STOPWORDS)
+        if stopwords is None:
+            stopwords = default_stopwords(spark)
 
         self.bronze = self.table(schemas.BRONZE)
-        self.snapshots = seeded(schemas.SNAPSHOTS)
-        self.comments = seeded(schemas.STORED_COMMENTS)
-        self.stopwords = seeded(schemas.STOPWORDS, default_stopwords(spark))
+        self.snapshots = self.table(schemas.SNAPSHOTS, seed_rows(schemas.SNAPSHOTS))
+        self.comments = self.table(schemas.STORED_COMMENTS, seed_rows(schemas.STORED_COMMENTS))
+        self.stopwords = self.table(schemas.STOPWORDS, stopwords)
         self.keywords = self.table(schemas.TRENDING_KEYWORDS)
         self.velocity = self.table(schemas.STORY_VELOCITY)
         self.domains = self.table(schemas.DOMAIN_STATS)
@@ -59,9 +62,9 @@ class Warehouse:
         """The two silver and the three gold tables."""
         return self.snapshots, self.comments, self.keywords, self.velocity, self.domains
 
-    def table(self, layout: Layout) -> Table:
+    def table(self, layout: Layout, seed: DataFrame | None = None) -> Table:
         """An append-only table in this warehouse."""
-        return Table(self.spark, self.root, layout)
+        return Table(self.spark, self.root, layout, seed)
 
     def versioned_table(self, layout: Layout) -> VersionedTable:
         """A table with replaceable rows in this warehouse."""

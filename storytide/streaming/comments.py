@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from storytide.analytics.discussions import BURST_GAP, discussion_bursts
 from storytide.functions.instants import HOUR, elapsed, period_start
-from storytide.operators.corpus import drop_stopwords, tokenize_marking_first
-from storytide.operators.relational import within_range
+from storytide.operators.corpus import drop_stopwords, keyword_occurrences
+from storytide.operators.relational import time_range, time_slice, within_range
 from storytide.operators.silver import check_bronze, is_comment, is_valid
 from storytide.operators.skew import lookup_join
 from storytide.schemas import BRONZE, COMMENTS, SNAPSHOTS, Layout
@@ -127,11 +127,12 @@ class KeywordCountStream(MergingJob):
 
     def stream(self) -> DataFrame:
         hour = period_start("submitted_at", HOUR).alias("hour_start")
-        uses = tokenize_marking_first(self.inbox.stream(COMMENT_TEXTS).select(hour, "text"))
+        texts = self.inbox.stream(COMMENT_TEXTS).select(hour, "text")
+        uses = keyword_occurrences(texts, self.warehouse.rules)
         return (
             drop_stopwords(uses, self.warehouse.stopwords.read())
             .groupBy("hour_start", "keyword")
-            .agg(F.count("*").alias("occurrences"), F.count_if("is_first").alias("comment_count"))
+            .agg(F.sum("occurrences").alias("occurrences"), F.count("*").alias("comment_count"))
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -161,12 +162,15 @@ class BurstStream(MergingJob):
         comments = self.warehouse.table(BURST_COMMENTS)
         comments.insert_new(batch, among=within_range(batch, "comment_id"))
         bursts = self.warehouse.versioned_table(BURSTS)
-        earliest = batch.groupBy("story_id").agg(F.min("submitted_at").alias("since"))
+        arrivals = batch.select("story_id", F.col("submitted_at").alias("since"))
+        earliest = arrivals.groupBy("story_id").agg(F.min("since").alias("since"))
         nearby = lookup_join(bursts.read(before=batch_id), earliest, ["story_id"])
         with cached(nearby.where(elapsed("ended_at", "since", BURST_GAP) <= 1)) as reopened:
-            starts = earliest.union(reopened.select("story_id", "started_at"))
+            starts = arrivals.union(reopened.select("story_id", "started_at"))
             scope = starts.groupBy("story_id").agg(F.min("since").alias("since"))
-            affected = lookup_join(comments.read(), scope, ["story_id"])
+            oldest, _ = time_range(starts, "since") or (None, None)
+            in_reach = time_slice(comments.read(), "submitted_at", oldest)
+            affected = lookup_join(in_reach, scope, ["story_id"])
             rebuilt = discussion_bursts(affected.where(F.col("submitted_at") >= F.col("since")))
             bursts.upsert(rebuilt, batch_id, retracted=reopened)
 

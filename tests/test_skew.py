@@ -9,7 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from storytide.operators import sequences
-from storytide.operators.skew import HOT_KEY_ROWS_SETTING, lookup_join, salted_join, tiled_join
+from storytide.operators.skew import (
+    HOT_KEY_ROWS_SETTING,
+    lookup_join,
+    repeated_join,
+    salted_join,
+    tiled_join,
+)
 from storytide.session import local_frame
 from tests.support import physical_plan, settings, tuples
 
@@ -66,6 +72,15 @@ def test_adaptive_execution_splits_a_join_to_an_aggregate(spark):
         assert "skew=true" in physical_plan(joined)
 
 
+def test_a_repeated_join_leaves_its_rows_where_they_are(spark, any_skew, series):
+    rows = as_frame(spark, series)
+    lookups = [spark.range(size).selectExpr("id AS key", "-id AS found") for size in (2, 50)]
+    unbroadcast = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with unbroadcast, repeated_join(rows, ["key"]) as join:
+        assert all(tuples(join(lookup)) == tuples(rows.join(lookup, "key")) for lookup in lookups)
+        assert physical_plan(join(lookups[0])).count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_last_and_total_before(spark, any_skew, series):
     rows = as_frame(spark, series)
     rows = sequences.with_last_before(rows, ["key"], ["position"], "value", "last")

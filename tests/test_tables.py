@@ -7,12 +7,12 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from storytide.schemas import SNAPSHOTS, Layout
+from storytide.schemas import COMMENTS, SNAPSHOTS, Layout
 from storytide.session import local_frame, materialize, materialize_measured, work_dir
 from storytide.sources import tables
 from storytide.sources.tables import Table
 from tests.crashes import failing_at_first
-from tests.support import NOW, ago, frame, physical_plan, snapshot, tuples
+from tests.support import NOW, ago, comment, frame, physical_plan, snapshot, tuples
 
 PAIRS = Layout("pairs", "name string, value int", key=("name",))
 
@@ -46,6 +46,13 @@ def test_time_bounds_prune_dated_folders(spark, warehouse):
     assert "PartitionFilters: [isnotnull(poll_date" in physical_plan(rows)
 
 
+def test_comments_of_many_dates_make_one_file_for_each(spark, warehouse):
+    rows = frame(spark, COMMENTS, [comment(n, at=ago(days=n % 3)) for n in range(60)])
+    table = warehouse.table(COMMENTS)
+    assert table.append(rows.repartition(8)) == 60
+    assert len(table.read().inputFiles()) == 3
+
+
 def test_upserts_replace_and_delete_across_a_compaction(spark, warehouse, monkeypatch):
     monkeypatch.setattr(tables, "CHANGES_PER_COMPACTION", 2)
     table, expected = warehouse.versioned_table(PAIRS), {}

@@ -96,6 +96,12 @@ def time_range(rows: DataFrame, column: str) -> tuple[datetime, datetime] | None
     return None if first is None else (from_micros(first), from_micros(last))
 
 
+def latest_times(rows: DataFrame, *columns: Column | str) -> list[datetime | None]:
+    """The latest instant in each of the columns; None for one without any."""
+    found = rows.agg(*(F.unix_micros(F.max(column)) for column in columns)).first()
+    return [None if value is None else from_micros(value) for value in found]
+
+
 def within_values(rows: DataFrame, column: str) -> Column:
     """A filter for file pruning that lets every value of `column` in `rows` pass.
 

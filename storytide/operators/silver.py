@@ -11,7 +11,6 @@ from storytide.functions.instants import from_epoch_seconds
 from storytide.functions.json_values import once, text_fields, to_integer
 from storytide.functions.links import link_domain
 from storytide.operators.relational import first_per_key, latest_per_key
-from storytide.operators.skew import salted_join
 from storytide.schemas import ARRIVAL_ORDER, POLL_ORDER, SNAPSHOTS, STORED_COMMENTS
 from storytide.session import spread
 
@@ -110,9 +109,12 @@ def poll_outcomes(checked: DataFrame) -> DataFrame:
 
 
 def without_failed_steps(checked: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The rows that strict promotion admits: none of a failed step or of the steps after it."""
+    """The rows that strict promotion admits: none of a failed step or of the steps after it.
+
+    Pass stored `outcomes`. Spark then knows how small they are, and does not shuffle the rows.
+    """
     status = F.col("status")
-    judged = salted_join(checked, outcomes.select("poll_id", "status"), ["poll_id"])
+    judged = checked.join(outcomes.select("poll_id", "status"), "poll_id")
     admitted = (status == "complete") | (is_story() & (status == "failed_comments"))
     return judged.where(admitted).drop("status")
 

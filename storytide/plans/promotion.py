@@ -82,16 +82,15 @@ def promote(
 
     `only` restricts the job to the entity type `story` or `comment`. Invalid rows are quarantined.
     With `strict` they also fail their step: a bad story keeps its whole poll out of silver, and a
-    bad comment keeps out the poll's comments. Each poll's outcome is then recorded.
+    bad comment keeps out the poll's comments. Each poll's outcome is recorded, and is final.
     """
     if only is not None:
         bronze = bronze.where(F.col("entity_type") == only)
     with _checked_once(bronze) as checked:
         admitted = checked
         if strict:
-            outcomes = poll_outcomes(checked)
-            warehouse.poll_outcomes.insert_new(outcomes)
-            admitted = without_failed_steps(checked, outcomes)
+            warehouse.poll_outcomes.insert_new(poll_outcomes(checked))
+            admitted = without_failed_steps(checked, warehouse.poll_outcomes.read())
         writes = {QUARANTINE.name: partial(quarantine_invalid, warehouse, checked)}
         if only != "comment":
             rows, same_polls = story_snapshots(admitted), within_values(checked, "poll_id")
@@ -127,7 +126,7 @@ def upsert_current_stories(warehouse: Warehouse, bronze: DataFrame) -> None:
     It starts from the latest snapshots. Only a strictly later poll replaces a row, so rows that are
     written late or applied twice change nothing. `action` says how a row last came to be.
     """
-    table = warehouse.versioned_table(CURRENT_STORIES)
+    table = warehouse.upsert_table(CURRENT_STORIES)
     if table.next_version() == 0:
         start = latest_stories(warehouse.snapshots.read()).withColumn("action", F.lit("kept"))
         table.replace(start, 0)
@@ -200,4 +199,4 @@ def run_current_stories_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark, data)
     upsert_current_stories(warehouse, data.bronze)
-    return warehouse.versioned_table(CURRENT_STORIES).read()
+    return warehouse.upsert_table(CURRENT_STORIES).read()

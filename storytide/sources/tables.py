@@ -105,9 +105,9 @@ class Table:
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table whose rows can be replaced and deleted, kept as one folder per version.
+    """A table whose content can be replaced, kept as one folder per version.
 
-    A version holds either the whole table or only changed keys, and counts once its job has
+    A version holds the whole table or, in the subclasses, only changes. It counts once its job has
     finished. Writing a version that exists does nothing, which makes a replayed micro-batch
     harmless. Folders before the last two whole versions are no longer read and may be expired.
     """
@@ -142,17 +142,32 @@ class VersionedTable:
         folders = self._live_folders(before)
         if not folders:
             return local_frame(self.spark, [], self.layout.ddl)
-        if len(folders) == 1:
-            return self.spark.read.schema(self.layout.ddl).parquet(*folders)
-        ddl = f"{self.layout.ddl}, _version bigint, _deleted boolean"
-        changes = self.spark.read.schema(ddl).parquet(*folders)
-        current = latest_per_key(changes, self.layout.key, ["_version"])
-        return current.where(F.col("_deleted").isNull()).select(*self.layout.columns)
+        return self._scan(folders) if len(folders) == 1 else self._merge(folders)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.layout.ddl).parquet(*folders)
+
+    def _merge(self, folders: list[str]) -> DataFrame:
+        raise TypeError(f"{self.layout.name} has changes; open it as the kind that wrote them")
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make `rows` the whole table."""
         self._write(conform(rows, self.layout), version, "whole")
 
+    def _takes_changes(self, version: int) -> bool:
+        return 0 < len(self._live_folders(version)) <= CHANGES_PER_COMPACTION
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        if version in self._versions():
+            return
+        stamped = rows.withColumn("_version", F.lit(version).cast("long"))
+        writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}")
+
+
+class UpsertTable(VersionedTable):
+    """A versioned table whose rows can be replaced and deleted by key."""
+
     def upsert(self, rows: DataFrame, version: int, retracted: DataFrame | None = None) -> None:
         """Insert or replace `rows` by key, and delete the keys in `retracted` that they lack.
 
@@ -163,15 +178,36 @@ class VersionedTable:
         if retracted is not None:
             deletions = retracted.select(*key, F.lit(True).alias("_deleted"))
             changes = first_per_key(union_all([changes, deletions]), key, ["_deleted"])
-        if 0 < len(self._live_folders(version)) <= CHANGES_PER_COMPACTION:
+        if self._takes_changes(version):
             self._write(changes, version, "changes")
         else:
             untouched = new_rows(self.read(version), changes, key)
             self.replace(union_all([changes.where("_deleted IS NULL"), untouched]), version)
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        if version in self._versions():
-            return
-        stamped = rows.withColumn("_version", F.lit(version).cast("long"))
-        writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}")
+    def _merge(self, folders: list[str]) -> DataFrame:
+        ddl = f"{self.layout.ddl}, _version bigint, _deleted boolean"
+        changes = self.spark.read.schema(ddl).parquet(*folders)
+        current = latest_per_key(changes, self.layout.key, ["_version"])
+        return current.where(F.col("_deleted").isNull()).select(*self.layout.columns)
+
+
+class CounterTable(VersionedTable):
+    """A versioned table whose other columns are counts per key.
+
+    A version holds increments, which are summed on reading, so adding never looks up stored rows.
+    """
+
+    def add(self, increments: DataFrame, version: int) -> None:
+        """Add rows, of which there may be many per key, to the counts."""
+        if self._takes_changes(version):
+            self._write(self._totals(increments), version, "changes")
+        else:
+            self.replace(self._totals(union_all([increments, self.read(version)])), version)
+
+    def _merge(self, folders: list[str]) -> DataFrame:
+        return self._totals(self._scan(folders))
+
+    def _totals(self, rows: DataFrame) -> DataFrame:
+        key = self.layout.key
+        sums = (F.sum(name).alias(name) for name in self.layout.columns if name not in key)
+        return conform(rows.groupBy(*key).agg(*sums), self.layout)

@@ -10,7 +10,7 @@ from storytide.rules import DEFAULT_RULES, TrendRules
 from storytide.schemas import Layout
 from storytide.session import work_dir
 from storytide.sources.dataset import Dataset
-from storytide.sources.tables import Table, VersionedTable
+from storytide.sources.tables import CounterTable, Table, UpsertTable, VersionedTable
 
 
 class Warehouse:
@@ -67,9 +67,17 @@ class Warehouse:
         return Table(self.spark, self.root, layout, seed)
 
     def versioned_table(self, layout: Layout) -> VersionedTable:
-        """A table with replaceable rows in this warehouse."""
+        """A table in this warehouse that is replaced as a whole."""
         return VersionedTable(self.spark, self.root, layout)
 
+    def upsert_table(self, layout: Layout) -> UpsertTable:
+        """A table in this warehouse whose rows are replaced by key."""
+        return UpsertTable(self.spark, self.root, layout)
+
+    def counter_table(self, layout: Layout) -> CounterTable:
+        """A table of running counts in this warehouse."""
+        return CounterTable(self.spark, self.root, layout)
+
     def rebuild(self, layout: Layout, rows: DataFrame) -> DataFrame:
         """Store `rows` as the next whole version of a table, and read that table."""
         table = self.versioned_table(layout)

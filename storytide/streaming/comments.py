@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storytide.analytics.discussions import BURST_GAP, discussion_bursts
 from storytide.functions.instants import HOUR, elapsed, period_start
 from storytide.operators.corpus import drop_stopwords, keyword_occurrences
-from storytide.operators.relational import time_range, time_slice, within_range
+from storytide.operators.relational import (
+    latest_times,
+    time_range,
+    time_slice,
+    union_all,
+    within_range,
+)
 from storytide.operators.silver import check_bronze, is_comment, is_valid
-from storytide.operators.skew import lookup_join
+from storytide.operators.skew import lookup_join, salted_join
 from storytide.schemas import BRONZE, COMMENTS, SNAPSHOTS, Layout
-from storytide.session import cached
+from storytide.session import cached, concurrently
+from storytide.sources.tables import VersionedTable
 from storytide.streaming.job import AppendingJob, MergingJob
 from storytide.streaming.replay import replay_dataset
 
@@ -75,77 +85,72 @@ class RecentCommentStream(AppendingJob):
 class EnrichedCommentStream(MergingJob):
     """Joins each comment to its story's snapshot from the poll that first saw the comment.
 
-    Both inputs must arrive in poll order. The watermark follows the slower one, so state holds only
-    the lead of the other, and a comment goes out unmatched once both have passed its poll.
+    Both inputs must arrive in poll order. A match goes out at once, and an unmatched comment once
+    the snapshots have passed its poll. Only rows that may still find a partner are carried over.
+    Spark's join of two streams would give all comments on a busy story to one task.
     """
 
     name = "enriched_comments"
     inputs = {COMMENT_LINKS: "first_polled_at", STORY_STATES: "polled_at"}
 
-    # Any delay above zero keeps the newest poll open, which may come in several deliveries.
-    delay = "1 second"
-
-    @staticmethod
-    def _join(comments: DataFrame, snapshots: DataFrame) -> DataFrame:
-        states = snapshots.withColumnRenamed("story_id", "seen_id")
-        same_story = F.col("story_id") == F.col("seen_id")
-        same_poll = F.col("first_polled_at") == F.col("polled_at")
-        return comments.join(states, same_story & same_poll, "left")
-
-    def stream(self) -> DataFrame:
-        streams = (
-            self.inbox.stream(layout).withWatermark(time, self.delay)
-            for layout, time in self.inputs.items()
-        )
-        return self._join(*streams)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            similar_ids = within_range(batch, "comment_id")
-            self.warehouse.table(ENRICHED_COMMENTS).insert_new(batch, among=similar_ids)
+        comments, snapshots = (
+            self.rows_of(layout, batch).unionByName(self._carried(layout).read(before=batch_id))
+            for layout in self.inputs
+        )
+        newest = latest_times(union_all([comments, snapshots]), *self.inputs.values())
+        comments_at, snapshots_at = (F.lit(at).cast("timestamp") for at in newest)
+        is_settled = (F.col("first_polled_at") < snapshots_at).eqNullSafe(True)
+        is_spent = (F.col("polled_at") < comments_at) & (F.col("polled_at") < snapshots_at)
+        carried = {
+            COMMENT_LINKS: comments.where(~is_settled),
+            STORY_STATES: snapshots.where(~is_spent.eqNullSafe(True)),
+        }
+        writes = {
+            layout.name: partial(self._carried(layout).replace, rows, batch_id)
+            for layout, rows in carried.items()
+        }
+        writes[self.name] = partial(self._store, comments, snapshots, is_settled)
+        concurrently(self.spark, writes)
+
+    def _carried(self, layout: Layout) -> VersionedTable:
+        return self.warehouse.versioned_table(replace(layout, name=f"open_{layout.name}"))
+
+    def _store(self, comments: DataFrame, snapshots: DataFrame, is_settled: Column) -> None:
+        states = snapshots.withColumnRenamed("polled_at", "first_polled_at")
+        joined = salted_join(comments, states, ["story_id", "first_polled_at"], "left")
+        final = joined.where(is_settled | F.col("poll_id").isNotNull())
+        similar_ids = within_range(comments, "comment_id")
+        self.warehouse.table(ENRICHED_COMMENTS).insert_new(final, among=similar_ids)
 
     def close(self) -> None:
-        """Write the unmatched comments of the last polls, which no watermark will ever pass."""
-        waiting = self.inbox.read(COMMENT_LINKS).join(self.result(), "comment_id", "left_anti")
-        unmatched = self._join(waiting, self.inbox.read(STORY_STATES).limit(0))
-        self.warehouse.table(ENRICHED_COMMENTS).append(unmatched)
+        """Write the unmatched comments of the last polls, which no snapshot will ever pass."""
+        comments, snapshots = (self._carried(layout).read() for layout in self.inputs)
+        self._store(comments, snapshots, is_settled=F.lit(True))
 
     def result(self) -> DataFrame:
         return self.warehouse.table(ENRICHED_COMMENTS).read()
 
 
 class KeywordCountStream(MergingJob):
-    """Counts keywords per UTC hour of submission and upserts the counts that changed.
+    """Counts keywords per UTC hour of submission, adding each micro-batch to the stored counts.
 
-    A comment can be first seen weeks late and must still count, so there is no watermark. Use the
-    RocksDB state store, as `build_session` does, to keep the counts off the heap.
+    A comment can be first seen weeks late and must still count. A streaming aggregation could
+    therefore have no watermark, and would keep every hour's counts in its state for ever.
     """
 
     name = "keyword_counts"
     inputs = {COMMENT_TEXTS: "first_polled_at"}
-    output_mode = "update"
-
-    def stream(self) -> DataFrame:
-        hour = period_start("submitted_at", HOUR).alias("hour_start")
-        texts = self.inbox.stream(COMMENT_TEXTS).select(hour, "text")
-        uses = keyword_occurrences(texts, self.warehouse.rules)
-        return (
-            drop_stopwords(uses, self.warehouse.stopwords.read())
-            .groupBy("hour_start", "keyword")
-            .agg(F.sum("occurrences").alias("occurrences"), F.count("*").alias("comment_count"))
-        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        table = self.warehouse.versioned_table(HOURLY_KEYWORDS)
-        if batch_id < table.next_version():
-            # The rows are stored, but the state only advances if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            with cached(batch):
-                table.upsert(batch, batch_id)
+        texts = batch.select(period_start("submitted_at", HOUR).alias("hour_start"), "text")
+        uses = keyword_occurrences(texts, self.warehouse.rules)
+        increments = drop_stopwords(uses, self.warehouse.stopwords.read())
+        counts = self.warehouse.counter_table(HOURLY_KEYWORDS)
+        counts.add(increments.withColumn("comment_count", F.lit(1)), batch_id)
 
     def result(self) -> DataFrame:
-        return self.warehouse.versioned_table(HOURLY_KEYWORDS).read()
+        return self.warehouse.counter_table(HOURLY_KEYWORDS).read()
 
 
 class BurstStream(MergingJob):
@@ -161,7 +166,7 @@ class BurstStream(MergingJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         comments = self.warehouse.table(BURST_COMMENTS)
         comments.insert_new(batch, among=within_range(batch, "comment_id"))
-        bursts = self.warehouse.versioned_table(BURSTS)
+        bursts = self.warehouse.upsert_table(BURSTS)
         arrivals = batch.select("story_id", F.col("submitted_at").alias("since"))
         earliest = arrivals.groupBy("story_id").agg(F.min("since").alias("since"))
         nearby = lookup_join(bursts.read(before=batch_id), earliest, ["story_id"])
@@ -175,7 +180,7 @@ class BurstStream(MergingJob):
             bursts.upsert(rebuilt, batch_id, retracted=reopened)
 
     def result(self) -> DataFrame:
-        return self.warehouse.versioned_table(BURSTS).read()
+        return self.warehouse.upsert_table(BURSTS).read()
 
 
 def run_stream_comment_dedup_horizon(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,8 +82,6 @@ class MergingJob(StreamJob):
     leave the same tables however much of an earlier attempt was written.
     """
 
-    output_mode: ClassVar[str] = "append"
-
     def stream(self) -> DataFrame:
         """All inputs as one stream, which `rows_of` takes apart again."""
         return union_all(
@@ -97,7 +95,7 @@ class MergingJob(StreamJob):
         return batch.where(F.col("_input") == layout.name).select(*layout.columns)
 
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.outputMode(self.output_mode).foreachBatch(self.apply)
+        return writer.foreachBatch(self.apply)
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:

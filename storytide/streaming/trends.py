@@ -8,11 +8,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storytide.functions.instants import MICROSECOND, elapsed, from_micros
+from storytide.functions.instants import MICROSECOND, elapsed
 from storytide.operators.corpus import drop_stopwords, tokenize
 from storytide.operators.history import COUNTS, net_changes
 from storytide.operators.relational import (
     first_per_key,
+    latest_times,
     time_range,
     time_slice,
     union_all,
@@ -124,10 +125,10 @@ class VelocityStream(MergingJob):
         recent = series.where(elapsed("polled_at", "last_polled_at", rules.recent) <= 1)
         rates = with_hourly_rates(story_endpoints(recent, "last_polled_at"), rules)
         # A story that returns after a long absence has one reading, and loses its old velocity.
-        self.warehouse.versioned_table(LIVE_VELOCITY).upsert(rates, batch_id, retracted=touched)
+        self.warehouse.upsert_table(LIVE_VELOCITY).upsert(rates, batch_id, retracted=touched)
 
     def result(self) -> DataFrame:
-        return self.warehouse.versioned_table(LIVE_VELOCITY).read()
+        return self.warehouse.upsert_table(LIVE_VELOCITY).read()
 
 
 class _ClockedJob(MergingJob):
@@ -141,9 +142,7 @@ class _ClockedJob(MergingJob):
         clock = self.warehouse.versioned_table(layout)
         previous = clock.read(before=batch_id).select(F.col("polled_at").alias("previous"))
         times = union_all([previous, snapshots.select("polled_at")])
-        latest = (F.max("previous"), F.greatest(F.max("previous"), F.max("polled_at")))
-        found = times.agg(*(F.unix_micros(time) for time in latest)).first()
-        before, now = (None if time is None else from_micros(time) for time in found)
+        before, now = latest_times(times, "previous", F.greatest("previous", "polled_at"))
         clock.replace(local_frame(self.spark, [(now,)], layout.ddl), batch_id)
         return before, now
 

@@ -26,7 +26,7 @@ def crash_after_writing(table_name: str) -> Iterator[None]:
 
         return write_and_crash
 
-    writes = ((Table, "append"), (VersionedTable, "replace"), (VersionedTable, "upsert"))
+    writes = ((Table, "append"), (VersionedTable, "_write"))
     with pytest.MonkeyPatch.context() as patch:
         for owner, name in writes:
             patch.setattr(owner, name, crashing(getattr(owner, name)))

@@ -85,13 +85,20 @@ def test_counts_exclude_conflicts_and_a_rerun_adds_nothing(spark, warehouse):
     assert tuples(warehouse.quarantine.read(), "raw_json", "reasons") == [("[]", "time,title")]
 
 
+def test_a_failed_poll_stays_out_even_if_good_rows_of_it_come_later(spark, warehouse):
+    for row in (raw(1, "story", 1, "null"), raw(2, "story", 2, STORY)):
+        promote(warehouse, frame(spark, BRONZE, [row]), strict=True)
+    assert tuples(warehouse.poll_outcomes.read(), "status") == [("failed_stories",)]
+    assert warehouse.snapshots.read().isEmpty()
+
+
 def test_only_a_later_poll_replaces_a_current_story(spark, warehouse):
     stored = [snapshot(1, ago(hours=1), score=1), snapshot(2, NOW, score=2)]
     warehouse.snapshots.append(frame(spark, SNAPSHOTS, stored))
     rows = frame(spark, BRONZE, [raw(n, "story", n, STORY | {"score": 9}) for n in (1, 2, 3)])
     for _ in range(2):
         upsert_current_stories(warehouse, rows)
-        current = warehouse.versioned_table(CURRENT_STORIES).read()
+        current = warehouse.upsert_table(CURRENT_STORIES).read()
         assert tuples(current, "story_id", "score", "action") == [
             (1, 9, "updated"),
             (2, 2, "kept"),

@@ -150,6 +150,18 @@ def test_the_cycle_leaves_a_poll_alone_until_it_is_announced(spark, new_job, tmp
     assert set(tuples(job.warehouse.failed_requests.read(), "poll_id")) == {("p1",)}
 
 
+def test_a_match_goes_out_at_once_and_an_unmatched_comment_after_its_poll(spark, new_job):
+    job, before = new_job(comments.EnrichedCommentStream), ago(hours=1)
+    waiting = [comment(10 + story_id, at=before, story_id=story_id) for story_id in (1, 2, 3)]
+    job.inbox.deliver(COMMENTS, frame(spark, COMMENTS, waiting))
+    expected = []
+    for story_id, polled_at, score in ((1, before, 0), (2, before, 0), (3, NOW, None)):
+        job.inbox.deliver(SNAPSHOTS, frame(spark, SNAPSHOTS, [snapshot(story_id, polled_at)]))
+        job.catch_up()
+        expected.append((story_id, score))
+        assert tuples(job.result(), "story_id", "score") == expected
+
+
 def test_a_late_comment_joins_two_bursts(spark, new_job):
     job = new_job(comments.BurstStream)
     for minutes, bursts in (((60, 0), 2), ((30,), 1)):

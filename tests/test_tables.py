@@ -55,7 +55,7 @@ def test_comments_of_many_dates_make_one_file_for_each(spark, warehouse):
 
 def test_upserts_replace_and_delete_across_a_compaction(spark, warehouse, monkeypatch):
     monkeypatch.setattr(tables, "CHANGES_PER_COMPACTION", 2)
-    table, expected = warehouse.versioned_table(PAIRS), {}
+    table, expected = warehouse.upsert_table(PAIRS), {}
     steps = [({"a": 0, "b": 0}, "c"), ({"c": 1}, "a"), ({"b": 2}, "b"), ({"a": 3}, "c"), ({}, "b")]
     for version, (values, retracted) in enumerate(steps):
         before = sorted(expected.items())
@@ -66,6 +66,16 @@ def test_upserts_replace_and_delete_across_a_compaction(spark, warehouse, monkey
     assert len(list(Path(table.path).glob("*-whole-*"))) == 2
 
 
+def test_counts_add_up_once_per_version_across_a_compaction(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "CHANGES_PER_COMPACTION", 1)
+    table = warehouse.counter_table(PAIRS)
+    for version in (0, 1, 1, 2, 3):
+        table.add(pairs(spark, a=1).union(pairs(spark, a=10, b=version)), version)
+    assert tuples(table.read()) == [("a", 44), ("b", 6)]
+    with pytest.raises(TypeError, match="has changes"):
+        warehouse.versioned_table(PAIRS).read()
+
+
 def test_a_version_counts_only_once_and_only_if_it_finished(spark, warehouse):
     table = warehouse.versioned_table(PAIRS)
     with pytest.raises(SparkRuntimeException):

@@ -29,6 +29,11 @@ def from_micros(value: int) -> datetime:
     return EPOCH + value * MICROSECOND
 
 
+def instant_literal(at: datetime) -> Column:
+    """A constant timestamp. `lit` would shift one before 1582 by way of the Julian calendar."""
+    return F.timestamp_micros(F.lit(micros(at - EPOCH)))
+
+
 def from_epoch_seconds(seconds: Column) -> Column:
     """The timestamp of `seconds`; null outside the years 1 to 9999."""
     return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(seconds))

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storytide.functions.json_values import array_literal
 from storytide.operators.corpus import keyword_sets, title_keywords
 from storytide.operators.relational import top_per_key
 from storytide.operators.silver import latest_stories
@@ -33,29 +34,32 @@ TOPIC_KEYWORDS = Layout(
 )
 
 
+def _per_topic(aggregate: str, topics: int) -> Column:
+    """An array of one SQL aggregate for each topic, whose number fills in `{0}`."""
+    return F.expr(f"array({', '.join(aggregate.format(topic) for topic in range(topics))})")
+
+
 def _centres(assigned: DataFrame, topics: int) -> DataFrame:
     """Each keyword's weight in the unit-length mean of each topic's titles."""
     share = F.ceil(UNIT / F.sqrt(F.size("keywords"))).alias("share")
     uses = assigned.select("topic", share, F.explode("keywords").alias("keyword"))
-    sums = [
-        F.sum(F.when(F.col("topic") == topic, F.col("share")).otherwise(0)).alias(f"sum_{topic}")
-        for topic in range(topics)
-    ]
-    totals = uses.groupBy("keyword").agg(*sums)
-    exact = [F.col(name).cast("decimal(19, 0)") for name in totals.columns[1:]]
-    stored, squares = materialize_measured(totals, F.array(*(F.sum(x * x) for x in exact)))
-    scales = (UNIT / math.sqrt(square or 1) for square in squares)
-    weights = (F.ceil(F.col(name) * scale) for name, scale in zip(totals.columns[1:], scales))
-    return stored.select("keyword", F.array(*weights).alias("weights"))
+    sums = _per_topic("sum(if(topic = {0}, share, 0))", topics).alias("sums")
+    totals, squares = materialize_measured(
+        uses.groupBy("keyword").agg(sums),
+        _per_topic("sum(cast(sums[{0}] AS decimal(19, 0)) * sums[{0}])", topics),
+    )
+    scales = array_literal([UNIT / math.sqrt(square or 1) for square in squares], "double")
+    weights = F.zip_with("sums", scales, lambda total, scale: F.ceil(total * scale))
+    return totals.select("keyword", weights.alias("weights"))
 
 
 def assign_topics(uses: DataFrame, model: DataFrame, topics: int = TOPICS) -> DataFrame:
     """From `title_keywords`, each story with its `keywords` and the closest `topic`."""
-    closeness = (F.coalesce(F.sum(F.col("weights")[topic]), F.lit(0)) for topic in range(topics))
+    closeness = _per_topic("coalesce(sum(weights[{0}]), 0)", topics)
     scored = (
         lookup_join(uses, model, ["keyword"], "left")
         .groupBy("story_id")
-        .agg(F.collect_list("keyword").alias("keywords"), F.array(*closeness).alias("closeness"))
+        .agg(F.collect_list("keyword").alias("keywords"), closeness.alias("closeness"))
     )
     closest = F.array_position("closeness", F.array_max("closeness")) - 1
     return scored.select("story_id", "keywords", closest.cast("int").alias("topic"))

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storytide.functions.instants import from_micros
+from storytide.functions.instants import from_micros, instant_literal
 
 MAX_FILTER_VALUES = 1000
 
@@ -84,9 +84,9 @@ def time_slice(
 ) -> DataFrame:
     """The rows with `column` within the inclusive bounds that are given."""
     if since is not None:
-        rows = rows.where(F.col(column) >= since)
+        rows = rows.where(F.col(column) >= instant_literal(since))
     if until is not None:
-        rows = rows.where(F.col(column) <= until)
+        rows = rows.where(F.col(column) <= instant_literal(until))
     return rows
 
 

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from storytide.functions.instants import utc_date
+from storytide.functions.instants import instant_literal, utc_date
 from storytide.operators.relational import (
     first_per_key,
     latest_per_key,
@@ -63,9 +63,9 @@ class Table:
         date = DATE_COLUMNS[layout.dated_by]
         rows = self.spark.read.schema(f"{layout.ddl}, {date} date").parquet(self.path)
         if since is not None:
-            rows = rows.where(F.col(date) >= utc_date(F.lit(since)))
+            rows = rows.where(F.col(date) >= utc_date(instant_literal(since)))
         if until is not None:
-            rows = rows.where(F.col(date) <= utc_date(F.lit(until)))
+            rows = rows.where(F.col(date) <= utc_date(instant_literal(until)))
         return time_slice(rows.drop(date), layout.dated_by, since, until)
 
     def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:

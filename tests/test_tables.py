@@ -1,5 +1,6 @@
 """Stored tables and the shared work folder."""
 
+from datetime import datetime, timezone
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -46,6 +47,13 @@ def test_time_bounds_prune_dated_folders(spark, warehouse):
     assert "PartitionFilters: [isnotnull(poll_date" in physical_plan(rows)
 
 
+def test_time_bounds_are_exact_at_both_ends_of_the_calendar(spark, warehouse):
+    table = warehouse.table(COMMENTS)
+    ends = [end.replace(tzinfo=timezone.utc) for end in (datetime.min, datetime.max)]
+    table.append(frame(spark, COMMENTS, [comment(n, at=at) for n, at in enumerate(ends)]))
+    assert [tuples(table.read(at, at), "comment_id") for at in ends] == [[(0,)], [(1,)]]
+
+
 def test_comments_of_many_dates_make_one_file_for_each(spark, warehouse):
     rows = frame(spark, COMMENTS, [comment(n, at=ago(days=n % 3)) for n in range(60)])
     table = warehouse.table(COMMENTS)

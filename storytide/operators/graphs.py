@@ -1,19 +1,21 @@
 """Iterative graph algorithms on DataFrames.
 
 Every iteration ends in a table in the shared work folder. That keeps plans short, limits what a
-lost executor costs, and leaves both sides of each join as plain scans, whose skew adaptive
-execution can split.
+lost executor costs, and gives each join sides that are cheap to count. A small lookup is broadcast,
+and a large one is salted wherever a node is hot.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storytide.operators.relational import first_per_key, union_all
-from storytide.operators.skew import lookup_join, repeated_join
+from storytide.operators.skew import lookup_join, repeated_join, sized_join
 from storytide.session import materialize, materialize_measured
 
 
@@ -32,9 +34,9 @@ def resolve_roots(links: DataFrame) -> DataFrame:
         F.lit(True).alias("climbing"),
     )
     working, climbing = materialize_measured(start, F.count("*"))
-    settled = []
+    settled, nodes = [], climbing
     while True:
-        state, still_climbing = materialize_measured(_jump(working), F.count_if("climbing"))
+        state, still_climbing = materialize_measured(_jump(working, nodes), F.count_if("climbing"))
         # While any finite chain is open, every jump completes some node. The rest are cycles.
         if still_climbing in (0, climbing):
             break
@@ -51,13 +53,13 @@ def resolve_roots(links: DataFrame) -> DataFrame:
     )
 
 
-def _jump(state: DataFrame) -> DataFrame:
+def _jump(state: DataFrame, node_count: int) -> DataFrame:
     """Climbing nodes hand their subtree size to their ancestor and take over its pointer."""
     climbers = state.where("climbing")
     pointers = state.select(
         F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "climbing").alias("above")
     )
-    moved = climbers.join(pointers, "ancestor", "left").select(
+    moved = sized_join(climbers, pointers, node_count, ["ancestor"], "left").select(
         "node",
         "parent",
         "size",
@@ -82,20 +84,33 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(forth, back)), *others)
 
 
-def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
+class Labels(NamedTuple):
+    """A stored map from `node` to `label`, and its number of rows."""
+
+    rows: DataFrame
+    size: int
+
+    @classmethod
+    def store(cls, rows: DataFrame) -> Labels:
+        """Write and count the rows."""
+        return cls(*materialize_measured(rows, F.count("*")))
+
+
+def relabel(edges: DataFrame, labels: Labels) -> DataFrame:
     """Replace both ends of each edge by the `label` of that `node`."""
     for end in ("source", "target"):
-        joined = edges.join(labels.select(F.col("node").alias(end), "label"), end)
+        lookup = labels.rows.select(F.col("node").alias(end), "label")
+        joined = sized_join(edges, lookup, labels.size, [end])
         edges = joined.withColumn(end, F.col("label")).drop("label")
     return edges
 
 
-def follow_labels(levels: list[DataFrame]) -> DataFrame:
+def follow_labels(levels: list[Labels]) -> DataFrame:
     """Compose maps from `node` to `label`, of which each renames the labels of the one before."""
-    labels = levels[-1].select("node", "label")
-    for level in reversed(levels[:-1]):
+    labels = levels[-1].rows.select("node", "label")
+    for above, level in pairwise(reversed(levels)):
         renamed = labels.select(F.col("node").alias("label"), F.col("label").alias("final"))
-        joined = level.join(renamed, "label", "left")
+        joined = sized_join(level.rows, renamed, above.size, ["label"], "left")
         labels = joined.select("node", F.coalesce("final", "label").alias("label"))
     return labels
 
@@ -112,7 +127,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = F.explode(F.array("source", "target")).alias("option")
         options = both_directions(remaining).select(F.col("source").alias("node"), ends)
         choice = F.min_by("option", F.xxhash64("option", F.lit(len(levels))))
-        levels.append(materialize(options.groupBy("node").agg(choice.alias("label"))))
+        levels.append(Labels.store(options.groupBy("node").agg(choice.alias("label"))))
         contracted = relabel(remaining, levels[-1]).where(F.col("source") != F.col("target"))
         remaining, edge_count = materialize_measured(contracted.distinct(), F.count("*"))
         if edge_count == 0:
@@ -180,20 +195,21 @@ def communities(edges: DataFrame, sweeps: Sequence[int] = (5, 3)) -> DataFrame:
             graph = merged.agg(F.sum("weight").alias("weight"))
         graph, total_weight = materialize_measured(graph, F.sum("weight"))
         degrees = graph.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-        state = materialize(degrees.withColumn("label", F.col("node")))
+        state = Labels.store(degrees.withColumn("label", F.col("node")))
         for sweep in range(count):
-            state = materialize(_move_nodes(graph, state, total_weight, sweep))
+            state = Labels.store(_move_nodes(graph, state, total_weight, sweep))
         levels.append(state)
-    return follow_labels(levels).join(levels[0].select("node", "degree"), "node")
+    return follow_labels(levels).join(levels[0].rows.select("node", "degree"), "node")
 
 
-def _move_nodes(graph: DataFrame, state: DataFrame, total_weight: float, sweep: int) -> DataFrame:
+def _move_nodes(graph: DataFrame, labels: Labels, total_weight: float, sweep: int) -> DataFrame:
+    state = labels.rows
     # A changing quarter of the nodes stays put, or neighbours would swap labels for ever.
     may_move = F.pmod(F.xxhash64("source", F.lit(sweep)), F.lit(4)) > 0
-    offered = (
-        graph.where(may_move & (F.col("source") != F.col("target")))
-        .join(state.select(F.col("node").alias("target"), "label"), "target")
-        .select(F.col("source").alias("node"), "label", "weight")
+    outgoing = graph.where(may_move & (F.col("source") != F.col("target")))
+    targets = state.select(F.col("node").alias("target"), "label")
+    offered = sized_join(outgoing, targets, labels.size, ["target"]).select(
+        F.col("source").alias("node"), "label", "weight"
     )
     staying = state.select("node", "label", F.lit(0).alias("weight"))
     ties = offered.union(staying).groupBy("node", "label").agg(F.sum("weight").alias("weight"))

@@ -19,14 +19,25 @@ MAX_FILTER_VALUES = 1000
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str = "rank"
+    rows: DataFrame,
+    keys: Sequence[Column | str],
+    order: Sequence[Column | str],
+    n: int,
+    rank: str = "rank",
+    dense: bool = False,
 ) -> DataFrame:
-    """The first `n` rows of each key in `order`, numbered from 1 in the column `rank`."""
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    """The first `n` rows of each key in `order`, numbered from 1 in the column `rank`.
+
+    With `dense`, rows that are equal in `order` share one number.
+    """
+    numbering = F.dense_rank() if dense else F.row_number()
+    position = numbering.over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= n)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]
+) -> DataFrame:
     """The first row of each key in `order`."""
     return top_per_key(rows, keys, order, 1, rank="_position").drop("_position")
 

@@ -27,13 +27,13 @@ def _split_hot_keys(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], sized_by: DataFrame | None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of hot keys with their chunk number, if any."""
-    is_hot = find_hot_keys(rows if sized_by is None else sized_by, keys)
-    if is_hot is None:
+    hot_keys = find_hot_keys(rows if sized_by is None else sized_by, keys)
+    if hot_keys is None:
         return rows, None
-    chunks = shuffle_partitions(rows.sparkSession)
-    ranged = rows.where(is_hot).repartitionByRange(chunks, *keys, *order)
+    ordinary, hot = hot_keys.split(rows)
+    ranged = hot.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
     # Range bounds come from a sample, so the numbers are stored before anything relies on them.
-    return rows.where(~is_hot), materialize(ranged.withColumn(CHUNK, F.spark_partition_id()))
+    return ordinary, materialize(ranged.withColumn(CHUNK, F.spark_partition_id()))
 
 
 def _rows_before(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
@@ -77,14 +77,13 @@ def with_first_within(
     """
     instant = F.unix_micros(time)
     trailing = Window.partitionBy(*keys).orderBy(instant).rangeBetween(-micros(span), 0)
-    is_hot = find_hot_keys(rows if sized_by is None else sized_by, keys)
-    ordinary = rows if is_hot is None else rows.where(~is_hot)
+    hot_keys = find_hot_keys(rows if sized_by is None else sized_by, keys)
+    ordinary, hot = (rows, None) if hot_keys is None else hot_keys.split(rows)
     result = ordinary.withColumn(name, F.min(value).over(trailing))
-    if is_hot is None:
+    if hot is None:
         return result
     # A dense key would make the sliding frame quadratic. Instead, walk back in time and let each
     # row take the last value offered before the walk passes the start of its span.
-    hot = rows.where(is_hot)
     offers = hot.groupBy(*keys, (-instant).alias("_age")).agg(F.min(value).alias("_offer"))
     takers = hot.withColumn("_age", micros(span) - instant)
     walk = union_all([offers, takers])

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 - `salted_join`: many rows to few, where the many are cheap to read twice.
+- `sized_join`: the same for a lookup whose rows were counted, which is broadcast if they are few.
 - `lookup_join`: the same for costly rows; adaptive execution finds and splits the hot keys.
 - `tiled_join`: many to many, where a hot key's output is far larger than its input.
 - `repeated_join`: the same rows to one lookup after another, as in an iterative algorithm.
@@ -11,17 +12,20 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storytide.session import cached
+from storytide.session import cached, materialize_measured
 
 HOT_KEY_ROWS_SETTING = "spark.storytide.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# Any key outside the largest thousand holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1000
+BROADCAST_ROWS_SETTING = "spark.storytide.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 200_000
+
+IS_HOT = "_is_hot"
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -29,31 +33,69 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def broadcast_rows(spark: SparkSession) -> int:
+    """The number of narrow rows up to which a lookup is sent to every executor."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives to a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], above: int | None = None) -> Column | None:
-    """Count the keys and return a predicate for the oversized ones; None if there are none.
-
-    This runs a job over the key columns. Keys are recognised by hash, because a collision only
-    sends an ordinary key along the path for hot ones.
-    """
-    fingerprint = F.xxhash64(*keys)
-    sizes = rows.groupBy(fingerprint.alias("fingerprint")).count()
-    oversized = sizes.where(F.col("count") > (above or hot_key_rows(rows.sparkSession)))
-    hot = oversized.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    return fingerprint.isin([row.fingerprint for row in hot]) if hot else None
+def _content_salt(rows: DataFrame, salts: int) -> Column:
+    """A salt from the row's content, so that a retried task sends it to the same place."""
+    return F.pmod(F.hash(*rows.columns), F.lit(salts))
 
 
-def _own_salt(rows: DataFrame, is_hot: Column, salts: int) -> Column:
-    """A salt from the row's content, so that a retried task sends it to the same place."""
-    return F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
+@dataclass(frozen=True)
+class HotKeys:
+    """The oversized values of some key columns, however many, as a stored table of their hashes.
 
+    A collision of hashes only sends an ordinary key along the path for hot ones.
+    """
 
-def _every_salt(is_hot: Column, salts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    keys: tuple[str, ...]
+    hashes: DataFrame
+    count: int
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add the boolean column `IS_HOT`, without bringing the rows of a key together."""
+        spark = rows.sparkSession
+        hashed = rows.withColumn("_key_hash", F.xxhash64(*self.keys))
+        flags, on = self.hashes.withColumn(IS_HOT, F.lit(True)), ["_key_hash"]
+        if self.count <= broadcast_rows(spark):
+            flags = F.broadcast(flags)
+        else:
+            # Each of these keys has more rows than it gets copies here.
+            salts, on = min(shuffle_partitions(spark), hot_key_rows(spark)), [*on, "_key_salt"]
+            hashed = hashed.withColumn("_key_salt", _content_salt(rows, salts))
+            flags = flags.withColumn("_key_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        marked = hashed.join(flags, on, "left")
+        return marked.select(*rows.columns, F.col(IS_HOT).isNotNull().alias(IS_HOT))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys and those of hot keys."""
+        marked = self.mark(rows)
+        return marked.where(~F.col(IS_HOT)).drop(IS_HOT), marked.where(IS_HOT).drop(IS_HOT)
+
+    def scatter(self, rows: DataFrame, salts: int, name: str = "_salt") -> DataFrame:
+        """Give each row of a hot key one of the salts, and every other row salt 0."""
+        salt = F.when(F.col(IS_HOT), _content_salt(rows, salts)).otherwise(0)
+        return self.mark(rows).withColumn(name, salt).drop(IS_HOT)
+
+    def replicate(self, rows: DataFrame, salts: int, name: str = "_salt") -> DataFrame:
+        """Copy each row of a hot key for every salt, and give every other row salt 0."""
+        every = F.sequence(F.lit(0), F.when(F.col(IS_HOT), salts - 1).otherwise(0))
+        return self.mark(rows).withColumn(name, F.explode(every)).drop(IS_HOT)
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], above: int | None = None) -> HotKeys | None:
+    """Count the keys in a job of its own and return the oversized ones; None if there are none."""
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    oversized = sizes.where(F.col("count") > (above or hot_key_rows(rows.sparkSession)))
+    hashes, count = materialize_measured(oversized.drop("count"), F.count("*"))
+    return HotKeys(tuple(keys), hashes, count) if count else None
 
 
 def _keyed_like(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,13 +112,21 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be of kind {how!r}")
-    is_hot = find_hot_keys(rows, keys)
-    if is_hot is None:
-        return rows.join(lookup, list(keys), how)
+    hot = find_hot_keys(rows, keys)
+    if hot is None:
+        return lookup_join(rows, lookup, keys, how)
     salts = 4 * shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("_salt", _own_salt(rows, is_hot, salts))
-    copies = _keyed_like(lookup, rows, keys).withColumn("_salt", _every_salt(is_hot, salts))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    copies = hot.replicate(_keyed_like(lookup, rows, keys), salts)
+    return hot.scatter(rows, salts).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def sized_join(
+    rows: DataFrame, lookup: DataFrame, lookup_rows: int, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to a narrow `lookup` of known size: by broadcast if small, otherwise salted."""
+    if lookup_rows <= broadcast_rows(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
 
 
 @contextmanager
@@ -87,14 +137,14 @@ def repeated_join(
 
     The rows are salted, partitioned and sorted once, and cached for the duration of the block.
     """
-    found, tasks = find_hot_keys(rows, keys), shuffle_partitions(rows.sparkSession)
-    is_hot, salts, on = F.lit(False) if found is None else found, 4 * tasks, [*keys, "_salt"]
-    salted = rows.withColumn("_salt", _own_salt(rows, is_hot, salts))
+    hot, tasks = find_hot_keys(rows, keys), shuffle_partitions(rows.sparkSession)
+    salts = 4 * tasks
+    salted, on = (hot.scatter(rows, salts), [*keys, "_salt"]) if hot else (rows, list(keys))
     placed = salted.repartition(tasks, *on).sortWithinPartitions(*on)
 
     def join(lookup: DataFrame) -> DataFrame:
-        copies = _keyed_like(lookup, rows, keys).withColumn("_salt", _every_salt(is_hot, salts))
-        return placed.join(copies, on).drop("_salt")
+        keyed = _keyed_like(lookup, rows, keys)
+        return placed.join(hot.replicate(keyed, salts) if hot else keyed, on).drop("_salt")
 
     with cached(placed):
         yield join
@@ -121,16 +171,15 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     spark = left.sparkSession
     right = _keyed_like(right, left, keys)
     all_keys = left.select(*keys).unionByName(right.select(*keys))
-    is_hot = find_hot_keys(all_keys, keys, above=2 * math.isqrt(hot_key_rows(spark)))
-    if is_hot is None:
+    hot = find_hot_keys(all_keys, keys, above=2 * math.isqrt(hot_key_rows(spark)))
+    if hot is None:
         return left.join(right, list(keys))
     tasks = shuffle_partitions(spark)
     side = math.isqrt(4 * tasks)
     tile = [*keys, "_row", "_column"]
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        placed = rows.withColumn(own, _own_salt(rows, is_hot, side))
-        return placed.withColumn(other, _every_salt(is_hot, side)).repartition(tasks, *tile)
+        return hot.replicate(hot.scatter(rows, side, own), side, other).repartition(tasks, *tile)
 
     joined = tiled(left, "_row", "_column").join(tiled(right, "_column", "_row"), tile)
     return joined.drop("_row", "_column")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,10 +58,10 @@ class CentroidGraph:
 
     @classmethod
     def of(cls, centroids: np.ndarray) -> CentroidGraph:
-        """Link each centroid to near ones in diverse directions, and to some at doubling strides.
+        """Link each centroid to near ones in diverse directions, and to some at growing strides.
 
         The centroids come in the order of their tree, so the strides connect all of them and let a
-        search cross the whole space in a few steps.
+        search leave a cluster.
         """
         count, squares, near = len(centroids), (centroids**2).sum(axis=1), []
         for block in np.array_split(centroids, -(-count // 256)):
@@ -68,17 +69,19 @@ class CentroidGraph:
             chosen = _unshadowed(centroids, nearest, _distances(block[:, None], centroids[nearest]))
             preferred = np.argsort(~chosen, axis=1, kind="stable")[:, :DEGREE]
             near.append(np.take_along_axis(nearest, preferred, axis=1))
-        far = (np.arange(count)[:, None] + 2 ** np.arange(count.bit_length())) % count
+        far = (np.arange(count)[:, None] + 2 ** np.arange(0, count.bit_length(), 2)) % count
         return cls(centroids, np.hstack([np.vstack(near), far]))
 
     def search(self, points: np.ndarray, ratio: float) -> np.ndarray:
         """The distance from each point to each centroid that its search met; infinite for others.
 
-        All searches advance together. Each follows the links of the centroids within its beam, and
-        once those are spent, of all within `ratio` times the distance of the nearest.
+        All searches advance together, from a few evenly spread entry points. Each follows the links
+        of the centroids within its beam, and once those are spent, of all within `ratio` times the
+        distance of the nearest.
         """
         distances = np.full((len(points), len(self.centroids)), np.inf)
-        distances[:, 0] = _distances(points, self.centroids[0])
+        entries = slice(None, None, math.isqrt(len(self.centroids)))
+        distances[:, entries] = _distances(points[:, None], self.centroids[entries])
         waiting, edge = np.isfinite(distances), min(BEAM, len(self.centroids)) - 1
         while True:
             in_beam = waiting & (distances <= np.partition(distances, edge, axis=1)[:, edge, None])

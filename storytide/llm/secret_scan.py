@@ -15,10 +15,12 @@ import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storytide.functions.json_values import array_literal
 from storytide.llm.spans import Detector, bind, mask_spans, matches, span
 from storytide.llm.tasks import carried, quoted
 
@@ -44,6 +46,10 @@ class CharacterClass:
     window: int
     bits: float
 
+    def __post_init__(self) -> None:
+        if not 1 < self.window < 256:
+            raise ValueError("a window has 2 to 255 characters")
+
 
 # Narrowest first. About 99 in 100 random strings of one window's length reach these entropies.
 CHARACTER_CLASSES = (
@@ -85,44 +91,37 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
     """The highest entropy, in bits per character, of any window of a run that fills at least one.
 
     A window's entropy is log2(w) - S / w, where S adds up c * log2(c) over its counts c. Sliding
-    changes two counts, and so two terms of S.
+    changes two counts, and so two terms of S. The counts are the characters of a string, which
+    unlike an array can be changed in one place. The window starts out full of blanks.
     """
-    window = characters.window
-    terms = [count * math.log2(count or 1) for count in range(window + 2)]
-    gains = F.lit([after - before for before, after in zip(terms, terms[1:])])
-
-    def slide(state: Column, move: Column) -> Column:
-        counts, entering, leaving = state["counts"], move["entering"], move["leaving"]
-        lost = F.coalesce(F.get(gains, F.get(counts, leaving) - 1), F.lit(0.0))
-        change = F.when(entering != leaving, gains[counts[entering]] - lost).otherwise(0.0)
-        total = state["total"] + change
-        return F.struct(
-            F.transform(
-                counts,
-                lambda count, code: count + (code == entering).cast("int") - (code == leaving).cast("int"),
-            ).alias("counts"),
-            total.alias("total"),
-            F.least(state["least"], F.when(move["is_full"], total)).alias("least"),
-        )
-
-    def moves(codes: Column) -> Column:
-        return F.transform(
-            codes,
-            lambda code, at: F.struct(
-                code.alias("entering"),
-                F.coalesce(F.get(codes, at - window), F.lit(-1)).alias("leaving"),
-                (at >= window - 1).alias("is_full"),
-            ),
+    window, cells = characters.window, f" {characters.alphabet}"
+    terms = [count * math.log2(count or 1) for count in range(window + 1)]
+    steps = array_literal([after - before for before, after in pairwise(terms)], "double")
+
+    def counted(state: Column, cell: Column, change: int) -> Column:
+        count = F.ascii(F.substring(state["counts"], cell, 1))
+        counts = F.overlay(state["counts"], F.char(count + change), cell)
+        total = state["total"] + change * steps[count + min(change, 0)]
+        return F.struct(counts.alias("counts"), total.alias("total"))
+
+    def scan(places: Column) -> Column:
+        def slide(state: Column, at: Column) -> Column:
+            def noted(moved: Column) -> Column:
+                least = F.least(state["least"], F.when(at >= window - 1, moved["total"]))
+                return moved.withField("least", least)
+
+            left = counted(state, F.coalesce(F.get(places, at - window), F.lit(1)), -1)
+            return bind(bind(left, lambda shorter: counted(shorter, places[at], 1)), noted)
+
+        blanks = F.struct(
+            F.lit(chr(window).ljust(len(cells), chr(0))).alias("counts"),
+            F.lit(terms[window]).alias("total"),
+            F.lit(math.inf).alias("least"),
         )
+        return F.aggregate(F.sequence(F.lit(0), F.size(places) - 1), blanks, slide)["least"]
 
-    alphabet = F.lit(characters.alphabet)
-    codes = F.transform(F.split(run, ""), lambda letter: F.instr(alphabet, letter) - 1)
-    empty = F.struct(
-        F.array_repeat(F.lit(0), len(characters.alphabet)).alias("counts"),
-        F.lit(0.0).alias("total"),
-        F.lit(math.inf).alias("least"),
-    )
-    return math.log2(window) - F.aggregate(bind(codes, moves), empty, slide)["least"] / window
+    places = F.transform(F.split(run, ""), lambda letter: F.instr(F.lit(cells), letter))
+    return math.log2(window) - bind(places, scan) / window
 
 
 def _runs_of(alphabet: str, least: int) -> str:
@@ -140,8 +139,9 @@ def entropy_spans(text: Column, classes: Sequence[CharacterClass], allowed: Allo
         kinds = (F.when(is_random(match["value"], each), each.name) for each in classes)
         return span(match, F.coalesce(*kinds), "entropy")
 
-    shortest = min(each.window for each in classes)
-    candidates = matches(text, rf"(?<![\w+/-])[\w+/-]{{{shortest},}}+={{0,2}}")
+    signs = "".join(sorted({sign for each in classes for sign in each.alphabet}))
+    run = _runs_of(signs, min(each.window for each in classes))
+    candidates = matches(text, f"(?<![{re.escape(signs)}]){run}={{0,2}}")
     unexplained = F.filter(candidates, lambda match: ~allowed.explains(match))
     return F.filter(F.transform(unexplained, classified), lambda found: found["kind"].isNotNull())
 

@@ -1,14 +1,14 @@
 """Filtering documents by surface measures, with cutoffs that provably spare good documents.
 
-Two fixed rules reject texts that are too short or mostly repetition. The other cutoffs are chosen by
-testing (Angelopoulos et al., "Learn then Test", 2021):
-
-1. A quarter of the good labelled documents give each signal its usual value and spread. These define
-   a ladder, on each rung of which all signals are cut off the same number of spreads above usual.
-2. The other labelled documents are the holdout. In each stratum, the rungs are tested from the most
-   lenient down, for as long as the exact binomial upper bound on the share of good documents rejected
-   stays within the limit. Testing in a fixed sequence needs no correction, and the strata share the
-   permitted chance of error equally (Bonferroni).
+Two fixed rules reject texts that are too short or mostly repetition. The other cutoffs are chosen
+for each stratum by testing (Angelopoulos et al., "Learn then Test", 2021):
+
+1. A quarter of its good labelled documents give each signal its usual value and spread. These
+   define a ladder, on each rung of which all signals are cut off equally many spreads above usual.
+2. The other labelled documents are the holdout. The rungs are tested from the most lenient down,
+   for as long as the exact binomial upper bound on the share of good documents rejected stays
+   within the limit. Testing in a fixed sequence needs no further correction, and the strata share
+   the permitted chance of error equally (Bonferroni).
 3. All rungs that passed hold together, so the one that sorts the holdout best can be taken freely.
 """
 
@@ -29,7 +29,7 @@ from storytide.llm.labels import quality_labels
 from storytide.llm.tasks import map_texts
 from storytide.llm.texts import Words, byte_set, flat_bytes, sums_within
 from storytide.operators.skew import sized_join
-from storytide.session import materialize
+from storytide.session import materialize, materialize_measured
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -179,21 +179,15 @@ def apply_quality_rules(
 
     passing = measured.where(~F.col("base_failed"))
     labelled = materialize(passing.join(quality_labels(labels), "doc_id").distinct())
-    is_good, is_holdout = F.col("label") >= 0.5, F.pmod(F.xxhash64("doc_id"), F.lit(4)) > 0
-    ladder = _Ladder.of(labelled.where(is_good & ~is_holdout))
-    holdout = labelled.where(is_holdout).groupBy("group", ladder.first_rung_keeping().alias("first"))
-    histogram = materialize(
-        holdout.agg(F.count_if(is_good).alias("good"), F.count_if(~is_good).alias("bad"))
-    )
-    strata = histogram.select("group").distinct().count()
-    rungs = materialize(_certify(histogram, max_false_rejection, (1 - confidence) / max(strata, 1)))
+    chosen, strata = _calibrate(labelled, max_false_rejection, 1 - confidence)
 
-    judged = sized_join(measured, rungs.select("group", "rung"), strata, ["group"], "left")
-    within = F.coalesce(ladder.first_rung_keeping() <= F.col("rung"), F.lit(True))
+    judged = sized_join(measured, chosen, strata, ["group"], "left")
+    within = F.coalesce(_first_rung_keeping() <= F.col("rung"), F.lit(True))
     kept = (~F.col("base_failed") & within).alias("kept")
+    evidence = ("rung", "tested", "rejected", "risk_bound")
     return RuleVerdicts(
         documents=judged.select("doc_id", "group.stratum", *MEASURES, "base_failed", kept),
-        cutoffs=rungs.select("group.stratum", "*", *ladder.cutoffs(F.col("rung"))).drop("group"),
+        cutoffs=chosen.select("group.stratum", *evidence, *map(_cutoff, SIGNALS)),
     )
 
 
@@ -202,32 +196,36 @@ def _signal(name: str) -> Column:
     return F.col(amount) / F.greatest(unit, F.lit(1))
 
 
-@dataclass(frozen=True)
-class _Ladder:
-    """The usual value and the spread of each signal."""
+def _scale(name: str) -> Column:
+    """An aggregate: a signal's `usual` value and `spread`, rounded to hide the order of summing."""
+    usual, spread = (F.round(moment(_signal(name)), 6) for moment in (F.avg, F.stddev_pop))
+    spread = F.greatest(spread, F.lit(MIN_SPREAD))
+    return F.struct(usual.alias("usual"), spread.alias("spread")).alias(name)
 
-    scales: dict[str, tuple[float, float]]
 
-    @classmethod
-    def of(cls, good: DataFrame) -> _Ladder:
-        def scale(name: str) -> Column:
-            # Rounding hides the order in which tasks were added up.
-            moments = (F.round(moment(_signal(name)), 6) for moment in (F.avg, F.stddev_pop))
-            return F.array(*moments).alias(name)
+def _first_rung_keeping() -> Column:
+    excess = ((_signal(name) - F.col(name).usual) / F.col(name).spread for name in SIGNALS)
+    rung = F.ceil(RUNGS_PER_DOUBLING * F.log2(F.greatest(*excess, F.lit(1.0))))
+    return F.least(rung, F.lit(RUNGS))
 
-        found = good.agg(*map(scale, SIGNALS)).first().asDict()
-        return cls(
-            {name: (usual or 0, max(spread or 0, MIN_SPREAD)) for name, (usual, spread) in found.items()}
-        )
 
-    def first_rung_keeping(self) -> Column:
-        excess = ((_signal(name) - usual) / spread for name, (usual, spread) in self.scales.items())
-        rung = F.ceil(RUNGS_PER_DOUBLING * F.log2(F.greatest(*excess, F.lit(1.0))))
-        return F.least(rung, F.lit(RUNGS))
+def _cutoff(name: str) -> Column:
+    spreads = F.pow(F.lit(2.0), F.col("rung") / RUNGS_PER_DOUBLING)
+    return (F.col(name).usual + F.col(name).spread * spreads).alias(name)
 
-    def cutoffs(self, rung: Column) -> list[Column]:
-        steps = F.pow(F.lit(2.0), rung / RUNGS_PER_DOUBLING)
-        return [(usual + spread * steps).alias(name) for name, (usual, spread) in self.scales.items()]
+
+def _calibrate(labelled: DataFrame, max_risk: float, error: float) -> tuple[DataFrame, int]:
+    """The scales and the rung of each stratum that gets one, and the number of those."""
+    is_good, is_holdout = F.col("label") >= 0.5, F.pmod(F.xxhash64("doc_id"), F.lit(4)) > 0
+    scales = labelled.where(is_good & ~is_holdout).groupBy("group").agg(*map(_scale, SIGNALS))
+    scales, strata = materialize_measured(scales, F.count("*"))
+    histogram = (
+        sized_join(labelled.where(is_holdout), scales, strata, ["group"])
+        .groupBy("group", _first_rung_keeping().alias("first"))
+        .agg(F.count_if(is_good).alias("good"), F.count_if(~is_good).alias("bad"))
+    )
+    rungs = _certify(histogram, max_risk, error / max(strata, 1))
+    return materialize_measured(rungs.join(scales, "group"), F.count("*"))
 
 
 def _certify(histogram: DataFrame, max_risk: float, error: float) -> DataFrame:

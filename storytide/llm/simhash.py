@@ -19,12 +19,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storytide.functions.json_values import array_literal
 from storytide.llm.tasks import map_texts, quoted, ship_package
 from storytide.llm.texts import Words, owners_of
 from storytide.operators.graphs import connected_components
 from storytide.operators.relational import first_per_key, top_per_key, union_all
 from storytide.operators.skew import salted_join, sized_join
-from storytide.session import local_frame, materialize, materialize_measured
+from storytide.session import materialize, materialize_measured
 
 BITS = 64
 HASH_SEED = 42
@@ -89,16 +90,16 @@ def near_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")
-    spark, bucket = fingerprints.sparkSession, ["mask", "shown"]
-    ship_package(spark)
-    waiting, masks, settled = fingerprints.select("fingerprint", F.lit(0).alias("mask")), {0}, []
-    is_crowded = F.size("members") > BUCKET_LIMIT
+    ship_package(fingerprints.sparkSession)
+    waiting, masks, settled = fingerprints.select("fingerprint", F.lit(0).alias("mask")), [0], []
+    bucket, is_crowded = ["mask", "shown"], F.size("members") > BUCKET_LIMIT
+    family = len(covering_masks(max_distance))
     while True:
-        finer = {(mask, new) for mask in masks for new in covering_masks(max_distance, mask)}
-        tables = F.broadcast(local_frame(spark, sorted(finer), "mask bigint, finer bigint"))
-        hashed = waiting.join(tables, "mask").selectExpr(
-            "finer AS mask", "fingerprint & finer AS shown", "fingerprint"
-        )
+        # A mask goes by its place in this list, and so do those that refine it in the next.
+        masks = [finer for mask in masks for finer in covering_masks(max_distance, mask)]
+        refining = F.sequence(F.col("mask") * family, (F.col("mask") + 1) * family - 1)
+        shown = F.col("fingerprint").bitwiseAND(array_literal(masks, "bigint")[F.col("mask")])
+        hashed = waiting.withColumn("mask", F.explode(refining)).withColumn("shown", shown)
         # One member beyond the limit is enough to tell that a bucket is crowded.
         heads = top_per_key(hashed, bucket, ["fingerprint"], BUCKET_LIMIT + 1, dense=True)
         gathered = heads.groupBy(*bucket).agg(F.collect_set("fingerprint").alias("members"))
@@ -108,7 +109,6 @@ def near_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         if crowded == 0:
             break
         waiting = sized_join(hashed, buckets.where(is_crowded).select(*bucket), crowded, bucket)
-        masks = {new for _, new in finer}
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_spanning_links(batch["members"], max_distance) for batch in batches)

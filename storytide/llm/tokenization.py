@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -21,32 +23,44 @@ ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 600_000
 REMEMBERED_BYTES = 32
 
-_WORDS_PER_CALL = 256
+# Latin and Cyrillic letters and closing signs, none of which combines with a neighbour.
+_LETTERS = "".join(
+    sign for sign in map(chr, [*range(0x250), *range(0x400, 0x460)]) if sign.lower().isalpha()
+)
+_SIGNS = '!"#$%&)*,.:;?]'
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_SIGNS)}]*)")
 
-_SPACING_PROBE = " It's  one\ttest,\n\nOf 12 (odd) wörds ́ ' s .\r\n x\x0b\x0cy "
+_PROBE = f" It's  one\ttest,\n\nOf 12 (odd) ́ ' s .\r\n x\x0b\x0cy {_LETTERS}{_SIGNS} "
 
 
 class TextEncoder:
-    """A tokenizer that encodes each distinct word once, if that gives the same ids.
+    """A tokenizer that takes two shortcuts, if a probe shows that they give the same ids.
 
-    It does for tokenizers that drop white space, and saves most of their work. Any other gets the
-    texts as they are.
+    They do for tokenizers that drop white space. Each distinct word is then encoded only once. And a
+    plain word, of letters and closing signs, goes straight to the tokenizer's model, spelled letter
+    by letter as its normalisation would. Any other tokenizer gets the texts as they are.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        self._spelling = {ord(sign): self._spell(sign) for sign in _LETTERS + _SIGNS}
         self._known: dict[bytes, bytes] = {}
-        probe = _SPACING_PROBE.encode()
-        self._by_word = self._text_ids(probe) == b"".join(self._word_ids(probe.split()))
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        hides_in_words = any(set(token.content) <= set(_LETTERS + _SIGNS) for token in added)
+        probe = _PROBE.encode()
+        agrees = self._text_ids(probe) == b"".join(map(self._word_ids, probe.split()))
+        self.by_word = agrees and not hides_in_words
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without special tokens, and each text's bounds."""
-        if self._by_word:
+        if self.by_word:
             words = Words.of(texts)
             coded = words.values.cast(pa.large_binary()).dictionary_encode()
-            distinct = pa.array(self._recall(coded.dictionary.to_pylist()), pa.large_binary())
+            spellings = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+            distinct = pa.array(self._recall(spellings), pa.large_binary())
             data, word_bounds = flat_bytes(distinct.take(coded.indices))
             bounds = word_bounds[words.bounds]
         else:
@@ -58,25 +72,32 @@ class TextEncoder:
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE).tobytes()
 
-    def _word_ids(self, words: list[bytes]) -> Iterator[bytes]:
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode(errors="replace") for word in words[first : first + _WORDS_PER_CALL]]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            data = np.array(encoding.ids, ID_TYPE).tobytes()
-            ends = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-            yield from map(data.__getitem__, map(slice, ends[:-1].tolist(), ends[1:].tolist()))
+    def _spell(self, sign: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = sign if normalizer is None else normalizer.normalize_str(sign)
+        if splitter is None:
+            return normal
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(normal))
+
+    def _word_ids(self, word: bytes) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
+        if plain is None:
+            return self._text_ids(word)
+        tokens = self._model.tokenize(plain[1].translate(self._spelling))
+        if plain[2]:
+            tokens += self._model.tokenize(plain[2].translate(self._spelling))
+        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
 
     def _recall(self, words: list[bytes]) -> list[bytes]:
         # Common words are met early, so it is the latest entries that make room.
         while len(self._known) > REMEMBERED_WORDS:
             self._known.popitem()
         found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        encoded = self._word_ids([words[place] for place in missing])
-        for place, ids in zip(missing, encoded, strict=True):
-            found[place] = ids
-            if len(words[place]) <= REMEMBERED_BYTES:
-                self._known[words[place]] = ids
+        for place in [place for place, ids in enumerate(found) if ids is None]:
+            word = words[place]
+            found[place] = ids = self._word_ids(word)
+            if len(word) <= REMEMBERED_BYTES:
+                self._known[word] = ids
         return found
 
 

@@ -8,7 +8,19 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Exactly the JSON grammar: none of the parser's leniencies, and none of its limits on size.
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
+
+# No option lifts the parser's limit on the bytes of a field name. The pattern keeps the beginning
+# of a long name, and steps over every other string.
+_MAX_NAME_BYTES = 50_000
+_CHARACTER = r"""(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})"""
+_LONG_NAME = rf"""("{_CHARACTER}{{100}}+){_CHARACTER}*+("\s*+:)|("(?:[^"\\]|\\.)*+"?)"""
 
 UNREADABLE = "_unreadable"
 
@@ -27,21 +39,40 @@ def array_literal(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
 
+def _parsed(text: Column, ddl: str, **options: str) -> Column:
+    shortened = F.regexp_replace(text, _LONG_NAME, "$1$2$3")
+    parsable = F.when(F.octet_length(text) > _MAX_NAME_BYTES, shortened).otherwise(text)
+    return F.from_json(parsable, ddl, _STRICT | options)
+
+
 def is_valid_json(text: Column) -> Column:
     """Whether `text` is exactly one JSON value of any shape; never null.
 
     Spark's parsers ignore whatever follows the first value. So the text is parsed as the first
-    element of an array, and only its own hash may come after it.
+    element of an array, and only its own hash may come after it. That copies the value, which fails
+    for a very deep one. A refused text is therefore tried again where it is only skipped: nothing
+    but one value fits both between brackets and after a field name.
     """
     marker = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]"))
-    elements = F.from_json(wrapped, "array<string>", _STRICT)
-    return F.slice(elements, 2, 2).eqNullSafe(F.array(marker))
+
+    def wrapped(before: str, between: str, after: str) -> Column:
+        return F.concat(F.lit(before), text, F.lit(between), marker, F.lit(after))
+
+    def is_skipped(opening: str, closing: str) -> Column:
+        enclosed = wrapped('{"value":' + opening, closing + ',"marker":', "}")
+        fields = _parsed(
+            enclosed, f"marker string, {UNREADABLE} string", columnNameOfCorruptRecord=UNREADABLE
+        )
+        return fields.eqNullSafe(F.struct(marker, F.lit(None).cast("string")))
+
+    elements = _parsed(wrapped("[", ",", "]"), "array<string>")
+    is_copied = F.slice(elements, 2, 2).eqNullSafe(F.array(marker))
+    return F.when(is_copied, True).otherwise(is_skipped("[", "]") & is_skipped("", ""))
 
 
 def text_fields(text: Column, names: Iterable[str]) -> Column:
     """A struct of top-level fields as text. The last of a repeated key counts."""
-    return F.from_json(text, ", ".join(f"`{name}` string" for name in names), _STRICT)
+    return _parsed(text, ", ".join(f"`{name}` string" for name in names))
 
 
 def variant_fields(text: Column, names: Iterable[str]) -> Column:
@@ -50,7 +81,7 @@ def variant_fields(text: Column, names: Iterable[str]) -> Column:
     Its extra field `UNREADABLE` is set when the text is not an object or a field can't be read.
     """
     ddl = ", ".join([*(f"`{name}` variant" for name in names), f"{UNREADABLE} string"])
-    return F.from_json(text, ddl, {**_STRICT, "columnNameOfCorruptRecord": UNREADABLE})
+    return _parsed(text, ddl, columnNameOfCorruptRecord=UNREADABLE)
 
 
 def to_integer(text: Column, data_type: str = "bigint") -> Column:

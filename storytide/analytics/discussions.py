@@ -15,7 +15,6 @@ from storytide.operators.responses import gate_responses, is_success
 from storytide.operators.sequences import with_last_before
 from storytide.operators.silver import latest_stories
 from storytide.operators.skew import lookup_join
-from storytide.session import spread
 from storytide.sources.dataset import Dataset
 
 BURST_GAP = timedelta(minutes=30)
@@ -109,7 +108,7 @@ def thread_roots(item_responses: DataFrame) -> DataFrame:
     has no root.
     """
     parent = to_integer(F.col("fields.parent"))
-    gated = gate_responses(spread(item_responses.where(is_success())))
+    gated = gate_responses(item_responses.where(is_success()))
     links = (
         gated.where(F.col("reason").isNull())
         .withColumn("fields", once(text_fields(F.col("body"), ["parent"])))

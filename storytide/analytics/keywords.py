@@ -21,7 +21,7 @@ from storytide.operators.timeline import latest_poll
 from storytide.operators.trends import TOP_N, keyword_counts, period_counts, with_spike_score
 from storytide.rules import DEFAULT_RULES, TrendRules
 from storytide.schemas import Layout
-from storytide.session import materialize, materialize_measured, spread
+from storytide.session import materialize, materialize_measured
 from storytide.sources.dataset import Dataset
 from storytide.sources.warehouse import Warehouse
 
@@ -98,7 +98,7 @@ def trending_phrases(
     texts: DataFrame, stopwords: DataFrame, rules: TrendRules = DEFAULT_RULES
 ) -> DataFrame:
     """Spike scores of two keywords in direct succession, over a `trend_corpus`."""
-    pieces = spread(texts).withColumn("pieces", words_in_place("text", rules.separators))
+    pieces = texts.withColumn("pieces", words_in_place("text", rules.separators))
     length = rules.min_keyword_length
     counts = (
         pieces.select("is_recent", F.inline(with_predecessors(F.col("pieces"))))

@@ -36,9 +36,8 @@ from storytide.sources.dataset import Dataset
 
 ABSENT = "absent"
 
-# A keyword surges while it is used this many times faster than its baseline, and this often.
+# A keyword surges while it is used this many times faster than its baseline.
 SURGE_FACTOR = Fraction(3)
-MIN_SURGE_USES = 10
 
 
 class PollHistory:
@@ -183,35 +182,43 @@ def top_keyword_tenure(
 
 
 def keyword_surges(
-    history: PollHistory,
-    comments: DataFrame,
-    stopwords: DataFrame,
-    factor: Fraction = SURGE_FACTOR,
-    min_uses: int = MIN_SURGE_USES,
+    history: PollHistory, comments: DataFrame, stopwords: DataFrame, factor: Fraction = SURGE_FACTOR
 ) -> DataFrame:
     """Each unbroken run of polls in which a keyword's recent rate exceeded `factor` baselines.
 
-    Polls in the history's first lookback are left out: without a baseline, every word surges.
+    `peak_count` is its highest number of recent uses. `short_baseline` marks a run that began
+    before the history was one lookback long, when even steady use looks like a surge.
     """
-    rules, recent = history.rules, F.col("recent_count")
-    is_surging = (recent >= min_uses) & (rules.lead(recent, F.col("baseline_count"), factor) > 0)
-    age = elapsed(F.lit(history.pages[0].start), "computed_at", rules.lookback)
-    position = F.row_number().over(Window.partitionBy("keyword").orderBy("slot"))
-    peak = F.min(F.struct(-F.col("spike_score"), "computed_at"))
-    return (
-        per_slot(history.keywords(comments, stopwords).where(is_surging))
-        .join(history.slots.where(age >= 1), "slot")
-        .withColumn("surge", F.col("slot") - position)
+    rules, window = history.rules, Window.partitionBy("keyword").orderBy("slot")
+    is_surging = rules.lead(F.col("recent_count"), F.col("baseline_count"), factor) > 0
+    peak = F.min(F.struct(-F.col("spike_score"), "slot"))
+    runs = (
+        history.keywords(comments, stopwords)
+        .where(is_surging)
+        .withColumn("opens", ~F.lag("end_slot").over(window).eqNullSafe(F.col("slot")))
+        .withColumn("surge", F.count_if("opens").over(window))
         .groupBy("keyword", "surge")
         .agg(
-            F.min("computed_at").alias("started_at"),
-            F.max("computed_at").alias("last_at"),
-            F.count("*").alias("polls"),
+            F.min("slot").alias("started"),
+            (F.max("end_slot") - 1).alias("last"),
+            peak["slot"].alias("peak"),
             F.max("spike_score").alias("peak_score"),
-            peak["computed_at"].alias("peak_at"),
-            (F.max("slot") == history.pages[-1].end_slot - 1).alias("is_ongoing"),
+            F.max("recent_count").alias("peak_count"),
         )
-        .drop("surge")
+    )
+    for slot in ("started", "last", "peak"):
+        runs = runs.join(history.slots.select("slot", "computed_at").toDF(slot, f"{slot}_at"), slot)
+    age = elapsed(F.lit(history.pages[0].start), "started_at", rules.lookback)
+    return runs.select(
+        "keyword",
+        "started_at",
+        "last_at",
+        (F.col("last") - F.col("started") + 1).cast("bigint").alias("polls"),
+        "peak_score",
+        "peak_at",
+        "peak_count",
+        (F.col("last") == history.pages[-1].end_slot - 1).alias("is_ongoing"),
+        (age < 1).alias("short_baseline"),
     )
 
 
@@ -250,7 +257,8 @@ def run_keyword_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the periods in which a keyword was used more than three times as fast as usual.
 
     One row per keyword and run of consecutive polls, with its peak and whether it is still going
-    on. Unlike the top five, this catches every event, also among words that are never common.
+    on. Every run is listed, down to a single use of a new word: filter on `peak_count` and
+    `short_baseline` for the ones that matter to you.
     """
     data = Dataset(spark, data_dir)
     return keyword_surges(PollHistory(data.polls, data.snapshots), data.comments, data.stopwords)

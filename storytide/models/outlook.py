@@ -84,12 +84,15 @@ def _features() -> dict[str, Column]:
 
 def _fit(stories: DataFrame, label: Column, estimator: Estimator, path: str) -> None:
     features = _features()
-    examples = stories.withColumns({**features, "label": label}).select(*features, "label")
-    # One neutral example of each outcome keeps the fit defined for a feed without any history.
-    ddl = ", ".join(f"{name} double" for name in examples.columns)
-    prior = local_frame(stories.sparkSession, [[0] * len(features) + [y] for y in (0, 1)], ddl)
+    labelled = stories.withColumns({**features, "label": label})
+    examples = materialize(labelled.select(*features, "label"))
+    if examples.isEmpty():
+        # With nothing to learn from, one neutral example of each outcome keeps the fit defined.
+        ddl = ", ".join(f"{name} double" for name in examples.columns)
+        neutral = [[0] * len(features) + [outcome] for outcome in (0, 1)]
+        examples = local_frame(stories.sparkSession, neutral, ddl)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    Pipeline(stages=[assembler, estimator]).fit(examples.union(prior)).save(path)
+    Pipeline(stages=[assembler, estimator]).fit(examples).save(path)
 
 
 def _apply(stories: DataFrame, path: str) -> DataFrame:

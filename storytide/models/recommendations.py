@@ -1,9 +1,11 @@
-"""Recommending domains to commenters, from what people with the same favourites discuss.
-
-Each commenter belongs to the audiences of their few most characteristic domains, and to the
-audience of everyone. A domain's affinity is the highest that any of their audiences gives it.
-So the best unseen domains are always near the top of those audiences' rankings, and the exact top
-`n` is found without pairing commenters with all domains, or domains with each other.
+"""Recommending domains to commenters, from what the fans of their own domains discuss.
+
+Each commenter is a fan of their most characteristic domain, and all that a domain's fans discuss
+makes up the taste of that audience. A commenter draws on the audience of every domain they have
+discussed, weighted by their fondness for it, and on the audience of everyone. A domain's affinity
+is the highest that any of these gives it. So the best unseen domains are always near the top of
+those audiences' rankings, and the exact top `n` is found without pairing commenters with all
+domains, or domains with each other.
 """
 
 from __future__ import annotations
@@ -16,18 +18,19 @@ from pyspark.sql import functions as F
 from storytide.operators.relational import top_per_key
 from storytide.operators.sequences import with_total_before
 from storytide.operators.silver import latest_stories
-from storytide.operators.skew import lookup_join, salted_join
+from storytide.operators.skew import salted_join, sized_join
 from storytide.operators.timeline import latest_poll
 from storytide.operators.trends import TOP_N
 from storytide.session import materialize, materialize_measured
 from storytide.sources.dataset import Dataset
 
-FAVOURITES = 4
 HOLD_OUT = timedelta(hours=48)
 
 # Imaginary members who discuss nothing, so that a tiny audience cannot be sure of its taste.
 AUDIENCE_PRIOR = 5
 
+EVERYONE = "everyone"
+
 
 def discussed_domains(snapshots: DataFrame, comments: DataFrame) -> DataFrame:
     """How many `comments` each author wrote on the stories of each domain."""
@@ -36,42 +39,49 @@ def discussed_domains(snapshots: DataFrame, comments: DataFrame) -> DataFrame:
     return placed.dropna().groupBy("author", "domain").agg(F.count("*").alias("comments"))
 
 
-def _memberships(pairs: DataFrame) -> DataFrame:
-    """Each author's audiences, with the number of domains that the author has `seen`."""
-    authors, author_count = materialize_measured(
-        pairs.groupBy("author").agg(F.count("*").alias("seen")), F.count("*")
-    )
+def _interests(pairs: DataFrame) -> DataFrame:
+    """Each author's audiences with their `weight`, whether the author `is_member`, and `seen`."""
+    author_count = pairs.select("author").distinct().count()
     readers = pairs.groupBy("domain").agg(F.count("*").alias("readers"))
-    shared = lookup_join(pairs, readers.where(F.col("readers") > 1), ["domain"])
+    readers, domains = materialize_measured(readers, F.count("*"))
     fondness = F.col("comments") * F.log1p(F.lit(author_count) / F.col("readers"))
-    favourites = top_per_key(shared, ["author"], [fondness.desc(), "domain"], FAVOURITES)
-    fans = favourites.join(authors, "author").select(
-        "author", "seen", F.concat(F.lit("fans of "), "domain").alias("audience")
+    known = sized_join(pairs, readers, domains, ["domain"])
+    rated = materialize(known.withColumn("fondness", fondness))
+    # The fans of a domain that nobody else reads could advise nobody, so a shared one comes first.
+    preference = F.struct((F.col("readers") > 1).alias("is_shared"), "fondness", "domain")
+    summary = F.count("*").alias("seen"), F.max(preference).alias("favourite")
+    authors = materialize(rated.groupBy("author").agg(*summary))
+    own = sized_join(rated, authors, author_count, ["author"]).select(
+        "author",
+        "seen",
+        F.concat(F.lit("fans of "), "domain").alias("audience"),
+        F.sqrt(F.col("fondness") / F.col("favourite.fondness")).alias("weight"),
+        (F.col("domain") == F.col("favourite.domain")).alias("is_member"),
     )
-    return fans.unionByName(authors.withColumn("audience", F.lit("everyone")))
+    return own.union(authors.select("author", "seen", F.lit(EVERYONE), F.lit(1.0), F.lit(True)))
 
 
 def _tastes(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Each audience's domains with their `affinity`, and their `place` from 0 in its ranking."""
+    """Each audience's domains with the `share` of its members who discuss them."""
     sizes = memberships.groupBy("audience").agg(F.count("*").alias("members"))
-    votes = lookup_join(pairs, memberships, ["author"]).groupBy("audience", "domain").count()
-    affinity = (F.col("count") / (F.col("members") + AUDIENCE_PRIOR)).alias("affinity")
-    scored = materialize(
-        lookup_join(votes, sizes, ["audience"]).select("audience", "domain", affinity)
-    )
-    counted = scored.withColumn("one", F.lit(1))
-    return with_total_before(counted, ["audience"], [F.desc("affinity"), "domain"], "one", "place")
+    votes = salted_join(pairs, memberships, ["author"]).groupBy("audience", "domain").count()
+    share = (F.col("count") / (F.col("members") + AUDIENCE_PRIOR)).alias("share")
+    return salted_join(materialize(votes), sizes, ["audience"]).select("audience", "domain", share)
 
 
 def recommend_domains(discussed: DataFrame, n: int = TOP_N) -> DataFrame:
     """For each author in `discussed_domains`, the `n` unseen domains of highest `affinity`."""
     pairs = materialize(discussed)
-    memberships = materialize(_memberships(pairs))
-    places = F.explode(F.sequence(F.lit(0).cast("long"), F.col("seen") + (n - 1)))
-    offers = lookup_join(
-        memberships.withColumn("place", places), _tastes(pairs, memberships), ["audience", "place"]
-    )
-    best = offers.groupBy("author", "domain").agg(F.max("affinity").alias("affinity"))
+    interests = materialize(_interests(pairs))
+    tastes = materialize(_tastes(pairs, interests.where("is_member").select("author", "audience")))
+    counted = tastes.withColumn("one", F.lit(1))
+    placed = with_total_before(counted, ["audience"], [F.desc("share"), "domain"], "one", "place")
+    lengths, audiences = materialize_measured(tastes.groupBy("audience").count(), F.count("*"))
+    places = F.explode(F.sequence(F.lit(0).cast("long"), F.least(F.col("seen") + n, "count") - 1))
+    asking = sized_join(interests, lengths, audiences, ["audience"]).withColumn("place", places)
+    offers = salted_join(asking, placed, ["audience", "place"])
+    affinity = F.max(F.col("weight") * F.col("share")).alias("affinity")
+    best = offers.groupBy("author", "domain").agg(affinity)
     unseen = best.join(pairs, ["author", "domain"], "left_anti")
     ranked = top_per_key(unseen, ["author"], [F.desc("affinity"), "domain"], n)
     return ranked.select("author", "rank", "domain", "affinity")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storytide.functions.instants import DAY, MICROSECOND, elapsed
@@ -13,7 +13,7 @@ from storytide.operators.relational import time_slice
 from storytide.operators.silver import latest_stories
 from storytide.rules import DEFAULT_RULES, TrendRules
 from storytide.schemas import STOPWORDS
-from storytide.session import local_frame, spread
+from storytide.session import local_frame
 
 
 def default_stopwords(spark: SparkSession, extra: DataFrame | None = None) -> DataFrame:
@@ -61,7 +61,7 @@ def tokenize(
     """Replace a text column by one `keyword` row per use, or per text if `distinct`."""
     pieces = words(column, rules.separators)
     keyword = F.explode(F.array_distinct(pieces) if distinct else pieces)
-    exploded = spread(texts).withColumn("keyword", keyword).drop(column)
+    exploded = texts.withColumn("keyword", keyword).drop(column)
     return exploded.where(is_keyword(F.col("keyword"), rules.min_keyword_length))
 
 
@@ -77,8 +77,7 @@ def keyword_occurrences(texts: DataFrame, rules: TrendRules = DEFAULT_RULES) ->
         return F.struct(F.get(ordered, start).alias("keyword"), (end - start).alias("occurrences"))
 
     return (
-        spread(texts)
-        .withColumn("_words", F.sort_array(words("text", rules.separators)))
+        texts.withColumn("_words", F.sort_array(words("text", rules.separators)))
         .withColumn("_bounds", run_bounds(ordered))
         .select("*", F.inline(F.transform(F.slice(bounds, 2, F.size(bounds)), run)))
         .drop("text", "_words", "_bounds")

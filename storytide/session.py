@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
+from pathlib import Path
 from typing import Any, TypeVar
+from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from storytide.sources import files
+
 T = TypeVar("T")
 
-MIN_SPREAD_BYTES = 128 * 2**10
-ROW_GROUP_BYTES = 128 * 2**20
+_equipped: WeakSet[SparkContext] = WeakSet()
 
 # Results never depend on these settings; they only make the jobs cheaper.
 SETTINGS = {
@@ -66,6 +71,21 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/storytide-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this library importable on present and future executors, once per application."""
+    context = spark.sparkContext
+    if context in _equipped:
+        return
+    package, archive = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(archive, "w", strict_timestamps=False) as modules:
+        for module in sorted(package.rglob("*.py")):
+            modules.write(module, module.relative_to(package.parent))
+    location = f"{work_dir(spark, 'code')}/{package.name}-modules.zip"
+    files.write_bytes(spark, location, archive.getvalue())
+    context.addPyFile(files.qualified(spark, location))
+    _equipped.add(context)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared work folder and read them back.
 
@@ -110,16 +130,3 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a small input among the cores before costly work on each row, such as parsing.
-
-    Spark sizes tasks by bytes and cannot split a Parquet row group, so it gives a single poll's
-    compressed text to one core. Anything larger, and any stream, is returned as it is.
-    """
-    if rows.isStreaming:
-        return rows
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    tasks = min(size // MIN_SPREAD_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 1 and size < ROW_GROUP_BYTES else rows

@@ -13,6 +13,12 @@ def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with the scheme and authority of its file system."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at `location`."""
     file_system, path = _resolve(spark, location)
@@ -39,6 +45,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The names in a folder that begin with `prefix`; none if there is no such folder."""
+    file_system, pattern = _resolve(spark, f"{folder}/{prefix}*")
+    return [entry.getPath().getName() for entry in file_system.globStatus(pattern) or []]
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The sorted names of the folders in `parent` that a Spark job has finished writing."""
     file_system, pattern = _resolve(spark, f"{parent}/*/_SUCCESS")

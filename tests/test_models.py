@@ -1,8 +1,8 @@
 """Models are judged on data that they did not learn from."""
 
 import math
-import os
 import random
+import re
 from collections import Counter, defaultdict
 from statistics import fmean
 
@@ -47,8 +47,8 @@ def test_learning_ends_a_day_before_the_held_out_stories_begin(spark):
     assert tuples(split.held_out, "story_id") == [(2,), (3,)]
 
 
-def test_stories_that_reach_the_top_get_higher_probabilities(spark):
-    rows = tuples(outlook.run_predict_top_listing(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1"))
+def test_stories_that_reach_the_top_get_higher_probabilities(spark, samples):
+    rows = tuples(outlook.run_predict_top_listing(spark, f"{samples}/sf0.1"))
     hits, misses = ([p for _, reached, p in rows if reached is wanted] for wanted in (True, False))
     assert all(0 <= probability <= 1 for probability in hits + misses)
     assert fmean((hit > miss) + (hit == miss) / 2 for hit in hits for miss in misses) > 0.62
@@ -181,29 +181,68 @@ def test_two_spellings_of_a_word_turn_out_related(spark, warehouse):
     assert len(found) >= 0.7 * len(company)
 
 
-def test_related_keywords_equal_a_comparison_of_all_pairs(spark, warehouse):
-    chance = random.Random(7)
-    pieces = ["The", "--", "AI", *(f"Word{n}" for n in range(40) for _ in range(40 // (n + 1)))]
-    texts = [" \t".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(400)]
+def exact_similarities(texts, stopwords):
+    """A function from a keyword to its cosine with every other, and all keywords with a context."""
     met = Counter()
     for text in texts:
-        kept = ["".join(keywords_of(piece, ["the"])) for piece in text.split()]
+        kept = ["".join(keywords_of(piece, stopwords)) for piece in re.split(r"[\t-\r ]+", text)]
         pairs = [*zip(kept, kept[1:]), *zip(kept, kept[2:])]
         met.update(pair for a, b in pairs if a and b and a != b for pair in ((a, b), (b, a)))
-    met = Counter({pair: count for pair, count in met.items() if count >= 2})
-    totals, profiles = Counter(keyword for keyword, _ in met.elements()), defaultdict(Counter)
+    totals, total = Counter(keyword for keyword, _ in met.elements()), met.total()
+    profiles, holders = defaultdict(dict), defaultdict(dict)
     for (keyword, context), count in met.items():
-        lift = count / totals[context] * met.total() / totals[keyword]
-        profiles[keyword][context] = max(math.floor(math.log(lift) * math.log(count) * 1000), 0)
-
-    def similarity(a, b):
-        typical = (context for context in totals if met[b, context] / totals[context] >= 0.01)
-        shared = sum(profiles[a][context] * profiles[b][context] for context in typical)
-        return shared and shared / math.prod(math.hypot(*profiles[k].values()) for k in (a, b))
-
-    expected = []
-    for keyword in sorted(totals):
-        best = sorted((-similarity(keyword, other), other) for other in totals if other != keyword)
-        ranked = enumerate(best[:5], 1)
-        expected += [(keyword, n, other, pytest.approx(-s)) for n, (s, other) in ranked if s]
-    assert related_in(spark, warehouse, [None, *texts]) == expected
+        lift = count / totals[context] * total / totals[keyword]
+        if lift > 1:
+            weight = math.ceil(math.log(lift) * math.log1p(count) * 1000)
+            profiles[keyword][context] = holders[context][keyword] = weight
+    lengths = {keyword: math.hypot(*profile.values()) for keyword, profile in profiles.items()}
+
+    def similarities(keyword):
+        products = Counter()
+        for context, weight in profiles[keyword].items():
+            for other, other_weight in holders[context].items():
+                products[other] += weight * other_weight
+        del products[keyword]
+        return {other: products[other] / lengths[keyword] / lengths[other] for other in products}
+
+    return similarities, sorted(totals)
+
+
+def recall(rows, similarities, keywords):
+    """The share of the rows that are among the five closest. All lists must be full and exact."""
+    lists, hits = defaultdict(dict), []
+    for keyword, _, other, similarity in rows:
+        lists[keyword][other] = similarity
+    for keyword in keywords:
+        exact, found = similarities(keyword), lists[keyword]
+        best = sorted(exact.values())[-5:]
+        assert len(found) == len(best) and [*found.values()] == sorted(found.values(), reverse=True)
+        assert found == pytest.approx({other: exact[other] for other in found})
+        hits += [exact[other] >= best[0] - 1e-12 for other in found]
+    return fmean(hits)
+
+
+@pytest.mark.parametrize("stripe_features", [7, 1000])
+def test_few_related_keywords_equal_a_comparison_of_all_pairs(
+    spark, warehouse, monkeypatch, stripe_features
+):
+    monkeypatch.setattr("storytide.operators.profiles.STRIPE_FEATURES", stripe_features)
+    chance = random.Random(7)
+    pieces = ["The", "--", "AI", *(f"Word{n}" for n in range(40) for _ in range(40 // (n + 1)))]
+    texts = [" \t".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(400)]
+    texts.append("used only once")
+    rows = related_in(spark, warehouse, [None, *texts])
+    assert recall(rows, *exact_similarities(texts, ["the"])) == 1
+
+
+def test_the_recall_of_related_keywords_on_the_sample(spark, sample_dir):
+    corpus = """
+        SELECT arg_max(title, (polled_at, poll_id)) AS text FROM story_snapshots GROUP BY story_id
+        UNION ALL SELECT text FROM story_comments WHERE text IS NOT NULL
+    """
+    texts = [row["text"] for row in sql_rows(corpus, sample_dir)]
+    stopwords = {row["word"] for row in sql_rows("FROM stopwords", sample_dir)}
+    similarities, keywords = exact_similarities(texts, stopwords)
+    rows = tuples(related.run_related_keywords(spark, sample_dir))
+    assert not any(map(similarities, set(keywords) - {row[0] for row in rows}))
+    assert recall(rows, similarities, keywords[::10]) >= 0.9

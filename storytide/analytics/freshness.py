@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from storytide.analytics.poll_history import PollHistory
 from storytide.functions.instants import SECOND, elapsed
 from storytide.operators.history import per_slot
-from storytide.operators.responses import ITEM_REQUEST, is_success
+from storytide.operators.responses import ITEM_REQUEST, gate_responses, is_success
 from storytide.sources.dataset import Dataset
 
 
 def fetch_health(item_responses: DataFrame) -> DataFrame:
-    """Each poll's item requests by the status of their first response, and what retries rescued."""
-    answered_by = F.when(is_success(), F.col("response_id"))
-    requests = item_responses.groupBy(*ITEM_REQUEST).agg(
+    """Each poll's item requests by the fault of their first response, and what retries rescued."""
+    good = F.when(F.col("reason").isNull(), F.col("response_id"))
+    requests = gate_responses(item_responses).groupBy(*ITEM_REQUEST).agg(
         F.min_by("status", "response_id").alias("status"),
-        (F.min(answered_by) > F.min("response_id")).alias("is_recovered"),
+        F.min(good).eqNullSafe(F.min("response_id")).alias("is_good"),
+        (F.min(good) > F.min("response_id")).alias("is_recovered"),
         F.min("fetched_at").alias("first_at"),
         F.max("fetched_at").alias("last_at"),
     )
@@ -31,6 +32,7 @@ def fetch_health(item_responses: DataFrame) -> DataFrame:
         F.count_if(F.col("status").isNull()).alias("timed_out"),
         F.count_if(is_throttled).alias("throttled"),
         F.count_if(~is_success() & ~is_throttled).alias("other_errors"),
+        F.count_if(is_success() & ~F.col("is_good")).alias("bad_bodies"),
         F.count_if("is_recovered").alias("recovered"),
     )
 
@@ -52,8 +54,9 @@ def trend_completeness(history: PollHistory, comments: DataFrame) -> DataFrame:
 def run_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the site answered each poll's item requests.
 
-    One row per poll, with its duration and its timeouts, throttled requests and other errors. Many
-    throttled requests call for slower polling; many `recovered` ones show that retrying pays.
+    One row per poll, with its duration and its timeouts, throttled requests, other errors, and
+    answers without valid JSON. Many throttled requests call for slower polling; many `recovered`
+    ones, for which a retry brought valid JSON, show that retrying pays.
     """
     return fetch_health(Dataset(spark, data_dir).item_responses)
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storytide.functions.instants import MINUTE, elapsed, utc_date
-from storytide.operators.responses import LISTING_REQUEST, first_listings
+from storytide.operators.responses import LISTING_REQUEST, decode_listings, first_listings
 from storytide.operators.sequences import collapse_runs, exact_medians, with_last_before
 from storytide.schemas import LISTINGS, POLL_ORDER
 from storytide.session import materialize
@@ -20,7 +20,8 @@ STINT_GAP = timedelta(minutes=60)
 
 def listing_rank_moves(listing_responses: DataFrame) -> DataFrame:
     """The stories whose rank differs from that in the listing's previous usable response."""
-    usable = first_listings(listing_responses).where(F.col("story_ids").isNotNull())
+    listings = decode_listings(first_listings(listing_responses))
+    usable = listings.where(F.col("story_ids").isNotNull())
     compared = with_last_before(
         usable.select(*LISTING_REQUEST, "polled_at", "story_ids"),
         ["feed_id", "listing"],
@@ -52,7 +53,7 @@ def listing_rank_moves(listing_responses: DataFrame) -> DataFrame:
 
 def listing_overlap(listing_responses: DataFrame) -> DataFrame:
     """How many stories each two listings share in each poll, over all feeds."""
-    entries = first_listings(listing_responses).select(
+    entries = decode_listings(first_listings(listing_responses)).select(
         "poll_id", "listing", F.explode_outer("story_ids").alias("story_id")
     )
     listing = F.when(F.col("story_id").isNotNull(), F.col("listing"))

@@ -15,7 +15,8 @@ from storytide.operators.capture import STORIES_PER_LISTING
 from storytide.operators.trends import TOP_N
 from storytide.plans.backfill import backfill
 from storytide.plans.publish import configured_database, export_dataset, publish
-from storytide.plans.refresh import poll_cycle, poll_rankings, refresh_all
+from storytide.plans.rankings import poll_rankings
+from storytide.plans.refresh import poll_cycle, refresh_all
 from storytide.session import build_session
 from storytide.sources.dataset import Dataset
 from storytide.sources.inbox import Inbox

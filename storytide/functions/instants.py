@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +29,11 @@ def from_micros(value: int) -> datetime:
     return EPOCH + value * MICROSECOND
 
 
+def day_of(at: datetime) -> date:
+    """The calendar date of an instant in UTC."""
+    return at.astimezone(timezone.utc).date()
+
+
 def instant_literal(at: datetime) -> Column:
     """A constant timestamp. `lit` would shift one before 1582 by way of the Julian calendar."""
     return F.timestamp_micros(F.lit(micros(at - EPOCH)))

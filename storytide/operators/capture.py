@@ -1,8 +1,9 @@
-"""A poll's crawl, rebuilt from captured responses by two joins.
+"""A poll's crawl, rebuilt from captured responses by joins.
 
 A crawl requests each listing of a feed, the leading stories of each, and every direct comment of
 those. Here each request is one row, with its response and a `reason` if it failed. A pinned story
-is requested by most feeds, so both joins are salted.
+is requested by most feeds, so each story's thread is resolved once per poll, and only then handed
+to its listings by a salted join. Responses that nobody requested are never parsed.
 """
 
 from __future__ import annotations
@@ -18,13 +19,15 @@ from storytide.operators.responses import (
     ITEM_REQUEST,
     LISTING_REQUEST,
     decode_items,
+    decode_listings,
     first_items,
     first_listings,
+    gate_responses,
     listing_entries,
 )
-from storytide.operators.skew import salted_join
+from storytide.operators.skew import salted_join, sized_join
 from storytide.schemas import LISTINGS
-from storytide.session import cached
+from storytide.session import cached, materialize_measured
 
 STORIES_PER_LISTING = 3
 CRAWL = ("poll_id", "feed_id")
@@ -33,54 +36,70 @@ CRAWL = ("poll_id", "feed_id")
 LISTING_PATH = "/%sstories.json"
 ITEM_PATH = "/item/%s.json"
 
+# The client errors that invite another try: request timeout, too early and too many requests.
+PASSING_REFUSALS = (408, 425, 429)
+
 
 def _with_responses(requests: DataFrame, items: DataFrame) -> DataFrame:
-    answers = items.select(*ITEM_REQUEST, "response_id", "status", "body", "reason")
+    answers = items.select(*ITEM_REQUEST, "response_id", "status", "body")
+    answered = gate_responses(requests.join(answers, list(ITEM_REQUEST), "left"))
     reason = F.when(F.col("response_id").isNull(), "missing").otherwise(F.col("reason"))
-    answered = salted_join(requests, answers, ITEM_REQUEST, "left")
     return answered.withColumn("reason", reason).drop("response_id")
 
 
 def resolve_stories(entries: DataFrame, items: DataFrame) -> DataFrame:
-    """The story request of each listing entry, with the `kids` of the stories that decode."""
-    stories = decode_items(_with_responses(entries.withColumnRenamed("story_id", "item_id"), items))
-    return stories.withColumns(
-        {
-            "kid_position": F.lit(0),
-            "kids": F.col("item.kids"),
-            "reason": F.coalesce("reason", F.when(F.col("fault").isNotNull(), "decode")),
-        }
-    ).drop("item", "fault")
+    """Each listed story once per poll, with whether it `decodes` and, if so, its `kids`."""
+    wanted = entries.selectExpr("poll_id", "story_id AS item_id").distinct()
+    stories = decode_items(_with_responses(wanted, items))
+    decodes = F.col("fault").isNull().alias("decodes")
+    return stories.select("poll_id", F.col("item_id").alias("story_id"), "item.kids", decodes)
 
 
 def story_kids(stories: DataFrame) -> DataFrame:
-    """One request per direct comment of each story, with `kid_position` counted from 1."""
-    kids = F.posexplode("kids").alias("kid_position", "item_id")
-    listed = stories.select(*LISTING_REQUEST, "rank", "polled_at", kids)
-    return listed.withColumn("kid_position", F.col("kid_position") + 1)
+    """One request for each story, at `kid_position` 0, and one for each of its direct comments."""
+    thread = F.array_prepend(F.coalesce("kids", F.array()), F.col("story_id"))
+    return stories.select("*", F.posexplode(thread).alias("kid_position", "item_id")).drop("kids")
 
 
 def resolve_comments(stories: DataFrame, items: DataFrame) -> DataFrame:
-    """The stories' comment requests. Comments are not decoded, so replies are not followed."""
-    return _with_responses(story_kids(stories), items)
+    """`story_kids` with their responses. Comments are not decoded, so replies are not followed."""
+    undecodable = F.when((F.col("kid_position") == 0) & ~F.col("decodes"), "decode")
+    threads = _with_responses(story_kids(stories), items)
+    return threads.withColumn("reason", F.coalesce("reason", undecodable)).drop("decodes")
+
 
+def item_requests(entries: DataFrame, item_responses: DataFrame) -> DataFrame:
+    """The story and comment requests of listing entries, which are read three times."""
+    items = first_items(item_responses)
+    threads = resolve_comments(resolve_stories(entries, items), items)
+    return salted_join(entries, threads, ["poll_id", "story_id"]).withColumn("step", _step())
 
-def _listing_requests(listings: DataFrame) -> DataFrame:
-    """All four listing requests of every crawl, including those without a response."""
-    unanswered = F.array_except(F.lit(list(LISTINGS)), F.collect_set("listing"))
-    missing = (
+
+def listing_requests(listings: DataFrame) -> DataFrame:
+    """The requests that decoded listing responses answer."""
+    step = _listing_step().alias("step")
+    return listings.select(*LISTING_REQUEST, "polled_at", "status", "body", "reason", step)
+
+
+def missing_listings(listings: DataFrame) -> DataFrame:
+    """The requests for those of each crawl's four listings that have no response."""
+    unanswered = F.array_except(F.lit(list(LISTINGS)), F.collect_set(F.lower("listing")))
+    return (
         listings.groupBy(*CRAWL)
-        .agg(unanswered.alias("listings"))
-        .select(*CRAWL, F.explode("listings").alias("listing"), F.lit("missing").alias("reason"))
+        .agg(unanswered.alias("listings"), F.min("polled_at").alias("polled_at"))
+        .select(*CRAWL, F.explode("listings").alias("listing"), "polled_at")
+        .withColumns({"reason": F.lit("missing"), "step": _listing_step()})
     )
-    return union_all([listings.select(*LISTING_REQUEST, "status", "body", "reason"), missing])
+
+
+def _listing_step() -> Column:
+    return F.shiftleft(F.array_position(F.lit(list(LISTINGS)), F.col("listing")), 60)
 
 
 def _step() -> Column:
     """A number that orders a crawl's requests by listing, then story rank, then comment."""
-    listing = F.array_position(F.lit(list(LISTINGS)), F.col("listing"))
-    story = F.coalesce(F.col("rank") + 1, F.lit(0)).cast("long")
-    return F.shiftleft(listing, 60) + F.shiftleft(story, 31) + F.coalesce("kid_position", F.lit(0))
+    story = (F.col("rank") + 1).cast("long")
+    return _listing_step() + F.shiftleft(story, 31) + F.col("kid_position")
 
 
 @contextmanager
@@ -91,14 +110,10 @@ def crawl_requests(
 
     `item_id`, `rank` and `kid_position` are null in the request for a listing itself.
     """
-    with (
-        cached(first_listings(listing_responses)) as listings,
-        cached(first_items(item_responses)) as items,
-        cached(resolve_stories(listing_entries(listings, head), items)) as stories,
-    ):
-        comments = resolve_comments(stories, items)
-        parts = [_listing_requests(listings), stories.drop("kids"), comments]
-        with cached(union_all(parts).withColumn("step", _step())) as requests:
+    with cached(decode_listings(first_listings(listing_responses))) as listings:
+        items = item_requests(listing_entries(listings, head), item_responses)
+        parts = [listing_requests(listings), missing_listings(listings), items]
+        with cached(union_all(parts)) as requests:
             yield requests
 
 
@@ -148,23 +163,49 @@ def crawl_outcomes(stopped: DataFrame) -> DataFrame:
     )
 
 
-def refetch_plan(failed_requests: DataFrame) -> DataFrame:
-    """The distinct failed requests of each poll, and how many crawls wait for each.
+def refetch_plan(
+    failed_requests: DataFrame, listing_responses: DataFrame, item_responses: DataFrame
+) -> DataFrame:
+    """The distinct failed requests of each poll, and whether each is worth repeating.
 
-    A listing belongs to one feed. An item is shared by all, so it has no `feed_id` and is asked for
-    once, however many crawls lack it.
+    A listing belongs to one feed. An item is shared by all, so it has no `feed_id` and is listed
+    once, with the number of `crawls_waiting`. `retryable` is false where the site gave a definite
+    answer, such as 404 or a body of the wrong shape. `already_recovered` says that a later response
+    to the request is free of the fault.
     """
-    is_listing = F.col("item_id").isNull()
-    path = F.when(is_listing, F.format_string(LISTING_PATH, "listing")).otherwise(
-        F.format_string(ITEM_PATH, "item_id")
-    )
-    requests = failed_requests.select(
+    is_listing, reason = F.col("item_id").isNull(), F.col("reason")
+    listing_path = F.format_string(LISTING_PATH, F.lower("listing"))
+    item_path = F.format_string(ITEM_PATH, "item_id")
+    request = ["poll_id", "target_id", "path"]
+    asked = {
+        "target_id": F.coalesce("item_id", "feed_id"),
+        "path": F.when(is_listing, listing_path).otherwise(item_path),
+        "feed_id": F.when(is_listing, F.col("feed_id")),
+        "crawl": F.col("feed_id"),
+    }
+    grouped = failed_requests.withColumns(asked).groupBy(*request, "feed_id", "reason", "status")
+    waiting = F.count_distinct("crawl").alias("crawls_waiting")
+    failures, count = materialize_measured(grouped.agg(waiting), F.count("*"))
+
+    def answers(responses: DataFrame, target: str, path: Column) -> DataFrame:
+        marked = responses.withColumns({"target_id": F.col(target), "path": path})
+        return sized_join(marked, failures.select(*request), count, request, "left_semi")
+
+    listings = decode_listings(answers(listing_responses, "feed_id", listing_path))
+    items = decode_items(gate_responses(answers(item_responses, "item_id", item_path)))
+    good = union_all([listings, items]).where(reason.isNull()).groupBy(*request)
+    recovered = good.agg(F.bool_or(F.col("fault").isNull()).alias("decodes"))
+
+    may_pass = F.col("status").isin(*PASSING_REFUSALS) | (F.col("status") >= 500)
+    retryable = F.when(reason == "status", may_pass).otherwise(reason != "decode")
+    is_recovered = F.col("decodes").isNotNull() & (F.col("decodes") | (reason != "decode"))
+    return failures.join(recovered, request, "left").select(
         "poll_id",
-        F.when(is_listing, F.col("feed_id")).alias("feed_id"),
-        path.alias("path"),
+        "feed_id",
+        "path",
         "reason",
         "status",
-        F.col("feed_id").alias("crawl"),
+        "crawls_waiting",
+        retryable.alias("retryable"),
+        is_recovered.alias("already_recovered"),
     )
-    waiting = F.count_distinct("crawl").alias("crawls_waiting")
-    return requests.groupBy("poll_id", "feed_id", "path", "reason", "status").agg(waiting)

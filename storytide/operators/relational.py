@@ -7,7 +7,7 @@ after it. A hot key therefore sends only its leading rows from each task.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from storytide.functions.instants import from_micros, instant_literal
 
-MAX_FILTER_VALUES = 1000
-
 
 def top_per_key(
     rows: DataFrame,
@@ -113,15 +111,9 @@ def latest_times(rows: DataFrame, *columns: Column | str) -> list[datetime | Non
     return [None if value is None else from_micros(value) for value in found]
 
 
-def within_values(rows: DataFrame, column: str) -> Column:
-    """A filter for file pruning that lets every value of `column` in `rows` pass.
-
-    It lists the values if they are few, and otherwise passes everything.
-    """
-    found = rows.select(column).distinct().limit(MAX_FILTER_VALUES + 1).collect()
-    if len(found) > MAX_FILTER_VALUES:
-        return F.lit(True)
-    return F.col(column).isin([row[0] for row in found])
+def days_in(rows: DataFrame, day: Column) -> set[date]:
+    """The distinct values of a date column, which choose the folders of a dated table."""
+    return set(rows.agg(F.collect_set(day)).first()[0])
 
 
 def within_range(rows: DataFrame, column: str) -> Column:

@@ -60,17 +60,17 @@ def drop_redeliveries(responses: DataFrame) -> DataFrame:
 
 
 def first_items(item_responses: DataFrame) -> DataFrame:
-    """The first response to each item request, gated. A retry never replaces it."""
-    return gate_responses(first_per_key(item_responses, ITEM_REQUEST, ["response_id"]))
+    """The first response to each item request. A retry never replaces it."""
+    return first_per_key(item_responses, ITEM_REQUEST, ["response_id"])
 
 
-def first_listings(listing_responses: DataFrame) -> DataFrame:
-    """The first response to each listing request, gated and with its name in lower case.
+def decode_listings(listing_responses: DataFrame) -> DataFrame:
+    """Gate listing responses and put their names in lower case.
 
     A usable one has `story_ids`. Valid JSON other than an array of integers gets reason `decode`.
     """
-    gated = gate_responses(first_per_key(listing_responses, LISTING_REQUEST, ["response_id"]))
     story_ids = F.when(F.col("reason").isNull(), integer_array(F.col("body")))
+    gated = gate_responses(listing_responses)
     return gated.withColumn("story_ids", once(story_ids)).withColumns(
         {
             "listing": F.lower("listing"),
@@ -79,6 +79,11 @@ def first_listings(listing_responses: DataFrame) -> DataFrame:
     )
 
 
+def first_listings(listing_responses: DataFrame) -> DataFrame:
+    """The first response to each listing request."""
+    return first_per_key(listing_responses, LISTING_REQUEST, ["response_id"])
+
+
 def listing_entries(listings: DataFrame, head: int | None = None) -> DataFrame:
     """One row per id in each usable listing, ranked from 0; only the first `head` if given."""
     story_ids = F.col("story_ids") if head is None else F.slice("story_ids", 1, head)
@@ -93,22 +98,24 @@ def decode_items(gated: DataFrame) -> DataFrame:
     The fault is the gate's reason, `shape` for JSON that is not an item object, or the names of
     the fields of the wrong type.
     """
-    body = F.when(F.col("reason").isNull(), F.col("body"))
-    raw, typed = F.col("_raw"), F.col("_typed")
-    values = [typed_value(raw[name], kind).alias(name) for name, kind in ITEM_FIELDS.items()]
-    mistyped = [
-        F.when(typed[name].isNull() & (F.lit(name == "id") | is_given(raw[name])), name)
-        for name in ITEM_FIELDS
-    ]
-    fault = F.coalesce(
-        "reason",
-        F.when(raw[UNREADABLE].isNotNull(), "shape"),
-        F.nullif(F.concat_ws(",", *mistyped), F.lit("")),
-    )
+
+    def judged(raw: Column, typed: Column) -> Column:
+        mistyped = [
+            F.when(typed[name].isNull() & (F.lit(name == "id") | is_given(raw[name])), name)
+            for name in ITEM_FIELDS
+        ]
+        misfit = F.when(raw[UNREADABLE].isNotNull(), "shape").otherwise(F.concat_ws(",", *mistyped))
+        return F.struct(typed.alias("_typed"), misfit.alias("_misfit"))
+
+    def decoded(raw: Column) -> Column:
+        values = [typed_value(raw[name], kind).alias(name) for name, kind in ITEM_FIELDS.items()]
+        return F.transform(F.array(F.struct(*values)), lambda typed: judged(raw, typed))[0]
+
+    # The lambdas and the generator see to it that a body is parsed and typed only once.
+    fields = variant_fields(F.when(F.col("reason").isNull(), F.col("body")), ITEM_FIELDS)
     return (
-        gated.withColumn("_raw", once(variant_fields(body, ITEM_FIELDS)))
-        .withColumn("_typed", once(F.struct(*values)))
-        .withColumn("fault", once(fault))
-        .withColumn("item", F.when(F.col("fault").isNull(), typed))
-        .drop("_raw", "_typed")
+        gated.select("*", F.inline(F.transform(F.array(fields), decoded)))
+        .withColumn("fault", F.coalesce("reason", F.nullif("_misfit", F.lit(""))))
+        .withColumn("item", F.when(F.col("fault").isNull(), F.col("_typed")))
+        .drop("_typed", "_misfit")
     )

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -97,13 +97,23 @@ class Timeline:
         """The slot after the last poll's."""
         return self.first_slot + len(self.polls)
 
+    @property
+    def ids(self) -> list[str]:
+        """The polls' ids, in order."""
+        return [poll.poll_id for poll in self.polls]
+
+    @property
+    def days(self) -> set[date]:
+        """The UTC dates on which the polls began."""
+        return {poll.at.date() for poll in self.polls}
+
     def holds(self) -> Column:
         """Whether a row's `poll_id` is one of these polls."""
-        return F.col("poll_id").isin([poll.poll_id for poll in self.polls])
+        return F.col("poll_id").isin(self.ids)
 
     def slot(self) -> Column:
         """The slot of a row's `poll_id`, which must be one of these polls."""
-        ids = array_literal([poll.poll_id for poll in self.polls], "string")
+        ids = array_literal(self.ids, "string")
         return F.array_position(ids, F.col("poll_id")) + (self.first_slot - 1)
 
     def frame(self, spark: SparkSession) -> DataFrame:
@@ -138,10 +148,19 @@ class Timeline:
     def without(self, rows: DataFrame) -> Timeline | None:
         """The polls whose `poll_id` is not in `rows`, numbered anew; None if none is left."""
         present = rows.where(self.holds()).select("poll_id").distinct().limit(len(self.polls))
-        ids = {row.poll_id for row in present.collect()}
+        return self.excluding({row.poll_id for row in present.collect()})
+
+    def excluding(self, ids: Container[str]) -> Timeline | None:
+        """The other polls, numbered anew; None if none is left."""
         others = tuple(poll for poll in self.polls if poll.poll_id not in ids)
         return Timeline(others) if others else None
 
+    def halves(self) -> tuple[Timeline, Timeline]:
+        """The earlier and the later half of at least two polls."""
+        middle = len(self.polls) // 2
+        later = Timeline(self.polls[middle:], self.first_slot + middle)
+        return Timeline(self.polls[:middle], self.first_slot), later
+
     def split_at_ties(self) -> Iterator[Timeline]:
         """Consecutive parts in none of which two polls began at the same instant."""
         first = 0

@@ -30,12 +30,14 @@ def append_bronze(warehouse: Warehouse, rows: DataFrame) -> int:
     body = F.col("raw_json")
     problem = F.format_string("item %s of poll %s is not valid JSON", "entity_id", "poll_id")
     verified = F.when(is_valid_json(body), body).otherwise(F.raise_error(problem))
+    warehouse.calendar.record(rows, "polled_at")
     return warehouse.bronze.append(rows.withColumn("raw_json", verified))
 
 
 def read_poll(warehouse: Warehouse, poll_id: str, entity_type: str | None = None) -> DataFrame:
     """One poll's stored raw rows, optionally only its stories or its comments."""
-    return poll_slice(warehouse.bronze.read(), poll_id, entity_type)
+    rows = warehouse.calendar.page([poll_id]).added(warehouse.bronze)
+    return poll_slice(rows, poll_id, entity_type)
 
 
 def reconcile(bronze: DataFrame) -> DataFrame:

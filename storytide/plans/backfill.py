@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storytide.operators.history import domain_levels, keyword_levels, per_poll, velocity_levels
 from storytide.operators.timeline import Timeline, stored_polls, timelines
 from storytide.operators.trends import with_recent_window
-from storytide.plans.gold import store_gold
+from storytide.plans.gold import store_domain_stats, store_story_velocity, store_trending_keywords
 from storytide.schemas import DOMAIN_STATS, STORY_VELOCITY, TRENDING_KEYWORDS
 from storytide.session import concurrently
 from storytide.sources.dataset import Dataset
@@ -27,14 +27,15 @@ def backfill_keywords(warehouse: Warehouse, timeline: Timeline) -> int:
         timeline,
         warehouse.rules,
     )
-    return warehouse.keywords.insert_new(per_poll(levels, timeline), among=timeline.holds())
+    rows = per_poll(levels, timeline)
+    return warehouse.keywords.insert_new(rows, timeline.holds(), timeline.days)
 
 
 def backfill_velocity(warehouse: Warehouse, timeline: Timeline) -> int:
     """Add the story velocities that the timeline's polls lack and return their number."""
     snapshots = warehouse.snapshots.read(timeline.start - warehouse.rules.recent, timeline.end)
-    levels = velocity_levels(snapshots, timeline, warehouse.rules)
-    return warehouse.velocity.insert_new(per_poll(levels, timeline), among=timeline.holds())
+    rows = per_poll(velocity_levels(snapshots, timeline, warehouse.rules), timeline)
+    return warehouse.velocity.insert_new(rows, timeline.holds(), timeline.days)
 
 
 def backfill_domains(warehouse: Warehouse, timeline: Timeline) -> int:
@@ -42,18 +43,27 @@ def backfill_domains(warehouse: Warehouse, timeline: Timeline) -> int:
     snapshots = warehouse.snapshots.read(timeline.start - warehouse.rules.lookback, timeline.end)
     levels = domain_levels(snapshots, timeline, warehouse.rules)
     rows = with_recent_window(per_poll(levels, timeline), warehouse.rules)
-    return warehouse.domains.insert_new(rows, among=timeline.holds())
+    return warehouse.domains.insert_new(rows, timeline.holds(), timeline.days)
+
+
+def gold_steps(warehouse: Warehouse) -> dict[str, Callable[[Timeline], int]]:
+    """The three analyses by table name. A single poll is computed directly, which costs less."""
+
+    def step(for_one: Callable, for_many: Callable, timeline: Timeline) -> int:
+        first, *others = timeline.polls
+        return for_many(warehouse, timeline) if others else for_one(warehouse, first)
+
+    known_keywords = partial(store_trending_keywords, as_known=True)
+    return {
+        TRENDING_KEYWORDS.name: partial(step, known_keywords, backfill_keywords),
+        STORY_VELOCITY.name: partial(step, store_story_velocity, backfill_velocity),
+        DOMAIN_STATS.name: partial(step, store_domain_stats, backfill_domains),
+    }
 
 
 def backfill_gold(warehouse: Warehouse, timeline: Timeline) -> dict[str, int]:
     """Run all three analyses for the timeline's polls and return the rows added per table."""
-    if len(timeline.polls) == 1:
-        return store_gold(warehouse, timeline.polls[0], as_known=True)
-    analyses = {
-        TRENDING_KEYWORDS.name: partial(backfill_keywords, warehouse, timeline),
-        STORY_VELOCITY.name: partial(backfill_velocity, warehouse, timeline),
-        DOMAIN_STATS.name: partial(backfill_domains, warehouse, timeline),
-    }
+    analyses = {name: partial(step, timeline) for name, step in gold_steps(warehouse).items()}
     return concurrently(warehouse.spark, analyses)
 
 
@@ -63,11 +73,13 @@ def backfill(
     analysis: Callable[[Warehouse, Timeline], object] = backfill_gold,
 ) -> None:
     """Run an analysis for all polls that reached silver. A stopped backfill can be run again."""
+    warehouse.calendar.record(polls, "polled_at")
     for timeline in timelines(stored_polls(polls, warehouse.snapshots.read())):
         analysis(warehouse, timeline)
 
 
-def _backfilled(spark: SparkSession, data_dir: str, analysis: Callable) -> Warehouse:
+def backfilled(spark: SparkSession, data_dir: str, analysis: Callable) -> Warehouse:
+    """A new warehouse in the shared work folder, with one analysis of all a dataset's polls."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark, data)
     backfill(warehouse, data.polls, analysis)
@@ -80,7 +92,7 @@ def run_keyword_history(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per poll and keyword, from only the titles and comments known at that poll, so that a
     new warehouse gets the history that it would have built up live.
     """
-    return _backfilled(spark, data_dir, backfill_keywords).keywords.read()
+    return backfilled(spark, data_dir, backfill_keywords).keywords.read()
 
 
 def run_velocity_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +101,7 @@ def run_velocity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per poll and story seen at least twice in the 24 hours up to it, whether or not that
     poll saw it. Later snapshots never affect a poll's rows.
     """
-    return _backfilled(spark, data_dir, backfill_velocity).velocity.read()
+    return backfilled(spark, data_dir, backfill_velocity).velocity.read()
 
 
 def run_domain_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,4 +110,4 @@ def run_domain_history(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per poll and domain with a recent story, each story counting under the link and score
     that it had at the time.
     """
-    return _backfilled(spark, data_dir, backfill_domains).domains.read()
+    return backfilled(spark, data_dir, backfill_domains).domains.read()

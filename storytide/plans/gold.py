@@ -21,7 +21,7 @@ NUMBERED_KEYWORDS = TRENDING_KEYWORDS.extended("added_by_run int")
 
 
 def _store(table: Table, rows: DataFrame, poll: Poll) -> int:
-    return table.insert_new(rows, among=F.col("poll_id") == poll.poll_id)
+    return table.insert_new(rows, F.col("poll_id") == poll.poll_id, {poll.at.date()})
 
 
 def _keywords_of(warehouse: Warehouse, poll: Poll, as_known: bool = False) -> DataFrame:

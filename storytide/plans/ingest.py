@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from storytide.operators.capture import (
 )
 from storytide.operators.responses import (
     decode_items,
+    decode_listings,
     drop_redeliveries,
     first_listings,
     gate_responses,
@@ -56,19 +58,24 @@ def capture(
     """Append the first `head` stories of every listing and their direct comments to bronze.
 
     Failed requests are recorded with reason and status. They are skipped, unless `strict` makes the
-    first one end its feed's crawl. Returns the number of bronze rows written.
+    first one end its feed's crawl. Returns the number of bronze rows written; a rerun writes only
+    those that a stopped run left out.
     """
-    with crawl_requests(listing_responses, item_responses, head) as requests:
-        made = until_first_failure(requests) if strict else requests
-        failed = made.where(F.col("reason").isNotNull())
-        writes = {
-            "bronze": lambda: warehouse.bronze.append(to_bronze(made)),
-            "failures": lambda: warehouse.failed_requests.insert_new(failed),
-        }
-        if strict:
-            outcomes = warehouse.table(CRAWL_OUTCOMES)
-            writes["outcomes"] = lambda: outcomes.insert_new(crawl_outcomes(made))
-        return concurrently(warehouse.spark, writes)["bronze"]
+    written = 0
+    for page in warehouse.calendar.enter(listing_responses, "polled_at"):
+        responses = (rows.where(page.holds()) for rows in (listing_responses, item_responses))
+        with crawl_requests(*responses, head) as requests:
+            made = until_first_failure(requests) if strict else requests
+            failed = made.where(F.col("reason").isNotNull())
+            writes = {
+                "bronze": partial(page.insert_new, warehouse.bronze, to_bronze(made)),
+                "failures": partial(page.insert_new, warehouse.failed_requests, failed),
+            }
+            if strict:
+                table = warehouse.table(CRAWL_OUTCOMES)
+                writes["outcomes"] = partial(table.insert_new, crawl_outcomes(made), page.holds())
+            written += concurrently(warehouse.spark, writes)["bronze"]
+    return written
 
 
 def of_complete_crawls(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
@@ -99,7 +106,8 @@ def split_responses(
 
 def load_listing_entries(warehouse: Warehouse, landing: str) -> DataFrame:
     """Expand the listing responses in a JSON-lines landing folder, quarantining unusable ones."""
-    listings = first_listings(read_json_lines(warehouse.spark, landing, LISTING_RESPONSES))
+    responses = read_json_lines(warehouse.spark, landing, LISTING_RESPONSES)
+    listings = decode_listings(first_listings(responses))
     warehouse.table(UNUSABLE_LISTINGS).insert_new(listings.where(F.col("reason").isNotNull()))
     return listing_entries(listings)
 
@@ -147,13 +155,15 @@ def run_capture_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Capture the responses and list the requests that a fetcher should repeat to fill the gaps.
+    """List the crawls' failed requests, and which of them a fetcher should repeat.
 
-    One row per poll and failed request path. `crawls_waiting` tells which to repeat first.
+    One row per poll and failed request path. Repeat those that are `retryable` and not
+    `already_recovered`, beginning with the most `crawls_waiting`.
     """
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    capture(warehouse, data.listing_responses, data.item_responses)
-    return refetch_plan(warehouse.failed_requests.read())
+    data = Dataset(spark, data_dir)
+    responses = (data.listing_responses, data.item_responses)
+    with crawl_requests(*responses) as requests:
+        return refetch_plan(requests.where(F.col("reason").isNotNull()), *responses)
 
 
 def run_rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:

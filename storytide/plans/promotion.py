@@ -3,19 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storytide.operators.relational import (
-    counts_per_key,
-    first_per_key,
-    within_range,
-    within_values,
-)
+from storytide.operators.relational import counts_per_key, first_per_key, within_range
 from storytide.operators.silver import (
     EARLIEST_POLLED,
     check_bronze,
@@ -31,6 +27,7 @@ from storytide.operators.silver import (
 from storytide.operators.timeline import Timeline, polls_of, timelines
 from storytide.schemas import ARRIVAL_ORDER, COMMENTS, QUARANTINE, SNAPSHOTS, Layout
 from storytide.session import cached, concurrently, materialize_measured
+from storytide.sources.calendar import PollPage
 from storytide.sources.dataset import Dataset
 from storytide.sources.warehouse import Warehouse
 
@@ -44,16 +41,19 @@ CURRENT_STORIES = Layout(
 )
 
 
-def _checked_once(bronze: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Parse raw rows once for several writes. The cache keeps only the bodies to quarantine."""
-    faulty_body = F.when(~is_valid(), F.col("raw_json"))
-    return cached(check_bronze(bronze).withColumn("raw_json", faulty_body))
+def _checked(bronze: DataFrame) -> DataFrame:
+    """Parsed raw rows that are cheap to cache: they keep only the bodies to quarantine."""
+    return check_bronze(bronze).withColumn("raw_json", F.when(~is_valid(), F.col("raw_json")))
+
+
+def _invalid_rows(checked: DataFrame) -> DataFrame:
+    invalid = checked.where(~is_valid()).select(*QUARANTINE.columns)
+    return first_per_key(invalid, QUARANTINE.key, ["raw_json"])
 
 
 def quarantine_invalid(warehouse: Warehouse, checked: DataFrame) -> int:
     """Set the rows with faults aside, with their bodies and reasons. Returns how many are new."""
-    invalid = checked.where(~is_valid()).select(*QUARANTINE.columns)
-    return warehouse.quarantine.insert_new(first_per_key(invalid, QUARANTINE.key, ["raw_json"]))
+    return warehouse.calendar.insert_new(warehouse.quarantine, _invalid_rows(checked))
 
 
 def validate(warehouse: Warehouse, bronze: DataFrame) -> dict[str, int]:
@@ -71,6 +71,74 @@ def validate(warehouse: Warehouse, bronze: DataFrame) -> dict[str, int]:
     return dict(zip(("accepted", "rejected"), counts, strict=True))
 
 
+@dataclass(frozen=True)
+class Promotion:
+    """The separate writes that take some raw rows to silver. Cache `checked` around them."""
+
+    warehouse: Warehouse
+    checked: DataFrame
+    comment_order: Sequence[str] = EARLIEST_POLLED
+    strict: bool = False
+
+    @classmethod
+    def of_polls(
+        cls, warehouse: Warehouse, bronze: DataFrame, timeline: Timeline, strict: bool = False
+    ) -> Promotion:
+        """For a timeline's polls at once, with the result of promoting one after the other."""
+        rows = bronze.where(timeline.holds()).withColumn("slot", timeline.slot())
+        return cls(warehouse, _checked(rows), ["slot", *EARLIEST_POLLED], strict)
+
+    def judge_polls(self) -> None:
+        """In strict mode, record each poll's outcome, which is final. This comes first."""
+        if self.strict:
+            self.warehouse.poll_outcomes.insert_new(poll_outcomes(self.checked))
+
+    def pages(self) -> Iterator[PollPage]:
+        """Enter the polls in the calendar, with the dates of their comments."""
+        dated = self.checked.withColumn("submitted_at", F.when(is_comment(), F.col("submitted_at")))
+        return self.warehouse.calendar.enter(dated, "polled_at", "submitted_at")
+
+    def _admitted(self) -> DataFrame:
+        if not self.strict:
+            return self.checked
+        return without_failed_steps(self.checked, self.warehouse.poll_outcomes.read())
+
+    def quarantine(self, page: PollPage) -> int:
+        """Set a page's invalid rows aside and return how many are new."""
+        return page.insert_new(self.warehouse.quarantine, _invalid_rows(self.checked))
+
+    def add_snapshots(self, page: PollPage) -> int:
+        """Add a page's new snapshots and return their number."""
+        return page.insert_new(self.warehouse.snapshots, story_snapshots(self._admitted()))
+
+    def add_comments(self) -> int:
+        """Add the new comments and return their number."""
+        # A comment is unique for all time, but ids rise, so their range skips most files.
+        ids = self.checked.where(is_comment()).select(F.col("entity_id").alias("comment_id"))
+        rows = story_comments(self._admitted(), self.comment_order)
+        return self.warehouse.comments.insert_new(rows, within_range(ids, "comment_id"))
+
+    def write(self, only: str | None = None) -> dict[str, int]:
+        """Do all the writes, or those for one entity type, and return the rows added per table."""
+        spark, paged = self.warehouse.spark, {QUARANTINE.name: self.quarantine}
+        if only != "comment":
+            paged[SNAPSHOTS.name] = self.add_snapshots
+
+        def write_pages() -> dict[str, int]:
+            added = Counter(dict.fromkeys(paged, 0))
+            for page in self.pages():
+                writes = {name: partial(write, page) for name, write in paged.items()}
+                added.update(concurrently(spark, writes))
+            return dict(added)
+
+        with cached(self.checked):
+            self.judge_polls()
+            if only == "story":
+                return write_pages()
+            done = concurrently(spark, {"pages": write_pages, COMMENTS.name: self.add_comments})
+            return done.pop("pages") | done
+
+
 def promote(
     warehouse: Warehouse,
     bronze: DataFrame,
@@ -86,29 +154,7 @@ def promote(
     """
     if only is not None:
         bronze = bronze.where(F.col("entity_type") == only)
-    with _checked_once(bronze) as checked:
-        admitted = checked
-        if strict:
-            warehouse.poll_outcomes.insert_new(poll_outcomes(checked))
-            admitted = without_failed_steps(checked, warehouse.poll_outcomes.read())
-        writes = {QUARANTINE.name: partial(quarantine_invalid, warehouse, checked)}
-        if only != "comment":
-            rows, same_polls = story_snapshots(admitted), within_values(checked, "poll_id")
-            writes[SNAPSHOTS.name] = partial(warehouse.snapshots.insert_new, rows, same_polls)
-        if only != "story":
-            # A comment is unique for all time, but ids rise, so their range skips most files.
-            ids = checked.where(is_comment()).select(F.col("entity_id").alias("comment_id"))
-            rows, nearby = story_comments(admitted, comment_order), within_range(ids, "comment_id")
-            writes[COMMENTS.name] = partial(warehouse.comments.insert_new, rows, nearby)
-        return concurrently(warehouse.spark, writes)
-
-
-def promote_polls(
-    warehouse: Warehouse, bronze: DataFrame, timeline: Timeline, strict: bool = False
-) -> dict[str, int]:
-    """Promote a timeline's polls at once, with the result of promoting one after the other."""
-    rows = bronze.where(timeline.holds()).withColumn("slot", timeline.slot())
-    return promote(warehouse, rows, comment_order=["slot", *EARLIEST_POLLED], strict=strict)
+    return Promotion(warehouse, _checked(bronze), comment_order, strict).write(only)
 
 
 def poll_status(warehouse: Warehouse) -> DataFrame:
@@ -134,7 +180,7 @@ def upsert_current_stories(warehouse: Warehouse, bronze: DataFrame) -> None:
     action = F.when(F.col("stored_at").isNull(), "inserted").when(
         F.col("polled_at") > F.col("stored_at"), "updated"
     )
-    with _checked_once(bronze.where(is_story())) as checked:
+    with cached(_checked(bronze.where(is_story()))) as checked:
         quarantine_invalid(warehouse, checked)
         valid = checked.where(is_valid()).withColumnRenamed("entity_id", "story_id")
         newest = first_per_key(valid, ["story_id"], [F.desc("polled_at"), *ARRIVAL_ORDER])
@@ -186,7 +232,7 @@ def run_poll_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bronze, warehouse = Dataset(spark, data_dir).bronze, Warehouse.scratch(spark)
     for timeline in timelines(polls_of(bronze)):
-        promote_polls(warehouse, bronze, timeline, strict=True)
+        Promotion.of_polls(warehouse, bronze, timeline, strict=True).write()
     return poll_status(warehouse)
 
 

@@ -16,6 +16,7 @@ ARRIVAL_ORDER = ("bronze_id", "feed_id", "seq")
 DATE_COLUMNS = {
     "polled_at": "poll_date",
     "first_polled_at": "poll_date",
+    "fetched_at": "fetched_date",
     "submitted_at": "submitted_date",
     "computed_at": "computed_date",
 }
@@ -75,8 +76,9 @@ ITEM_RESPONSES = Layout(
 FAILED_REQUESTS = Layout(
     "failed_requests",
     "poll_id string, feed_id bigint, step bigint, listing string, item_id bigint, status int, "
-    "reason string, body string",
+    "reason string, body string, polled_at timestamp",
     key=("poll_id", "feed_id", "step"),
+    dated_by="polled_at",
 )
 
 BRONZE = Layout(
@@ -140,6 +142,10 @@ POLL_OUTCOMES = Layout(
     key=("poll_id",),
 )
 
+FAILED_STEPS = Layout(
+    "failed_steps", "poll_id string, step string, cause string", key=("poll_id", "step")
+)
+
 REFRESH_LOG = Layout(
     "refresh_log",
     "poll_id string, computed_at timestamp, rejected bigint, snapshots_added bigint, "

@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
+import time
 import uuid
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storytide.schemas import Layout
+from storytide.session import local_frame
 from storytide.sources import files
 from storytide.sources.tables import conform
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """Parquet files that arrive anywhere below `<folder>/<table name>`."""
+    """Parquet files that arrive anywhere below `<folder>/<table name>`.
+
+    The files of one folder are a delivery, and deliveries are in the order of their folders' names.
+    A backlog is worked off in portions of whole deliveries, each of at most `portion_bytes` unless
+    a single delivery is larger. Change that size only while no batch is half done.
+    """
 
     spark: SparkSession
     folder: str
+    portion_bytes: int = 2**34
 
     def _arrivals(self, layout: Layout) -> str:
         path = f"{self.folder}/{layout.name}"
@@ -45,7 +56,7 @@ class Inbox:
 
     def _release(self, layout: Layout, staged: str) -> None:
         if files.exists(self.spark, staged):
-            target = f"{self._arrivals(layout)}/delivery-{uuid.uuid4().hex}"
+            target = f"{self._arrivals(layout)}/delivery-{time.time_ns():020d}-{uuid.uuid4().hex}"
             files.rename(self.spark, staged, target)
 
     def stream(self, layout: Layout) -> DataFrame:
@@ -53,6 +64,34 @@ class Inbox:
         reader = self.spark.readStream.schema(layout.ddl).option("recursiveFileLookup", "true")
         return reader.parquet(self._arrivals(layout))
 
+    def announcements(self, layout: Layout) -> DataFrame:
+        """The stream with each row reduced to its file, which reads none of the table's columns."""
+        table = F.lit(layout.name).alias("table")
+        return self.stream(layout).select(table, "_metadata.file_path", "_metadata.file_size")
+
+    def portions(self, announced: DataFrame) -> Iterator[dict[str, list[str]]]:
+        """Cut a batch of `announcements` into one or more portions: its files by table name."""
+        deliveries = defaultdict(list)
+        for file in announced.distinct().collect():
+            folder = file.file_path.rpartition("/")[0]
+            deliveries[folder.rpartition("/")[2], folder].append(file)
+        portion, size = defaultdict(list), 0
+        for _, delivery in sorted(deliveries.items()):
+            added = sum(file.file_size for file in delivery)
+            if portion and size + added > self.portion_bytes:
+                yield portion
+                portion, size = defaultdict(list), 0
+            size += added
+            for file in delivery:
+                portion[file.table].append(unquote(file.file_path))
+        yield portion
+
+    def read_files(self, layout: Layout, paths: Sequence[str]) -> DataFrame:
+        """The rows of some of a table's files."""
+        if not paths:
+            return local_frame(self.spark, [], layout.ddl)
+        return self.spark.read.schema(layout.ddl).parquet(*paths)
+
     def read(self, layout: Layout) -> DataFrame:
         """All rows that have arrived so far."""
         reader = self.spark.read.schema(layout.ddl).option("recursiveFileLookup", "true")

@@ -7,13 +7,14 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable, Container
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from storytide.functions.instants import instant_literal, utc_date
+from storytide.functions.instants import day_of, utc_date
 from storytide.operators.relational import (
     first_per_key,
     latest_per_key,
@@ -29,6 +30,12 @@ logger = logging.getLogger(__name__)
 
 CHANGES_PER_COMPACTION = 24
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def _everything(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 def conform(rows: DataFrame, layout: Layout) -> DataFrame:
     """Exactly the layout's columns, in its order and with its types."""
@@ -53,20 +60,35 @@ class Table:
         """The folder that receives the table's files."""
         return f"{self.root}/{self.layout.name}"
 
-    def added(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
-        """The rows written to this table, without its seed. See `read` for the bounds."""
+    def days(self) -> list[date]:
+        """The dates that a dated table has folders for, in order."""
+        prefix = f"{DATE_COLUMNS[self.layout.dated_by]}="
+        names = files.names_in(self.spark, self.path, f"{prefix}[0-9]")
+        return sorted(date.fromisoformat(name.removeprefix(prefix)) for name in names)
+
+    def added_on(self, days: Container[date] | None) -> DataFrame:
+        """The rows written to the folders of these UTC dates, or to all. No others are listed."""
         layout = self.layout
-        if not files.exists(self.spark, self.path):
+        chosen = None if days is None else [day for day in self.days() if day in days]
+        if chosen == [] or not files.exists(self.spark, self.path):
             return local_frame(self.spark, [], layout.ddl)
         if layout.dated_by is None:
             return self.spark.read.schema(layout.ddl).parquet(self.path)
-        date = DATE_COLUMNS[layout.dated_by]
-        rows = self.spark.read.schema(f"{layout.ddl}, {date} date").parquet(self.path)
-        if since is not None:
-            rows = rows.where(F.col(date) >= utc_date(instant_literal(since)))
-        if until is not None:
-            rows = rows.where(F.col(date) <= utc_date(instant_literal(until)))
-        return time_slice(rows.drop(date), layout.dated_by, since, until)
+        column = DATE_COLUMNS[layout.dated_by]
+        reader = self.spark.read.schema(f"{layout.ddl}, {column} date")
+        if chosen is None:
+            return reader.parquet(self.path).drop(column)
+        folders = (f"{self.path}/{column}={day}" for day in chosen)
+        rows = reader.option("basePath", self.path).parquet(*folders)
+        return rows.where(f"{column} BETWEEN '{chosen[0]}' AND '{chosen[-1]}'").drop(column)
+
+    def added(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+        """The rows written to this table, without its seed. See `read` for the bounds."""
+        if since is None and until is None:
+            return self.added_on(None)
+        first, last = day_of(since) if since else date.min, day_of(until) if until else date.max
+        rows = self.added_on({day for day in self.days() if first <= day <= last})
+        return time_slice(rows, self.layout.dated_by, since, until)
 
     def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """All rows, or those of a dated table within inclusive bounds, which prune its folders."""
@@ -91,16 +113,20 @@ class Table:
         logger.info("%s: %d rows added", self.layout.name, written)
         return written
 
-    def insert_new(self, rows: DataFrame, among: Column | None = None) -> int:
+    def insert_new(
+        self, rows: DataFrame, among: Column | None = None, days: Container[date] | None = None
+    ) -> int:
         """Add the rows whose key is not stored yet and return their number.
 
         Stored rows never change, so a rerun adds only what a failed run left out. `rows` must not
-        repeat a key. `among` narrows the lookup and must pass every stored row that may conflict.
+        repeat a key. `among` and the folders of `days` narrow the lookup, and must take in every
+        stored row that may conflict.
         """
         if self.seed is None and not files.exists(self.spark, self.path):
             return self.append(rows)
-        stored = self.read() if among is None else self.read().where(among)
-        return self.append(new_rows(rows, stored, self.layout.key, self.layout.nullable_key))
+        stored = union_all([self.added_on(days), *([] if self.seed is None else [self.seed])])
+        nearby = stored if among is None else stored.where(among)
+        return self.append(new_rows(rows, nearby, self.layout.key, self.layout.nullable_key))
 
 
 @dataclass(frozen=True)
@@ -123,7 +149,7 @@ class VersionedTable:
 
     def _versions(self) -> dict[int, str]:
         names = files.finished_folders(self.spark, self.path)
-        return {int(name.split("-")[0]): name for name in names}
+        return dict(sorted((int(name.split("-")[0]), name) for name in names))
 
     def _live_folders(self, before: int | None) -> list[str]:
         """The last whole version and the changes after it."""
@@ -137,17 +163,19 @@ class VersionedTable:
         """The number after the last version's; 0 for a table that was never written."""
         return max(self._versions(), default=-1) + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before a version was written."""
+    def read(self, before: int | None = None, narrow: Narrowing = _everything) -> DataFrame:
+        """The current rows, or the rows as they stood before a version was written.
+
+        `narrow` selects rows by their key, and does so before the versions are merged.
+        """
         folders = self._live_folders(before)
         if not folders:
             return local_frame(self.spark, [], self.layout.ddl)
-        return self._scan(folders) if len(folders) == 1 else self._merge(folders)
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.layout.ddl).parquet(*folders)
+        ddl = f"{self.layout.ddl}, _version bigint, _deleted boolean"
+        rows = narrow(self.spark.read.schema(ddl).parquet(*folders))
+        return (rows if len(folders) == 1 else self._merge(rows)).select(*self.layout.columns)
 
-    def _merge(self, folders: list[str]) -> DataFrame:
+    def _merge(self, changes: DataFrame) -> DataFrame:
         raise TypeError(f"{self.layout.name} has changes; open it as the kind that wrote them")
 
     def replace(self, rows: DataFrame, version: int) -> None:
@@ -184,11 +212,8 @@ class UpsertTable(VersionedTable):
             untouched = new_rows(self.read(version), changes, key)
             self.replace(union_all([changes.where("_deleted IS NULL"), untouched]), version)
 
-    def _merge(self, folders: list[str]) -> DataFrame:
-        ddl = f"{self.layout.ddl}, _version bigint, _deleted boolean"
-        changes = self.spark.read.schema(ddl).parquet(*folders)
-        current = latest_per_key(changes, self.layout.key, ["_version"])
-        return current.where(F.col("_deleted").isNull()).select(*self.layout.columns)
+    def _merge(self, changes: DataFrame) -> DataFrame:
+        return latest_per_key(changes, self.layout.key, ["_version"]).where("_deleted IS NULL")
 
 
 class CounterTable(VersionedTable):
@@ -204,8 +229,8 @@ class CounterTable(VersionedTable):
         else:
             self.replace(self._totals(union_all([increments, self.read(version)])), version)
 
-    def _merge(self, folders: list[str]) -> DataFrame:
-        return self._totals(self._scan(folders))
+    def _merge(self, changes: DataFrame) -> DataFrame:
+        return self._totals(changes)
 
     def _totals(self, rows: DataFrame) -> DataFrame:
         key = self.layout.key

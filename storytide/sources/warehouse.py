@@ -9,6 +9,7 @@ from storytide.operators.corpus import default_stopwords
 from storytide.rules import DEFAULT_RULES, TrendRules
 from storytide.schemas import Layout
 from storytide.session import work_dir
+from storytide.sources.calendar import POLL_DAYS, PollCalendar
 from storytide.sources.dataset import Dataset
 from storytide.sources.tables import CounterTable, Table, UpsertTable, VersionedTable
 
@@ -50,7 +51,9 @@ class Warehouse:
         self.failed_requests = self.table(schemas.FAILED_REQUESTS)
         self.quarantine = self.table(schemas.QUARANTINE)
         self.poll_outcomes = self.table(schemas.POLL_OUTCOMES)
+        self.failed_steps = self.table(schemas.FAILED_STEPS)
         self.refresh_log = self.table(schemas.REFRESH_LOG)
+        self.calendar = PollCalendar(self.table(POLL_DAYS))
 
     @classmethod
     def scratch(cls, spark: SparkSession, seed: Dataset | None = None) -> Warehouse:

@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storytide.analytics.discussions import BURST_GAP, discussion_bursts
-from storytide.functions.instants import HOUR, elapsed, period_start
+from storytide.functions.instants import DAY, HOUR, micros, period_index, period_start, utc_date
 from storytide.operators.corpus import drop_stopwords, keyword_occurrences
-from storytide.operators.relational import (
-    latest_times,
-    time_range,
-    time_slice,
-    union_all,
-    within_range,
-)
+from storytide.operators.relational import days_in, latest_times, union_all, within_range
 from storytide.operators.silver import check_bronze, is_comment, is_valid
-from storytide.operators.skew import lookup_join, salted_join
+from storytide.operators.skew import salted_join, sized_join
 from storytide.schemas import BRONZE, COMMENTS, SNAPSHOTS, Layout
-from storytide.session import cached, concurrently
+from storytide.session import cached, concurrently, materialize_measured
 from storytide.sources.tables import VersionedTable
 from storytide.streaming.job import AppendingJob, MergingJob
 from storytide.streaming.replay import replay_dataset
@@ -51,6 +48,7 @@ BURST_COMMENTS = Layout(
     "burst_comments",
     "comment_id bigint, story_id bigint, author string, submitted_at timestamp",
     key=("comment_id",),
+    dated_by="submitted_at",
 )
 BURSTS = Layout(
     "discussion_bursts",
@@ -74,9 +72,17 @@ class RecentCommentStream(AppendingJob):
 
     def stream(self) -> DataFrame:
         valid = check_bronze(self.inbox.stream(BRONZE).where(is_comment())).where(is_valid())
+
+        # A pinned story's comments come once per feed. Each task thins them out before the shuffle.
+        def one_per_poll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                repeats = batch.select(["comment_id", "polled_at"]).to_pandas().duplicated()
+                yield batch.filter(~repeats.to_numpy())
+
         return (
             valid.withColumnsRenamed({"entity_id": "comment_id", "parent": "story_id"})
             .select(*SIGHTINGS.columns)
+            .mapInArrow(one_per_poll, SIGHTINGS.ddl)
             .withWatermark("polled_at", self.horizon)
             .dropDuplicatesWithinWatermark(["comment_id"])
         )
@@ -153,11 +159,21 @@ class KeywordCountStream(MergingJob):
         return self.warehouse.counter_table(HOURLY_KEYWORDS).read()
 
 
+def _per_day(spans: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
+    """Repeat each row for every `day` since the epoch that lies within `margin` of its span."""
+
+    def day(column: str, shift: timedelta) -> Column:
+        return period_index(F.timestamp_micros(F.unix_micros(column) + micros(shift)), DAY)
+
+    days = F.sequence(day("started_at", -margin), day("ended_at", margin))
+    return spans.withColumn("day", F.explode(days))
+
+
 class BurstStream(MergingJob):
     """Keeps each story's bursts of discussion current, merging those that a late comment joins.
 
-    A session window would drop late comments or withhold open bursts. Instead a story's bursts are
-    recomputed from the first one that a new comment can touch.
+    A session window would drop late comments or withhold open bursts. Instead a batch recomputes
+    the bursts of the stories and days that it touches, and reads the comments of those days alone.
     """
 
     name = "discussion_bursts"
@@ -165,18 +181,27 @@ class BurstStream(MergingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         comments = self.warehouse.table(BURST_COMMENTS)
-        comments.insert_new(batch, among=within_range(batch, "comment_id"))
+        arrival_days = days_in(batch, utc_date("submitted_at"))
+        comments.insert_new(batch, within_range(batch, "comment_id"), arrival_days)
+        span, place = ["story_id", "started_at", "ended_at"], ["story_id", "day"]
+        arrivals = batch.select("story_id", "submitted_at", "submitted_at").toDF(*span)
+        near = _per_day(arrivals, BURST_GAP).select(*place).distinct()
+        near, places = materialize_measured(near, F.count("*"))
+
+        def of_touched_stories(rows: DataFrame) -> DataFrame:
+            in_range = rows.where(within_range(near, "story_id"))
+            return sized_join(in_range, near.select("story_id"), places, ["story_id"], "left_semi")
+
         bursts = self.warehouse.upsert_table(BURSTS)
-        arrivals = batch.select("story_id", F.col("submitted_at").alias("since"))
-        earliest = arrivals.groupBy("story_id").agg(F.min("since").alias("since"))
-        nearby = lookup_join(bursts.read(before=batch_id), earliest, ["story_id"])
-        with cached(nearby.where(elapsed("ended_at", "since", BURST_GAP) <= 1)) as reopened:
-            starts = arrivals.union(reopened.select("story_id", "started_at"))
-            scope = starts.groupBy("story_id").agg(F.min("since").alias("since"))
-            oldest, _ = time_range(starts, "since") or (None, None)
-            in_reach = time_slice(comments.read(), "submitted_at", oldest)
-            affected = lookup_join(in_reach, scope, ["story_id"])
-            rebuilt = discussion_bursts(affected.where(F.col("submitted_at") >= F.col("since")))
+        stored = _per_day(bursts.read(batch_id, of_touched_stories))
+        with cached(stored.join(near, place, "left_semi").select(*span).distinct()) as reopened:
+            bounds = F.min("started_at").alias("since"), F.max("ended_at").alias("until")
+            scope = _per_day(arrivals.union(reopened)).groupBy(*place).agg(*bounds)
+            scope, places = materialize_measured(scope, F.count("*"))
+            in_reach = comments.added_on(days_in(scope, F.date_from_unix_date("day")))
+            dated = in_reach.withColumn("day", period_index("submitted_at", DAY))
+            affected = sized_join(dated, scope, places, place)
+            rebuilt = discussion_bursts(affected.where("submitted_at BETWEEN since AND until"))
             bursts.upsert(rebuilt, batch_id, retracted=reopened)
 
     def result(self) -> DataFrame:

@@ -12,11 +12,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from storytide.operators.relational import union_all
 from storytide.schemas import Layout
+from storytide.sources import files
 from storytide.sources.inbox import Inbox
 from storytide.sources.warehouse import Warehouse
 
 POLL_INTERVAL = timedelta(minutes=30)
 
+# The portions of Spark's micro-batch n are numbered from n times this.
+BATCH_ID_STRIDE = 10**6
+
 
 class StreamJob(ABC):
     """A stream from an inbox to tables in a warehouse, with its progress saved there too."""
@@ -24,7 +28,7 @@ class StreamJob(ABC):
     name: ClassVar[str]
 
     # The tables that the job reads, each with the column in whose order its rows are produced.
-    # Spark cannot prune the columns of a micro-batch that it hands over, so list only those needed.
+    # A replay copies every column that is listed here, so list only those needed.
     inputs: ClassVar[dict[Layout, str]]
 
     # A column whose equal values must arrive in one delivery, if the job needs that.
@@ -76,18 +80,20 @@ class AppendingJob(StreamJob):
 
 
 class MergingJob(StreamJob):
-    """A job that merges each micro-batch into stored tables.
+    """A job that merges what arrives into stored tables, in batches of bounded size.
 
-    Spark hands a micro-batch over again if the job stopped before committing it, so `apply` must
-    leave the same tables however much of an earlier attempt was written.
+    Spark's own limits on a micro-batch count files and would split a delivery. So a micro-batch
+    takes all that is new, and is applied in the inbox's portions. Spark hands it over again if the
+    job stopped before committing it, so `apply` must leave the same tables however much of an
+    earlier attempt was written.
     """
 
     def stream(self) -> DataFrame:
-        """All inputs as one stream, which `rows_of` takes apart again."""
-        return union_all(
-            self.inbox.stream(layout).withColumn("_input", F.lit(layout.name))
-            for layout in self.inputs
-        )
+        return union_all(self.inbox.announcements(layout) for layout in self.inputs)
+
+    def _tagged(self, layout: Layout, paths: dict[str, list[str]]) -> DataFrame:
+        rows = self.inbox.read_files(layout, paths.get(layout.name, []))
+        return rows.withColumn("_input", F.lit(layout.name))
 
     @staticmethod
     def rows_of(layout: Layout, batch: DataFrame) -> DataFrame:
@@ -95,8 +101,19 @@ class MergingJob(StreamJob):
         return batch.where(F.col("_input") == layout.name).select(*layout.columns)
 
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.foreachBatch(self.apply)
+        return writer.foreachBatch(self._apply_in_portions)
+
+    def _apply_in_portions(self, announced: DataFrame, micro_batch: int) -> None:
+        portions = list(self.inbox.portions(announced))
+        for batch_id, paths in enumerate(portions, micro_batch * BATCH_ID_STRIDE):
+            receipt = f"{self.warehouse.root}/progress/{self.name}-portions/{batch_id}"
+            if files.exists(self.spark, receipt):
+                continue
+            self.apply(union_all(self._tagged(layout, paths) for layout in self.inputs), batch_id)
+            # Spark's own commit is the receipt for the last portion.
+            if paths is not portions[-1]:
+                files.make_folder(self.spark, receipt)
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the job's tables up to date with one micro-batch."""
+        """Bring the job's tables up to date with one batch, whose inputs `rows_of` takes apart."""

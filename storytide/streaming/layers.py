@@ -5,64 +5,117 @@ Their keys never expire, so the tables themselves are the state and executors ke
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storytide.operators.capture import crawl_requests, to_bronze
-from storytide.operators.relational import within_values
-from storytide.operators.responses import LISTING_REQUEST, drop_redeliveries
+from storytide.operators.capture import (
+    STORIES_PER_LISTING,
+    item_requests,
+    listing_requests,
+    missing_listings,
+    to_bronze,
+)
+from storytide.operators.relational import union_all
+from storytide.operators.responses import (
+    ITEM_REQUEST,
+    LISTING_REQUEST,
+    decode_listings,
+    drop_redeliveries,
+    first_listings,
+    listing_entries,
+)
+from storytide.operators.skew import lookup_join
 from storytide.operators.timeline import polls_of, timelines
 from storytide.plans.promotion import promote
-from storytide.plans.refresh import capture_and_refresh, rankings, refresh_all
+from storytide.plans.rankings import rankings
+from storytide.plans.refresh import capture_and_refresh, refresh_all
 from storytide.schemas import (
     ARRIVAL_ORDER,
     BRONZE,
     COMMENTS,
+    FAILED_REQUESTS,
     ITEM_RESPONSES,
     LISTING_RESPONSES,
     POLLS,
+    Layout,
 )
-from storytide.session import concurrently
+from storytide.session import cached, concurrently, materialize
+from storytide.sources.calendar import PollPage
 from storytide.streaming.job import MergingJob
 from storytide.streaming.replay import replay_dataset
 
 # A crawl's rows cannot be numbered while some are outstanding, so they keep their position in it.
 STREAMED_BRONZE = BRONZE.extended("listing string, rank int, kid_position int")
 
+LANDED_LISTINGS = replace(LISTING_RESPONSES, dated_by="polled_at")
+LANDED_ITEMS = replace(ITEM_RESPONSES, dated_by="fetched_at")
+OPEN_REQUESTS = replace(
+    FAILED_REQUESTS.extended("rank int, story_id bigint"), name="open_requests", dated_by=None
+)
+
 
 class CaptureStream(MergingJob):
     """Matches listing and item responses, whichever lands first, and appends the items to bronze.
 
-    Only a request's first response counts, so a crawl can only gain rows. Each micro-batch replays
-    the crawls of the polls that it touches and adds the rows that are new.
+    Only a request's first response counts, so a crawl can only gain rows. Requests without a
+    response are carried over. A batch resolves only the stories of its own listings, and those for
+    which it answers an open request.
     """
 
     name = "capture"
     inputs = {LISTING_RESPONSES: "response_id", ITEM_RESPONSES: "response_id"}
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = within_values(batch, "poll_id")
-        tables = [self.warehouse.table(layout) for layout in self.inputs]
-        concurrently(
-            self.spark,
-            {
-                table.layout.name: partial(
-                    table.insert_new, drop_redeliveries(self.rows_of(table.layout, batch)), touched
-                )
-                for table in tables
-            },
-        )
-        with crawl_requests(*(table.read().where(touched) for table in tables)) as requests:
-            items = to_bronze(requests, consecutive=False)
-            # A response that is missing now may still arrive.
-            failed = requests.where(F.col("reason") != "missing")
-            writes = {
-                "bronze": partial(self.warehouse.table(STREAMED_BRONZE).insert_new, items, touched),
-                "failures": partial(self.warehouse.failed_requests.insert_new, failed, touched),
-            }
-            concurrently(self.spark, writes)
+        pages = self.warehouse.calendar.enter(batch, "polled_at", "fetched_at")
+        if progress := [self._advance(page, batch, batch_id) for page in pages]:
+            answered, requests = map(union_all, zip(*progress, strict=True))
+            still_open = requests.where(F.col("reason") == "missing")
+            self.warehouse.upsert_table(OPEN_REQUESTS).upsert(still_open, batch_id, answered)
+
+    def _land(self, page: PollPage, layout: Layout, batch: DataFrame) -> DataFrame:
+        """Store the batch's responses of one kind, and return all that the polls now have."""
+        table = self.warehouse.table(layout)
+        page.insert_new(table, drop_redeliveries(self.rows_of(layout, batch)))
+        return page.added(table)
+
+    def _advance(
+        self, page: PollPage, batch: DataFrame, batch_id: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """Take a page's crawls forward. Returns the open requests answered, and all those made."""
+        kinds = (LANDED_LISTINGS, LANDED_ITEMS)
+        landing = {layout.name: partial(self._land, page, layout, batch) for layout in kinds}
+        listings, items = concurrently(self.spark, landing).values()
+        new_listings, new_items = (self.rows_of(layout, batch) for layout in kinds)
+
+        carried = self.warehouse.upsert_table(OPEN_REQUESTS)
+        waiting = carried.read(batch_id, lambda rows: rows.where(page.holds()))
+        arrived = new_items.select(*ITEM_REQUEST).distinct()
+        answered = lookup_join(waiting, arrived, ITEM_REQUEST, "left_semi")
+        opening = first_listings(listings).join(new_listings, "response_id", "left_semi")
+        with cached(decode_listings(opening)) as opened:
+            listed = listing_entries(opened, STORIES_PER_LISTING)
+            entries = materialize(listed.union(answered.select(*listed.columns)).distinct())
+            made = [listing_requests(opened), item_requests(entries, items)]
+            requests = materialize(union_all(made))
+
+        failed = requests.where(F.col("reason") != "missing")
+        bronze = self.warehouse.table(STREAMED_BRONZE)
+        writes = {
+            "bronze": partial(page.insert_new, bronze, to_bronze(requests, consecutive=False)),
+            "failures": partial(page.insert_new, self.warehouse.failed_requests, failed),
+        }
+        concurrently(self.spark, writes)
+        return answered, requests
+
+    def close(self) -> None:
+        """Record the requests that never got a response."""
+        items = self.warehouse.upsert_table(OPEN_REQUESTS).read()
+        listings = missing_listings(self.warehouse.table(LANDED_LISTINGS).read())
+        with cached(union_all([items, listings])) as missing:
+            self.warehouse.calendar.insert_new(self.warehouse.failed_requests, missing)
 
     def result(self) -> DataFrame:
         position = (*LISTING_REQUEST, "rank", "kid_position")
@@ -128,12 +181,12 @@ class CycleStream(MergingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         landed = self.warehouse.seed
-        nearby = landed.listing_responses.where(within_values(batch, "poll_id"))
-        for timeline in timelines(polls_of(nearby).join(batch, "poll_id", "left_semi")):
-            capture_and_refresh(self.warehouse, landed, timeline)
+        for announced in timelines(polls_of(batch)):
+            for timeline in timelines(polls_of(landed.listing_responses.where(announced.holds()))):
+                capture_and_refresh(self.warehouse, landed, timeline)
 
     def result(self) -> DataFrame:
-        return rankings(self.warehouse, among=F.lit(True))
+        return rankings(self.warehouse, among=F.lit(True)).drop("trend_direction")
 
 
 def run_stream_capture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ deliveries afterwards.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -20,6 +21,8 @@ from storytide.sources.inbox import Inbox
 from storytide.sources.warehouse import Warehouse
 from storytide.streaming.job import StreamJob
 
+ROWS_PER_DELIVERY = 100_000_000
+
 
 def with_delivery(job: StreamJob, data: Dataset, layout: Layout, count: int) -> DataFrame:
     """One of a job's stored inputs, numbered by `delivery` from 0 in the order that it expects.
@@ -40,11 +43,14 @@ def with_delivery(job: StreamJob, data: Dataset, layout: Layout, count: int) ->
     return placed.select(*rows.columns, (bucket - 1).alias("delivery"))
 
 
-def replay(job: StreamJob, data: Dataset, deliveries: int = 2) -> None:
+def replay(job: StreamJob, data: Dataset, deliveries: int | None = None) -> None:
     """Feed stored tables to a job, which is started for each delivery and stopped after it.
 
-    Use enough deliveries to keep each one the size of a comfortable micro-batch.
+    Unless their number is given, there are at least two deliveries, and enough for the tables.
     """
+    if deliveries is None:
+        rows = sum(data.read(layout).count() for layout in job.inputs)
+        deliveries = max(2, math.ceil(rows / ROWS_PER_DELIVERY))
 
     def prepare(layout: Layout) -> Callable[[int], None]:
         return job.inbox.prepare(layout, with_delivery(job, data, layout, deliveries))

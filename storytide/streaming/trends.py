@@ -91,15 +91,11 @@ class ScoreAlertStream(MergingJob):
     name = "score_alerts"
     inputs = {SNAPSHOTS.only("story_id", *POLL_ORDER, "score", "title"): "polled_at"}
 
-    def stream(self) -> DataFrame:
-        notable = super().stream().where(F.col("score") >= min(SCORE_THRESHOLDS))
-        tested = notable.withColumn("threshold", F.explode(F.lit(list(SCORE_THRESHOLDS))))
-        reached = tested.where(F.col("score") >= F.col("threshold"))
-        return reached.select(*SCORE_ALERTS.columns, "poll_id")
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        first = first_per_key(batch, SCORE_ALERTS.key, POLL_ORDER)
-        self.warehouse.table(SCORE_ALERTS).insert_new(first, among=within_range(batch, "story_id"))
+        notable = batch.where(F.col("score") >= min(SCORE_THRESHOLDS))
+        tested = notable.withColumn("threshold", F.explode(F.lit(list(SCORE_THRESHOLDS))))
+        first = first_per_key(tested.where("score >= threshold"), SCORE_ALERTS.key, POLL_ORDER)
+        self.warehouse.table(SCORE_ALERTS).insert_new(first, within_range(notable, "story_id"))
 
     def result(self) -> DataFrame:
         return self.warehouse.table(SCORE_ALERTS).read()

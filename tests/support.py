@@ -5,7 +5,8 @@ from __future__ import annotations
 import io
 import json
 import re
-from collections.abc import Iterable, Iterator, Mapping
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -14,11 +15,14 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from storytide import catalog, schemas
 from storytide.schemas import Layout
 from storytide.session import local_frame
+from storytide.sources.tables import Table
 
 NOW = datetime(2026, 8, 20, 12, tzinfo=timezone.utc)
 
@@ -32,6 +36,10 @@ INPUTS = (
     schemas.COMMENTS,
 )
 
+CAPTURED_COLUMNS = (
+    "poll_id feed_id seq entity_type entity_id source_listing polled_at raw_json".split()
+)
+
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -39,6 +47,8 @@ ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
+_PRINTING = threading.Lock()
+
 
 def ago(**span: float) -> datetime:
     return NOW - timedelta(**span)
@@ -113,11 +123,40 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
+    with _PRINTING, redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
 
 
+class Plans(list[str]):
+    """Physical plans, as text."""
+
+    def mention(self, *names: str) -> bool:
+        """Whether the name of any operator in any of the plans contains one of `names`."""
+        assert self, "no plan was recorded"
+        operators = re.findall(r"^\(\d+\) (\w+)", "\n".join(self), re.MULTILINE)
+        return any(name in operator for operator in operators for name in names)
+
+
+@contextmanager
+def recorded_plans() -> Iterator[Plans]:
+    """The plan of every frame that the block writes or fetches, intermediate tables included."""
+    plans, frame_type = Plans(), ClassicDataFrame
+
+    def recording(action: Callable) -> Callable:
+        def record_and_act(rows: DataFrame):
+            plans.append(physical_plan(rows))
+            return action(rows)
+
+        return record_and_act
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+        for name in ("collect", "toArrow"):
+            patch.setattr(frame_type, name, recording(getattr(frame_type, name)))
+        yield plans
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with timestamps in UTC and nulls first."""
     records = rows.select(*columns or rows.columns).toArrow().to_pylist()
@@ -141,6 +180,13 @@ def write_dataset(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def spoil_files(table: Table, before: datetime) -> None:
+    """Deliberately corrupt a dated table's files of earlier days, so that opening one fails."""
+    for file in Path(table.path).glob("*/*.parquet"):
+        if file.parent.name.partition("=")[2] < before.date().isoformat():
+            file.write_bytes(b"not Parquet")
+
+
 def evaluate_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

@@ -7,10 +7,10 @@ import pytest
 
 from storytide import catalog
 from storytide.cli import main
-from storytide.schemas import BRONZE
+from storytide.schemas import BRONZE, DOMAIN_STATS
 from storytide.sources.dataset import Dataset
 from storytide.sources.inbox import Inbox
-from tests.support import NOW, ago, assert_matches_definition, raw, write_dataset
+from tests.support import NOW, ago, assert_matches_definition, frame, raw, write_dataset
 
 
 def test_list_describes_every_job(capsys):
@@ -65,3 +65,15 @@ def test_a_time_without_a_zone_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["publish", "warehouse", "--since", "2026-08-20T12:00"])
     assert "with a zone" in capsys.readouterr().err
+
+
+def test_top_shows_the_trend_that_a_domain_had_at_an_earlier_poll(spark, warehouse, capsys):
+    stats = [
+        {"domain": "a.test", "poll_id": label[0], "story_count": 1, "trend_direction": label}
+        | {"computed_at": ago(days=days)}
+        for label, days in (("falling", 2), ("rising", 0))
+    ]
+    warehouse.domains.append(frame(spark, DOMAIN_STATS, stats))
+    for options, labels in (("", ["rising"]), ("--poll f", ["falling"]), ("--poll x", [])):
+        main(["top", warehouse.root, *options.split()])
+        assert re.findall("rising|falling", capsys.readouterr().out) == labels

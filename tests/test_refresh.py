@@ -9,12 +9,15 @@ from storytide.plans.refresh import (
     refresh_next,
     resume_refresh,
     run_strict_refresh,
+    step_outcomes,
 )
 from storytide.schemas import BRONZE
 from storytide.sources.dataset import Dataset
+from storytide.sources.tables import Table
 from storytide.sources.warehouse import Warehouse
 from tests.crashes import crash_after_writing
 from tests.support import (
+    CAPTURED_COLUMNS,
     NOW,
     ago,
     assert_matches_definition,
@@ -40,6 +43,8 @@ def test_a_stopped_cycle_is_completed_and_a_rerun_adds_nothing(spark, small_samp
         tables = (*warehouse.derived_tables, warehouse.bronze)
         sizes.append([table.read().count() for table in tables])
     assert sizes[0] == sizes[1]
+    captured = warehouse.bronze.read().select(*CAPTURED_COLUMNS)
+    assert_matches_definition(captured, "capture_to_bronze", small_sample_dir)
     log = warehouse.refresh_log.read()
     assert list(log.agg(*(F.sum(name) for name in log.columns[3:])).first()) == sizes[0][:5]
 
@@ -53,6 +58,8 @@ def test_resuming_twice_ends_in_the_same_tables(spark, awkward_dir):
     sizes = dict(tuples(resume_refresh(warehouse, data.bronze), "table_name", "rows_after"))
     uninterrupted = defined_rows("resume_refresh", awkward_dir)
     assert sizes == {row["table_name"]: row["rows_after"] for row in uninterrupted}
+    logged = tuples(warehouse.refresh_log.read(), "poll_id", "keyword_rows")
+    assert logged == [(uninterrupted[0]["poll_id"], sizes["trending_keywords"])]
 
 
 def test_the_next_refresh_finishes_a_poll_that_stopped_after_its_snapshots(spark, awkward_dir):
@@ -110,3 +117,34 @@ def test_a_failed_crawl_of_a_strict_cycle_stays_in_bronze(spark, tmp_path, wareh
     rankings = poll_cycle(spark, landed, warehouse.root, strict=True)
     assert tuples(rankings, "entry") == [("complete",)]
     assert warehouse.bronze.read().count() == 5
+
+
+def test_real_errors_are_recorded_and_end_only_their_own_polls(spark, warehouse, monkeypatch):
+    story = {"title": "comet", "time": TIME}
+    rows = [raw(n, "story", 1, story, poll_id=f"p{n}", polled_at=ago(hours=-n)) for n in range(4)]
+    unreadable = F.when(F.col("poll_id") == "p1", F.raise_error(F.lit("lost block")))
+    bronze = frame(spark, BRONZE, rows).checkpoint()
+    append = Table.append
+
+    def append_with_overflow(table, rows):
+        if table == warehouse.keywords:
+            count = F.when(F.col("poll_id") == "p2", 2**31).otherwise(F.col("recent_count"))
+            rows = rows.withColumn("recent_count", count)
+        return append(table, rows)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "append", append_with_overflow)
+        refresh_all(warehouse, bronze.withColumn("raw_json", F.coalesce(unreadable, "raw_json")))
+    refresh_all(warehouse, bronze)
+
+    failures = tuples(warehouse.failed_steps.read())
+    assert [row[:2] for row in failures] == [("p1", "validation"), ("p2", "trending_keywords")]
+    assert "lost block" in failures[0][2] and "OVERFLOW" in failures[1][2]
+    assert tuples(warehouse.snapshots.read(), "poll_id") == [("p0",), ("p2",), ("p3",)]
+    outcomes = step_outcomes(warehouse).where("step = 'trending_keywords'")
+    assert tuples(outcomes, "poll_id", "outcome", "rows_added") == [
+        ("p0", "done", 1),
+        ("p1", "skipped", 0),
+        ("p2", "failed", 0),
+        ("p3", "done", 1),
+    ]

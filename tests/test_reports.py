@@ -26,8 +26,11 @@ def test_the_index_counts_a_very_long_text_to_its_last_word(spark, warehouse):
 def test_a_request_counts_by_its_first_response_and_is_recovered_by_a_later_one(spark):
     answers = [(1, 200), (1, 500), (2, 429), (2, 200), (3, None), (3, 503), (4, 404)]
     rows = [item_response(n, item, "{}", status=status) for n, (item, status) in enumerate(answers)]
+    # These bodies are deliberately broken.
+    broken = [(5, '{"id": 5, "te'), (3, "<html>"), (6, ""), (6, "null")]
+    rows += [item_response(n, item, body) for n, (item, body) in enumerate(broken, 10)]
     health = fetch_health(frame(spark, ITEM_RESPONSES, rows * 2))
-    assert tuples(health) == [("p1", NOW, 0.0, 4, 1, 1, 1, 1)]
+    assert tuples(health) == [("p1", NOW, 0.0, 6, 1, 1, 1, 2, 2)]
 
 
 def test_a_comment_is_late_for_the_polls_between_its_posting_and_its_discovery(spark):
@@ -42,15 +45,17 @@ def test_a_comment_is_late_for_the_polls_between_its_posting_and_its_discovery(s
     ]
 
 
-def test_a_surge_ends_when_its_uses_age_and_needs_a_week_of_history(spark, warehouse):
+def test_a_surge_ends_when_its_uses_age_and_may_be_early_or_small(spark, warehouse):
     history = history_of(spark, ago(days=9), ago(hours=30), ago(hours=29), NOW)
     uses = {ago(days=9): "early " * 50, ago(hours=30): "comet " * 12, NOW: "tail " * 12}
     uses[ago(hours=29)] = "comet " * 12 + "rare " * 9
     rows = [comment(n, text, at) for n, (at, text) in enumerate(uses.items())]
     surges = keyword_surges(history, frame(spark, COMMENTS, rows), warehouse.stopwords.read())
     assert tuples(surges) == [
-        ("comet", ago(hours=30), ago(hours=29), 2, 1.0, ago(hours=29), False),
-        ("tail", NOW, NOW, 1, 0.5, NOW, True),
+        ("comet", ago(hours=30), ago(hours=29), 2, 1.0, ago(hours=29), 24, False, False),
+        ("early", ago(days=9), ago(days=9), 1, 50 / 24, ago(days=9), 50, False, True),
+        ("rare", ago(hours=29), ago(hours=29), 1, 9 / 24, ago(hours=29), 9, False, False),
+        ("tail", NOW, NOW, 1, 0.5, NOW, 12, True, False),
     ]
 
 

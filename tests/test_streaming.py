@@ -6,9 +6,10 @@ from datetime import timedelta
 from itertools import pairwise
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from storytide.schemas import BRONZE, COMMENTS, POLLS, SNAPSHOTS
+from storytide.schemas import BRONZE, COMMENTS, ITEM_RESPONSES, LISTING_RESPONSES, POLLS, SNAPSHOTS
 from storytide.sources.dataset import Dataset
 from storytide.sources.inbox import Inbox
 from storytide.sources.warehouse import Warehouse
@@ -16,6 +17,7 @@ from storytide.streaming import comments, layers, trends
 from storytide.streaming.replay import replay, with_delivery
 from tests.crashes import crash_after_writing
 from tests.support import (
+    CAPTURED_COLUMNS,
     NOW,
     ago,
     assert_matches_definition,
@@ -27,6 +29,7 @@ from tests.support import (
     raw,
     settings,
     snapshot,
+    spoil_files,
     tuples,
     write_dataset,
 )
@@ -46,9 +49,9 @@ def data(spark, awkward_dir):
 
 @pytest.fixture
 def new_job(spark, tmp_path):
-    def create(job_type, seed=None):
+    def create(job_type, seed=None, **inbox_options):
         warehouse = Warehouse(spark, str(tmp_path / "warehouse"), seed)
-        return job_type(Inbox(spark, str(tmp_path / "inbox")), warehouse)
+        return job_type(Inbox(spark, str(tmp_path / "in box"), **inbox_options), warehouse)
 
     return create
 
@@ -210,3 +213,88 @@ def test_a_running_stream_picks_up_new_deliveries(spark, new_job):
     finally:
         query.stop()
     assert tuples(job.result(), "threshold", "score") == [(50, 120), (100, 120)]
+
+
+@pytest.mark.parametrize(
+    ("name", "job_type"),
+    [("stream_capture", layers.CaptureStream), ("stream_discussion_bursts", comments.BurstStream)],
+)
+def test_ten_deliveries_give_the_same_rows(new_job, data, name, job_type):
+    job = new_job(job_type)
+    replay(job, data, 10)
+    assert_matches_definition(job.result(), name, data.folder)
+
+
+def test_a_backlog_is_applied_in_portions_of_whole_deliveries_and_each_only_once(new_job, data):
+    job, applied = new_job(comments.KeywordCountStream, data, portion_bytes=1), []
+    [layout], apply = job.inputs, job.apply
+    deliveries = [data.read(layout).where(f"pmod(comment_id, 3) = {n}") for n in range(3)]
+    for rows in deliveries:
+        job.inbox.deliver(layout, rows.repartition(2))
+
+    def apply_and_stop_once(batch, batch_id):
+        apply(batch, batch_id)
+        applied.append(tuples(batch, "comment_id"))
+        if len(applied) == 2:
+            raise InterruptedError("stopped for the test")
+
+    job.apply = apply_and_stop_once
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        job.catch_up()
+    job.catch_up()
+    assert applied == [tuples(deliveries[n], "comment_id") for n in (0, 1, 1, 2)]
+    assert_matches_definition(job.result(), "stream_keyword_counts", data.folder)
+
+
+def test_a_crashed_cycle_leaves_the_bronze_of_a_clean_run(spark, new_job, small_sample_dir):
+    landed = Dataset(spark, small_sample_dir)
+    job = new_job(layers.CycleStream, landed)
+    job.inbox.deliver(POLLS, landed.polls)
+    with crash_after_writing("story_snapshots"):
+        job.catch_up()
+    job.catch_up()
+    assert_matches_definition(job.result(), "stream_poll_cycle", small_sample_dir)
+    captured = job.warehouse.bronze.read().select(*CAPTURED_COLUMNS)
+    assert_matches_definition(captured, "capture_to_bronze", small_sample_dir)
+
+
+def test_capture_resolves_only_the_stories_that_a_batch_answers(spark, new_job, monkeypatch):
+    job, resolved, item_requests = new_job(layers.CaptureStream), [], layers.item_requests
+
+    def watched(entries, items):
+        resolved.append([story_id for (story_id,) in tuples(entries, "story_id")])
+        return item_requests(entries, items)
+
+    monkeypatch.setattr(layers, "item_requests", watched)
+    listings = [listing_response(n, name, [n]) for n, name in enumerate(["Top", "New", "Ask"], 1)]
+    job.inbox.deliver(LISTING_RESPONSES, frame(spark, LISTING_RESPONSES, listings))
+    for items in ([{"id": 1}, {"id": 2, "kids": [4, 5]}], [{"id": 4}]):
+        rows = [item_response(item["id"], item["id"], item) for item in items]
+        job.inbox.deliver(ITEM_RESPONSES, frame(spark, ITEM_RESPONSES, rows))
+        job.catch_up()
+    job.close()
+    assert resolved == [[1, 2, 3], [2]]
+    assert tuples(job.result(), "entity_id") == [(1,), (2,), (4,)]
+    missing = tuples(job.warehouse.failed_requests.read(), "listing", "item_id", "reason")
+    assert missing == [("ask", 3, "missing"), ("new", 5, "missing"), ("show", None, "missing")]
+
+
+def test_a_batch_of_comments_reads_only_the_days_that_it_touches(spark, new_job):
+    job, midnight = new_job(comments.BurstStream), ago(hours=12)
+    history = [comment(days, at=ago(days=days)) for days in (5, 10, 15)]
+    evening = comment(1, at=midnight - timedelta(minutes=20))
+    for rows in ([*history, evening], [comment(2, at=midnight), comment(3, at=ago(days=20))]):
+        job.inbox.deliver(COMMENTS, frame(spark, COMMENTS, rows))
+        job.catch_up()
+        spoil_files(job.warehouse.table(comments.BURST_COMMENTS), before=ago(days=1))
+    assert tuples(job.result(), "comment_count") == [(1,)] * 4 + [(2,)]
+
+
+def test_repeats_of_a_pinned_comment_never_reach_the_state(spark, new_job):
+    job = new_job(comments.RecentCommentStream)
+    rows = [raw(n, "comment", 7, {"parent": 1, "time": 0}) for n in range(500)]
+    job.inbox.deliver(BRONZE, frame(spark, BRONZE, rows).coalesce(1))
+    query = job.start(every=None)
+    query.awaitTermination()
+    [state] = query.recentProgress[0].stateOperators
+    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (1, 0)

@@ -3,8 +3,9 @@
 import pytest
 
 from storytide import catalog
-from storytide.operators.skew import HOT_KEY_ROWS_SETTING
-from tests.support import assert_matches_definition, physical_plan, settings, write_dataset
+from storytide.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
+from storytide.session import materialize
+from tests.support import assert_matches_definition, recorded_plans, settings, write_dataset
 
 DEFINED = [name for name in catalog.jobs() if catalog.has_sql_definition(name)]
 
@@ -17,8 +18,11 @@ UNFAVOURABLE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "3",
     HOT_KEY_ROWS_SETTING: "4",
+    BROADCAST_ROWS_SETTING: "8",
 }
 
+UNWANTED = ("Cartesian", "NestedLoop", "EvalPython", "InPandas", "InArrow")
+
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_a_sample_feed(spark, small_sample_dir, name):
@@ -28,11 +32,15 @@ def test_on_a_sample_feed(spark, small_sample_dir, name):
 
 @pytest.mark.parametrize("name", BATCH)
 def test_on_edge_cases_with_unfavourable_settings(spark, awkward_dir, name):
-    with settings(spark, UNFAVOURABLE):
-        result = catalog.jobs()[name](spark, awkward_dir)
-        plan = physical_plan(result)
-        assert_matches_definition(result, name, awkward_dir)
-    assert not any(node in plan for node in ("Cartesian", "NestedLoop", "EvalPython", "InPandas"))
+    with settings(spark, UNFAVOURABLE), recorded_plans() as plans:
+        assert_matches_definition(catalog.jobs()[name](spark, awkward_dir), name, awkward_dir)
+    assert not plans.mention(*UNWANTED)
+
+
+def test_a_cross_join_is_noticed_behind_a_stored_table(spark):
+    with recorded_plans() as plans:
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other"))).toArrow()
+    assert plans.mention(*UNWANTED)
 
 
 @pytest.mark.parametrize(

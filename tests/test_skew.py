@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from storytide.operators import sequences
 from storytide.operators.skew import (
+    BROADCAST_ROWS_SETTING,
     HOT_KEY_ROWS_SETTING,
     lookup_join,
     repeated_join,
@@ -58,6 +59,17 @@ def test_no_task_gets_most_of_a_hot_key(spark, join):
     assert sum(sizes.values()) == 90_000 and max(sizes.values()) < 36_000
 
 
+@pytest.mark.parametrize("broadcast_rows", ["2000", "0"], ids=["broadcast", "shuffled"])
+def test_each_of_over_a_thousand_hot_keys_is_split(spark, broadcast_rows):
+    rows = spark.range(1200 * 101).selectExpr("id % 1200 AS key", "id")
+    lookup = spark.range(1200).selectExpr("id AS key", "-id AS found")
+    with settings(spark, SHUFFLED_JOINS | {BROADCAST_ROWS_SETTING: broadcast_rows}):
+        joined = salted_join(rows, lookup, ["key"]).withColumn("task", F.spark_partition_id())
+        placed = joined.where("found = -key").groupBy("key")
+        spread = tuples(placed.agg(F.count("*"), F.count_distinct("task")))
+    assert len(spread) == 1200 and all(count == 101 and tasks > 3 for _, count, tasks in spread)
+
+
 def test_adaptive_execution_splits_a_join_to_an_aggregate(spark):
     key = F.greatest("id", F.lit(15_000))
     rows = spark.range(0, 30_000, numPartitions=8).withColumn("key", key)

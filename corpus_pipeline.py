@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns of `documents`. Every result is written as Parquet before
-the next stage reads it, so a lost executor never costs more than part of one stage.
+tables. All but the last return the columns of `documents`. Every result is written as Parquet
+before the next stage reads it, so a lost executor never costs more than part of one stage.
 
 Nulls, empty and long texts, repeated rows and empty tables are treated as each operator describes.
 Columns beyond those of `documents` pass through, whatever their names.

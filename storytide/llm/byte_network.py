@@ -69,8 +69,10 @@ class ByteNetwork(NamedTuple):
         pooled = self._responses(chunks).max(axis=0) + self.filter_bias
         return self._activations(pooled) @ self.output + self.output_bias
 
-    def gradients(self, examples: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> ByteNetwork:
-        """The gradients of the weighted cross-entropy. `examples` is by document, chunk and byte."""
+    def gradients(
+        self, examples: np.ndarray, labels: np.ndarray, weights: np.ndarray
+    ) -> ByteNetwork:
+        """The weighted cross-entropy's gradients. `examples` is by document, chunk and byte."""
         documents, per_document, size = examples.shape
         chunks = examples.reshape(-1, size)
         responses = self._responses(chunks)

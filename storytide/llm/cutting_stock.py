@@ -2,8 +2,8 @@
 
 A pattern says how many items of each size share one bin. The linear program covers a histogram of
 sizes with as few bins as possible. It starts from a few patterns, and a knapsack over its dual
-prices supplies the pattern that improves it most. The work depends on the capacity alone, and not on
-the number of items.
+prices supplies the pattern that improves it most. The work depends on the capacity alone, and not
+on the number of items.
 """
 
 from __future__ import annotations

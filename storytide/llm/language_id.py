@@ -21,8 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storytide.llm.tasks import map_texts, ship_package, text_slices
+from storytide.llm.tasks import map_texts, text_slices
 from storytide.llm.texts import PAD, Chunks, bounds_of, byte_set, flat_bytes
+from storytide.session import ship_package
 
 UNDETERMINED = "und"
 
@@ -168,7 +169,7 @@ class _Evidence:
 
 
 def _select(evidence: _Evidence, unrestricted: np.ndarray, penalty: float) -> np.ndarray:
-    """Admit each text's languages in turn for as long as they pay their price; return the shares."""
+    """Admit each text's languages in turn while they pay their price; return the shares."""
     ranks = np.argsort(np.argsort(-unrestricted, axis=0, kind="stable"), axis=0)
     price = penalty * np.log(evidence.counts * SEGMENT_BYTES)
     shares, best = evidence.fit(ranks == 0, steps=0)

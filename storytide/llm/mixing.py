@@ -2,9 +2,9 @@
 
 Each source's documents are shuffled, laid end to end once per epoch, and cut into blocks of equal
 size. Slot n of the mix goes to the source whose interval of the cumulative weights holds the
-fractional part of n times the golden ratio. These points are so even that a source's number of slots
-in any stretch is off by only the logarithm of its length, where random draws would be off by the
-square root. A source's r-th slot then gets its r-th block.
+fractional part of n times the golden ratio. These points are so even that a source's number of
+slots in any stretch is off by only the logarithm of its length, where random draws would be off by
+the square root. A source's r-th slot then gets its r-th block.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storytide.llm.ordering import with_position, with_shuffled_position
-from storytide.llm.tasks import quoted, ship_package
+from storytide.llm.tasks import quoted
 from storytide.llm.texts import WORD
 from storytide.operators.relational import union_all
-from storytide.session import local_frame, materialize
+from storytide.session import local_frame, materialize, ship_package
 
 # The fractional part of the golden ratio in units of 2^-64, so that slots of any size map exactly.
 GOLDEN_STEP = 0x9E3779B97F4A7C15
@@ -95,9 +95,9 @@ def mix_sources(
     """Mix `docs` by `source` into as many words as they have. Equal arguments give equal mixes.
 
     `weights` maps sources to weights, or makes that map from the sources in code point order, null
-    last. A source without a positive weight is left out. Each source gives its target to the nearest
-    word, so one of its documents may be taken in part, and none is taken over `max_epochs` times.
-    Weights are a setting with one entry per source, so more than `max_sources` is an error.
+    last. A source without a positive weight is left out. Each source gives its target to the
+    nearest word, so one of its documents may be taken in part, and none is taken over `max_epochs`
+    times. Weights are a setting with one entry per source, so more than `max_sources` is an error.
 
     Null is a source like any other. A null or empty text has size 0 and gives nothing, and a long
     one spans several blocks. Rows that share `doc_id` and `source` are one document of their

@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by inner product, from balanced posting lists.
 
-The design follows Chen et al. (2021). Balanced clustering of a sample gives the centroids, which are
-the only part held in memory and are searched through a graph. Every vector is posted to its nearest
-centroid's list, and one near a boundary to several. A query reads only the lists whose centroids are
-within some ratio of its nearest, and that ratio is calibrated against an exact search.
+The design follows Chen et al. (2021). Balanced clustering of a sample gives the centroids, which
+are the only part held in memory and are searched through a graph. Every vector is posted to its
+nearest centroid's list, and one near a boundary to several. A query reads only the lists whose
+centroids are within some ratio of its nearest, and that ratio is calibrated against an exact
+search.
 
 Lists and the queries that read them meet in tiles of bounded size, so neither a dense region nor a
 popular list makes a long task.
@@ -18,21 +19,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from storytide.llm.centroid_graph import CentroidGraph, balanced_centroids
 from storytide.llm.ordering import bounded_sample
-from storytide.llm.tasks import ship_package
 from storytide.llm.texts import bounds_of, owners_of
 from storytide.operators.relational import top_per_key
-from storytide.session import materialize, materialize_measured
+from storytide.session import materialize, materialize_measured, ship_package
 
 TILE_ROWS = 1024
 
 _POINTS_AT_ONCE = 64
-_HITS = "query_id bigint, vec_id bigint, score double"
-_NO_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_HITS = StructType().add("query_id", "long").add("vec_id", "long").add("score", "double")
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -49,7 +50,7 @@ def _unit(points: np.ndarray) -> np.ndarray:
 
 
 def _lifted(vectors: np.ndarray, max_norm: float) -> np.ndarray:
-    """Put vectors on a unit sphere with one more axis, where nearer means a larger inner product."""
+    """Put vectors on a unit sphere with one more axis, where near means a large inner product."""
     scaled = vectors / max_norm
     return np.column_stack([scaled, np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))])
 
@@ -63,7 +64,7 @@ class Router:
     residents: np.ndarray
 
     def lists_to_read(self, queries: pa.Array, ratio: float, k: int) -> np.ndarray:
-        """Whether each query reads each list; all of them if the near ones cannot fill its result."""
+        """Whether each query reads each list; all, if the near ones cannot fill its result."""
         if math.isinf(ratio):
             return np.ones((len(queries), len(self.residents)), bool)
         points = np.pad(_unit(_matrix(queries, self.dimensions)), [(0, 0), (0, 1)])
@@ -74,7 +75,7 @@ class Router:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """An index for the `k` nearest. `entries` is a stored table of `vec_id`, `embedding`, `lists`."""
+    """An index for the `k` nearest. `entries` is a table of `vec_id`, `embedding`, `lists`."""
 
     router: Router
     entries: DataFrame
@@ -184,7 +185,7 @@ def search_index(index: VectorIndex, queries: DataFrame, ratio: float) -> DataFr
     def each_of(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    def tiled(side: DataFrame, row: Column, column: Column):
+    def tiled(side: DataFrame, row: Column, column: Column) -> GroupedData:
         tile = ["list", row.alias("row"), column.alias("column")]
         placed = side.join(grid, "list").select(*tile, "vec_id", "embedding")
         return placed.groupBy("list", "row", "column")
@@ -197,7 +198,7 @@ def search_index(index: VectorIndex, queries: DataFrame, ratio: float) -> DataFr
 
 def _nearest(queries: pa.Table, entries: pa.Table, k: int, dimensions: int) -> pa.Table:
     """The `k` best entries for each query."""
-    found = [_NO_HITS.empty_table()]
+    found = [to_arrow_schema(_HITS).empty_table()]
     ids, vectors = np.array(entries["vec_id"]), _matrix(entries["embedding"], dimensions)
     longest = np.linalg.norm(vectors, axis=1).max(initial=0)
     for first in range(0, len(queries) if len(entries) else 0, _POINTS_AT_ONCE):
@@ -205,14 +206,14 @@ def _nearest(queries: pa.Table, entries: pa.Table, k: int, dimensions: int) -> p
         query_ids, points = np.array(some["vec_id"]), _matrix(some["embedding"], dimensions)
         eligible = query_ids[:, None] != ids
         rough = np.where(eligible, points @ vectors.T, -np.inf)
-        # A matrix product rounds by position, so whatever comes close is scored again, pair by pair.
+        # A matrix product rounds by position, so what comes close is scored again, pair by pair.
         last = max(len(ids) - k, 0)
         margin = 1e-12 * longest * np.linalg.norm(points, axis=1)
         bar = np.partition(rough, last, axis=1)[:, last] - margin
         rows, columns = np.nonzero(eligible & (rough >= bar[:, None]))
         scores = (points[rows] * vectors[columns]).sum(axis=1)
         best = np.lexsort((ids[columns], -scores, rows))[owners_of(np.bincount(rows))[1] < k]
-        found.append(pa.table([query_ids[rows[best]], ids[columns[best]], scores[best]], _NO_HITS.names))
+        found.append(pa.table([query_ids[rows], ids[columns], scores], _HITS.names).take(best))
     return pa.concat_tables(found).combine_chunks()
 
 

@@ -27,7 +27,8 @@ def with_position(
     keys = [*group, "_stretch"]
 
     def total_before(partition: Sequence[str], by: str) -> Column:
-        so_far = Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, 0)
+        window = Window.partitionBy(*partition).orderBy(by)
+        so_far = window.rowsBetween(Window.unboundedPreceding, 0)
         return F.sum("_weight").over(so_far) - F.col("_weight")
 
     totals = keyed.groupBy(*keys).agg(F.sum("_weight").alias("_weight"))

@@ -33,7 +33,7 @@ def pack_pieces(
     content and the seed. Repeated rows each get a place, and no rows give no rows.
     """
     kept = quoted(carried(pieces.columns, ["sequence_id", "offset"]))
-    size = F.expr(f"(coalesce(length, 0L) * {length_classes} + {sequence_length - 1}) DIV {sequence_length}")
+    size = F.ceil(F.col("length").cast("bigint") * length_classes / sequence_length)
     stored = materialize(pieces.select(size.alias("size"), F.struct(*kept).alias("piece")))
     classes = F.least(F.greatest("size", F.lit(0)), F.lit(length_classes + 1))
     plan = plan_bins(dict(stored.groupBy(classes).count().collect()), length_classes)
@@ -42,14 +42,14 @@ def pack_pieces(
 
     ranked = with_shuffled_position(stored, ["size"], F.lit(1), seed)
     seated = ranked.join(seats, "size").where("position BETWEEN first_rank AND last_rank")
-    placed = seated.withColumn("sequence_id", F.expr("first_id + (position - first_rank) DIV sharing"))
+    placed = seated.selectExpr("*", "first_id + (position - first_rank) DIV sharing AS sequence_id")
     so_far = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "position")
     offset = F.sum("piece.length").over(so_far) - F.col("piece.length")
     return placed.select("piece.*", "sequence_id", offset.alias("offset"))
 
 
 def _seats(plan: Mapping[Pattern, int]) -> Iterator[tuple[int, int, int, int, int]]:
-    """For each pattern and class in it: the ranks it takes, its first sequence, and ranks per one."""
+    """Per pattern and class: the ranks it takes, its first sequence, and how many share one."""
     next_rank: Counter[int] = Counter()
     first_id = 0
     for pattern, sequences in sorted(plan.items(), reverse=True):

@@ -52,9 +52,7 @@ def _is_phone(value: Column) -> Column:
 # The guards and possessive quantifiers change no match. They keep long runs of letters or digits
 # from taking quadratic time or overflowing the stack of Java's matcher.
 DETECTORS = (
-    Detector(
-        "email", r"(?:\G|(?<![\w.%+-]))[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-    ),
+    Detector("email", r"(?:\G|(?<![\w.%+-]))[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
     Detector("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_address),
     Detector("card", r"[0-9](?:[\x20-]?+[0-9])++", _is_card),
     Detector("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone),
@@ -111,7 +109,8 @@ def find_personal_data(
     )
     mentions = scanned.select("row", F.inline("mentions"))
     edges = mentions.select("identifier", "seed_kind", F.explode("patterns").alias("pattern"))
-    patterns, found, count = _bootstrap(materialize(edges.distinct()), min_confidence, max_iterations)
+    graph = materialize(edges.distinct())
+    patterns, found, count = _bootstrap(graph, min_confidence, max_iterations)
 
     unseen = mentions.where(F.col("seed_kind").isNull()).select("row", "identifier", "start", "end")
     finding = span(F.struct("start", "end"), F.col("kind"), "context")
@@ -145,20 +144,21 @@ def _mention(match: Column) -> Column:
 
     before = F.reverse(words(F.right(match["before"], reach)))
     after = words(F.left(match["after"], reach))
+    around = bind(before, lambda left: bind(after, lambda right: patterns(left, right)))
     kinds = (F.when(detector.occurs_in(value), detector.kind) for detector in DETECTORS)
     return F.struct(
         match["start"].alias("start"),
         match["end"].alias("end"),
         F.xxhash64(F.lower(value)).alias("identifier"),
         F.coalesce(*kinds).alias("seed_kind"),
-        bind(before, lambda left: bind(after, lambda right: patterns(left, right))).alias("patterns"),
+        around.alias("patterns"),
     )
 
 
 def _bootstrap(
     edges: DataFrame, min_confidence: float, max_iterations: int
 ) -> tuple[DataFrame, DataFrame, int]:
-    """The reliable patterns, the unseen identifiers that they vouch for, and the number of those."""
+    """The reliable patterns, the unseen identifiers that they vouch for, and their number."""
     found = local_frame(edges.sparkSession, [], "identifier bigint, confidence double, kind string")
     unseen, found_count = edges.where(F.col("seed_kind").isNull()), 0
     for _ in range(max_iterations):
@@ -166,7 +166,7 @@ def _bootstrap(
         reliable = scored.where(F.col("confidence") >= min_confidence)
         patterns, pattern_count = materialize_measured(reliable, F.count("*"))
         vouched = sized_join(unseen, patterns, pattern_count, ["pattern"]).groupBy("identifier")
-        # An identifier's patterns share words, so they are no independent evidence: the best counts.
+        # An identifier's patterns share words and are no independent evidence, so the best counts.
         best = vouched.agg(F.max(F.struct("confidence", "kind")).alias("best"))
         known_before = found_count
         found, found_count = materialize_measured(best.select("identifier", "best.*"), F.count("*"))
@@ -180,13 +180,12 @@ def _score_patterns(edges: DataFrame) -> DataFrame:
     kind = F.coalesce("seed_kind", "kind")
     # Decimals add up to the same in any order, so a rerun draws the same line.
     vote = F.coalesce("confidence", F.lit(1.0)).cast("decimal(7, 6)")
-    support = F.count("*") + PRIOR_MISSES
-    options = (
-        F.struct(
-            (F.sum(F.when(kind == name, vote).otherwise(0)).cast("double") / support).alias("share"),
-            F.lit(name).alias("kind"),
-        )
-        for name in KINDS
-    )
-    scored = edges.groupBy("pattern").agg(F.greatest(*options).alias("best"), F.count("*").alias("n"))
-    return scored.selectExpr("pattern", "best.kind", "best.share AS confidence", "n AS identifiers")
+
+    def option(name: str) -> Column:
+        votes = F.sum(F.when(kind == name, vote).otherwise(0)).cast("double")
+        confidence = votes / (F.count("*") + PRIOR_MISSES)
+        return F.struct(confidence.alias("confidence"), F.lit(name).alias("kind"))
+
+    best = F.greatest(*map(option, KINDS)).alias("best")
+    scored = edges.groupBy("pattern").agg(best, F.count("*").alias("identifiers"))
+    return scored.select("pattern", "best.kind", "best.confidence", "identifiers")

@@ -168,9 +168,9 @@ def apply_quality_rules(
     the labelled ones are an independent sample of them. A stratum with too few labels to prove that
     gets no cutoffs, so only the fixed rules apply to it.
 
-    Null is a stratum like any other, and a null or empty text fails the fixed rules. A value exactly
-    at its cutoff is kept, and a document whose labels tie is good. Repeated rows are each judged,
-    but are one piece of evidence. No rows give no rows.
+    Null is a stratum like any other, and a null or empty text fails the fixed rules. A value
+    exactly at its cutoff is kept, and a document whose labels tie is good. Repeated rows are each
+    judged, but are one piece of evidence. No rows give no rows.
     """
     given = docs.select("doc_id", "text", F.struct(F.col(stratum).alias("stratum")).alias("group"))
     measured = materialize(measure_texts(given, ["doc_id", "group"]))

@@ -105,8 +105,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's languages. A quarter of the documents are `held_out` from learning."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
-    identified = identify_languages(docs, fit_language_profiles(docs.where(~held_out)))
-    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+    found = identify_languages(docs, fit_language_profiles(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

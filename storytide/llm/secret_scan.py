@@ -1,9 +1,9 @@
 """Finding credentials in text, by their form and by their randomness.
 
 Besides three known forms, every long run of token characters is a candidate. For each character
-class, a window slides over the candidate's runs of that class, and its Shannon entropy is kept up to
-date from the counts of the character that enters and the one that leaves. A candidate is a secret
-if some window is random enough for its class and no entry of the allow list explains it.
+class, a window slides over the candidate's runs of that class, and its Shannon entropy is kept up
+to date from the counts of the character that enters and the one that leaves. A candidate is a
+secret if some window is random enough for its class and no entry of the allow list explains it.
 
 All of it is Spark expressions within one row: no Python runs on the executors and nothing shuffles.
 """
@@ -132,7 +132,8 @@ def entropy_spans(text: Column, classes: Sequence[CharacterClass], allowed: Allo
     """The candidates that are random in some class, each with the first such class as its kind."""
 
     def is_random(value: Column, characters: CharacterClass) -> Column:
-        runs = F.regexp_extract_all(value, F.lit(_runs_of(characters.alphabet, characters.window)), 0)
+        pattern = _runs_of(characters.alphabet, characters.window)
+        runs = F.regexp_extract_all(value, F.lit(pattern), 0)
         return F.exists(runs, lambda run: peak_entropy(run, characters) >= characters.bits)
 
     def classified(match: Column) -> Column:
@@ -162,13 +163,12 @@ def secret_spans(
         return F.transform(F.sort_array(keys), lambda key: found[key["at"]])
 
     def without_echoes(found: Column) -> Column:
+        def extent(one: Column) -> Column:
+            return F.array(one["start"], one["end"])
+
         def is_news(one: Column, at: Column) -> Column:
-            earlier = F.array(*(F.get(found, at - 1 - back) for back in range(len(DETECTORS))))
-            echoes = F.exists(
-                earlier,
-                lambda other: other["start"].eqNullSafe(one["start"]) & (other["end"] == one["end"]),
-            )
-            return (one["method"] == "pattern") | ~echoes
+            earlier = (extent(F.get(found, at - 1 - back)) for back in range(len(DETECTORS)))
+            return (one["method"] == "pattern") | ~F.array_contains(F.array(*earlier), extent(one))
 
         return F.filter(found, is_news)
 

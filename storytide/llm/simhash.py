@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storytide.functions.json_values import array_literal
-from storytide.llm.tasks import map_texts, quoted, ship_package
+from storytide.llm.tasks import map_texts, quoted
 from storytide.llm.texts import Words, owners_of
 from storytide.operators.graphs import connected_components
 from storytide.operators.relational import first_per_key, top_per_key, union_all
 from storytide.operators.skew import salted_join, sized_join
-from storytide.session import materialize, materialize_measured
+from storytide.session import materialize, materialize_measured, ship_package
 
 BITS = 64
 HASH_SEED = 42

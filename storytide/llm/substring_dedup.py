@@ -20,12 +20,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from storytide.llm.tasks import ship_package
 from storytide.llm.texts import Words, bounds_of, sums_within
 from storytide.operators.skew import shuffle_partitions
+from storytide.session import ship_package
 
 # A shard gets 4 bytes for each word of about 6, and needs less working memory than a part.
 PARTS_PER_SHARD = 2
@@ -68,7 +68,7 @@ def remove_repeated_passages(
     parts = max(shuffle_partitions(spark), -(-size // part_bytes))
     search = _Search(window_words, max(shuffle_partitions(spark), parts // PARTS_PER_SHARD))
 
-    def by_part():
+    def by_part() -> GroupedData:
         """A fresh frame for each use. The plans are equal, so Spark reuses one shuffle for all."""
         part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int")
         return texts.withColumn("part", part).groupBy("part")
@@ -76,7 +76,9 @@ def remove_repeated_passages(
     probes = by_part().applyInArrow(lambda key, rows: search.probes(key, rows), _PROBES)
     hits = probes.groupBy("shard").applyInArrow(_shared_anchors, _HITS)
     with_hits = by_part().cogroup(hits.groupBy("part"))
-    windows = with_hits.applyInArrow(lambda key, rows, found: search.extend(key, rows, found), _WINDOWS)
+    windows = with_hits.applyInArrow(
+        lambda key, rows, found: search.extend(key, rows, found), _WINDOWS
+    )
     repeated = windows.groupBy("shard").applyInArrow(_repeated_windows, _REPEATED)
     with_repeats = by_part().cogroup(repeated.groupBy("part"))
     return with_repeats.applyInArrow(lambda rows, found: search.cut(rows, found), _RESULT)
@@ -85,7 +87,7 @@ def remove_repeated_passages(
 def _pack(
     to: str, addresses: np.ndarray, sender: Mapping[str, pa.Scalar], **columns: np.ndarray
 ) -> pa.Table:
-    """One row per address, with the sender and each column's values for that address as an array."""
+    """One row per address, with the sender and, as arrays, the values for that address."""
     order = np.argsort(addresses, kind="stable")
     distinct, counts = np.unique(addresses, return_counts=True)
     heads = {to: distinct.astype(np.int32)}

@@ -2,44 +2,21 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from pathlib import Path
 from typing import Any
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from storytide.session import work_dir
-from storytide.sources import files
+from storytide.session import ship_package
 
 # Working arrays are some tens of times the size of their text.
 SLICE_BYTES = 2**21
 
-_equipped: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable on present and future executors, once per application."""
-    context = spark.sparkContext
-    if context in _equipped:
-        return
-    package, archive = Path(__file__).parents[1], io.BytesIO()
-    with zipfile.ZipFile(archive, "w", strict_timestamps=False) as modules:
-        for module in sorted(package.rglob("*.py")):
-            modules.write(module, module.relative_to(package.parent))
-    location = f"{work_dir(spark, 'code')}/{package.name}-modules.zip"
-    files.write_bytes(spark, location, archive.getvalue())
-    context.addPyFile(location)
-    _equipped.add(context)
-
 
 def carried(keep: Iterable[str], results: Iterable[str]) -> list[str]:
     """The columns of `keep` that no result replaces. Spark ignores the case of names."""

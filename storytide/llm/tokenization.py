@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from storytide.llm.tasks import ship_package, text_slices
+from storytide.llm.tasks import text_slices
 from storytide.llm.texts import Words, bounds_of, flat_bytes, owners_of
+from storytide.session import ship_package
 
 ID_TYPE = np.dtype("<u4")
 
@@ -36,9 +37,9 @@ _PROBE = f" It's  one\ttest,\n\nOf 12 (odd) ́ ' s .\r\n x\x0b\x0cy {_LETTERS}{_
 class TextEncoder:
     """A tokenizer that takes two shortcuts, if a probe shows that they give the same ids.
 
-    They do for tokenizers that drop white space. Each distinct word is then encoded only once. And a
-    plain word, of letters and closing signs, goes straight to the tokenizer's model, spelled letter
-    by letter as its normalisation would. Any other tokenizer gets the texts as they are.
+    They do for tokenizers that drop white space. Each distinct word is then encoded only once. And
+    a plain word, of letters and closing signs, goes straight to the tokenizer's model, spelled
+    letter by letter as its normalisation would. Any other tokenizer gets the texts as they are.
     """
 
     def __init__(self, definition: str) -> None:
@@ -115,8 +116,8 @@ def token_pieces(
     `ids` as little-endian unsigned 32-bit integers. `tokenizer_file` is in the JSON format of the
     `tokenizers` library, and need only be readable where this is called.
 
-    A null or empty text is one piece, of `end_id` alone. Repeated rows are each encoded, and no rows
-    give no rows.
+    A null or empty text is one piece, of `end_id` alone. Repeated rows are each encoded, and no
+    rows give no rows.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -130,7 +131,8 @@ def token_pieces(
             starts = places * max_length
             lengths = np.minimum(max_length, totals[owners] - starts)
             offsets = bounds_of(lengths) * ID_TYPE.itemsize
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.insert(ids, bounds[1:], end_id))]
+            ended = np.insert(ids, bounds[1:], end_id)
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ended)]
             content = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
             yield pa.record_batch(
                 {

@@ -56,8 +56,8 @@ def fit_quality_classifier(
         keep=["doc_id", "label"],
     )
     sample = first_per_key(excerpts, ["doc_id"], ["symbols"]).toArrow().sort_by("doc_id")
-    symbols = np.frombuffer(b"".join(sample["symbols"].to_pylist()), "<i2")
-    examples = symbols.reshape(-1, chunks_per_example, CHUNK_BYTES)
+    symbols, _ = flat_bytes(sample["symbols"].combine_chunks())
+    examples = symbols.view("<i2").reshape(-1, chunks_per_example, CHUNK_BYTES)
     return train(examples, sample["label"].to_numpy(), steps, seed)
 
 

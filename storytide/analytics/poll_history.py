@@ -5,9 +5,10 @@ They work on levels (see `operators.history`) and never expand them into the ful
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from fractions import Fraction
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from storytide.operators.history import (
     per_slot,
     velocity_levels,
 )
-from storytide.operators.relational import counts_per_key, top_per_key, union_all
+from storytide.operators.relational import counts_per_key, time_range, top_per_key
 from storytide.operators.timeline import (
     NO_POLL,
     POLLS_PER_PAGE,
@@ -31,7 +32,7 @@ from storytide.operators.timeline import (
 )
 from storytide.operators.trends import TOP_N
 from storytide.rules import DEFAULT_RULES, TrendRules
-from storytide.session import concurrently, materialize
+from storytide.session import concurrently, materialize_all
 from storytide.sources.dataset import Dataset
 
 ABSENT = "absent"
@@ -50,30 +51,32 @@ class PollHistory:
         rules: TrendRules = DEFAULT_RULES,
         page_size: int = POLLS_PER_PAGE,
     ) -> None:
-        pages = list(timelines(stored_polls(polls, snapshots), page_size))
+        self.slots = poll_slots(stored_polls(polls, snapshots), page_size)
         self.snapshots = snapshots
-        self.slots = poll_slots(polls.sparkSession, pages)
-        self.pages = pages or [Timeline((NO_POLL,))]
         self.rules = rules
+        self.page_size = page_size
+
+    def _levels(self, analysis: Callable[[Timeline, TrendRules], DataFrame]) -> DataFrame:
+        """Store the levels page by page, so that no plan or list grows with the history."""
+        pages = timelines(self.slots.withColumnRenamed("computed_at", "polled_at"), self.page_size)
+        first = next(pages, Timeline((NO_POLL,)))
+        return materialize_all(analysis(page, self.rules) for page in chain([first], pages))
 
     def keywords(self, comments: DataFrame, stopwords: DataFrame) -> DataFrame:
         """Levels of the trending keywords."""
-        return union_all(
-            keyword_levels(self.snapshots, comments, stopwords, page, self.rules)
-            for page in self.pages
-        )
+        return self._levels(partial(keyword_levels, self.snapshots, comments, stopwords))
 
     def velocity(self) -> DataFrame:
         """Levels of the story velocities."""
-        return union_all(velocity_levels(self.snapshots, page, self.rules) for page in self.pages)
+        return self._levels(partial(velocity_levels, self.snapshots))
 
     def domains(self) -> DataFrame:
         """Levels of the domain statistics."""
-        return union_all(domain_levels(self.snapshots, page, self.rules) for page in self.pages)
+        return self._levels(partial(domain_levels, self.snapshots))
 
     def comment_coverage(self, comments: DataFrame) -> DataFrame:
         """Levels of the recent comments that had and had not been seen."""
-        return union_all(coverage_levels(comments, page, self.rules) for page in self.pages)
+        return self._levels(partial(coverage_levels, comments))
 
 
 def _leaders(levels: DataFrame, measure: str, key: str, n: int) -> DataFrame:
@@ -84,14 +87,14 @@ def _leaders(levels: DataFrame, measure: str, key: str, n: int) -> DataFrame:
 
 
 def _summarise(
-    rows: str, levels: DataFrame, measure: str, lists: Mapping[str, str], n: int
+    rows: str, levels: Callable[[], DataFrame], measure: str, lists: Mapping[str, str], n: int
 ) -> DataFrame:
     """Per slot, the number of `rows` and, for each named list, that column of the leaders.
 
     The column of the first list is the key that breaks ties.
     """
     key = next(iter(lists.values()))
-    stored = materialize(levels.select("slot", "end_slot", measure, *lists.values()))
+    stored = levels()
     spans = stored.groupBy("slot", "end_slot").count()
     sizes = per_slot(spans).groupBy("slot").agg(F.sum("count").alias(rows))
     ranked = F.sort_array(F.collect_list(F.struct("rank", *lists.values())))
@@ -106,10 +109,11 @@ def poll_summary(
     keyword_lists = {"top_keywords": "keyword"}
     story_lists = {"top_stories": "story_id"}
     domain_lists = {"top_domains": "domain", "top_domain_trends": "trend_direction"}
+    keywords = partial(history.keywords, comments, stopwords)
     analyses = {
-        "keyword_rows": (history.keywords(comments, stopwords), "spike_score", keyword_lists),
-        "velocity_rows": (history.velocity(), "points_per_hour", story_lists),
-        "domain_rows": (history.domains(), "story_count", domain_lists),
+        "keyword_rows": (keywords, "spike_score", keyword_lists),
+        "velocity_rows": (history.velocity, "points_per_hour", story_lists),
+        "domain_rows": (history.domains, "story_count", domain_lists),
     }
     parts = concurrently(
         comments.sparkSession,
@@ -208,7 +212,8 @@ def keyword_surges(
     )
     for slot in ("started", "last", "peak"):
         runs = runs.join(history.slots.select("slot", "computed_at").toDF(slot, f"{slot}_at"), slot)
-    age = elapsed(F.lit(history.pages[0].start), "started_at", rules.lookback)
+    start, _ = time_range(history.slots, "computed_at") or (NO_POLL.at, None)
+    age = elapsed(F.lit(start), "started_at", rules.lookback)
     return runs.select(
         "keyword",
         "started_at",
@@ -217,7 +222,7 @@ def keyword_surges(
         "peak_score",
         "peak_at",
         "peak_count",
-        (F.col("last") == history.pages[-1].end_slot - 1).alias("is_ongoing"),
+        (F.col("last") == history.slots.count() - 1).alias("is_ongoing"),
         (age < 1).alias("short_baseline"),
     )
 

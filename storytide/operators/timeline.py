@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Container, Iterator, Sequence
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
+from itertools import chain
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +15,8 @@ from pyspark.sql import functions as F
 
 from storytide.functions.instants import EPOCH, from_micros, micros
 from storytide.functions.json_values import array_literal
-from storytide.operators.relational import union_all
 from storytide.schemas import POLL_ORDER
-from storytide.session import local_frame
+from storytide.session import local_frame, materialize_all
 
 # Six weeks of half-hourly polls.
 POLLS_PER_PAGE = 2016
@@ -183,6 +183,10 @@ def timelines(polls: DataFrame, page_size: int = POLLS_PER_PAGE) -> Iterator[Tim
         remaining = polls.where((at > last.at) | is_tied_but_later)
 
 
-def poll_slots(spark: SparkSession, pages: Sequence[Timeline]) -> DataFrame:
-    """`slot`, `poll_id` and `computed_at` of the polls of all pages."""
-    return union_all([local_frame(spark, [], SLOTS_DDL), *(page.frame(spark) for page in pages)])
+def poll_slots(polls: DataFrame, page_size: int = POLLS_PER_PAGE) -> DataFrame:
+    """`slot`, `poll_id` and `computed_at` of all polls, stored one page at a time."""
+    pages = (page.frame(polls.sparkSession).coalesce(1) for page in timelines(polls, page_size))
+    first = next(pages, None)
+    if first is None:
+        return local_frame(polls.sparkSession, [], SLOTS_DDL)
+    return materialize_all(chain([first], pages))

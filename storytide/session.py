@@ -92,8 +92,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and tells the planner the true
     size of the rows, which a checkpoint would not.
     """
-    path = work_dir(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    return materialize_all([rows])
+
+
+def materialize_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Materialize one or more frames of one schema into one table, holding only one at a time."""
+    path = None
+    for rows in frames:
+        path = path or work_dir(rows.sparkSession, "step")
+        rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

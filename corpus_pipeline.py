@@ -4,8 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 tables. All but the last return the columns of `documents`. Every result is written as Parquet
 before the next stage reads it, so a lost executor never costs more than part of one stage.
 
-Nulls, empty and long texts, repeated rows and empty tables are treated as each operator describes.
-Columns beyond those of `documents` pass through, whatever their names.
+In every stage, a text of any length is processed whole and no rows give no rows. Columns beyond
+those of `documents` pass through to the last stage, whatever their names.
 """
 
 from __future__ import annotations
@@ -22,7 +22,11 @@ from storytide.session import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. Without labels, all stay."""
+    """Drop the documents that the quality classifier rejects.
+
+    A null text is judged as an empty one, and repeated rows stay or go together. A score of exactly
+    a half stays, as all do if there are no labels.
+    """
     network = fit_quality_classifier(docs, queries.training_labels(spark, sf_dir))
     return drop_low_quality(docs, network, queries.MIN_QUALITY)
 
@@ -30,26 +34,35 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Repeated rows are copies, and so are all null and empty texts.
+    Repeated rows are copies, and so are all null and empty texts. A null id counts as the largest,
+    and of several rows with one id the smallest text stays.
     """
     return drop_near_copies(docs, shingle_words=3, max_distance=2)
 
 
 def scrub_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a marker, and count `n_chars` anew. No document goes."""
+    """Replace each secret by a marker, and count `n_chars` anew.
+
+    No row goes, repeated ones included. Null and empty texts stay as they are, and secrets that
+    overlap share one marker.
+    """
     return mask_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target weights: each document comes from none to three times.
 
-    The repeats of a document keep its id. Null and empty texts have no weight and go.
+    The repeats of a document keep its id. Null is a source like any other, null and empty texts
+    have no weight and go, and repeated rows are taken together.
     """
     return whole_documents(docs, mix_sources(docs, queries.stepped_weights))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeats included, in sequences; one row per piece."""
+    """Place the tokens of every row, repeats included, in sequences; one row per piece.
+
+    A null or empty text is the end-of-document token alone.
+    """
     return queries.packing_manifest(docs)
 
 

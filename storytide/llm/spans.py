@@ -12,6 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark finds an offset by walking from the start of a string, so a text is first cut into blocks.
+_BLOCK_CHARACTERS = 512
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` evaluated once, which inside a lambda Spark would not ensure."""
@@ -92,23 +95,25 @@ class Detector:
 def mask_spans(text: Column, spans: Column, marker: str) -> Column:
     """The text with one `marker` in place of each span, or of each group of overlapping spans."""
 
-    def rewrite(letters: Column, ordered: Column, reached: Column) -> Column:
+    def rewrite(blocks: Column, ordered: Column, reached: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            taken = F.transform(F.sequence(start, end - 1), lambda at: letters[at])
-            return F.when(start < end, F.array_join(taken, "")).otherwise("")
+            places = F.sequence(*((at / _BLOCK_CHARACTERS).cast("int") for at in (start, end)))
+            joined = F.array_join(F.transform(places, lambda place: F.get(blocks, place)), "")
+            return F.substring(joined, start % _BLOCK_CHARACTERS + 1, end - start)
 
         def up_to(found: Column, at: Column) -> Column:
             resume = F.coalesce(F.get(reached, at - 1), F.lit(0))
             opens_group = found["start"] >= resume
             return F.when(opens_group, F.concat(between(resume, found["start"]), F.lit(marker)))
 
-        rest = between(F.element_at(reached, -1), F.size(letters))
+        rest = between(F.element_at(reached, -1), F.length(text))
         return F.concat(F.array_join(F.transform(ordered, up_to), ""), rest)
 
     def in_order(ordered: Column) -> Column:
+        cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARACTERS}}}+"), 0)
         return bind(
             running(ordered["end"], F.greatest),
-            lambda ends: bind(F.split(text, ""), lambda letters: rewrite(letters, ordered, ends)),
+            lambda ends: bind(cut, lambda blocks: rewrite(blocks, ordered, ends)),
         )
 
     return F.when(F.size(spans) > 0, bind(F.sort_array(spans), in_order)).otherwise(text)

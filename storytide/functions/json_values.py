@@ -8,12 +8,15 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+UNREADABLE = "_unreadable"
+
 # Exactly the JSON grammar: none of the parser's leniencies, and none of its limits on size.
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxNestingDepth": str(2**31 - 1),
     "maxNumLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": UNREADABLE,
 }
 
 # No option lifts the parser's limit on the bytes of a field name. The pattern keeps the beginning
@@ -22,8 +25,6 @@ _MAX_NAME_BYTES = 50_000
 _CHARACTER = r"""(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})"""
 _LONG_NAME = rf"""("{_CHARACTER}{{100}}+){_CHARACTER}*+("\s*+:)|("(?:[^"\\]|\\.)*+"?)"""
 
-UNREADABLE = "_unreadable"
-
 
 def once(value: Column) -> Column:
     """Evaluate a costly expression once per row; pass the result to `withColumn`.
@@ -39,10 +40,9 @@ def array_literal(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
 
-def _parsed(text: Column, ddl: str, **options: str) -> Column:
+def _parsable(text: Column) -> Column:
     shortened = F.regexp_replace(text, _LONG_NAME, "$1$2$3")
-    parsable = F.when(F.octet_length(text) > _MAX_NAME_BYTES, shortened).otherwise(text)
-    return F.from_json(parsable, ddl, _STRICT | options)
+    return F.when(F.octet_length(text) > _MAX_NAME_BYTES, shortened).otherwise(text)
 
 
 def is_valid_json(text: Column) -> Column:
@@ -53,26 +53,24 @@ def is_valid_json(text: Column) -> Column:
     for a very deep one. A refused text is therefore tried again where it is only skipped: nothing
     but one value fits both between brackets and after a field name.
     """
-    marker = F.xxhash64(text).cast("string")
+    value, marker = _parsable(text), F.xxhash64(text).cast("string")
 
-    def wrapped(before: str, between: str, after: str) -> Column:
-        return F.concat(F.lit(before), text, F.lit(between), marker, F.lit(after))
+    def parsed(before: str, between: str, after: str, ddl: str) -> Column:
+        wrapped = F.concat(F.lit(before), value, F.lit(between), marker, F.lit(after))
+        return F.from_json(wrapped, ddl, _STRICT)
 
     def is_skipped(opening: str, closing: str) -> Column:
-        enclosed = wrapped('{"value":' + opening, closing + ',"marker":', "}")
-        fields = _parsed(
-            enclosed, f"marker string, {UNREADABLE} string", columnNameOfCorruptRecord=UNREADABLE
-        )
+        ddl = f"marker string, {UNREADABLE} string"
+        fields = parsed('{"value":' + opening, closing + ',"marker":', "}", ddl)
         return fields.eqNullSafe(F.struct(marker, F.lit(None).cast("string")))
 
-    elements = _parsed(wrapped("[", ",", "]"), "array<string>")
-    is_copied = F.slice(elements, 2, 2).eqNullSafe(F.array(marker))
+    is_copied = F.slice(parsed("[", ",", "]", "array<string>"), 2, 2).eqNullSafe(F.array(marker))
     return F.when(is_copied, True).otherwise(is_skipped("[", "]") & is_skipped("", ""))
 
 
 def text_fields(text: Column, names: Iterable[str]) -> Column:
     """A struct of top-level fields as text. The last of a repeated key counts."""
-    return _parsed(text, ", ".join(f"`{name}` string" for name in names))
+    return F.from_json(_parsable(text), ", ".join(f"`{name}` string" for name in names), _STRICT)
 
 
 def variant_fields(text: Column, names: Iterable[str]) -> Column:
@@ -81,7 +79,7 @@ def variant_fields(text: Column, names: Iterable[str]) -> Column:
     Its extra field `UNREADABLE` is set when the text is not an object or a field can't be read.
     """
     ddl = ", ".join([*(f"`{name}` variant" for name in names), f"{UNREADABLE} string"])
-    return _parsed(text, ddl, columnNameOfCorruptRecord=UNREADABLE)
+    return F.from_json(_parsable(text), ddl, _STRICT)
 
 
 def to_integer(text: Column, data_type: str = "bigint") -> Column:

@@ -41,7 +41,8 @@ PASSING_REFUSALS = (408, 425, 429)
 
 
 def _with_responses(requests: DataFrame, items: DataFrame) -> DataFrame:
-    answers = items.select(*ITEM_REQUEST, "response_id", "status", "body")
+    # Choosing the first responses has already partitioned and sorted them by request.
+    answers = items.select(*ITEM_REQUEST, "response_id", "status", "body").hint("merge")
     answered = gate_responses(requests.join(answers, list(ITEM_REQUEST), "left"))
     reason = F.when(F.col("response_id").isNull(), "missing").otherwise(F.col("reason"))
     return answered.withColumn("reason", reason).drop("response_id")

@@ -13,8 +13,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from storytide.operators.timeline import Poll, Timeline
-from storytide.schemas import FAILED_STEPS
-from storytide.session import concurrently, local_frame
+from storytide.session import concurrently
 from storytide.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -49,8 +48,7 @@ class Isolation:
             tries = {name: partial(self._failures, name, steps[name], timeline) for name in names}
             failures = sum(concurrently(warehouse.spark, tries).values(), [])
             if failures:
-                rows = local_frame(warehouse.spark, failures, FAILED_STEPS.ddl)
-                warehouse.failed_steps.insert_new(rows.coalesce(1))
+                warehouse.failed_steps.append_few(failures)
                 timeline = timeline.excluding({poll_id for poll_id, _, _ in failures})
         return timeline
 

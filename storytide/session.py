@@ -29,7 +29,9 @@ _equipped: WeakSet[SparkContext] = WeakSet()
 # Results never depend on these settings; they only make the jobs cheaper.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -132,8 +134,20 @@ def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) ->
     return {name: future.result() for name, future in futures.items()}
 
 
+@cache
+def _schema(ddl: str) -> StructType:
+    return StructType.fromDDL(ddl)
+
+
+def arrow_table(rows: Iterable[Sequence], ddl: str) -> pa.Table:
+    """A few tuples as an Arrow table with the types that Spark gives to `ddl`."""
+    records = [dict(zip(_schema(ddl).names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(_schema(ddl)))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """Turn a few tuples into a relation of known size that needs no Python worker."""
-    schema = StructType.fromDDL(ddl)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    if rows := list(rows):
+        return spark.createDataFrame(arrow_table(rows, ddl), _schema(ddl))
+    nulls = (f"CAST(NULL AS {one.dataType.simpleString()}) AS `{one.name}`" for one in _schema(ddl))
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")

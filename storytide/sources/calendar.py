@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from storytide.functions.instants import utc_date
 from storytide.operators.timeline import POLLS_PER_PAGE
 from storytide.schemas import Layout
-from storytide.session import local_frame
 from storytide.sources.tables import Table
 
 POLL_DAYS = Layout(
@@ -70,7 +69,7 @@ class PollCalendar:
             entries = {(row.poll_id, by, day) for row in found for by in columns for day in row[by]}
             known = self.page([row.poll_id for row in found])
             if news := sorted(entries - known.entries):
-                self.table.append(local_frame(self.table.spark, news, POLL_DAYS.ddl).coalesce(1))
+                self.table.append_few(news)
             yield PollPage(known.ids, known.entries | entries)
 
     def record(self, rows: DataFrame, *columns: str) -> int:

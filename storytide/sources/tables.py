@@ -5,12 +5,14 @@ Each table expects one writer at a time.
 
 from __future__ import annotations
 
+import io
 import logging
 import uuid
-from collections.abc import Callable, Container
+from collections.abc import Callable, Container, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from storytide.operators.relational import (
     union_all,
 )
 from storytide.schemas import DATE_COLUMNS, Layout
-from storytide.session import local_frame
+from storytide.session import arrow_table, local_frame
 from storytide.sources import files
 
 logger = logging.getLogger(__name__)
@@ -70,7 +72,7 @@ class Table:
         """The rows written to the folders of these UTC dates, or to all. No others are listed."""
         layout = self.layout
         chosen = None if days is None else [day for day in self.days() if day in days]
-        if chosen == [] or not files.exists(self.spark, self.path):
+        if not (files.exists(self.spark, self.path) if chosen is None else chosen):
             return local_frame(self.spark, [], layout.ddl)
         if layout.dated_by is None:
             return self.spark.read.schema(layout.ddl).parquet(self.path)
@@ -113,6 +115,13 @@ class Table:
         logger.info("%s: %d rows added", self.layout.name, written)
         return written
 
+    def append_few(self, rows: Iterable[Sequence]) -> None:
+        """Add a few tuples to an undated table as one file, which is not worth a Spark job."""
+        content, name = io.BytesIO(), f"part-{uuid.uuid4().hex}.parquet"
+        pq.write_table(arrow_table(rows, self.layout.ddl), content)
+        files.write_bytes(self.spark, f"{self.path}/_{name}", content.getvalue())
+        files.rename(self.spark, f"{self.path}/_{name}", f"{self.path}/{name}")
+
     def insert_new(
         self, rows: DataFrame, among: Column | None = None, days: Container[date] | None = None
     ) -> int:

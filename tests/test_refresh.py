@@ -148,3 +148,20 @@ def test_real_errors_are_recorded_and_end_only_their_own_polls(spark, warehouse,
         ("p2", "failed", 0),
         ("p3", "done", 1),
     ]
+
+
+def test_a_poll_that_cannot_be_captured_blocks_no_other(spark, tmp_path, warehouse, monkeypatch):
+    story, times = {"id": 1, "title": "comet", "time": TIME}, {"a": ago(hours=1), "b": NOW}
+    landed = write_dataset(
+        tmp_path / "landed",
+        listing_responses=[
+            listing_response(n, "Top", [1], poll_id=poll, polled_at=times[poll])
+            for n, poll in enumerate(times)
+        ],
+        item_responses=[item_response(n, 1, story, poll_id=poll) for n, poll in enumerate(times)],
+    )
+    body = F.coalesce(F.when(F.col("poll_id") == "a", F.raise_error(F.lit("lost block"))), "body")
+    unreadable = Dataset(spark, landed).item_responses.withColumn("body", body)
+    monkeypatch.setattr(Dataset, "item_responses", unreadable)
+    assert tuples(poll_cycle(spark, landed, warehouse.root), "poll_id", "entry") == [("b", "comet")]
+    assert tuples(warehouse.failed_steps.read(), "poll_id", "step") == [("a", "bronze")]

@@ -36,6 +36,8 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, firsts = np.unique((np.cumsum(sizes) - sizes) // SLICE_BYTES, return_index=True)
         for first, count in zip(firsts, np.diff(firsts, append=len(sizes)), strict=True):
             yield batch.slice(first, count)
+        # A worker outlives its task, and would otherwise keep its largest working memory.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(

@@ -20,8 +20,8 @@ from storytide.session import ship_package
 
 ID_TYPE = np.dtype("<u4")
 
-# Each Python worker remembers the ids of so many words of up to so many bytes: about 100 MB.
-REMEMBERED_WORDS = 600_000
+# Each Python worker remembers the ids of so many words of up to so many bytes: about 50 MB.
+REMEMBERED_WORDS = 280_000
 REMEMBERED_BYTES = 32
 
 # Latin and Cyrillic letters and closing signs, none of which combines with a neighbour.

@@ -14,9 +14,12 @@ from storytide import catalog
 from storytide.operators.capture import STORIES_PER_LISTING
 from storytide.operators.trends import TOP_N
 from storytide.plans.backfill import backfill
+from storytide.plans.erasure import erase_deleted_comments
 from storytide.plans.publish import configured_database, export_dataset, publish
 from storytide.plans.rankings import poll_rankings
 from storytide.plans.refresh import poll_cycle, refresh_all
+from storytide.plans.retention import expire_silver, silver_by_day
+from storytide.schemas import BRONZE
 from storytide.session import build_session
 from storytide.sources.dataset import Dataset
 from storytide.sources.inbox import Inbox
@@ -43,7 +46,9 @@ def _refresh(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Take a dataset's raw log through silver and gold, and show each poll's row counts."""
     data = Dataset(spark, arguments.data_dir)
     warehouse = Warehouse(spark, arguments.warehouse, data)
-    refresh_all(warehouse, data.bronze, arguments.strict)
+    # After an erasure the warehouse has its own copy of the dataset's raw log.
+    bronze = warehouse.seed_rows(BRONZE)
+    refresh_all(warehouse, data.bronze if bronze is None else bronze, arguments.strict)
     return warehouse.refresh_log.read().orderBy("computed_at", ascending=False)
 
 
@@ -66,6 +71,27 @@ def _stream(spark: SparkSession, arguments: Namespace) -> None:
     job.start(None if arguments.once else arguments.every).awaitTermination()
 
 
+def _name_superseded(warehouse: Warehouse) -> None:
+    for folder in warehouse.superseded():
+        print(f"No longer read, and yours to remove: {folder}")
+
+
+def _expire(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Archive the silver rows that no later poll can use, and show the rows of each day."""
+    warehouse = _warehouse(spark, arguments)
+    expire_silver(warehouse)
+    _name_superseded(warehouse)
+    return silver_by_day(warehouse).orderBy("day", "table_name", ascending=[False, True])
+
+
+def _erase(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Erase the author and text of the comments that the site has deleted."""
+    warehouse = _warehouse(spark, arguments)
+    erased = erase_deleted_comments(warehouse)
+    _name_superseded(warehouse)
+    return erased.orderBy("deleted_at", "comment_id", ascending=[False, True])
+
+
 def _publish(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Load a warehouse's silver and gold tables into the configured database."""
     return publish(_warehouse(spark, arguments), configured_database(spark), arguments.since)
@@ -150,8 +176,9 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--once", action="store_true", help="stop when all arrivals are done")
 
     load = command("publish", _publish)
-    load.add_argument("warehouse", help=warehouse_help)
-    load.add_argument("--seed", help=seed_help)
+    for stored in (load, command("expire", _expire), command("erase", _erase)):
+        stored.add_argument("warehouse", help=warehouse_help)
+        stored.add_argument("--seed", help=seed_help)
     load.add_argument("--since", type=_instant, help="send only the polls from this time on")
 
     command("export", _export).add_argument("data_dir", help="new folder for the tables")

@@ -25,6 +25,8 @@ _MAX_NAME_BYTES = 50_000
 _CHARACTER = r"""(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})"""
 _LONG_NAME = rf"""("{_CHARACTER}{{100}}+){_CHARACTER}*+("\s*+:)|("(?:[^"\\]|\\.)*+"?)"""
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 
 def once(value: Column) -> Column:
     """Evaluate a costly expression once per row; pass the result to `withColumn`.
@@ -82,6 +84,34 @@ def variant_fields(text: Column, names: Iterable[str]) -> Column:
     return F.from_json(_parsable(text), ddl, _STRICT)
 
 
+def without_fields(text: Column, names: Sequence[str]) -> Column:
+    """Valid JSON less all top-level fields of these names, however often and however spelled.
+
+    The text is cut at the commas outside strings and never parsed, so all other values stay just as
+    they were written. JSON that is no object, or has no such field, is returned unchanged.
+    """
+    members = F.regexp_extract(text, r"(?s)\A\s*+\{(.*)\}\s*+\z", 1)
+    pieces = F.regexp_extract_all(members, F.lit(f'(?:{_STRING}|[^",]++)++'), 0)
+
+    def progress(depth: Column, dropping: Column, kept: Column) -> Column:
+        return F.struct(depth.alias("depth"), dropping.alias("dropping"), kept.alias("kept"))
+
+    def take(state: Column, piece: Column) -> Column:
+        bare = F.regexp_replace(piece, _STRING, "")
+        opened = F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]"))
+        name = F.get_json_object(F.regexp_extract(piece, _STRING, 0), "$")
+        dropping = F.when(state["depth"] == 0, name.isin(*names)).otherwise(state["dropping"])
+        kept = F.when(dropping, state["kept"]).otherwise(F.array_append(state["kept"], piece))
+        return progress(state["depth"] + opened, dropping, kept)
+
+    def rejoin(state: Column) -> Column:
+        shorter = F.concat(F.lit("{"), F.array_join(state["kept"], ","), F.lit("}"))
+        return F.when(F.size(state["kept"]) < F.size(pieces), shorter).otherwise(text)
+
+    start = progress(F.lit(0), F.lit(False), F.array().cast("array<string>"))
+    return F.aggregate(pieces, start, take, rejoin)
+
+
 def to_integer(text: Column, data_type: str = "bigint") -> Column:
     """Decimal digits with an optional sign as a number; null for anything else or on overflow."""
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast(data_type))

@@ -50,12 +50,14 @@ class Table:
     """An append-only table in `<root>/<name>`.
 
     `seed` holds rows that the table starts with. They are read where they lie, never copied.
+    `archive` holds rows that have left the table, and whose keys it must not take in again.
     """
 
     spark: SparkSession
     root: str
     layout: Layout
     seed: DataFrame | None = None
+    archive: Table | None = None
 
     @property
     def path(self) -> str:
@@ -131,9 +133,11 @@ class Table:
         repeat a key. `among` and the folders of `days` narrow the lookup, and must take in every
         stored row that may conflict.
         """
-        if self.seed is None and not files.exists(self.spark, self.path):
+        written = (one for one in (self, self.archive) if one and files.exists(one.spark, one.path))
+        parts = [one.added_on(days) for one in written] + ([] if self.seed is None else [self.seed])
+        if not parts:
             return self.append(rows)
-        stored = union_all([self.added_on(days), *([] if self.seed is None else [self.seed])])
+        stored = union_all(parts)
         nearby = stored if among is None else stored.where(among)
         return self.append(new_rows(rows, nearby, self.layout.key, self.layout.nullable_key))
 

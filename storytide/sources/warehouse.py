@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storytide import schemas
@@ -9,6 +13,7 @@ from storytide.operators.corpus import default_stopwords
 from storytide.rules import DEFAULT_RULES, TrendRules
 from storytide.schemas import Layout
 from storytide.session import work_dir
+from storytide.sources import files
 from storytide.sources.calendar import POLL_DAYS, PollCalendar
 from storytide.sources.dataset import Dataset
 from storytide.sources.tables import CounterTable, Table, UpsertTable, VersionedTable
@@ -33,17 +38,17 @@ class Warehouse:
         self.root = root
         self.seed = seed
         self.rules = rules
+        self._open_tables()
 
-        def seed_rows(layout: Layout) -> DataFrame | None:
-            return seed.read(layout) if seed is not None and seed.has(layout) else None
-
-        stopwords = seed_rows(schemas.STOPWORDS)
+    def _open_tables(self) -> None:
+        self._rewrites = files.finished_folders(self.spark, f"{self.root}/rewrites")
+        stopwords = self.seed_rows(schemas.STOPWORDS)
         if stopwords is None:
-            stopwords = default_stopwords(spark)
+            stopwords = default_stopwords(self.spark)
 
         self.bronze = self.table(schemas.BRONZE)
-        self.snapshots = self.table(schemas.SNAPSHOTS, seed_rows(schemas.SNAPSHOTS))
-        self.comments = self.table(schemas.STORED_COMMENTS, seed_rows(schemas.STORED_COMMENTS))
+        self.snapshots = self._silver_table(schemas.SNAPSHOTS)
+        self.comments = self._silver_table(schemas.STORED_COMMENTS)
         self.stopwords = self.table(schemas.STOPWORDS, stopwords)
         self.keywords = self.table(schemas.TRENDING_KEYWORDS)
         self.velocity = self.table(schemas.STORY_VELOCITY)
@@ -67,7 +72,57 @@ class Warehouse:
 
     def table(self, layout: Layout, seed: DataFrame | None = None) -> Table:
         """An append-only table in this warehouse."""
-        return Table(self.spark, self.root, layout, seed)
+        return Table(self.spark, self._homes(layout)[-1], layout, seed)
+
+    def seed_rows(self, layout: Layout) -> DataFrame | None:
+        """The rows that a table starts with, as its last `rewrite` left them; None without any."""
+        home = self._homes(layout)[-1]
+        seed = self.seed if home == self.root else Dataset(self.spark, home)
+        return seed.read(layout) if seed is not None and seed.has(layout) else None
+
+    def _silver_table(self, layout: Layout) -> Table:
+        archive = Table(self.spark, f"{self.root}/archive", layout)
+        return replace(self.table(layout, self.seed_rows(layout)), archive=archive)
+
+    def _homes(self, layout: Layout) -> list[str]:
+        """The folders that have held a table, ending with the one that holds it now."""
+        own = (name for name in self._rewrites if name.startswith(f"{layout.name}-"))
+        return [self.root, *(f"{self.root}/rewrites/{name}" for name in own)]
+
+    def rewrite(
+        self,
+        table: Table,
+        change: Callable[[DataFrame], DataFrame],
+        check: Callable[[Table], None] | None = None,
+    ) -> None:
+        """Put a changed copy of a table, its seed included, in the table's place, all at once.
+
+        `check` may read the copy back and refuse it by raising an error. The earlier files are left
+        for their owner to remove; see `superseded`. Whoever else has the warehouse open must open
+        it again.
+        """
+        layout = table.layout
+        number = max((int(name.split("-")[1]) for name in self._rewrites), default=0) + 1
+        home = f"{self.root}/rewrites/{layout.name}-{number:09d}-{uuid.uuid4().hex}"
+        seed = None
+        if table.seed is not None:
+            change(table.seed).write.parquet(f"{home}/{layout.name}.parquet")
+            seed = Dataset(self.spark, home).read(layout)
+        copy = Table(self.spark, home, layout, seed)
+        if files.exists(self.spark, table.path):
+            copy.append(change(table.added()))
+        if check is not None:
+            check(copy)
+        files.write_bytes(self.spark, f"{home}/_SUCCESS", b"")
+        self._open_tables()
+
+    def superseded(self) -> list[str]:
+        """The folders that nothing reads any more: rewritten tables and abandoned rewrites."""
+        current = {name.split("-")[0]: name for name in self._rewrites}
+        copies = set(files.names_in(self.spark, f"{self.root}/rewrites", "")) - {*current.values()}
+        names = [*current, *(f"rewrites/{name}" for name in copies)]
+        folders = (f"{self.root}/{name}" for name in sorted(names))
+        return [folder for folder in folders if files.exists(self.spark, folder)]
 
     def versioned_table(self, layout: Layout) -> VersionedTable:
         """A table in this warehouse that is replaced as a whole."""

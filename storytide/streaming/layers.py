@@ -40,6 +40,7 @@ from storytide.schemas import (
     ITEM_RESPONSES,
     LISTING_RESPONSES,
     POLLS,
+    STREAMED_BRONZE,
     Layout,
 )
 from storytide.session import cached, concurrently, materialize
@@ -47,9 +48,6 @@ from storytide.sources.calendar import PollPage
 from storytide.streaming.job import MergingJob
 from storytide.streaming.replay import replay_dataset
 
-# A crawl's rows cannot be numbered while some are outstanding, so they keep their position in it.
-STREAMED_BRONZE = BRONZE.extended("listing string, rank int, kid_position int")
-
 LANDED_LISTINGS = replace(LISTING_RESPONSES, dated_by="polled_at")
 LANDED_ITEMS = replace(ITEM_RESPONSES, dated_by="fetched_at")
 OPEN_REQUESTS = replace(

@@ -124,7 +124,7 @@ def raw_log(warehouse: Warehouse) -> Table:
 
 
 def erase_deleted_comments(warehouse: Warehouse) -> DataFrame:
-    """Erase deleted comments in the raw log, the quarantine and silver; return the log of that.
+    """Erase deleted comments in the raw log, quarantine, silver and archive; return their log.
 
     No row goes, so an erased comment is never stored anew. Each is logged once, before the erasure,
     so a stopped and repeated run reports the same as a clean one. The files of the seed dataset and
@@ -132,15 +132,18 @@ def erase_deleted_comments(warehouse: Warehouse) -> DataFrame:
     """
     bronze, raw, stored = raw_log(warehouse), _Form.raw(), _Form.stored()
     deletions = _Deletions(*materialize_measured(deleted_comments(bronze.read()), F.count("*")))
+    comments, archive = warehouse.comments, warehouse.comments.archive
     exposed = {
         "raw_rows_erased": deletions.exposed(bronze.read(), raw),
-        "stored_rows": deletions.exposed(warehouse.comments.read(), stored),
+        "stored_rows": deletions.exposed(comments.read().unionByName(archive.read()), stored),
     }
     found = counts_per_key(deletions.comments, "comment_id", exposed)
     log = warehouse.table(ERASURES)
     log.insert_new(found.withColumn("stored_erased", F.col("stored_rows") > 0))
-    for table, form in ((bronze, raw), (warehouse.quarantine, raw), (warehouse.comments, stored)):
-        deletions.erase(warehouse, table, form)
+    for table in (bronze, warehouse.quarantine):
+        deletions.erase(warehouse, table, raw)
+    for table in (comments, archive):
+        deletions.erase(warehouse, table, stored)
     return log.read()
 
 

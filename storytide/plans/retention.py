@@ -41,14 +41,15 @@ def _archive_before(warehouse: Warehouse, table: Table, horizon: datetime) -> No
 
 
 def silver_by_day(warehouse: Warehouse) -> DataFrame:
-    """Each silver table's archived and live rows per UTC date, and the live ones beyond its seed."""
+    """Each silver table's archived and live rows per UTC date, and those added to its seed."""
 
     def places(table: Table) -> DataFrame:
+        name = F.lit(table.layout.name).alias("table_name")
         day = utc_date(table.layout.dated_by).alias("day")
         parts = {"archive": table.archive.read(), "seed": table.seed, "added": table.added()}
         return union_all(
-            rows.select(F.lit(table.layout.name).alias("table_name"), day, F.lit(name).alias("part"))
-            for name, rows in parts.items()
+            rows.select(name, day, F.lit(label).alias("part"))
+            for label, rows in parts.items()
             if rows is not None
         )
 

@@ -1,6 +1,7 @@
 -- uses: promote_story_snapshots, promote_comments
 WITH timed AS (
-    SELECT 'story_snapshots' AS table_name, polled_at AS instant, false AS added FROM story_snapshots
+    SELECT 'story_snapshots' AS table_name, polled_at AS instant, false AS added
+    FROM story_snapshots
     UNION ALL SELECT 'story_snapshots', polled_at, true FROM promote_story_snapshots
     UNION ALL SELECT 'story_comments', submitted_at, false FROM story_comments
     UNION ALL SELECT 'story_comments', submitted_at, true FROM promote_comments

@@ -72,22 +72,22 @@ class Warehouse:
 
     def table(self, layout: Layout, seed: DataFrame | None = None) -> Table:
         """An append-only table in this warehouse."""
-        return Table(self.spark, self._homes(layout)[-1], layout, seed)
+        return Table(self.spark, self._home(layout), layout, seed)
 
     def seed_rows(self, layout: Layout) -> DataFrame | None:
         """The rows that a table starts with, as its last `rewrite` left them; None without any."""
-        home = self._homes(layout)[-1]
+        home = self._home(layout)
         seed = self.seed if home == self.root else Dataset(self.spark, home)
         return seed.read(layout) if seed is not None and seed.has(layout) else None
 
     def _silver_table(self, layout: Layout) -> Table:
-        archive = Table(self.spark, f"{self.root}/archive", layout)
+        archive = self.table(replace(layout, name=f"archived_{layout.name}"))
         return replace(self.table(layout, self.seed_rows(layout)), archive=archive)
 
-    def _homes(self, layout: Layout) -> list[str]:
-        """The folders that have held a table, ending with the one that holds it now."""
-        own = (name for name in self._rewrites if name.startswith(f"{layout.name}-"))
-        return [self.root, *(f"{self.root}/rewrites/{name}" for name in own)]
+    def _home(self, layout: Layout) -> str:
+        """The folder of a table's last rewrite, or else the root."""
+        own = [name for name in self._rewrites if name.startswith(f"{layout.name}-")]
+        return f"{self.root}/rewrites/{own[-1]}" if own else self.root
 
     def rewrite(
         self,

@@ -51,8 +51,8 @@ def stored_files(warehouse):
 
 
 def files_holding(warehouse, word):
-    contents = {file: str(pq.ParquetFile(file).read().to_pylist()) for file in stored_files(warehouse)}
-    return [file for file, content in contents.items() if word in content]
+    contents = {file: pq.ParquetFile(file).read() for file in stored_files(warehouse)}
+    return [file for file, rows in contents.items() if word in str(rows.to_pylist())]
 
 
 def test_rows_on_the_bound_stay_and_archived_keys_never_return(spark, tmp_path):
@@ -81,12 +81,15 @@ def test_rows_on_the_bound_stay_and_archived_keys_never_return(spark, tmp_path):
 def test_a_stopped_move_loses_and_repeats_no_row_and_changes_no_trend(spark, awkward_dir, tmp_path):
     data = Dataset(spark, awkward_dir)
     warehouse = Warehouse(spark, str(tmp_path), data)
-    for name in (SNAPSHOTS.name, COMMENTS.name):
+    # With a folder of its own, the live table can also be stopped while it is being copied.
+    warehouse.comments.append(frame(spark, warehouse.comments.layout, []))
+    for name in ("archived_story_snapshots", "archived_story_comments", COMMENTS.name):
         with crash_after_writing(name):
             expire_silver(reopened(warehouse))
     warehouse = reopened(warehouse)
     expire_silver(warehouse)
-    for table, given in ((warehouse.snapshots, data.snapshots), (warehouse.comments, data.comments)):
+    for table in (warehouse.snapshots, warehouse.comments):
+        given = data.read(table.layout)
         assert 0 < table.read().count() < given.count()
         assert tuples(table.read().union(table.archive.read()), *given.columns) == tuples(given)
     store_gold(warehouse, latest_poll(data.snapshots))
@@ -101,7 +104,8 @@ def test_expiry_goes_on_week_by_week_and_names_what_it_leaves_behind(spark, ware
         main(["expire", warehouse.root])
     warehouse, shown = reopened(warehouse), capsys.readouterr().out
     assert tuples(warehouse.snapshots.read(), "polled_at") == [(NOW,)]
-    assert tuples(warehouse.snapshots.archive.read(), "polled_at") == [(ago(days=16),), (ago(days=8),)]
+    archived = tuples(warehouse.snapshots.archive.read(), "polled_at")
+    assert archived == [(ago(days=16),), (ago(days=8),)]
     left = warehouse.superseded()
     assert len(left) == 2 and all(folder in shown for folder in left)
     assert not warehouse.snapshots.path.startswith(tuple(left))
@@ -115,7 +119,7 @@ def test_nothing_expires_without_a_snapshot(spark, tmp_path):
 
 def test_only_the_named_top_level_fields_are_cut_from_json(spark):
     deep, long = "[" * 1100 + "1,2" + "]" * 1100, json.dumps('a"b,' * 50_000)
-    unchanged = ["null", "{}", "{ }", '"{by}"', '[{"by": 1}]', ' {"a": {"b": 1, "by": 2}, "By": 3} ']
+    unchanged = ["null", "{}", "{ }", '"{by}"', '[{"by": 1}]', ' {"a":{"b":1,"by":2},"By":3} ']
     expected = {body: body for body in unchanged} | {
         '{"by":"x"}': "{}",
         '{"by":1,"a":1.10,"text":null,"by":2,"n":1e999}': '{"a":1.10,"n":1e999}',
@@ -177,6 +181,16 @@ def test_a_stopped_erasure_of_written_tables_is_finished_by_the_next(spark, ware
     assert holding and all(str(file).startswith(left) for file in holding)
 
 
+def test_an_archived_comment_is_erased_too(spark, tmp_path, deletions):
+    stored = [comment(10, "regret", ago(days=9))]
+    tables = {"bronze": deletions, "story_snapshots": [snapshot(1)], "story_comments": stored}
+    warehouse = seeded(spark, tmp_path, **tables)
+    expire_silver(warehouse)
+    report = erase_deleted_comments(warehouse)
+    assert tuples(report, "comment_id", "stored_erased") == [(10, True), (11, False)]
+    assert tuples(warehouse.comments.archive.read(), "comment_id", "text") == [(10, None)]
+
+
 def test_a_copy_that_fails_its_check_is_not_used(spark, tmp_path, deletions, monkeypatch):
     warehouse = seeded(spark, tmp_path, bronze=deletions)
     monkeypatch.setattr(erasure, "without_fields", lambda body, names: F.lit("{"))

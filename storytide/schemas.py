@@ -57,6 +57,10 @@ class Layout:
 
 POLLS = Layout("polls", "poll_id string, polled_at timestamp", key=("poll_id",))
 
+POLL_COMPLETIONS = Layout(
+    "poll_completions", "poll_id string, finished_at timestamp", key=("poll_id", "finished_at")
+)
+
 STOPWORDS = Layout("stopwords", "word string", key=("word",))
 
 LISTING_RESPONSES = Layout(

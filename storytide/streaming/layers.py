@@ -39,7 +39,7 @@ from storytide.schemas import (
     FAILED_REQUESTS,
     ITEM_RESPONSES,
     LISTING_RESPONSES,
-    POLLS,
+    POLL_COMPLETIONS,
     STREAMED_BRONZE,
     Layout,
 )
@@ -166,11 +166,13 @@ class CycleStream(MergingJob):
     """Takes each poll from its responses through all layers as soon as the fetcher has finished it.
 
     The responses land in the warehouse's seed dataset. Nothing in them says that a poll is
-    complete, so the fetcher announces that by delivering the poll's row of `polls` to the inbox.
+    complete, so the fetcher announces that by delivering a row of `poll_completions` to the inbox.
+    A poll takes the responses that have landed when its first announcement is read. Further
+    announcements change nothing, and a poll without any waits.
     """
 
     name = "cycle"
-    inputs = {POLLS: "polled_at"}
+    inputs = {POLL_COMPLETIONS: "finished_at"}
 
     def stream(self) -> DataFrame:
         if self.warehouse.seed is None:
@@ -178,8 +180,8 @@ class CycleStream(MergingJob):
         return super().stream()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        landed = self.warehouse.seed
-        for announced in timelines(polls_of(batch)):
+        landed, finished = self.warehouse.seed, batch.withColumnRenamed("finished_at", "polled_at")
+        for announced in timelines(polls_of(finished)):
             for timeline in timelines(polls_of(landed.listing_responses.where(announced.holds()))):
                 capture_and_refresh(self.warehouse, landed, timeline)
 
@@ -226,6 +228,6 @@ def run_stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_poll_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole cycle for each poll as it is announced, and return all rankings.
 
-    The unattended form of `poll_cycle`, with the same rows for every poll that `polls` lists.
+    The unattended form of `poll_cycle`, for the polls that `poll_completions` announces.
     """
     return replay_dataset(CycleStream, spark, data_dir)

@@ -188,6 +188,7 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
     return write_dataset(
         folder,
         polls=[{"poll_id": poll_id, "polled_at": at} for poll_id, at in known_polls],
+        poll_completions=[{"poll_id": poll_id, "finished_at": at} for poll_id, at in known_polls],
         stopwords=[{"word": word} for word in ("the", "the ", "Rust", "café", "cache", "ai", "")],
         listing_responses=generator.listing_responses(),
         item_responses=generator.item_responses(),

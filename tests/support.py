@@ -28,6 +28,7 @@ NOW = datetime(2026, 8, 20, 12, tzinfo=timezone.utc)
 
 INPUTS = (
     schemas.POLLS,
+    schemas.POLL_COMPLETIONS,
     schemas.STOPWORDS,
     schemas.LISTING_RESPONSES,
     schemas.ITEM_RESPONSES,

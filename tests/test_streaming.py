@@ -9,7 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from storytide.schemas import BRONZE, COMMENTS, ITEM_RESPONSES, LISTING_RESPONSES, POLLS, SNAPSHOTS
+from storytide.schemas import (
+    BRONZE,
+    COMMENTS,
+    ITEM_RESPONSES,
+    LISTING_RESPONSES,
+    POLL_COMPLETIONS,
+    SNAPSHOTS,
+)
 from storytide.sources.dataset import Dataset
 from storytide.sources.inbox import Inbox
 from storytide.sources.warehouse import Warehouse
@@ -145,9 +152,10 @@ def test_the_cycle_leaves_a_poll_alone_until_it_is_announced(spark, new_job, tmp
         item_responses=[item_response(1, 1, story)],
     )
     job = new_job(layers.CycleStream, Dataset(spark, landed))
-    announced = [{"poll_id": poll_id, "polled_at": NOW} for poll_id in ("lost", "p1")]
-    job.inbox.deliver(POLLS, frame(spark, POLLS, announced))
-    job.catch_up()
+    announced = [{"poll_id": poll_id, "finished_at": NOW} for poll_id in ("lost", "p1", "p1")]
+    for _ in range(2):
+        job.inbox.deliver(POLL_COMPLETIONS, frame(spark, POLL_COMPLETIONS, announced))
+        job.catch_up()
     assert tuples(job.result(), "poll_id", "entry") == [("p1", "comet")]
     assert tuples(job.warehouse.refresh_log.read(), "poll_id") == [("p1",)]
     assert set(tuples(job.warehouse.failed_requests.read(), "poll_id")) == {("p1",)}
@@ -249,11 +257,11 @@ def test_a_backlog_is_applied_in_portions_of_whole_deliveries_and_each_only_once
 def test_a_crashed_cycle_leaves_the_bronze_of_a_clean_run(spark, new_job, small_sample_dir):
     landed = Dataset(spark, small_sample_dir)
     job = new_job(layers.CycleStream, landed)
-    job.inbox.deliver(POLLS, landed.polls)
+    job.inbox.deliver(POLL_COMPLETIONS, landed.polls.withColumnRenamed("polled_at", "finished_at"))
     with crash_after_writing("story_snapshots"):
         job.catch_up()
     job.catch_up()
-    assert_matches_definition(job.result(), "stream_poll_cycle", small_sample_dir)
+    assert_matches_definition(job.result(), "poll_cycle", small_sample_dir)
     captured = job.warehouse.bronze.read().select(*CAPTURED_COLUMNS)
     assert_matches_definition(captured, "capture_to_bronze", small_sample_dir)
 

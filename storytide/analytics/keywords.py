@@ -17,7 +17,7 @@ from storytide.operators.corpus import (
     trend_corpus,
 )
 from storytide.operators.relational import top_overall, top_per_key
-from storytide.operators.timeline import latest_poll
+from storytide.operators.timeline import latest_poll_time
 from storytide.operators.trends import TOP_N, keyword_counts, period_counts, with_spike_score
 from storytide.rules import DEFAULT_RULES, TrendRules
 from storytide.schemas import Layout
@@ -151,7 +151,7 @@ def keyword_surprise(counts: DataFrame, n: int = SURPRISES) -> DataFrame:
 
 
 def _current_texts(data: Dataset) -> DataFrame:
-    return trend_corpus(data.snapshots, data.comments, latest_poll(data.snapshots).at)
+    return trend_corpus(data.snapshots, data.comments, latest_poll_time(data.snapshots))
 
 
 def run_keyword_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +180,7 @@ def run_emerging_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     reached. Such words are still too rare to lead the spike scores.
     """
     data = Dataset(spark, data_dir)
-    since = latest_poll(data.snapshots).at - DEFAULT_RULES.recent
+    since = latest_poll_time(data.snapshots) - DEFAULT_RULES.recent
     return emerging_keywords(text_corpus(data.snapshots, data.comments), data.stopwords, since)
 
 

@@ -15,7 +15,7 @@ from storytide.functions.instants import utc_date
 from storytide.operators.corpus import drop_stopwords, tokenize, trend_corpus
 from storytide.operators.silver import is_comment, latest_linked_stories
 from storytide.operators.skew import shuffle_partitions
-from storytide.operators.timeline import latest_poll
+from storytide.operators.timeline import latest_poll_time
 from storytide.rules import DEFAULT_RULES, TrendRules
 from storytide.schemas import Layout
 from storytide.sources.dataset import Dataset
@@ -162,7 +162,7 @@ def run_approx_trending_keywords(spark: SparkSession, data_dir: str) -> DataFram
     which makes it a cheap preview of `trending_keywords`.
     """
     data = Dataset(spark, data_dir)
-    texts = trend_corpus(data.snapshots, data.comments, latest_poll(data.snapshots).at)
+    texts = trend_corpus(data.snapshots, data.comments, latest_poll_time(data.snapshots))
     return approx_trending_keywords(texts, data.stopwords)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storytide.functions.instants import DAY
 from storytide.operators.corpus import daily_uses
-from storytide.operators.timeline import latest_poll
+from storytide.operators.timeline import latest_poll_time
 from storytide.sources.dataset import Dataset
 
 HISTORY_DAYS = 7
@@ -39,4 +39,4 @@ def run_forecast_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     `forecast` and `actual_count` marks a day that was out of the ordinary.
     """
     data = Dataset(spark, data_dir)
-    return forecast_keywords(data.comments, data.stopwords, latest_poll(data.snapshots).at - DAY)
+    return forecast_keywords(data.comments, data.stopwords, latest_poll_time(data.snapshots) - DAY)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from storytide.functions.instants import DAY, HOUR, elapsed
 from storytide.operators.relational import first_per_key
 from storytide.operators.skew import lookup_join
-from storytide.operators.timeline import latest_poll
+from storytide.operators.timeline import latest_poll_time
 from storytide.schemas import LISTINGS, POLL_ORDER
 from storytide.session import local_frame, materialize, work_dir
 from storytide.sources.dataset import Dataset
@@ -130,7 +130,7 @@ def run_predict_top_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     snapshots, path = Dataset(spark, data_dir).snapshots, work_dir(spark, "model")
     climbers = first_days(snapshots).where(F.col("story_type") != "top")
-    split = backtest(climbers, latest_poll(snapshots).at)
+    split = backtest(climbers, latest_poll_time(snapshots))
     train_top_listing(split.learning, path)
     predictions = predict_top_listing(split.held_out, path)
     return predictions.select("story_id", "reached_top", "probability")
@@ -143,7 +143,7 @@ def run_predict_peak_score(spark: SparkSession, data_dir: str) -> DataFrame:
     its first sighting alone.
     """
     snapshots, path = Dataset(spark, data_dir).snapshots, work_dir(spark, "model")
-    split = backtest(first_days(snapshots), latest_poll(snapshots).at)
+    split = backtest(first_days(snapshots), latest_poll_time(snapshots))
     train_peak_score(split.learning, path)
     predictions = predict_peak_score(split.held_out, path)
     return predictions.select("story_id", "peak_score", "predicted_score")

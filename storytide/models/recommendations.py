@@ -19,7 +19,7 @@ from storytide.operators.relational import top_per_key
 from storytide.operators.sequences import with_total_before
 from storytide.operators.silver import latest_stories
 from storytide.operators.skew import salted_join, sized_join
-from storytide.operators.timeline import latest_poll
+from storytide.operators.timeline import latest_poll_time
 from storytide.operators.trends import TOP_N
 from storytide.session import materialize, materialize_measured
 from storytide.sources.dataset import Dataset
@@ -94,6 +94,6 @@ def run_recommend_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     have.
     """
     data = Dataset(spark, data_dir)
-    cutoff = latest_poll(data.snapshots).at - HOLD_OUT
+    cutoff = latest_poll_time(data.snapshots) - HOLD_OUT
     earlier = data.comments.where(F.col("submitted_at") < cutoff)
     return recommend_domains(discussed_domains(data.snapshots, earlier))

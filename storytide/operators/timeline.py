@@ -13,8 +13,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storytide.functions.instants import EPOCH, from_micros, micros
+from storytide.functions.instants import EPOCH, from_micros, instant_literal, micros
 from storytide.functions.json_values import array_literal
+from storytide.operators.relational import latest_times
 from storytide.schemas import POLL_ORDER
 from storytide.session import local_frame, materialize_all
 
@@ -56,9 +57,18 @@ def earliest_poll(rows: DataFrame) -> Poll | None:
     return next(iter(_leading_polls(rows, 1)), None)
 
 
+def latest_poll_time(rows: DataFrame) -> datetime:
+    """The time of `latest_poll`, for which only `polled_at` is read."""
+    return latest_times(rows, "polled_at")[0] or NO_POLL.at
+
+
 def latest_poll(rows: DataFrame) -> Poll:
-    """The last poll that occurs in `rows`; `NO_POLL` if they are empty."""
-    return next(iter(_leading_polls(rows, 1, ascending=False)), NO_POLL)
+    """The last poll that occurs in `rows`; `NO_POLL` if they are empty.
+
+    Its time is found first, so that ids are read only from the row groups that hold that time.
+    """
+    last = rows.where(F.col("polled_at") == instant_literal(latest_poll_time(rows)))
+    return next(iter(_leading_polls(last, 1, ascending=False)), NO_POLL)
 
 
 def polls_of(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from storytide.operators import trends
 from storytide.operators.relational import time_slice
 from storytide.operators.silver import check_bronze, is_comment, story_comments
-from storytide.operators.timeline import Poll, latest_poll
+from storytide.operators.timeline import Poll, latest_poll, latest_poll_time
 from storytide.schemas import DOMAIN_STATS, STORY_VELOCITY, TRENDING_KEYWORDS
 from storytide.session import concurrently
 from storytide.sources.dataset import Dataset
@@ -119,7 +119,7 @@ def run_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     The head of `trending_keywords`, computed without storing it. Ties go to the smaller keyword.
     """
     data = Dataset(spark, data_dir)
-    as_of = latest_poll(data.snapshots).at
+    as_of = latest_poll_time(data.snapshots)
     keywords = trends.trending_keywords(data.snapshots, data.comments, data.stopwords, as_of)
     return trends.top_keywords(keywords)
 
@@ -130,7 +130,7 @@ def run_top_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     The head of `story_velocity`, computed without storing it. Ties go to the smaller story id.
     """
     snapshots = Dataset(spark, data_dir).snapshots
-    return trends.top_stories(trends.story_velocity(snapshots, latest_poll(snapshots).at))
+    return trends.top_stories(trends.story_velocity(snapshots, latest_poll_time(snapshots)))
 
 
 def run_top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def run_top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     part in the order, and ties go to the smaller domain.
     """
     snapshots = Dataset(spark, data_dir).snapshots
-    return trends.top_domains(trends.domain_stats(snapshots, latest_poll(snapshots).at))
+    return trends.top_domains(trends.domain_stats(snapshots, latest_poll_time(snapshots)))
 
 
 def run_gold_rerun(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storytide.functions.text import DEFAULT_STOPWORDS
 from storytide.operators.corpus import daily_uses, default_stopwords, tokenize, trend_corpus
-from storytide.operators.timeline import latest_poll
+from storytide.operators.timeline import latest_poll_time
 from storytide.schemas import STOPWORDS
 from storytide.session import materialize_measured
 from storytide.sources.dataset import Dataset
@@ -73,6 +73,6 @@ def run_stopword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     has a positive spike score, so such words crowd real trends out of the top five.
     """
     data = Dataset(spark, data_dir)
-    as_of = latest_poll(data.snapshots).at
+    as_of = latest_poll_time(data.snapshots)
     texts = trend_corpus(data.snapshots, data.comments, as_of)
     return stopword_candidates(texts, data.stopwords, as_of)

@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from storytide.llm.texts import Words, bounds_of, sums_within
-from storytide.operators.skew import shuffle_partitions
-from storytide.session import ship_package
+from storytide.operators.skew import salted_join, shuffle_partitions
+from storytide.session import materialize, ship_package
 
 # A shard gets 4 bytes for each word of about 6, and needs less working memory than a part.
 PARTS_PER_SHARD = 2
@@ -41,7 +41,7 @@ _WINDOWS = (
 _REPEATED = "part int, shard int, start array<int>"
 _RESULT = (
     "doc_id bigint, n_words bigint, n_removed bigint,"
-    " repeats array<struct<start: bigint, end: bigint>>, text string"
+    " repeats array<struct<start: bigint, end: bigint>>, text string, input_hash bigint"
 )
 
 
@@ -57,15 +57,35 @@ def remove_repeated_passages(
 
     A null text has no words, and a text shorter than a window loses none. Repeats within a document
     stay, as do those between rows with one id; a null id comes after all others. A long text is one
-    more text of its part, and no rows give no rows.
+    more text of its part. Repeated rows each get their result, however many there are, and no rows
+    give no rows.
     """
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
-    spark = docs.sparkSession
-    ship_package(spark)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 0
-    parts = max(shuffle_partitions(spark), -(-size // part_bytes))
+    size, piled = _measure(texts)
+    parts = max(shuffle_partitions(docs.sparkSession), -(-size // part_bytes))
+    hashed = texts.withColumn("input_hash", F.xxhash64("text"))
+    if piled <= part_bytes:
+        return _cut_in_parts(hashed, window_words, parts).drop("input_hash")
+    # Equal rows would overfill their part, so one of them is cut and all get its result.
+    row = F.struct("doc_id", "input_hash").alias("row")
+    cut = _cut_in_parts(materialize(hashed.distinct()), window_words, parts).select("*", row)
+    return salted_join(materialize(hashed.select(row)), cut, ["row"]).drop("row", "input_hash")
+
+
+def _measure(texts: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most that the rows of any one id have beyond their longest."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 8
+    repeats = (F.sum(size) - F.max(size)).alias("repeats")
+    by_id = texts.groupBy("doc_id").agg(F.sum(size).alias("size"), repeats)
+    total, piled = by_id.agg(F.sum("size"), F.max("repeats")).first()
+    return total or 0, piled or 0
+
+
+def _cut_in_parts(texts: DataFrame, window_words: int, parts: int) -> DataFrame:
+    spark = texts.sparkSession
+    ship_package(spark)
     search = _Search(window_words, max(shuffle_partitions(spark), parts // PARTS_PER_SHARD))
 
     def by_part() -> GroupedData:
@@ -103,10 +123,10 @@ def _unpack(rows: pa.Table, sender: str, *columns: str) -> list[np.ndarray]:
     return [senders, *(np.array(pc.list_flatten(rows[name])) for name in columns)]
 
 
-def _in_order(rows: pa.Table) -> tuple[pa.Array, Words]:
-    """A part's ids and words in a fixed order, so that a position means the same in every pass."""
+def _in_order(rows: pa.Table) -> tuple[pa.Table, Words]:
+    """A part's rows and words in a fixed order, so that a position means the same in every pass."""
     ordered = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    return ordered["doc_id"].combine_chunks(), Words.of(ordered["text"].combine_chunks())
+    return ordered, Words.of(ordered["text"].combine_chunks())
 
 
 def _has_earlier(doc: np.ndarray, *key: np.ndarray) -> np.ndarray:
@@ -154,7 +174,7 @@ class _Search:
 
     def extend(self, key: tuple[pa.Scalar], rows: pa.Table, hits: pa.Table) -> pa.Table:
         """The fingerprint of every full window in which a hit could be the first whole block."""
-        ids, words = _in_order(rows)
+        ordered, words = _in_order(rows)
         shard, anchor = _unpack(hits, "shard", "anchor")
         shared = pa.array(shard.astype(np.int64) << 32 | anchor.view(np.uint32))
         starts, anchors = self._anchors(words)
@@ -165,7 +185,7 @@ class _Search:
 
         digests = map(xxhash.xxh3_128_digest, words.phrases(start, start + self.window_words))
         fingerprint, route = np.fromiter(digests, "S16", len(start)).view("<i8").reshape(-1, 2).T
-        doc = np.array(ids.fill_null(_LAST_ID))[words.owners[start]]
+        doc = np.array(ordered["doc_id"].fill_null(_LAST_ID))[words.owners[start]]
         # A repeat within the part needs no verdict. It only rides along, and burdens no hot shard.
         settled = _has_earlier(doc, fingerprint, route)
         return _pack(
@@ -180,7 +200,7 @@ class _Search:
 
     def cut(self, rows: pa.Table, repeated: pa.Table) -> pa.Table:
         """Merge the repeated windows into maximal runs and take them out."""
-        ids, words = _in_order(rows)
+        ordered, words = _in_order(rows)
         _, start = _unpack(repeated, "shard", "start")
         removed = words.covered(start, self.window_words)
         continues = np.zeros(len(removed) + 1, bool)
@@ -194,11 +214,12 @@ class _Search:
         kept = pa.ListArray.from_arrays(kept_bounds, words.values.filter(~removed))
         return pa.table(
             {
-                "doc_id": ids,
+                "doc_id": ordered["doc_id"],
                 "n_words": words.counts,
                 "n_removed": sums_within(removed, words.bounds),
                 "repeats": pa.ListArray.from_arrays(np.searchsorted(firsts, words.bounds), runs),
                 "text": pc.binary_join(kept, pa.scalar(" ", words.values.type)),
+                "input_hash": ordered["input_hash"],
             }
         )
 

@@ -5,11 +5,12 @@ import random
 import duckdb
 import pytest
 
-from storytide.llm import queries
+from storytide.llm import queries, substring_dedup
 from storytide.llm.substring_dedup import remove_repeated_passages
+from storytide.operators.skew import HOT_KEY_ROWS_SETTING
 from tests.llm.brute_force import without_repeats
 from tests.llm.support import ODD_TEXTS, documents, prose, records
-from tests.support import assert_same_rows, physical_plan, tuples
+from tests.support import assert_same_rows, physical_plan, settings, tuples
 
 COUNTS_AND_TEXT = ("doc_id", "n_words", "n_removed", "text")
 
@@ -56,6 +57,23 @@ def test_odd_long_and_repeated_rows(spark):
     assert tuples(found, *COUNTS_AND_TEXT) == [(None, 60, 60, ""), *without_repeats(rows, 50)]
 
 
+def test_a_row_that_would_overfill_its_part_is_searched_once(spark, monkeypatch):
+    searched, cut_in_parts = [], substring_dedup._cut_in_parts
+
+    def watched(texts, *options):
+        searched.append(texts.count())
+        return cut_in_parts(texts, *options)
+
+    monkeypatch.setattr(substring_dedup, "_cut_in_parts", watched)
+    common = prose(random.Random(2), 60)
+    rows = [(1, common), (2, None), (2, ""), *[(2, f"own {common}")] * 300]
+    docs = documents(spark, [*rows, *[(None, common)] * 9])
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "4"}):
+        found = tuples(remove_repeated_passages(docs, part_bytes=5000), *COUNTS_AND_TEXT)
+    assert found == [(None, 60, 60, "")] * 9 + without_repeats(rows, 50)
+    assert searched == [5]
+
+
 def test_on_the_sample_with_one_shuffle_of_the_texts(spark, small_sample_dir):
     found = queries.repeated_passages(spark, small_sample_dir)
     with duckdb.connect() as connection:

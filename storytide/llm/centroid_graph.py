@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from storytide.llm.texts import owners_of
+
 # Each centroid links to so many others, chosen among so many of its nearest.
 DEGREE = 16
 CANDIDATES = 48
@@ -36,6 +38,14 @@ def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("...d,...d->...", gaps, gaps))
 
 
+def _narrowed(beams: np.ndarray, rows: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    """The least distances of each search, in order, once the ascending `rows` have met these."""
+    counts, width = np.bincount(rows, minlength=len(beams)), beams.shape[1]
+    arrivals = np.full((len(beams), counts.max(initial=0)), np.inf)
+    arrivals[owners_of(counts)] = distances
+    return np.sort(np.hstack([beams, arrivals]), axis=1)[:, :width]
+
+
 def _unshadowed(centroids: np.ndarray, nearest: np.ndarray, distances: np.ndarray) -> np.ndarray:
     """Which of each row's centroids, nearest first, open a new direction.
 
@@ -77,24 +87,27 @@ class CentroidGraph:
 
         All searches advance together, from a few evenly spread entry points. Each follows the links
         of the centroids within its beam, and once those are spent, of all within `ratio` times the
-        distance of the nearest.
+        distance of the nearest. A step touches only the centroids met, however many there are.
         """
-        distances = np.full((len(points), len(self.centroids)), np.inf)
-        entries = slice(None, None, math.isqrt(len(self.centroids)))
-        distances[:, entries] = _distances(points[:, None], self.centroids[entries])
-        waiting, edge = np.isfinite(distances), min(BEAM, len(self.centroids)) - 1
+        count = len(self.centroids)
+        distances = np.full((len(points), count), np.inf)
+        beams = distances[:, :BEAM].copy()
+        # A pair of a point and a centroid goes by its place in `distances`.
+        entries = np.arange(0, count, math.isqrt(count))
+        met = np.add.outer(np.arange(len(points)) * count, entries).ravel()
+        waiting = met[:0]
         while True:
-            in_beam = waiting & (distances <= np.partition(distances, edge, axis=1)[:, edge, None])
-            in_reach = waiting & (distances <= ratio * distances.min(axis=1, keepdims=True))
-            rows, nodes = np.nonzero(np.where(in_beam.any(axis=1)[:, None], in_beam, in_reach))
-            if len(rows) == 0:
+            rows, nodes = np.divmod(met, count)
+            distances[rows, nodes] = found = _distances(points[rows], self.centroids[nodes])
+            beams, waiting = _narrowed(beams, rows, found), np.concatenate([waiting, met])
+
+            (rows, nodes), known = np.divmod(waiting, count), distances.take(waiting)
+            in_beam, in_reach = known <= beams[rows, -1], known <= ratio * beams[rows, 0]
+            followed = np.where(np.isin(rows, rows[in_beam]), in_beam, in_reach)
+            if not followed.any():
                 return distances
-            waiting[rows, nodes] = False
-            linked = np.zeros_like(waiting)
-            linked[rows[:, None], self.links[nodes]] = True
-            rows, nodes = np.nonzero(linked & np.isinf(distances))
-            distances[rows, nodes] = _distances(points[rows], self.centroids[nodes])
-            waiting[rows, nodes] = True
+            linked = rows[followed, None] * count + self.links[nodes[followed]]
+            met, waiting = np.unique(linked[np.isinf(distances.take(linked))]), waiting[~followed]
 
     def within_ratio(self, points: np.ndarray, ratio: float) -> np.ndarray:
         """Whether each centroid is at most `ratio` times as far from each point as its nearest."""

@@ -114,7 +114,7 @@ def crawl_requests(
     with cached(decode_listings(first_listings(listing_responses))) as listings:
         items = item_requests(listing_entries(listings, head), item_responses)
         parts = [listing_requests(listings), missing_listings(listings), items]
-        with cached(union_all(parts)) as requests:
+        with cached(union_all(parts), eager=True) as requests:
             yield requests
 
 

@@ -96,7 +96,7 @@ def split_responses(
     listings = tagged(listing_responses, "listing", "feed_id")
     items = tagged(item_responses, "item", "item_id")
     passed, rejected = warehouse.table(PASSED_RESPONSES), warehouse.table(REJECTED_RESPONSES)
-    with cached(gate_responses(listings.unionByName(items))) as gated:
+    with cached(gate_responses(listings.unionByName(items)), eager=True) as gated:
         writes = {
             "passed": lambda: passed.insert_new(gated.where(F.col("reason").isNull())),
             "rejected": lambda: rejected.insert_new(gated.where(F.col("reason").isNotNull())),

@@ -131,7 +131,7 @@ class Promotion:
                 added.update(concurrently(spark, writes))
             return dict(added)
 
-        with cached(self.checked):
+        with cached(self.checked, eager=True):
             self.judge_polls()
             if only == "story":
                 return write_pages()

@@ -114,10 +114,16 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached while a block runs several actions on them."""
+def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Keep `rows` cached while a block runs several actions on them.
+
+    `eager` fills the cache first. Concurrent actions need that, since executors do not wait for a
+    block that another is still computing, and so each action would compute the rows for itself.
+    """
     rows.persist()
     try:
+        if eager:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

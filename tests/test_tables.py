@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from storytide.schemas import COMMENTS, SNAPSHOTS, Layout
-from storytide.session import local_frame, materialize, materialize_measured, work_dir
+from storytide.session import cached, local_frame, materialize, materialize_measured, work_dir
 from storytide.sources import tables
 from storytide.sources.tables import Table
 from tests.crashes import failing_at_first
@@ -103,3 +103,12 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         work_dir(SimpleNamespace(sparkContext=context, conf={}), "test")
+
+
+def test_an_eager_cache_is_full_before_its_block_begins(spark, tmp_path):
+    spark.range(100, numPartitions=4).write.parquet(str(tmp_path / "numbers"))
+    with cached(spark.read.parquet(str(tmp_path / "numbers")), eager=True) as numbers:
+        # The files are deliberately corrupted, so that computing any row again would fail.
+        for part in tmp_path.glob("numbers/*.parquet"):
+            part.write_bytes(b"no longer readable")
+        assert tuples(numbers) == [(number,) for number in range(100)]

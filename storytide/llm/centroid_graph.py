@@ -18,6 +18,9 @@ BEAM = 8
 
 _SPLIT_STEPS = 8
 
+# The coordinates of so many pairs of vectors fit in a core's cache.
+_PAIRS_AT_ONCE = 256
+
 
 def balanced_centroids(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     """The centres of `count` clusters of equal size, by recursive two-means with fixed shares."""
@@ -98,7 +101,7 @@ class CentroidGraph:
         waiting = met[:0]
         while True:
             rows, nodes = np.divmod(met, count)
-            distances[rows, nodes] = found = _distances(points[rows], self.centroids[nodes])
+            distances[rows, nodes] = found = self._measure(points, rows, nodes)
             beams, waiting = _narrowed(beams, rows, found), np.concatenate([waiting, met])
 
             (rows, nodes), known = np.divmod(waiting, count), distances.take(waiting)
@@ -109,6 +112,15 @@ class CentroidGraph:
             linked = rows[followed, None] * count + self.links[nodes[followed]]
             met, waiting = np.unique(linked[np.isinf(distances.take(linked))]), waiting[~followed]
 
+    def _measure(self, points: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The distance between the point and the centroid of each pair."""
+        found = np.empty(len(rows))
+        for first in range(0, len(rows), _PAIRS_AT_ONCE):
+            some = slice(first, first + _PAIRS_AT_ONCE)
+            ends = points.take(rows[some], axis=0), self.centroids.take(nodes[some], axis=0)
+            found[some] = _distances(*ends)
+        return found
+
     def within_ratio(self, points: np.ndarray, ratio: float) -> np.ndarray:
         """Whether each centroid is at most `ratio` times as far from each point as its nearest."""
         distances = self.search(points, ratio)

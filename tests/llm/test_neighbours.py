@@ -44,6 +44,7 @@ def test_the_graph_finds_the_nearest_centroid_while_meeting_few():
     exact = np.linalg.norm(points[:300, None] - graph.centroids, axis=2)
     assert np.mean(met.argmin(axis=1) == exact.argmin(axis=1)) >= 0.99
     assert np.isfinite(met).mean() < 0.3
+    assert np.allclose(met[np.isfinite(met)], exact[np.isfinite(met)])
     assert graph.within_ratio(points[:5], 1e9).all()
 
 

@@ -6,10 +6,12 @@ import re
 from collections import Counter, defaultdict
 from statistics import fmean
 
+import numpy as np
 import pytest
 
 from storytide import catalog
 from storytide.models import forecast, outlook, recommendations, related, topics
+from storytide.operators.profiles import most_similar
 from storytide.schemas import COMMENTS, SNAPSHOTS
 from storytide.session import local_frame
 from storytide.sources.dataset import Dataset
@@ -235,6 +237,25 @@ def test_few_related_keywords_equal_a_comparison_of_all_pairs(
     assert recall(rows, *exact_similarities(texts, ["the"])) == 1
 
 
+def test_the_closest_profiles_are_exact_when_thousands_share_their_main_feature(spark, monkeypatch):
+    monkeypatch.setattr("storytide.operators.profiles.STRIPE_FEATURES", 200)
+    chance, weights = random.Random(8), np.zeros((4200, 500))
+    for own in weights:
+        own[0], own[chance.sample(range(1, 500), 3)] = 100, chance.choices(range(1, 6), k=3)
+    entries = [(f"{k:04}", str(f), int(weights[k, f])) for k, f in np.argwhere(weights)]
+    lengths = np.sqrt((weights * weights).sum(axis=1))
+    cosines = weights @ weights.T / np.outer(lengths, lengths)
+    np.fill_diagonal(cosines, 0)
+    expected = {
+        (f"{key:04}", rank, f"{other:04}", own[other])
+        for key, own in enumerate(cosines)
+        for rank, other in enumerate(np.argsort(-own, kind="stable")[:5], 1)
+    }
+    found = most_similar(local_frame(spark, entries, "key string, feature string, weight long"), 5)
+    rows = tuples(found.select("key", "rank", "other", "similarity"))
+    assert len(rows) == len(expected) == len(expected.intersection(rows))
+
+
 def test_the_recall_of_related_keywords_on_the_sample(spark, sample_dir):
     corpus = """
         SELECT arg_max(title, (polled_at, poll_id)) AS text FROM story_snapshots GROUP BY story_id
@@ -245,4 +266,4 @@ def test_the_recall_of_related_keywords_on_the_sample(spark, sample_dir):
     similarities, keywords = exact_similarities(texts, stopwords)
     rows = tuples(related.run_related_keywords(spark, sample_dir))
     assert not any(map(similarities, set(keywords) - {row[0] for row in rows}))
-    assert recall(rows, similarities, keywords[::10]) >= 0.9
+    assert recall(rows, similarities, keywords[::10]) == 1

@@ -4,6 +4,7 @@ Besides three known forms, every long run of token characters is a candidate. Fo
 class, a window slides over the candidate's runs of that class, and its Shannon entropy is kept up
 to date from the counts of the character that enters and the one that leaves. A candidate is a
 secret if some window is random enough for its class and no entry of the allow list explains it.
+A run too short to fill a window is one window of its own, with a lower bar to suit its length.
 
 All of it is Spark expressions within one row: no Python runs on the executors and nothing shuffles.
 """
@@ -36,6 +37,8 @@ DETECTORS = (
     Detector("hex", "[0-9a-f]{16,}+"),
 )
 
+SHORTEST_KEY = 16
+
 
 @dataclass(frozen=True)
 class CharacterClass:
@@ -50,6 +53,31 @@ class CharacterClass:
         if not 1 < self.window < 256:
             raise ValueError("a window has 2 to 255 characters")
 
+    @property
+    def shortest(self) -> int:
+        """The length from which a run is scored."""
+        return min(SHORTEST_KEY, self.window)
+
+    def bits_for(self, length: int) -> float:
+        """The bar for a run of up to one window, which random runs reach about as often as `bits`.
+
+        A shorter run has less entropy on average and varies more, by about the root of its length.
+        """
+        if length == self.window:
+            return self.bits
+        margin = self._mean_entropy(self.window) - self.bits
+        return self._mean_entropy(length) - margin * math.sqrt(self.window / length)
+
+    def _mean_entropy(self, length: int) -> float:
+        """The expected entropy of a random run, in which each character's count is binomial."""
+        size = len(self.alphabet)
+
+        def chance(count: int) -> float:
+            return math.comb(length, count) * (size - 1) ** (length - count) / size**length
+
+        counts = range(1, length + 1)
+        return size * sum(chance(n) * n / length * math.log2(length / n) for n in counts)
+
 
 # Narrowest first. About 99 in 100 random strings of one window's length reach these entropies.
 CHARACTER_CLASSES = (
@@ -88,7 +116,7 @@ class AllowList:
 
 
 def peak_entropy(run: Column, characters: CharacterClass) -> Column:
-    """The highest entropy, in bits per character, of any window of a run that fills at least one.
+    """The highest entropy, in bits per character, of any window of a run, or of a shorter run.
 
     A window's entropy is log2(w) - S / w, where S adds up c * log2(c) over its counts c. Sliding
     changes two counts, and so two terms of S. The counts are the characters of a string, which
@@ -105,23 +133,26 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
         return F.struct(counts.alias("counts"), total.alias("total"))
 
     def scan(places: Column) -> Column:
+        width = F.least(F.size(places), F.lit(window))
+
         def slide(state: Column, at: Column) -> Column:
             def noted(moved: Column) -> Column:
-                least = F.least(state["least"], F.when(at >= window - 1, moved["total"]))
+                least = F.least(state["least"], F.when(at >= width - 1, moved["total"]))
                 return moved.withField("least", least)
 
             left = counted(state, F.coalesce(F.get(places, at - window), F.lit(1)), -1)
             return bind(bind(left, lambda shorter: counted(shorter, places[at], 1)), noted)
 
         blanks = F.struct(
-            F.lit(chr(window).ljust(len(cells), chr(0))).alias("counts"),
-            F.lit(terms[window]).alias("total"),
+            F.rpad(F.char(width), len(cells), chr(0)).alias("counts"),
+            array_literal(terms, "double")[width].alias("total"),
             F.lit(math.inf).alias("least"),
         )
-        return F.aggregate(F.sequence(F.lit(0), F.size(places) - 1), blanks, slide)["least"]
+        least = F.aggregate(F.sequence(F.lit(0), F.size(places) - 1), blanks, slide)["least"]
+        return F.log2(width) - least / width
 
     places = F.transform(F.split(run, ""), lambda letter: F.instr(F.lit(cells), letter))
-    return math.log2(window) - bind(places, scan) / window
+    return bind(places, scan)
 
 
 def _runs_of(alphabet: str, least: int) -> str:
@@ -132,16 +163,21 @@ def entropy_spans(text: Column, classes: Sequence[CharacterClass], allowed: Allo
     """The candidates that are random in some class, each with the first such class as its kind."""
 
     def is_random(value: Column, characters: CharacterClass) -> Column:
-        pattern = _runs_of(characters.alphabet, characters.window)
-        runs = F.regexp_extract_all(value, F.lit(pattern), 0)
-        return F.exists(runs, lambda run: peak_entropy(run, characters) >= characters.bits)
+        shortest, window = characters.shortest, characters.window
+        bars = [characters.bits_for(length) for length in range(shortest, window + 1)]
+
+        def bar(run: Column) -> Column:
+            return array_literal(bars, "double")[F.least(F.length(run), F.lit(window)) - shortest]
+
+        runs = F.regexp_extract_all(value, F.lit(_runs_of(characters.alphabet, shortest)), 0)
+        return F.exists(runs, lambda run: peak_entropy(run, characters) >= bar(run))
 
     def classified(match: Column) -> Column:
         kinds = (F.when(is_random(match["value"], each), each.name) for each in classes)
         return span(match, F.coalesce(*kinds), "entropy")
 
     signs = "".join(sorted({sign for each in classes for sign in each.alphabet}))
-    run = _runs_of(signs, min(each.window for each in classes))
+    run = _runs_of(signs, min(each.shortest for each in classes))
     candidates = matches(text, f"(?<![{re.escape(signs)}]){run}={{0,2}}")
     unexplained = F.filter(candidates, lambda match: ~allowed.explains(match))
     return F.filter(F.transform(unexplained, classified), lambda found: found["kind"].isNotNull())

@@ -5,6 +5,7 @@ All keys and passwords here are made up for the tests.
 
 import math
 import random
+import string
 from collections import Counter
 
 import pytest
@@ -70,6 +71,37 @@ def test_nearly_all_random_keys_are_found(spark, characters):
     assert sum(spans == [(characters.name, 2, 34)] for spans in found) >= 194
 
 
+@pytest.mark.parametrize("characters", CHARACTER_CLASSES, ids=lambda each: each.name)
+def test_a_run_shorter_than_the_window_has_its_own_entropy(spark, characters):
+    chance = random.Random(4)
+    runs = ["".join(chance.choices(characters.alphabet, k=n)) for n in range(1, characters.window)]
+    shares = [[n / len(run) for n in Counter(run).values()] for run in runs]
+    expected = [-sum(share * math.log2(share) for share in own) for own in shares]
+    docs = documents(spark, enumerate(runs))
+    found = tuples(docs.select("doc_id", peak_entropy(F.col("text"), characters).alias("peak")))
+    assert [peak for _, peak in found] == pytest.approx(expected, abs=1e-9)
+
+
+@pytest.mark.parametrize(
+    "alphabet",
+    ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_letters + string.digits],
+    ids=["upper-case hex", "base32", "alphanumeric"],
+)
+def test_nearly_all_keys_of_16_to_31_characters_are_masked(spark, alphabet):
+    chance, lengths = random.Random(5), range(16, 32)
+    # The keys are made up for the test.
+    keys = ["".join(chance.choices(alphabet, k=length)) for length in lengths for _ in range(200)]
+    rows = records(mask_secrets(documents(spark, enumerate(f"use {key}." for key in keys))))
+    masked = Counter(len(keys[row["doc_id"]]) for row in rows if row["text"] == "use <SECRET>.")
+    assert min(masked[length] for length in lengths) >= 184
+    assert masked.total() >= 0.97 * len(keys)
+
+
+def test_short_runs_that_are_dull_or_words_are_left_alone(spark):
+    texts = ["A1" * 8, "FFFF0000FFFF0000AAAA", "internationalization", "getElementsByName"]
+    assert not any(spans_in(spark, [*texts, RANDOM_KEY[:15]], "entropy"))
+
+
 def test_a_key_is_found_at_the_end_of_a_very_long_dull_run(spark):
     text = "a1" * 20_000 + RANDOM_KEY
     assert spans_in(spark, [text, text[:-20]], "entropy") == [[("base64", 0, len(text))], []]

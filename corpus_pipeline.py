@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from storytide.llm import queries
 from storytide.llm.mixing import mix_sources, whole_documents
+from storytide.llm.packing import pack_pieces
 from storytide.llm.quality_classifier import drop_low_quality, fit_quality_classifier
 from storytide.llm.secret_scan import mask_secrets
 from storytide.llm.simhash import drop_near_copies
+from storytide.llm.tokenization import token_pieces
 from storytide.session import materialize
 
 
@@ -61,9 +63,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of every row, repeats included, in sequences; one row per piece.
 
-    A null or empty text is the end-of-document token alone.
+    Each piece keeps its token `ids` beside their CRC-32, so `assemble_sequences` can turn the
+    result into training examples. A null or empty text is the end-of-document token alone.
     """
-    return queries.packing_manifest(docs)
+    pieces = token_pieces(docs, queries.tokenizer_path(), queries.END_OF_DOCUMENT)
+    digest = F.crc32("ids").alias("ids_crc32")
+    return pack_pieces(pieces).select(
+        "doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 STAGES = [

@@ -84,15 +84,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _in_fold(1, 3).alias("held_out"), "score", predicted)
 
 
+def tokenizer_path(tokenizer_dir: str | None = None) -> str:
+    """The tokenizer's file in a folder, by default the environment variable TOKENIZER_DIR."""
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
+    return os.path.join(folder, TOKENIZER_FILE)
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its ids' CRC-32.
 
     `tokenizer_dir` defaults to the environment variable TOKENIZER_DIR.
     """
-    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
-    pieces = token_pieces(docs, os.path.join(folder, TOKENIZER_FILE), END_OF_DOCUMENT)
+    pieces = token_pieces(docs, tokenizer_path(tokenizer_dir), END_OF_DOCUMENT)
     digest = F.crc32("ids").alias("ids_crc32")
     return pack_pieces(pieces.select("doc_id", "start", "length", digest, "doc_tokens"))
 

@@ -1,12 +1,17 @@
 """The stages one after the other, and every query on empty tables."""
 
 import random
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from storytide.llm import queries
+from storytide.llm.packing import assemble_sequences
+from storytide.llm.tokenization import ID_TYPE
 from storytide.session import materialize
 from tests.llm.support import CLASHING, ODD_TEXTS, documents, junk, prose, records, write_corpus
 from tests.support import recorded_plans
@@ -43,6 +48,23 @@ def test_each_stage_s_decisions_reach_the_next(spark, tmp_path):
     assert Counter(row["doc_id"] for row in results[4] if row["start"] == 0) == mixed
 
 
+def test_the_last_stage_gives_sequences_that_hold_every_token(spark, tmp_path):
+    chance = random.Random(2)
+    texts = ["", *(prose(chance, words) for words in (5, 70, 300, 5000))]
+    docs = documents(spark, enumerate(texts))
+    packed = materialize(corpus_pipeline.pack(spark, docs, str(tmp_path)))
+    examples = records(assemble_sequences(packed, pad_id=0))
+    sequences = {row["sequence_id"]: np.frombuffer(row["ids"], ID_TYPE) for row in examples}
+    restored = [[] for _ in texts]
+    for row in sorted(records(packed), key=lambda row: row["start"]):
+        ids = sequences[row["sequence_id"]][row["offset"] :][: row["length"]]
+        assert zlib.crc32(ids.tobytes()) == row["ids_crc32"]
+        restored[row["doc_id"]] += ids.tolist()
+    tokenizer = Tokenizer.from_file(queries.tokenizer_path())
+    encoded = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+    assert restored == [[*ids, queries.END_OF_DOCUMENT] for ids in encoded]
+
+
 @pytest.mark.parametrize(
     ("stage", "ids"),
     [

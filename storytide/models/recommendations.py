@@ -1,11 +1,11 @@
 """Recommending domains to commenters, from what the fans of their own domains discuss.
 
 Each commenter is a fan of their most characteristic domain, and all that a domain's fans discuss
-makes up the taste of that audience. A commenter draws on the audience of every domain they have
-discussed, weighted by their fondness for it, and on the audience of everyone. A domain's affinity
-is the highest that any of these gives it. So the best unseen domains are always near the top of
-those audiences' rankings, and the exact top `n` is found without pairing commenters with all
-domains, or domains with each other.
+makes up the taste of that audience. Where a shared domain has no fans, all its readers stand in.
+A commenter draws on the audience of every domain they share with anyone, weighted by their fondness
+for it, and on the audience of everyone. A domain's affinity is the highest that any of these gives
+it. So the best unseen domains are always near the top of those audiences' rankings, and the exact
+top `n` is found without pairing commenters with all domains, or all domains with each other.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from storytide.operators.relational import top_per_key
 from storytide.operators.sequences import with_total_before
 from storytide.operators.silver import latest_stories
-from storytide.operators.skew import salted_join, sized_join
+from storytide.operators.skew import salted_join, sized_join, tiled_join
 from storytide.operators.timeline import latest_poll_time
 from storytide.operators.trends import TOP_N
 from storytide.session import materialize, materialize_measured
@@ -51,12 +51,15 @@ def _interests(pairs: DataFrame) -> DataFrame:
     preference = F.struct((F.col("readers") > 1).alias("is_shared"), "fondness", "domain")
     summary = F.count("*").alias("seen"), F.max(preference).alias("favourite")
     authors = materialize(rated.groupBy("author").agg(*summary))
-    own = sized_join(rated, authors, author_count, ["author"]).select(
+    favoured = authors.select("favourite.domain", F.lit(True).alias("has_fans")).distinct()
+    marked = sized_join(rated, favoured, domains, ["domain"], "left")
+    stands_in = F.col("has_fans").isNull() & (F.col("readers") > 1)
+    own = sized_join(marked, authors, author_count, ["author"]).select(
         "author",
         "seen",
         F.concat(F.lit("fans of "), "domain").alias("audience"),
         F.sqrt(F.col("fondness") / F.col("favourite.fondness")).alias("weight"),
-        (F.col("domain") == F.col("favourite.domain")).alias("is_member"),
+        ((F.col("domain") == F.col("favourite.domain")) | stands_in).alias("is_member"),
     )
     return own.union(authors.select("author", "seen", F.lit(EVERYONE), F.lit(1.0), F.lit(True)))
 
@@ -64,7 +67,7 @@ def _interests(pairs: DataFrame) -> DataFrame:
 def _tastes(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
     """Each audience's domains with the `share` of its members who discuss them."""
     sizes = memberships.groupBy("audience").agg(F.count("*").alias("members"))
-    votes = salted_join(pairs, memberships, ["author"]).groupBy("audience", "domain").count()
+    votes = tiled_join(pairs, memberships, ["author"]).groupBy("audience", "domain").count()
     share = (F.col("count") / (F.col("members") + AUDIENCE_PRIOR)).alias("share")
     return salted_join(materialize(votes), sizes, ["audience"]).select("audience", "domain", share)
 

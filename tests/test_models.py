@@ -162,6 +162,16 @@ def test_recommendations_when_few_domains_are_left(spark, awkward_dir):
     assert recommended(spark, awkward_dir)
 
 
+def test_a_shared_domain_that_is_nobody_s_favourite_still_advises_its_readers(spark):
+    pairs = [("ann", "yarn.example", 10), ("cy", "yarn.example", 1), ("ann", "both.example", 1)]
+    pairs += [("bob", "zoo.example", 10), ("dee", "zoo.example", 1), ("bob", "both.example", 1)]
+    pairs += [(f"reader{n}", f"site{n % 50}.example", 1) for n in range(150)]
+    rows = local_frame(spark, pairs, "author string, domain string, comments long")
+    found = tuples(recommendations.recommend_domains(rows))
+    first = {author: domain for author, rank, domain, _ in found if rank == 1}
+    assert (first["ann"], first["bob"]) == ("zoo.example", "yarn.example")
+
+
 def related_in(spark, warehouse, texts):
     rows = local_frame(spark, [(text,) for text in texts], "text string")
     return tuples(related.related_keywords(rows, warehouse.stopwords.read()))

@@ -23,6 +23,7 @@ from tests.support import (
     defined_rows,
     frame,
     keywords_of,
+    recorded_plans,
     settings,
     snapshot,
     sql_rows,
@@ -266,6 +267,29 @@ def test_the_closest_profiles_are_exact_when_thousands_share_their_main_feature(
     assert len(rows) == len(expected) == len(expected.intersection(rows))
 
 
+@pytest.mark.parametrize("features", [6, 300], ids=["dense", "sparse"])
+def test_profiles_meet_all_blocks_without_a_copy_for_each(spark, monkeypatch, features):
+    monkeypatch.setattr("storytide.operators.profiles.BLOCK_SIZE", 16)
+    monkeypatch.setattr("storytide.operators.profiles.STRIP_HEIGHT", 5)
+    chance, weights = random.Random(9), np.zeros((500, features))
+    for own in weights:
+        own[chance.sample(range(features), 3)] = chance.choices([1, 2], k=3)
+    entries = [(f"{k:03}", str(f), int(weights[k, f])) for k, f in np.argwhere(weights)]
+    lengths = np.sqrt((weights * weights).sum(axis=1))
+    cosines = weights @ weights.T / np.outer(lengths, lengths)
+    np.fill_diagonal(cosines, 0)
+    expected = [
+        (f"{key:03}", rank, f"{other:03}", own[other])
+        for key, own in enumerate(cosines)
+        for rank, other in enumerate(np.argsort(-own, kind="stable")[:5], 1)
+        if own[other] > 0
+    ]
+    profiles = local_frame(spark, entries, "key string, feature string, weight long")
+    with recorded_plans() as plans:
+        assert tuples(most_similar(profiles, 5), "key", "rank", "other", "similarity") == expected
+    assert not plans.mention("Generate", "Broadcast")
+
+
 def test_the_recall_of_related_keywords_on_the_sample(spark, sample_dir):
     corpus = """
         SELECT arg_max(title, (polled_at, poll_id)) AS text FROM story_snapshots GROUP BY story_id

@@ -2,6 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from storytide.operators.silver import check_bronze
+from storytide.operators.timeline import Poll, Timeline
+from storytide.plans.isolation import Isolation
 from storytide.plans.refresh import (
     added_rows,
     poll_cycle,
@@ -165,3 +168,52 @@ def test_a_poll_that_cannot_be_captured_blocks_no_other(spark, tmp_path, warehou
     monkeypatch.setattr(Dataset, "item_responses", unreadable)
     assert tuples(poll_cycle(spark, landed, warehouse.root), "poll_id", "entry") == [("b", "comet")]
     assert tuples(warehouse.failed_steps.read(), "poll_id", "step") == [("a", "bronze")]
+
+
+def hourly_polls(count: int) -> Timeline:
+    return Timeline(tuple(Poll(f"p{n}", ago(hours=count - n)) for n in range(count)))
+
+
+def striking(poll_id: str, step: str) -> Isolation:
+    def strike(poll: Poll, name: str) -> None:
+        if (poll.poll_id, name) == (poll_id, step):
+            raise RuntimeError("made up for the test")
+
+    return Isolation(stepwise=True, drill=strike)
+
+
+def test_one_polls_error_does_not_make_the_others_repeat_a_step(warehouse):
+    runs = []
+    left = striking("p3", "step").survivors(warehouse, hourly_polls(8), {"step": runs.append})
+    assert runs == [left] and left.ids == ["p0", "p1", "p2", "p4", "p5", "p6", "p7"]
+    assert tuples(warehouse.failed_steps.read(), "poll_id", "step") == [("p3", "step")]
+
+
+def test_an_error_within_a_step_is_traced_to_its_poll_during_a_drill(warehouse):
+    stored = []
+
+    def step(polls: Timeline) -> None:
+        if "p5" in polls.ids:
+            raise OSError("made up for the test")
+        stored.extend(polls.ids)
+
+    left = striking("p3", "step").survivors(warehouse, hourly_polls(8), {"step": step})
+    assert stored == left.ids == ["p0", "p1", "p2", "p4", "p6", "p7"]
+    assert tuples(warehouse.failed_steps.read(), "poll_id") == [("p3",), ("p5",)]
+
+
+def test_a_failed_write_does_not_have_the_raw_rows_parsed_again(spark, warehouse, monkeypatch):
+    timeline, parses, body = hourly_polls(3), [], {"title": "some title", "time": TIME}
+    rows = [
+        raw(n, "story", 1, body, poll_id=poll.poll_id, polled_at=poll.at)
+        for n, poll in enumerate(timeline.polls)
+    ]
+
+    def counting(bronze):
+        parses.append(bronze)
+        return check_bronze(bronze)
+
+    monkeypatch.setattr("storytide.plans.promotion.check_bronze", counting)
+    refresh_all(warehouse, frame(spark, BRONZE, rows), isolation=striking("p1", "story_snapshots"))
+    assert len(parses) == 1
+    assert tuples(warehouse.snapshots.read(), "poll_id") == [("p0",), ("p2",)]

@@ -1,14 +1,21 @@
 """More input makes more tasks, not larger ones. All rows here are made up for the tests."""
 
+from collections.abc import Iterator
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storytide import catalog
 from storytide.operators.history import velocity_levels
 from storytide.operators.skew import TASK_ROWS_SETTING
 from storytide.operators.timeline import polls_of, timelines
 from storytide.schemas import SNAPSHOTS
-from tests.support import ago, frame, settings, snapshot, tuples
+from storytide.session import TASK_BYTES_SETTING
+from storytide.sources.dataset import Dataset
+from storytide.sources.warehouse import Warehouse
+from tests.support import ago, frame, settings, snapshot, tuples, write_dataset
 
 SIGHTINGS = [
     snapshot(story, ago(hours=2 * story + poll), score=story + poll, title=f"title {story}")
@@ -29,3 +36,44 @@ def test_velocities_get_as_many_tasks_as_their_snapshots_need(spark):
         levels = velocity_levels(snapshots, timeline)
     assert len(rows_by_task(levels)) > 15
     assert tuples(levels) == tuples(velocity_levels(snapshots, timeline))
+
+
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+
+@pytest.fixture
+def small_tasks(spark) -> Iterator[None]:
+    """Spark's usual sizes as on a single core, with a limit that even a small table exceeds."""
+    usual = {SPLIT_BYTES: "128m", MERGED_BYTES: "64MB", "spark.sql.files.minPartitionNum": "1"}
+    with settings(spark, {**usual, TASK_BYTES_SETTING: "16k"}):
+        yield
+
+
+def test_task_input_is_lowered_but_never_raised(spark, tmp_path, small_tasks):
+    spark.conf.set(SPLIT_BYTES, "4096")
+    Warehouse(spark, str(tmp_path))
+    assert (spark.conf.get(SPLIT_BYTES), spark.conf.get(MERGED_BYTES)) == ("4096", "16k")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "current_stories_upsert",
+    ],
+)
+def test_no_task_sorts_a_large_share_of_snapshots(spark, tmp_path, monkeypatch, small_tasks, job):
+    folder, file = write_dataset(tmp_path, story_snapshots=SIGHTINGS), "story_snapshots.parquet"
+    pq.write_table(pq.read_table(tmp_path / file), tmp_path / file, row_group_size=50)
+    read, splits = Dataset.read, []
+
+    def recording(data: Dataset, layout) -> DataFrame:
+        rows = read(data, layout)
+        if layout.name == SNAPSHOTS.name:
+            splits.append(rows_by_task(rows))
+        return rows
+
+    monkeypatch.setattr(Dataset, "read", recording)
+    assert tuples(catalog.jobs()[job](spark, folder))
+    assert {sum(sizes) for sizes in splits} == {len(SIGHTINGS)}
+    assert max(map(max, splits)) < len(SIGHTINGS) / 3

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from storytide.functions.instants import DAY, HOUR, elapsed
 from storytide.operators.relational import first_per_key
-from storytide.operators.skew import lookup_join
+from storytide.operators.skew import salted_join
 from storytide.operators.timeline import latest_poll_time
 from storytide.schemas import LISTINGS, POLL_ORDER
 from storytide.session import local_frame, materialize, work_dir
@@ -41,7 +41,7 @@ def first_days(snapshots: DataFrame) -> DataFrame:
     first = materialize(first_per_key(snapshots, ["story_id"], POLL_ORDER).drop("url", "author"))
     starts = first.select("story_id", F.col("polled_at").alias("first_at"))
     outcomes = (
-        lookup_join(snapshots, starts, ["story_id"])
+        salted_join(snapshots, starts, ["story_id"], count=snapshots.count())
         .where(elapsed("first_at", "polled_at", OUTCOME_WINDOW) <= 1)
         .groupBy("story_id")
         .agg(

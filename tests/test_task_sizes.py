@@ -1,5 +1,6 @@
 """More input makes more tasks, not larger ones. All rows here are made up for the tests."""
 
+import re
 from collections.abc import Iterator
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storytide import catalog
+from storytide.models.outlook import first_days
 from storytide.operators.history import velocity_levels
 from storytide.operators.skew import TASK_ROWS_SETTING
 from storytide.operators.timeline import polls_of, timelines
@@ -15,7 +17,7 @@ from storytide.schemas import SNAPSHOTS
 from storytide.session import TASK_BYTES_SETTING
 from storytide.sources.dataset import Dataset
 from storytide.sources.warehouse import Warehouse
-from tests.support import ago, frame, settings, snapshot, tuples, write_dataset
+from tests.support import ago, frame, physical_plan, settings, snapshot, tuples, write_dataset
 
 SIGHTINGS = [
     snapshot(story, ago(hours=2 * story + poll), score=story + poll, title=f"title {story}")
@@ -60,6 +62,7 @@ def test_task_input_is_lowered_but_never_raised(spark, tmp_path, small_tasks):
     "job",
     [
         "current_stories_upsert",
+        "predict_peak_score",
     ],
 )
 def test_no_task_sorts_a_large_share_of_snapshots(spark, tmp_path, monkeypatch, small_tasks, job):
@@ -77,3 +80,10 @@ def test_no_task_sorts_a_large_share_of_snapshots(spark, tmp_path, monkeypatch,
     assert tuples(catalog.jobs()[job](spark, folder))
     assert {sum(sizes) for sizes in splits} == {len(SIGHTINGS)}
     assert max(map(max, splits)) < len(SIGHTINGS) / 3
+
+
+def test_first_days_get_as_many_tasks_as_their_snapshots_need(spark, any_skew):
+    with settings(spark, {TASK_ROWS_SETTING: "100"}):
+        stories = first_days(frame(spark, SNAPSHOTS, SIGHTINGS))
+    assert re.search(r"hashpartitioning\(story_id#[^)]*, 20\)", physical_plan(stories))
+    assert tuples(stories, "story_id", "peak_score") == [(n, n + 19) for n in range(100)]

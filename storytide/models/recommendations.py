@@ -15,10 +15,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storytide.operators.relational import top_per_key
+from storytide.operators.relational import top_per_key, union_all
 from storytide.operators.sequences import with_total_before
 from storytide.operators.silver import latest_stories
-from storytide.operators.skew import salted_join, sized_join, tiled_join
+from storytide.operators.skew import by_key, hot_key_rows, salted_join, sized_join, tiled_join
 from storytide.operators.timeline import latest_poll_time
 from storytide.operators.trends import TOP_N
 from storytide.session import materialize, materialize_measured
@@ -40,7 +40,7 @@ def discussed_domains(snapshots: DataFrame, comments: DataFrame) -> DataFrame:
 
 
 def _interests(pairs: DataFrame) -> DataFrame:
-    """Each author's audiences with their `weight`, whether the author `is_member`, and `seen`."""
+    """Each author's audiences with their `domain`, `weight` and `is_member`, and `seen`."""
     author_count = pairs.select("author").distinct().count()
     readers = pairs.groupBy("domain").agg(F.count("*").alias("readers"))
     readers, domains = materialize_measured(readers, F.count("*"))
@@ -60,8 +60,9 @@ def _interests(pairs: DataFrame) -> DataFrame:
         F.concat(F.lit("fans of "), "domain").alias("audience"),
         F.sqrt(F.col("fondness") / F.col("favourite.fondness")).alias("weight"),
         ((F.col("domain") == F.col("favourite.domain")) | stands_in).alias("is_member"),
+        "domain",
     )
-    return own.union(authors.select("author", "seen", F.lit(EVERYONE), F.lit(1.0), F.lit(True)))
+    return own.union(authors.select("author", "seen", *map(F.lit, (EVERYONE, 1.0, True, None))))
 
 
 def _tastes(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
@@ -72,6 +73,24 @@ def _tastes(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
     return salted_join(materialize(votes), sizes, ["audience"]).select("audience", "domain", share)
 
 
+def _best_unseen(offers: DataFrame, count: int, interests: DataFrame, n: int) -> DataFrame:
+    """Rank each author's `n` best domains among `count` offers, leaving out the author's own.
+
+    Offers grow with the square of the domains `seen`, so a busy author's are judged in parts.
+    """
+    own = interests.where(F.col("domain").isNotNull()).select("author", "seen", "domain")
+    parts = F.ceil(F.col("seen") * (F.col("seen") + n) / hot_key_rows(offers.sparkSession))
+    rows = union_all([offers, own]).withColumn("part", F.pmod(F.xxhash64("domain"), parts))
+    judged = (
+        by_key(rows.drop("seen"), ["author", "part"], count)
+        .groupBy("author", "part", "domain")
+        .agg(F.max("affinity").alias("affinity"), F.bool_or(F.isnull("affinity")).alias("is_own"))
+    )
+    order = [F.desc("affinity"), "domain"]
+    leading = top_per_key(judged.where(~F.col("is_own")), ["author", "part"], order, n)
+    return top_per_key(leading.select("author", "domain", "affinity"), ["author"], order, n)
+
+
 def recommend_domains(discussed: DataFrame, n: int = TOP_N) -> DataFrame:
     """For each author in `discussed_domains`, the `n` unseen domains of highest `affinity`."""
     pairs = materialize(discussed)
@@ -80,14 +99,14 @@ def recommend_domains(discussed: DataFrame, n: int = TOP_N) -> DataFrame:
     counted = tastes.withColumn("one", F.lit(1))
     placed = with_total_before(counted, ["audience"], [F.desc("share"), "domain"], "one", "place")
     lengths, audiences = materialize_measured(tastes.groupBy("audience").count(), F.count("*"))
-    places = F.explode(F.sequence(F.lit(0).cast("long"), F.least(F.col("seen") + n, "count") - 1))
-    asking = sized_join(interests, lengths, audiences, ["audience"]).withColumn("place", places)
-    offers = salted_join(asking, placed, ["audience", "place"])
-    affinity = F.max(F.col("weight") * F.col("share")).alias("affinity")
-    best = offers.groupBy("author", "domain").agg(affinity)
-    unseen = best.join(pairs, ["author", "domain"], "left_anti")
-    ranked = top_per_key(unseen, ["author"], [F.desc("affinity"), "domain"], n)
-    return ranked.select("author", "rank", "domain", "affinity")
+    depth = F.least(F.col("seen") + n, "count")
+    wishes = sized_join(interests.drop("domain"), lengths, audiences, ["audience"])
+    count = wishes.agg(F.sum(depth)).first()[0] or 0
+    asking = wishes.withColumn("place", F.explode(F.sequence(F.lit(0).cast("long"), depth - 1)))
+    offers = salted_join(asking, placed, ["audience", "place"], count=count).select(
+        "author", "seen", "domain", (F.col("weight") * F.col("share")).alias("affinity")
+    )
+    return _best_unseen(offers, count, interests, n).select("author", "rank", "domain", "affinity")
 
 
 def run_recommend_domains(spark: SparkSession, data_dir: str) -> DataFrame:

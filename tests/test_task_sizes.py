@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from storytide import catalog
 from storytide.models.outlook import first_days
+from storytide.models.recommendations import recommend_domains
 from storytide.operators.history import velocity_levels
 from storytide.operators.skew import TASK_ROWS_SETTING
 from storytide.operators.timeline import polls_of, timelines
 from storytide.schemas import SNAPSHOTS
-from storytide.session import TASK_BYTES_SETTING
+from storytide.session import TASK_BYTES_SETTING, local_frame
 from storytide.sources.dataset import Dataset
 from storytide.sources.warehouse import Warehouse
 from tests.support import ago, frame, physical_plan, settings, snapshot, tuples, write_dataset
@@ -89,3 +90,17 @@ def test_first_days_get_as_many_tasks_as_their_snapshots_need(spark, any_skew):
         stories = first_days(frame(spark, SNAPSHOTS, SIGHTINGS))
     assert re.search(r"hashpartitioning\(story_id#[^)]*, 20\)", physical_plan(stories))
     assert tuples(stories, "story_id", "peak_score") == [(n, n + 19) for n in range(100)]
+
+
+def test_offers_of_domains_get_as_many_tasks_as_they_need(spark, any_skew):
+    pairs = {(f"a{n}", f"d{n * step % 23}", 1) for n in range(30) for step in range(1, 2 + n % 7)}
+    discussed = local_frame(spark, sorted(pairs), "author string, domain string, comments long")
+    with settings(spark, {TASK_ROWS_SETTING: "60"}):
+        recommended = recommend_domains(discussed)
+    for key in ("audience", "author"):
+        tasks = re.findall(rf"hashpartitioning\({key}#[^)]*, (\d+)\)", physical_plan(recommended))
+        assert max(map(int, tasks)) > 15
+    rows = tuples(recommended)
+    assert len(rows) == 30 * 5 and not pairs & {(row[0], row[2], 1) for row in rows}
+    with settings(spark, {"spark.storytide.hotKeyRows": "1000000"}):
+        assert rows == tuples(recommend_domains(discussed))

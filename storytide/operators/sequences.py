@@ -17,20 +17,36 @@ from pyspark.sql import functions as F
 
 from storytide.functions.instants import micros
 from storytide.operators.relational import union_all
-from storytide.operators.skew import find_hot_keys, salted_join, shuffle_partitions
+from storytide.operators.skew import (
+    by_key,
+    count_keys,
+    outgrows_shuffle,
+    salted_join,
+    shuffle_partitions,
+)
 from storytide.session import materialize
 
 CHUNK = "_chunk"
 
 
+def _ordinary_and_hot(
+    rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, in enough tasks for a window, and those of hot keys, if any."""
+    count, hot_keys = count_keys(rows if sized_by is None else sized_by, keys)
+    ordinary, hot = (rows, None) if hot_keys is None else hot_keys.split(rows)
+    if outgrows_shuffle(rows.sparkSession, count):
+        ordinary = by_key(ordinary, keys, count)
+    return ordinary, hot
+
+
 def _split_hot_keys(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], sized_by: DataFrame | None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of hot keys with their chunk number, if any."""
-    hot_keys = find_hot_keys(rows if sized_by is None else sized_by, keys)
-    if hot_keys is None:
-        return rows, None
-    ordinary, hot = hot_keys.split(rows)
+    ordinary, hot = _ordinary_and_hot(rows, keys, sized_by)
+    if hot is None:
+        return ordinary, None
     ranged = hot.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
     # Range bounds come from a sample, so the numbers are stored before anything relies on them.
     return ordinary, materialize(ranged.withColumn(CHUNK, F.spark_partition_id()))
@@ -77,8 +93,7 @@ def with_first_within(
     """
     instant = F.unix_micros(time)
     trailing = Window.partitionBy(*keys).orderBy(instant).rangeBetween(-micros(span), 0)
-    hot_keys = find_hot_keys(rows if sized_by is None else sized_by, keys)
-    ordinary, hot = (rows, None) if hot_keys is None else hot_keys.split(rows)
+    ordinary, hot = _ordinary_and_hot(rows, keys, sized_by)
     result = ordinary.withColumn(name, F.min(value).over(trailing))
     if hot is None:
         return result

@@ -14,11 +14,12 @@ from storytide.models.recommendations import recommend_domains
 from storytide.operators.history import velocity_levels
 from storytide.operators.skew import TASK_ROWS_SETTING
 from storytide.operators.timeline import polls_of, timelines
-from storytide.schemas import SNAPSHOTS
+from storytide.plans.archive import item_versions
+from storytide.schemas import BRONZE, SNAPSHOTS
 from storytide.session import TASK_BYTES_SETTING, local_frame
 from storytide.sources.dataset import Dataset
 from storytide.sources.warehouse import Warehouse
-from tests.support import ago, frame, physical_plan, settings, snapshot, tuples, write_dataset
+from tests.support import ago, frame, physical_plan, raw, settings, snapshot, tuples, write_dataset
 
 SIGHTINGS = [
     snapshot(story, ago(hours=2 * story + poll), score=story + poll, title=f"title {story}")
@@ -104,3 +105,12 @@ def test_offers_of_domains_get_as_many_tasks_as_they_need(spark, any_skew):
     assert len(rows) == 30 * 5 and not pairs & {(row[0], row[2], 1) for row in rows}
     with settings(spark, {"spark.storytide.hotKeyRows": "1000000"}):
         assert rows == tuples(recommend_domains(discussed))
+
+
+def test_item_versions_get_as_many_tasks_as_their_fetches_need(spark):
+    fetches = [raw(n, "story", n % 200, {"score": n // 800}) for n in range(1000)]
+    with settings(spark, {TASK_ROWS_SETTING: "50"}):
+        versions = item_versions(frame(spark, BRONZE, fetches))
+    assert len(rows_by_task(versions)) > 15
+    expected = [(item, *version) for item in range(200) for version in ((1, 4), (2, 1))]
+    assert tuples(versions, "entity_id", "version", "fetches") == expected

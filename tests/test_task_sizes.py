@@ -68,6 +68,7 @@ def test_task_input_is_lowered_but_never_raised(spark, tmp_path, small_tasks):
         "predict_top_listing",
         "repost_clusters",
         "stream_score_alerts",
+        "stream_trending_keywords",
     ],
 )
 def test_no_task_sorts_a_large_share_of_snapshots(spark, tmp_path, monkeypatch, small_tasks, job):

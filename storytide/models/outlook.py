@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from storytide.functions.instants import DAY, HOUR, elapsed
 from storytide.operators.relational import first_per_key
-from storytide.operators.skew import salted_join
+from storytide.operators.skew import in_small_splits, salted_join
 from storytide.operators.timeline import latest_poll_time
 from storytide.schemas import LISTINGS, POLL_ORDER
 from storytide.session import local_frame, materialize, work_dir
@@ -38,8 +38,10 @@ class Backtest:
 
 def first_days(snapshots: DataFrame) -> DataFrame:
     """Each story's first snapshot, with its `peak_score` and whether it `reached_top` in a day."""
-    first = materialize(first_per_key(snapshots, ["story_id"], POLL_ORDER).drop("url", "author"))
-    starts = first.select("story_id", F.col("polled_at").alias("first_at"))
+    snapshots = in_small_splits(snapshots.drop("url", "author"))
+    first = materialize(first_per_key(snapshots, ["story_id"], POLL_ORDER))
+    # A task has no more starts than snapshots, and hashing them spares the sort of both.
+    starts = first.select("story_id", F.col("polled_at").alias("first_at")).hint("shuffle_hash")
     outcomes = (
         salted_join(snapshots, starts, ["story_id"], count=snapshots.count())
         .where(elapsed("first_at", "polled_at", OUTCOME_WINDOW) <= 1)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from storytide import catalog
 from storytide.models.outlook import first_days
 from storytide.models.recommendations import recommend_domains
+from storytide.operators import relational
 from storytide.operators.history import velocity_levels
 from storytide.operators.skew import TASK_ROWS_SETTING
 from storytide.operators.timeline import polls_of, timelines
@@ -116,3 +117,31 @@ def test_item_versions_get_as_many_tasks_as_their_fetches_need(spark):
     assert len(rows_by_task(versions)) > 15
     expected = [(item, *version) for item in range(200) for version in ((1, 4), (2, 1))]
     assert tuples(versions, "entity_id", "version", "fetches") == expected
+
+
+@pytest.fixture
+def one_row_group(spark, tmp_path) -> Iterator[Dataset]:
+    """A dataset whose snapshots, enough for twenty tasks, lie in a single row group."""
+    folder = write_dataset(tmp_path / "data", story_snapshots=SIGHTINGS)
+    assert pq.ParquetFile(f"{folder}/story_snapshots.parquet").num_row_groups == 1
+    with settings(spark, {TASK_ROWS_SETTING: "100"}):
+        yield Dataset(spark, folder)
+
+
+@pytest.fixture
+def sorted_splits(monkeypatch) -> list[int]:
+    """Receives the size of every split that is sorted to find the leading rows of its keys."""
+    top_per_key, sizes = relational.top_per_key, []
+
+    def recording(rows: DataFrame, *args, **options) -> DataFrame:
+        sizes.extend(rows_by_task(rows))
+        return top_per_key(rows, *args, **options)
+
+    monkeypatch.setattr(relational, "top_per_key", recording)
+    return sizes
+
+
+def test_first_days_never_sort_a_large_row_group(one_row_group, sorted_splits, any_skew):
+    stories = tuples(first_days(one_row_group.snapshots), "story_id", "polled_at", "peak_score")
+    assert stories == [(n, ago(hours=2 * n + 19), n + 19) for n in range(100)]
+    assert sum(sorted_splits) == len(SIGHTINGS) and max(sorted_splits) <= 200

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storytide import catalog
+from storytide.analytics.reposts import repost_clusters
 from storytide.models.outlook import first_days
 from storytide.models.recommendations import recommend_domains
 from storytide.operators import relational
 from storytide.operators.history import velocity_levels
-from storytide.operators.skew import TASK_ROWS_SETTING
+from storytide.operators.skew import TASK_ROWS_SETTING, in_small_splits
 from storytide.operators.timeline import polls_of, timelines
 from storytide.plans.archive import item_versions
 from storytide.schemas import BRONZE, SNAPSHOTS
@@ -145,3 +146,16 @@ def test_first_days_never_sort_a_large_row_group(one_row_group, sorted_splits, a
     stories = tuples(first_days(one_row_group.snapshots), "story_id", "polled_at", "peak_score")
     assert stories == [(n, ago(hours=2 * n + 19), n + 19) for n in range(100)]
     assert sum(sorted_splits) == len(SIGHTINGS) and max(sorted_splits) <= 200
+
+
+def test_repost_clusters_never_sort_a_large_row_group(one_row_group, sorted_splits):
+    clusters = repost_clusters(one_row_group.snapshots)
+    rows = tuples(clusters, "story_id", "cluster_id", "cluster_size", "cluster_points")
+    assert rows == [(n, n, 1, n) for n in range(100)]
+    assert sum(sorted_splits) == len(SIGHTINGS) and max(sorted_splits) <= 200
+
+
+@pytest.mark.parametrize("stories", [0, 20])
+def test_splits_that_are_small_enough_are_not_copied(one_row_group, stories):
+    few = one_row_group.snapshots.where(F.col("story_id") < stories)
+    assert in_small_splits(few) is few

@@ -20,7 +20,9 @@ from storytide.plans.archive import item_versions
 from storytide.schemas import BRONZE, SNAPSHOTS
 from storytide.session import TASK_BYTES_SETTING, local_frame
 from storytide.sources.dataset import Dataset
+from storytide.sources.inbox import Inbox
 from storytide.sources.warehouse import Warehouse
+from storytide.streaming import trends
 from tests.support import ago, frame, physical_plan, raw, settings, snapshot, tuples, write_dataset
 
 SIGHTINGS = [
@@ -159,3 +161,29 @@ def test_repost_clusters_never_sort_a_large_row_group(one_row_group, sorted_spli
 def test_splits_that_are_small_enough_are_not_copied(one_row_group, stories):
     few = one_row_group.snapshots.where(F.col("story_id") < stories)
     assert in_small_splits(few) is few
+
+
+def test_a_replay_deals_out_deliveries_without_a_sort(spark, one_row_group, tmp_path, monkeypatch):
+    def sorts_by_folder() -> bool:
+        plan = spark.sql("EXPLAIN INSERT INTO dealt SELECT id, id % 2 FROM range(9)").first()[0]
+        assert "WriteFiles" in plan
+        return "Sort [" in plan
+
+    prepare, sorts = Inbox.prepare, []
+
+    def recording(inbox: Inbox, layout, rows: DataFrame):
+        sorts.append(sorts_by_folder())
+        return prepare(inbox, layout, rows)
+
+    monkeypatch.setattr(Inbox, "prepare", recording)
+    spark.sql(
+        "CREATE TABLE dealt (id bigint, delivery bigint) USING parquet "
+        f"PARTITIONED BY (delivery) LOCATION '{tmp_path / 'dealt'}'"
+    )
+    try:
+        alerts = trends.run_stream_score_alerts(spark, one_row_group.folder)
+        assert sorts == [False] and sorts_by_folder()
+    finally:
+        spark.sql("DROP TABLE dealt")
+    expected = [(n, bar, n + 19) for n in range(100) for bar in (50, 100) if n + 19 >= bar]
+    assert tuples(alerts, "story_id", "threshold", "score") == expected

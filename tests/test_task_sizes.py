@@ -23,6 +23,7 @@ from storytide.sources.dataset import Dataset
 from storytide.sources.inbox import Inbox
 from storytide.sources.warehouse import Warehouse
 from storytide.streaming import trends
+from storytide.streaming.replay import replay
 from tests.support import ago, frame, physical_plan, raw, settings, snapshot, tuples, write_dataset
 
 SIGHTINGS = [
@@ -187,3 +188,16 @@ def test_a_replay_deals_out_deliveries_without_a_sort(spark, one_row_group, tmp_
         spark.sql("DROP TABLE dealt")
     expected = [(n, bar, n + 19) for n in range(100) for bar in (50, 100) if n + 19 >= bar]
     assert tuples(alerts, "story_id", "threshold", "score") == expected
+
+
+@pytest.mark.parametrize("replayed", [True, False], ids=["replayed", "delivered"])
+def test_a_large_row_group_arrives_in_small_files(one_row_group, warehouse, tmp_path, replayed):
+    job = trends.KeywordTrendStream(Inbox(warehouse.spark, str(tmp_path / "inbox")), warehouse)
+    if replayed:
+        replay(job, one_row_group)
+    else:
+        job.inbox.deliver(trends.STORY_TITLES, one_row_group.snapshots)
+        job.catch_up()
+    splits = rows_by_task(job.inbox.read(trends.STORY_TITLES))
+    assert sum(splits) == len(SIGHTINGS) and max(splits) <= 200
+    assert tuples(job.result(), "keyword", "recent_count", "baseline_count") == [("title", 13, 72)]

poll_summary: shuffle the snapshots by story once, not three times

Symptom: poll_summary wrote and read 723 MB of shuffle for 0.085 GB of input.
Evidence: Keywords, velocities and domains each counted the stories and shuffled the snapshots by story_id for themselves: 170, 149 and 114 MB.
Fix: A page's snapshots are partitioned by story once and kept on the executors' disks while the three analyses read them. A hot story is first reduced to the few rows per poll that can matter. No new table is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1633 -> 1488 s, shuffle 7.19 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 2.75 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 169 -> 236 MB; at 6 GB of input CPU 6852 -> 6519 s, shuffle 42.29 -> 26.51 GB, spill 0.00 -> 0.00 GB, read 10.90 -> 15.90 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 126 -> 169 MB; with hot keys, at 1 GB of input CPU 1489 -> 1541 s, shuffle 7.50 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 2.83 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 236 -> 169 MB.

@@ -5,7 +5,8 @@ They work on levels (see `operators.history`) and never expand them into the ful
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from copy import copy
 from fractions import Fraction
 from functools import partial
 from itertools import chain
@@ -19,6 +20,7 @@ from storytide.operators.history import (
     domain_levels,
     keyword_levels,
     per_slot,
+    snapshots_by_story,
     velocity_levels,
 )
 from storytide.operators.relational import counts_per_key, time_range, top_per_key
@@ -32,7 +34,7 @@ from storytide.operators.timeline import (
 )
 from storytide.operators.trends import TOP_N
 from storytide.rules import DEFAULT_RULES, TrendRules
-from storytide.session import concurrently, materialize_all
+from storytide.session import cached_on_disk, concurrently, materialize_all
 from storytide.sources.dataset import Dataset
 
 ABSENT = "absent"
@@ -55,24 +57,46 @@ class PollHistory:
         self.snapshots = snapshots
         self.rules = rules
         self.page_size = page_size
+        self._only_page: Timeline | None = None
+        self._by_story = False
+
+    def _timelines(self) -> Iterator[Timeline]:
+        if self._only_page is not None:
+            return iter([self._only_page])
+        pages = timelines(self.slots.withColumnRenamed("computed_at", "polled_at"), self.page_size)
+        return chain([next(pages, Timeline((NO_POLL,)))], pages)
 
     def _levels(self, analysis: Callable[[Timeline, TrendRules], DataFrame]) -> DataFrame:
         """Store the levels page by page, so that no plan or list grows with the history."""
-        pages = timelines(self.slots.withColumnRenamed("computed_at", "polled_at"), self.page_size)
-        first = next(pages, Timeline((NO_POLL,)))
-        return materialize_all(analysis(page, self.rules) for page in chain([first], pages))
+        return materialize_all(analysis(page, self.rules) for page in self._timelines())
+
+    def _report_on(self, page: Timeline, report: Callable[[PollHistory], DataFrame]) -> DataFrame:
+        part = copy(self)
+        part.slots = self.slots.where(F.col("slot").between(page.first_slot, page.end_slot - 1))
+        part._only_page = page
+        # Over a shorter page each analysis drops most snapshots before it shuffles any.
+        if not page.spans(self.rules.lookback):
+            return report(part)
+        part.snapshots, part._by_story = snapshots_by_story(self.snapshots, page, self.rules), True
+        with cached_on_disk(part.snapshots):
+            return report(part)
+
+    def per_page(self, report: Callable[[PollHistory], DataFrame]) -> DataFrame:
+        """Store a report on the levels of each page, whose analyses share one shuffle by story."""
+        return materialize_all(self._report_on(page, report) for page in self._timelines())
 
     def keywords(self, comments: DataFrame, stopwords: DataFrame) -> DataFrame:
         """Levels of the trending keywords."""
-        return self._levels(partial(keyword_levels, self.snapshots, comments, stopwords))
+        tables = self.snapshots, comments, stopwords
+        return self._levels(partial(keyword_levels, *tables, by_story=self._by_story))
 
     def velocity(self) -> DataFrame:
         """Levels of the story velocities."""
-        return self._levels(partial(velocity_levels, self.snapshots))
+        return self._levels(partial(velocity_levels, self.snapshots, by_story=self._by_story))
 
     def domains(self) -> DataFrame:
         """Levels of the domain statistics."""
-        return self._levels(partial(domain_levels, self.snapshots))
+        return self._levels(partial(domain_levels, self.snapshots, by_story=self._by_story))
 
     def comment_coverage(self, comments: DataFrame) -> DataFrame:
         """Levels of the recent comments that had and had not been seen."""
@@ -109,28 +133,34 @@ def poll_summary(
     keyword_lists = {"top_keywords": "keyword"}
     story_lists = {"top_stories": "story_id"}
     domain_lists = {"top_domains": "domain", "top_domain_trends": "trend_direction"}
-    keywords = partial(history.keywords, comments, stopwords)
+    keywords = partial(PollHistory.keywords, comments=comments, stopwords=stopwords)
     analyses = {
         "keyword_rows": (keywords, "spike_score", keyword_lists),
-        "velocity_rows": (history.velocity, "points_per_hour", story_lists),
-        "domain_rows": (history.domains, "story_count", domain_lists),
+        "velocity_rows": (PollHistory.velocity, "points_per_hour", story_lists),
+        "domain_rows": (PollHistory.domains, "story_count", domain_lists),
     }
-    parts = concurrently(
-        comments.sparkSession,
-        {rows: partial(_summarise, rows, *analysis, n) for rows, analysis in analyses.items()},
-    )
+
+    def analysed(page: PollHistory) -> DataFrame:
+        parts = {
+            rows: partial(_summarise, rows, partial(levels, page), *ranking, n)
+            for rows, (levels, *ranking) in analyses.items()
+        }
+        polls = page.slots.select("slot")
+        for part in concurrently(comments.sparkSession, parts).values():
+            polls = polls.join(part, "slot", "left")
+        return polls
+
     first_seen = comments.select(F.col("first_polled_at").alias("computed_at"))
     summary = counts_per_key(history.slots, "poll_id", {"snapshot_rows": history.snapshots})
     summary = counts_per_key(summary, "computed_at", {"comment_rows": first_seen})
-    for part in parts.values():
-        summary = summary.join(part, "slot", "left")
+    summary = summary.join(history.per_page(analysed), "slot", "left")
     lists = keyword_lists | story_lists | domain_lists
-    return summary.fillna(0, list(parts)).select(
+    return summary.fillna(0, list(analyses)).select(
         "poll_id",
         "computed_at",
         "snapshot_rows",
         "comment_rows",
-        *parts,
+        *analyses,
         *(F.coalesce(name, F.array()).alias(name) for name in lists),
     )
 

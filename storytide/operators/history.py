@@ -6,6 +6,9 @@ event changes the counts at its `slot`, and again at the slot where the text `ag
 recent window. Running sums of those changes give *levels*: rows that hold from `slot` up to but not
 including `end_slot`. No window here sees more than two rows per key and poll, however frequent the
 key is.
+
+Each analysis partitions the snapshots by story for itself. Several can share that work instead:
+cache `snapshots_by_story`, and give it to each with `by_story`.
 """
 
 from __future__ import annotations
@@ -32,6 +35,9 @@ from storytide.schemas import POLL_ORDER
 
 COUNTS = ("recent_count", "baseline_count")
 
+# What the analyses read of a story's snapshot, led by the columns that order its readings.
+_ANALYSED = (*POLL_ORDER, "score", "comment_count", "submitted_at", "title", "domain")
+
 
 def _once_older(column: str, span: timedelta) -> Column:
     """The first microsecond at which `column` lies more than `span` in the past."""
@@ -47,24 +53,60 @@ def _events(spans: DataFrame, *kept: str) -> DataFrame:
     return spans.select(*kept, F.inline(F.array(*events))).where(F.col("slot").isNotNull())
 
 
-def _within_reach(snapshots: DataFrame, timeline: Timeline, reach: timedelta) -> DataFrame:
+def _within_reach(
+    snapshots: DataFrame, timeline: Timeline, reach: timedelta, by_story: bool
+) -> DataFrame:
     """The snapshots that some poll of the timeline looks back on, ready for work per story.
 
     That work first reduces each story to one row per slot. Over a long timeline few snapshots share
     a slot, so they are partitioned by story at once, which saves a shuffle, unless a story is hot.
     """
     polled = time_slice(snapshots, "polled_at", timeline.start - reach, timeline.end)
-    if timeline.end - timeline.start < reach:
+    if by_story or not timeline.spans(reach):
         return polled
     count, hot = count_keys(polled, ["story_id"])
     return by_key(polled, ["story_id"], count) if hot is None else polled
 
 
+def _decisive(snapshots: DataFrame, timeline: Timeline, rules: TrendRules) -> DataFrame:
+    """Of a story's snapshots that count in the same polls, the few that an analysis can pick.
+
+    These are the first, the last, the last with a domain and the earliest submitted. A lone
+    snapshot stays alone, since a velocity takes two.
+    """
+    located = timeline.locate(
+        snapshots, appears=F.unix_micros("polled_at"), ends=_once_older("polled_at", rules.recent)
+    )
+    row = F.struct(*_ANALYSED)
+    linked = F.when(F.col("domain").isNotNull(), row)
+    several = F.array(F.min(row), F.max(row), F.max(linked), F.min_by(row, "submitted_at"))
+    picked = F.when(F.count("*") > 1, F.array_compact(several)).otherwise(F.array(F.max(row)))
+    groups = located.groupBy("story_id", "appears", "ends").agg(picked.alias("picked"))
+    return groups.select("story_id", F.inline("picked"))
+
+
+def snapshots_by_story(
+    snapshots: DataFrame, timeline: Timeline, rules: TrendRules = DEFAULT_RULES
+) -> DataFrame:
+    """What all three analyses read for a timeline that spans the lookback, partitioned by story.
+
+    A hot story is first reduced to a few rows per poll. Sorting puts a story's repeated titles and
+    domains side by side, where a cache stores them once.
+    """
+    since = timeline.start - rules.lookback
+    polled = time_slice(snapshots, "polled_at", since, timeline.end).select("story_id", *_ANALYSED)
+    count, hot = count_keys(polled, ["story_id"])
+    if hot is not None:
+        ordinary, crowded = hot.split(polled)
+        polled = ordinary.unionByName(_decisive(crowded, timeline, rules))
+    return by_key(polled, ["story_id"], count).sortWithinPartitions("story_id", "polled_at")
+
+
 def _story_events(
-    snapshots: DataFrame, timeline: Timeline, rules: TrendRules, *kept: str
+    snapshots: DataFrame, timeline: Timeline, rules: TrendRules, by_story: bool, *kept: str
 ) -> DataFrame:
     """The events at which the `kept` columns of a story's latest snapshot come and go."""
-    in_reach = _within_reach(snapshots, timeline, rules.lookback)
+    in_reach = _within_reach(snapshots, timeline, rules.lookback, by_story)
     seen = timeline.locate(in_reach, appears=F.unix_micros("polled_at"))
     located = timeline.locate(
         latest_per_key(seen, ["story_id", "appears"], POLL_ORDER),
@@ -139,9 +181,11 @@ def keyword_levels(
     stopwords: DataFrame,
     timeline: Timeline,
     rules: TrendRules = DEFAULT_RULES,
+    by_story: bool = False,
 ) -> DataFrame:
     """Levels of the trending keywords. An edited title counts in the version current at a poll."""
-    in_titles = tokenize(_story_events(snapshots, timeline, rules, "title"), "title", rules=rules)
+    titles = _story_events(snapshots, timeline, rules, by_story, "title")
+    in_titles = tokenize(titles, "title", rules=rules)
     in_comments = tokenize(_comment_spans(comments, timeline, rules), rules=rules)
     events = in_titles.unionByName(_events(in_comments, "keyword", "ages"))
     changes = _changes(events, timeline, "keyword")
@@ -150,11 +194,14 @@ def keyword_levels(
 
 
 def domain_levels(
-    snapshots: DataFrame, timeline: Timeline, rules: TrendRules = DEFAULT_RULES
+    snapshots: DataFrame,
+    timeline: Timeline,
+    rules: TrendRules = DEFAULT_RULES,
+    by_story: bool = False,
 ) -> DataFrame:
     """Levels of the domain statistics."""
     linked = snapshots.where(F.col("domain").isNotNull())
-    events = _story_events(linked, timeline, rules, "domain", "score")
+    events = _story_events(linked, timeline, rules, by_story, "domain", "score")
     changes = _changes(events, timeline, "domain", "score").withColumn(
         "recent_points", F.col("score").cast("long") * F.col("recent_count")
     )
@@ -163,7 +210,10 @@ def domain_levels(
 
 
 def velocity_levels(
-    snapshots: DataFrame, timeline: Timeline, rules: TrendRules = DEFAULT_RULES
+    snapshots: DataFrame,
+    timeline: Timeline,
+    rules: TrendRules = DEFAULT_RULES,
+    by_story: bool = False,
 ) -> DataFrame:
     """Levels of the story velocities.
 
@@ -171,7 +221,7 @@ def velocity_levels(
     events the story's last reading is the one that entered last, and its first the next to exit.
     """
     located = timeline.locate(
-        _within_reach(snapshots, timeline, rules.recent),
+        _within_reach(snapshots, timeline, rules.recent, by_story),
         appears=F.unix_micros("polled_at"),
         ends=_once_older("polled_at", rules.recent),
     )

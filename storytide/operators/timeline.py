@@ -6,7 +6,7 @@ import math
 from bisect import bisect_right
 from collections.abc import Container, Iterator
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from itertools import chain
 
 from pyspark.ml.feature import Bucketizer
@@ -117,6 +117,10 @@ class Timeline:
         """The UTC dates on which the polls began."""
         return {poll.at.date() for poll in self.polls}
 
+    def spans(self, duration: timedelta) -> bool:
+        """Whether the last poll began at least so long after the first."""
+        return self.end - self.start >= duration
+
     def holds(self) -> Column:
         """Whether a row's `poll_id` is one of these polls."""
         return F.col("poll_id").isin(self.ids)

@@ -1,17 +1,42 @@
 """Backfills in pages, and with other windows than the default ones."""
 
+import random
+import re
 from datetime import timedelta
 
 import pytest
 
-from storytide.analytics.poll_history import PollHistory, domain_trend_changes, top_keyword_tenure
-from storytide.operators.timeline import Timeline, stored_polls, timelines
+from storytide.analytics.poll_history import (
+    PollHistory,
+    domain_trend_changes,
+    poll_summary,
+    top_keyword_tenure,
+)
+from storytide.operators.corpus import default_stopwords
+from storytide.operators.history import (
+    domain_levels,
+    keyword_levels,
+    per_slot,
+    snapshots_by_story,
+    velocity_levels,
+)
+from storytide.operators.timeline import Poll, Timeline, stored_polls, timelines
 from storytide.plans.backfill import backfill_gold
 from storytide.plans.gold import store_gold
 from storytide.rules import TrendRules
+from storytide.schemas import COMMENTS, SNAPSHOTS
+from storytide.session import cached_on_disk
 from storytide.sources.dataset import Dataset
 from storytide.sources.warehouse import Warehouse
-from tests.support import assert_matches_definition, assert_same_rows, tuples
+from tests.support import (
+    ago,
+    assert_matches_definition,
+    assert_same_rows,
+    frame,
+    recorded_plans,
+    snapshot,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -53,3 +78,62 @@ def test_one_pass_equals_poll_by_poll_under_other_rules(spark, data, tmp_path):
         store_gold(apart, poll, as_known=True)
     for ours, theirs in zip(together.derived_tables, apart.derived_tables):
         assert_same_rows(ours.added().toArrow(), theirs.added().toArrow())
+
+
+def test_the_analyses_of_a_summary_share_one_shuffle_by_story(data, any_skew):
+    with recorded_plans() as plans:
+        history = PollHistory(data.polls, data.snapshots)
+        summary = poll_summary(history, data.comments, data.stopwords)
+        assert_matches_definition(summary, "poll_summary", data.folder)
+    # Below a cached frame, a plan also shows the shuffle that filled the cache. That one has run.
+    by_story = r"hashpartitioning\(story_id#\w+, \d+\), \w+, \[plan_id=(\d+)"
+    shuffles = [found for plan in plans if (found := set(re.findall(by_story, plan)))]
+    assert len(shuffles) == 3 and shuffles[0] == shuffles[1] == shuffles[2]
+
+
+def test_a_summary_is_the_same_in_long_and_in_short_pages(data):
+    polls = next(timelines(stored_polls(data.polls, data.snapshots))).polls
+    history = PollHistory(data.polls, data.snapshots, page_size=len(polls) - 2)
+    assert Timeline(polls[:-2]).spans(history.rules.lookback)
+    summary = poll_summary(history, data.comments, data.stopwords)
+    assert_matches_definition(summary, "poll_summary", data.folder)
+
+
+@pytest.fixture
+def odd_snapshots(spark):
+    """Rows made up for the test: edited stories with nulls in every column, some rows twice."""
+    pick = random.Random(1).choice
+    rows = [
+        snapshot(
+            story_id,
+            ago(hours=hours),
+            poll_id=poll_id,
+            title=pick([None, "", "comet", "comet tail"]),
+            domain=pick([None, None, "a.test", "b.test"]),
+            score=pick([None, 1, 5, 9]),
+            comment_count=pick([None, 0, 3]),
+            submitted_at=pick([None, ago(hours=hours + 1), ago(hours=hours + 9), ago(days=20)]),
+        )
+        for story_id, every in ((None, 7), (1, 1), (2, 2), (3, 5), (4, 31), (5, 190))
+        for hours in range(0, 400, every)
+        for poll_id in pick([["a"], ["a"], ["a", "b"], [None, "a"]])
+    ]
+    return frame(spark, SNAPSHOTS, [*rows, *rows[::3], rows[9] | {"polled_at": None}])
+
+
+def polls_ago(*hours: int) -> Timeline:
+    return Timeline(tuple(Poll(f"p{age}", ago(hours=age)) for age in hours))
+
+
+def title_levels(snapshots, timeline, **options):
+    spark = snapshots.sparkSession
+    comments, stopwords = frame(spark, COMMENTS, []), default_stopwords(spark)
+    return keyword_levels(snapshots, comments, stopwords, timeline, **options)
+
+
+def test_shared_snapshots_give_the_same_levels_for_odd_rows(odd_snapshots, any_skew):
+    timeline = polls_ago(200, 190, 120, 40, 30, 8, 0)
+    with cached_on_disk(snapshots_by_story(odd_snapshots, timeline)) as shared:
+        for levels in (title_levels, velocity_levels, domain_levels):
+            expected = tuples(per_slot(levels(odd_snapshots, timeline)))
+            assert tuples(per_slot(levels(shared, timeline, by_story=True))) == expected != []

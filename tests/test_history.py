@@ -15,7 +15,9 @@ from storytide.analytics.poll_history import (
 from storytide.operators.corpus import default_stopwords
 from storytide.operators.history import (
     domain_levels,
+    has_open_ties,
     keyword_levels,
+    latest_by_story,
     per_slot,
     snapshots_by_story,
     velocity_levels,
@@ -25,7 +27,7 @@ from storytide.plans.backfill import backfill_gold
 from storytide.plans.gold import store_gold
 from storytide.rules import TrendRules
 from storytide.schemas import COMMENTS, SNAPSHOTS
-from storytide.session import cached_on_disk
+from storytide.session import cached_on_disk, materialize
 from storytide.sources.dataset import Dataset
 from storytide.sources.warehouse import Warehouse
 from tests.support import (
@@ -137,3 +139,16 @@ def test_shared_snapshots_give_the_same_levels_for_odd_rows(odd_snapshots, any_s
         for levels in (title_levels, velocity_levels, domain_levels):
             expected = tuples(per_slot(levels(odd_snapshots, timeline)))
             assert tuples(per_slot(levels(shared, timeline, by_story=True))) == expected != []
+
+
+def test_the_latest_snapshots_serve_any_of_their_polls_for_odd_rows(odd_snapshots):
+    whole = polls_ago(50, 40, 30, 8, 0)
+    assert has_open_ties(latest_by_story(odd_snapshots, whole))
+    untied = materialize(odd_snapshots.dropDuplicates(["story_id", "polled_at"]))
+    with cached_on_disk(latest_by_story(untied, whole)) as shared:
+        assert not has_open_ties(shared)
+        assert shared.where("story_id = 1").count() <= 2 * len(whole.polls)
+        for timeline in (whole, whole.excluding({"p50", "p30", "p0"})):
+            for levels in (title_levels, domain_levels):
+                expected = tuples(per_slot(levels(untied, timeline)))
+                assert tuples(per_slot(levels(shared, timeline, by_story=True))) == expected != []

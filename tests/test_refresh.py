@@ -1,5 +1,6 @@
 """Whole polls through the layers: reruns, stops and strict mode."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from storytide.operators.silver import check_bronze
@@ -14,7 +15,7 @@ from storytide.plans.refresh import (
     run_strict_refresh,
     step_outcomes,
 )
-from storytide.schemas import BRONZE
+from storytide.schemas import BRONZE, SNAPSHOTS
 from storytide.sources.dataset import Dataset
 from storytide.sources.tables import Table
 from storytide.sources.warehouse import Warehouse
@@ -29,6 +30,8 @@ from tests.support import (
     item_response,
     listing_response,
     raw,
+    snapshot,
+    spoil_files,
     tuples,
     write_dataset,
 )
@@ -217,3 +220,54 @@ def test_a_failed_write_does_not_have_the_raw_rows_parsed_again(spark, warehouse
     refresh_all(warehouse, frame(spark, BRONZE, rows), isolation=striking("p1", "story_snapshots"))
     assert len(parses) == 1
     assert tuples(warehouse.snapshots.read(), "poll_id") == [("p0",), ("p2",)]
+
+
+def sightings(spark, timeline: Timeline):
+    """Raw rows of one story that every poll saw."""
+    body = {"title": "comet", "url": "https://a.test", "time": TIME}
+    rows = [
+        raw(n, "story", 1, body, poll_id=poll.poll_id, polled_at=poll.at)
+        for n, poll in enumerate(timeline.polls)
+    ]
+    return frame(spark, BRONZE, rows)
+
+
+@pytest.fixture
+def days_read(monkeypatch) -> list[int]:
+    """Receives the length in days of every period for which stored snapshots are read."""
+    read, lengths = Table.read, []
+
+    def recording(table: Table, since=None, until=None):
+        if table.layout == SNAPSHOTS and since is not None:
+            lengths.append((until - since).days)
+        return read(table, since, until)
+
+    monkeypatch.setattr(Table, "read", recording)
+    return lengths
+
+
+def test_a_backlog_reads_the_week_of_snapshots_once(spark, warehouse, days_read):
+    refresh_all(warehouse, sightings(spark, hourly_polls(2)))
+    assert sorted(days_read) == [1, 7]
+    logged = tuples(warehouse.refresh_log.read(), "keyword_rows", "velocity_rows", "domain_rows")
+    assert logged == [(1, 0, 1), (1, 1, 1)]
+
+
+def test_unreadable_snapshots_fail_only_the_polls_that_look_back_on_them(spark, warehouse):
+    warehouse.snapshots.append(frame(spark, SNAPSHOTS, [snapshot(9, ago(days=8))]))
+    spoil_files(warehouse.snapshots, before=ago(days=7))
+    timeline = Timeline((Poll("early", ago(days=1)), Poll("late", NOW)))
+    refresh_all(warehouse, sightings(spark, timeline))
+    failures = tuples(warehouse.failed_steps.read(), "poll_id", "step")
+    assert failures == [("early", "domain_stats"), ("early", "trending_keywords")]
+    assert tuples(warehouse.keywords.read(), "poll_id", "keyword") == [("late", "comet")]
+
+
+def test_the_greater_poll_id_gives_the_title_among_snapshots_of_one_instant(spark, warehouse):
+    tied = [
+        snapshot(9, ago(hours=4), poll_id=poll_id, title=title, domain=domain)
+        for poll_id, title, domain in (("a", "lesser", "a.test"), ("b", "greater", None))
+    ]
+    warehouse.snapshots.append(frame(spark, SNAPSHOTS, tied))
+    refresh_all(warehouse, sightings(spark, hourly_polls(2)))
+    assert set(tuples(warehouse.keywords.read(), "keyword")) == {("comet",), ("greater",)}

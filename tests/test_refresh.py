@@ -271,3 +271,13 @@ def test_the_greater_poll_id_gives_the_title_among_snapshots_of_one_instant(spar
     warehouse.snapshots.append(frame(spark, SNAPSHOTS, tied))
     refresh_all(warehouse, sightings(spark, hourly_polls(2)))
     assert set(tuples(warehouse.keywords.read(), "keyword")) == {("comet",), ("greater",)}
+
+
+def test_the_polls_that_outlast_a_failed_one_do_not_read_the_week_again(
+    spark, warehouse, days_read
+):
+    drill = striking("p0", "story_velocity")
+    refresh_all(warehouse, sightings(spark, hourly_polls(3)), isolation=drill)
+    assert sorted(days_read) == [1, 7]
+    assert tuples(warehouse.keywords.read(), "poll_id") == [("p0",), ("p1",), ("p2",)]
+    assert tuples(warehouse.domains.read(), "poll_id", "story_count") == [("p1", 1), ("p2", 1)]
